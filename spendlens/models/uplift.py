@@ -19,11 +19,14 @@ from spendlens.operators import funnel
 from spendlens.operators.frames import stack, summarise
 from spendlens.operators.joins import lookup
 from spendlens.settings import DEFAULTS, Settings
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import checkpoint, materialize
 
 # The income bands from lowest to highest.
 INCOME_BANDS = ("Low", "Lower-Mid", "Mid", "Upper-Mid", "High")
 
+# Someone who is under offer nearly all the time shows too little of their habit to be judged.
+_MAX_EXPOSED_SHARE = 0.9
+
 # Past spend is left out: it is part of the estimate itself, and would explain its noise.
 _FEATURES = (
     log_odds("clicks", "impressions", 0.3, 5),
@@ -32,34 +35,61 @@ _FEATURES = (
 )
 
 
-def observed_uplift(
-    customer_ids: DataFrame, campaigns: DataFrame, purchases: DataFrame, interactions: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """For each customer with offers that can be judged, their number and the ``observed_uplift`` per offer."""
-    weekly = materialize(_weekly_panel(campaigns, purchases, interactions, settings).join(customer_ids, "customer_id", "left_semi"))
+def observed_uplift(weekly: DataFrame, iterations: int = 3) -> DataFrame:
+    """From ``weekly_panel``, each customer's offers that can be judged and their ``observed_uplift`` per offer.
+
+    Spend without an offer is modelled as the customer's level in the category times the category's season.
+    Levels and seasons are fitted in turn, on the weeks without an offer only.
+    """
+    habits = materialize(
+        summarise(
+            weekly,
+            "customer_id",
+            "category",
+            offers="sum(offers)",
+            exposed_weeks="collect_list(week) FILTER (WHERE exposed)",
+            exposed_spend="sum(if(exposed, spend, 0))",
+            other_spend="sum(if(exposed, 0, spend))",
+        )
+    )
     # One row per category and week of the window.
-    seasons = summarise(
-        weekly,
-        "category",
-        "week",
-        season=f"try_divide(sum(if(exposed, 0, spend)), {customer_ids.count()} - count_if(exposed))",
-    ).selectExpr("*", "sum(season) OVER (PARTITION BY category) AS all_seasons")
-    habits = summarise(
-        weekly.join(F.broadcast(seasons.where("season IS NOT NULL")), ["category", "week"]),
+    calendar = checkpoint(summarise(weekly.where("NOT exposed"), "category", "week", spend="sum(spend)"))
+    fitted = _with_levels(habits, calendar.selectExpr("category", "week", "spend AS season"))
+    for _ in range(iterations):
+        fitted = _with_levels(habits, checkpoint(_seasons(fitted, calendar)))
+    return summarise(
+        fitted.where(f"offers > 0 AND exposed_season < {_MAX_EXPOSED_SHARE} * all_seasons"),
         "customer_id",
-        "category",
         offers="sum(offers)",
-        exposed_spend="sum(if(exposed, spend, 0))",
-        other_spend="sum(if(exposed, 0, spend))",
-        exposed_share="try_divide(sum(if(exposed, season, 0)), max(all_seasons))",
+        observed_uplift="sum(exposed_spend - level * exposed_season) / sum(offers)",
+    )
+
+
+def _with_levels(habits: DataFrame, seasons: DataFrame) -> DataFrame:
+    """Add the seasons summed over the exposed weeks and over all, and the ``level`` that fits the other weeks."""
+    by_category = summarise(
+        seasons, "category", by_week="map_from_entries(collect_list(struct(week, season)))", all_seasons="sum(season)"
     )
-    # Someone who is under offer nearly all the time shows too little of their habit to be judged.
-    judged = habits.where("offers > 0 AND exposed_share < 0.9")
-    extra = "exposed_spend - other_spend * exposed_share / (1 - exposed_share)"
-    return summarise(judged, "customer_id", offers="sum(offers)", observed_uplift=f"sum({extra}) / sum(offers)")
+    exposed = "aggregate(exposed_weeks, 0D, (total, week) -> total + coalesce(try_element_at(by_week, week), 0))"
+    return habits.join(F.broadcast(by_category), "category").selectExpr(
+        *habits.columns,
+        "all_seasons",
+        f"{exposed} AS exposed_season",
+        "coalesce(try_divide(other_spend, all_seasons - exposed_season), 0) AS level",
+    )
+
+
+def _seasons(fitted: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each week's spend without an offer, over the levels of the customers who had none in that week."""
+    # The null week collects the levels of all customers.
+    weeks = fitted.selectExpr("category", "level", "explode(array_append(exposed_weeks, NULL)) AS week")
+    levels = summarise(stack([weeks, calendar]), "category", "week", level="sum(level)", spend="sum(spend)")
+    everybody = "max(if(week IS NULL, level, NULL)) OVER (PARTITION BY category)"
+    seasons = levels.selectExpr("category", "week", f"try_divide(spend, {everybody} - coalesce(level, 0)) AS season")
+    return seasons.where("season IS NOT NULL")
 
 
-def _weekly_panel(campaigns: DataFrame, purchases: DataFrame, interactions: DataFrame, settings: Settings) -> DataFrame:
+def weekly_panel(campaigns: DataFrame, purchases: DataFrame, interactions: DataFrame, settings: Settings) -> DataFrame:
     """Per customer, category and week with either: the ``spend``, new ``offers`` and whether one was acting."""
     start, end = literal(settings.start), literal(settings.end)
     categories = campaigns.selectExpr("campaign_id", "campaign_category AS category")
@@ -100,7 +130,7 @@ def customer_uplift(
     A customer's own ``observed_uplift`` weighs as much as the ``expected_uplift`` once they have had
     ``prior_offers`` offers.
     """
-    observed = observed_uplift(customers.select("customer_id"), campaigns, purchases, interactions, settings)
+    observed = observed_uplift(materialize(weekly_panel(campaigns, purchases, interactions, settings)))
     traits = materialize(
         customers.select("customer_id", "income_band")
         .join(summarise(interactions, "customer_id", **funnel.STAGES), "customer_id", "left")

@@ -17,6 +17,7 @@ from spendlens.operators.joins import lookup, shuffle_partitions
 from spendlens.sources.scratch import materialize
 
 _PAIR = ("merchant_id", "buyers", "other_merchant_id", "other_buyers")
+_CLASSES_PER_TILE = 200
 
 
 def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3, max_basket: int = 200) -> DataFrame:
@@ -39,7 +40,7 @@ def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3,
         known = materialize(_basket_pairs(lookup(visits, heavy, "customer_id", "left_anti", **balance)))
         candidates = [
             _both_ways(_add_heavy_buyers(known, heavy_visits, classes, min_shared)),
-            _heavy_only_pairs(heavy_visits, classes, count, min_shared, max_basket),
+            _heavy_only_pairs(heavy_visits, classes, count, min_shared),
         ]
         pairs = summarise(stack(candidates), *_PAIR, shared_buyers="max(shared_buyers)")
 
@@ -94,18 +95,15 @@ def _add_heavy_buyers(pairs: DataFrame, heavy_visits: DataFrame, classes: DataFr
     return summarise(counts, *_PAIR, shared_buyers="sum(shared_buyers)").where(f"shared_buyers >= {min_shared}")
 
 
-def _heavy_only_pairs(heavy_visits: DataFrame, classes: DataFrame, count: int, min_shared: int, tile: int) -> DataFrame:
+def _heavy_only_pairs(heavy_visits: DataFrame, classes: DataFrame, count: int, min_shared: int) -> DataFrame:
     """For each merchant, every partner that could reach its list on shared heavy buyers alone."""
     members = classes.where(f"heavy >= {min_shared}").drop("heavy")
     # One more than the list is long, since a merchant can be among the smallest partners of its own class.
     smallest = materialize(first_per_group(members, ["class"], "buyers, merchant_id", count + 1, rank="place"))
     delegates = smallest.where("place = 1").select("merchant_id", "class")
     class_buyers = lookup(heavy_visits, delegates, "merchant_id", "inner", spread_by="customer_id")
-    overlaps = materialize(
-        _class_overlaps(materialize(class_buyers.select("customer_id", "class")), tile).where(
-            f"shared_buyers >= {min_shared}"
-        )
-    )
+    overlaps = _class_overlaps(materialize(class_buyers.select("customer_id", "class")))
+    overlaps = materialize(overlaps.where(f"shared_buyers >= {min_shared}"))
     as_others = smallest.selectExpr("class AS other_class", "merchant_id AS other_merchant_id", "buyers AS other_buyers")
     partners = lookup(overlaps, as_others, "other_class", "inner", spread_by="class")
     nearest = first_per_group(partners, ["class", "shared_buyers"], "other_buyers, other_merchant_id", count + 1)
@@ -113,9 +111,9 @@ def _heavy_only_pairs(heavy_visits: DataFrame, classes: DataFrame, count: int, m
     return pairs.where("merchant_id != other_merchant_id").select(*_PAIR, "shared_buyers")
 
 
-def _class_overlaps(class_buyers: DataFrame, tile: int) -> DataFrame:
+def _class_overlaps(class_buyers: DataFrame) -> DataFrame:
     """The heavy buyers that two classes share. A buyer's classes are cut into tiles that go to different tasks."""
-    tiles = materialize(summarise(class_buyers, "customer_id", tiles=f"int(ceil(count(*) / {tile}))"))
+    tiles = materialize(summarise(class_buyers, "customer_id", tiles=f"int(ceil(count(*) / {_CLASSES_PER_TILE}))"))
     tiled = lookup(class_buyers, tiles, "customer_id", "inner", spread_by="class")
     left = tiled.selectExpr("customer_id", "int(pmod(xxhash64(class), tiles)) AS tile", "class")
     right = tiled.selectExpr("customer_id", "explode(sequence(0, tiles - 1)) AS tile", "class AS other_class")

@@ -12,7 +12,7 @@ def read_lines(spark: SparkSession, folder: str, line_ending: str | None = None)
     Without ``line_ending``, any of the usual ones ends a line.
     """
     text = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True)
-    below_folder = "substring_index(_metadata.file_path, '/dataset=', -1)"
+    below_folder = "url_decode(replace(substring_index(_metadata.file_path, '/dataset=', -1), '+', '%2B'))"
     numbered = text.selectExpr(
         f"substring_index({below_folder}, '/', 1) AS dataset",
         f"substring({below_folder}, instr({below_folder}, '/') + 1) AS file_name",

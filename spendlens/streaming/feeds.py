@@ -8,6 +8,7 @@ changes nothing.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections import ChainMap
 from collections.abc import Iterator, Sequence
@@ -32,6 +33,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# A stream takes its options from the session as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 class Batch(CleanedTables):
@@ -93,7 +96,7 @@ def start(job: FeedJob, landing: str, static: CleanedTables, store: Store, **tri
         store: Where the results go.
         trigger: Spark's trigger arguments. Without any, the job takes what has arrived and then stops.
     """
-    with _session_defaults(store.spark, _STATE_DEFAULTS):
+    with _STARTING, _session_defaults(store.spark, _STATE_DEFAULTS):
         return (
             _records_and_known_ids(store.spark, landing, job.feeds)
             .writeStream.outputMode("update")

@@ -168,3 +168,6 @@ class RedemptionMatches(FeedJob):
 
     def result(self, store: Snapshot) -> DataFrame:
         return store.read(self.table).drop("interaction_date")
+
+
+ALL = (CleanTransactions, DailyRevenue, CampaignPerformance, CustomerActivity, AmountAlerts, RedemptionMatches)
