@@ -112,9 +112,18 @@ def match_redemptions(redemptions: DataFrame, purchases: DataFrame, within_days:
     Ties go to the lower transaction id, and a redemption without a sale keeps nulls. The best purchase is
     chosen per day before the join, so a customer with many of both never meets all pairs of them.
     """
-    keys = ["customer_id", "campaign_id", "interaction_date"]
-    reach = purchases.selectExpr(*MATCH_COLUMNS, f"explode(sequence(0, {within_days})) AS days_to_purchase")
-    offers = reach.selectExpr("*", "transaction_date - days_to_purchase AS interaction_date")
-    best = first_per_group(offers, keys, "days_to_purchase, transaction_id")
-    matched = lookup(redemptions, best, keys, spread_by="interaction_id")
-    return matched.select(*REDEMPTION_COLUMNS, "transaction_id", "transaction_amount", "days_to_purchase")
+    keys = ["customer_id", "campaign_id"]
+    daily = first_per_group(purchases, [*keys, "transaction_date"], "transaction_id")
+    # At most one entry per day of the reporting window.
+    sales = summarise(daily, *keys, sales="collect_list(struct(transaction_date, transaction_id, transaction_amount))")
+    in_time = f"datediff(sale.transaction_date, interaction_date) BETWEEN 0 AND {within_days}"
+    return (
+        lookup(redemptions, sales, keys, spread_by="interaction_id")
+        .selectExpr("*", f"array_min(filter(sales, sale -> {in_time})) AS best")
+        .selectExpr(
+            *REDEMPTION_COLUMNS,
+            "best.transaction_id",
+            "best.transaction_amount",
+            "datediff(best.transaction_date, interaction_date) AS days_to_purchase",
+        )
+    )

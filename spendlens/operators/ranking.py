@@ -67,9 +67,12 @@ def order_statistics(
     values = ", ".join(f"({literal_list(target)})" for target in targets)
     names = ", ".join([*by, "_range", "_offset", "slot", "n"])
     wanted = rows.sparkSession.sql(f"SELECT * FROM VALUES {values} AS wanted({names})")
-    in_range = f"PARTITION BY {', '.join([*by, '_range'])} ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
+    searched = sorted({target[len(by)] for target in targets})
+    in_range = f"PARTITION BY {', '.join(['_task', *by])} ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
     return (
-        ranges.where(f"_range IN ({literal_list(sorted({target[len(by)] for target in targets}))})")
+        ranges.selectExpr("*", f"int(array_position(array({literal_list(searched)}), _range)) - 1 AS _task")
+        .where("_task >= 0")
+        .repartitionById(len(searched), "_task")
         .selectExpr("*", f"sum(_weight) OVER ({in_range}) AS _reached")
         .join(F.broadcast(wanted), [*by, "_range"])
         .where("_reached >= _offset AND _reached - _weight < _offset")

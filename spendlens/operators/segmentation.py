@@ -75,9 +75,11 @@ def _closing_positions(buyers: int) -> list[int]:
 
 def _quartile_ends(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group and ``measure``, the ``value`` and ``customer_id`` that close each of the first three quartiles."""
-    values = ", ".join(f"CAST({name} AS decimal(28,2))" for name in MEASURES)
-    stacked = buyers.selectExpr(*by, "customer_id", f"posexplode(array({values})) AS (measure, value)")
-    return order_statistics(stacked, ["value", "customer_id"], _closing_positions, by=[*by, "measure"])
+    # Doubles sort much faster than wide decimals, which only have to settle the totals that doubles confuse.
+    values = "0, double(recency_days), NULL, 1, double(frequency), NULL, 2, double(monetary), monetary"
+    stacked = buyers.selectExpr(*by, "customer_id", f"stack(3, {values}) AS (measure, rough, exact)")
+    ends = order_statistics(stacked, ["rough", "exact", "customer_id"], _closing_positions, by=[*by, "measure"])
+    return ends.selectExpr(*by, "measure", "slot", "coalesce(exact, bigint(rough)) AS value", "customer_id")
 
 
 def _with_scores(buyers: DataFrame, past_cuts: Mapping[str, Sequence[str]]) -> DataFrame:
