@@ -48,7 +48,8 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     """Answer one question straight from the raw tables. With --output, also publish the whole answer as CSV."""
     query = catalogue()[args.name]
-    options = {name: getattr(args, name) for name in ("settings", "output") if name in inspect.signature(query).parameters}
+    accepted = inspect.signature(query).parameters
+    options = {name: getattr(args, name) for name in ("settings", "output") if name in accepted}
     answer = query(spark, args.input, **options)
     if args.output:
         with Store(spark, args.output).publish() as out:
@@ -57,9 +58,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Read the CSV files under INPUT/dataset=<name>/ into typed tables."""
+    """Read INPUT/<dataset>.csv, or all files in INPUT/<dataset>/. OUTPUT can then be any other command's input."""
     with Store(spark, args.output).publish() as out:
-        files = ingestion.ingest_folder(args.input, out)
+        files = ingestion.ingest_folder(args.input, args.load_date or args.settings.end, out)
     return _show(files, args)
 
 
@@ -116,7 +117,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_refresh)
     command(_job).add_argument("name", choices=refresh.JOBS)
     command(_query, needs_output=False).add_argument("name", choices=catalogue(), metavar="NAME", help="%(choices)s")
-    command(_ingest)
+    command(_ingest).add_argument("--load-date", type=date.fromisoformat, help="default: the end of the window")
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder with a subfolder of Parquet files for each feed")

@@ -30,7 +30,11 @@ _CAMPAIGN_FEATURES = (
 
 
 def personas(
-    customer_ids: DataFrame, purchases: DataFrame, interactions: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS
+    customer_ids: DataFrame,
+    purchases: DataFrame,
+    interactions: DataFrame,
+    labels: DataFrame,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Every customer's given and predicted engagement persona, from their funnel and their buying."""
     traits = (
@@ -44,6 +48,7 @@ def personas(
 
 def campaign_quality(performance: DataFrame, labels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every campaign's given and predicted grade, from how often its offers were redeemed and used."""
-    traits = performance.select("campaign_id", *funnel.STAGES, "campaign_transactions").join(labels, "campaign_id", "left")
-    graded = cross_fitted_classes(materialize(traits), "campaign_id", "latent_quality", _CAMPAIGN_FEATURES, settings.seed)
+    totals = performance.select("campaign_id", *funnel.STAGES, "campaign_transactions")
+    traits = materialize(totals.join(labels, "campaign_id", "left"))
+    graded = cross_fitted_classes(traits, "campaign_id", "latent_quality", _CAMPAIGN_FEATURES, settings.seed)
     return graded.selectExpr("campaign_id", "latent_quality", "predicted AS predicted_quality", "confidence")

@@ -36,7 +36,7 @@ def rfm_clusters(segments: DataFrame, iterations: int = 20) -> DataFrame:
 
 
 def _standardised(segments: DataFrame) -> DataFrame:
-    features = segments.selectExpr("customer_id", "rfm_segment", *(f"{sql} AS {axis}" for axis, sql in _FEATURES.items()))
+    features = segments.selectExpr("*", *(f"{sql} AS {axis}" for axis, sql in _FEATURES.items()))
     moments = {axis: f"struct(avg({axis}), stddev_pop({axis}), min({axis}) < max({axis}))" for axis in _FEATURES}
     scaled = [
         f"({axis} - {literal(mean)}) / {literal(deviation)} AS {axis}" if varies else f"0D AS {axis}"
@@ -57,5 +57,5 @@ def _squared_distance(centre: Sequence[float]) -> str:
 
 def _nearest(centres: Centres) -> str:
     """SQL for the name of the nearest centre; ties go to the alphabetically first."""
-    options = (f"struct({_squared_distance(centre)} AS gap, {literal(name)} AS name)" for name, centre in centres.items())
+    options = (f"struct({_squared_distance(centres[name])} AS gap, {literal(name)} AS name)" for name in centres)
     return f"array_min(array({', '.join(options)})).name"

@@ -69,15 +69,17 @@ def churn_risk(purchases: DataFrame, cutoff: date, settings: Settings = DEFAULTS
 
 
 def redemption_propensity(interactions: DataFrame, cutoff: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each offer from ``cutoff`` on, the chance of redemption that the record of its customer, campaign
-    and channel suggests, and whether it was redeemed.
+    """For each offer from ``cutoff`` on, its chance of redemption and whether it was redeemed.
+
+    The chance follows from the earlier funnels of the offer's customer, campaign and channel.
     """
     dated = materialize(interactions.where("interaction_date IS NOT NULL"))
     earlier = _earlier_cutoff(cutoff, settings)
     known = f"interaction_date < {literal(cutoff)}"
 
     def history(day: date) -> str:
-        stages = (f"{sql} FILTER (WHERE interaction_date < {literal(day)}) AS {name}" for name, sql in funnel.STAGES.items())
+        before = f"FILTER (WHERE interaction_date < {literal(day)})"
+        stages = (f"{total} {before} AS {name}" for name, total in funnel.STAGES.items())
         return f"struct({', '.join(stages)})"
 
     offers = dated.where(f"interaction_date >= {literal(earlier)}")
@@ -86,5 +88,6 @@ def redemption_propensity(interactions: DataFrame, cutoff: date, settings: Setti
         joined = lookup(offers, records, key, spread_by="interaction_id", sample_from=dated)
         offers = joined.selectExpr(*offers.columns, f"if({known}, earlier, latest) AS {key}_history")
     offers = materialize(offers)
-    scored = with_probability(offers.where(known), offers.where(f"NOT {known}"), _PROPENSITY_FEATURES, "redeemed", "propensity")
+    training, scoring = offers.where(known), offers.where(f"NOT {known}")
+    scored = with_probability(training, scoring, _PROPENSITY_FEATURES, "redeemed", "propensity")
     return scored.select("interaction_id", "customer_id", "campaign_id", "propensity", "redeemed")

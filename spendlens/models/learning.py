@@ -1,5 +1,6 @@
 """Fitting regressions on features written as SQL, including on data too thin to learn from."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import partial
 
@@ -22,7 +23,8 @@ def log_odds(successes: str, trials: str, prior_rate: float, prior_weight: float
     """SQL for the log odds of a rate, drawn towards ``prior_rate`` as if by ``prior_weight`` further trials."""
     wins = f"coalesce({successes}, 0)"
     losses = f"greatest(coalesce({trials}, 0) - {wins}, 0)"
-    return f"ln(({wins} + {literal(prior_rate * prior_weight)}) / ({losses} + {literal((1 - prior_rate) * prior_weight)}))"
+    prior_wins = prior_rate * prior_weight
+    return f"ln(({wins} + {literal(prior_wins)}) / ({losses} + {literal(prior_weight - prior_wins)}))"
 
 
 def _number(feature: str) -> str:
@@ -103,17 +105,18 @@ def cross_fitted_classes(
         raise ValueError(f"{label} has more than {_MAX_CLASSES} distinct values")
 
     def classify_fold(held_out: int) -> DataFrame:
-        classes: dict[str, int] = {}
+        classes = Counter()
         for fold_no, value, examples in counts:
             if fold_no != held_out:
-                classes[value] = classes.get(value, 0) + examples
-        return _classify(labelled.where(f"{fold} != {held_out}"), classes, rows.where(f"{fold} = {held_out}"), label, features)
+                classes[value] += examples
+        training, scoring = labelled.where(f"{fold} != {held_out}"), rows.where(f"{fold} = {held_out}")
+        return _classify(training, classes, scoring, label, features)
 
     return stack(concurrently(rows.sparkSession, (partial(classify_fold, fold_no) for fold_no in range(folds))))
 
 
 def _classify(
-    training: DataFrame, classes: dict[str, int], scoring: DataFrame, label: str, features: Sequence[str]
+    training: DataFrame, classes: Counter[str], scoring: DataFrame, label: str, features: Sequence[str]
 ) -> DataFrame:
     """Add ``predicted`` and ``confidence``, given the number of examples of each class in ``training``."""
     if not classes:
@@ -122,7 +125,7 @@ def _classify(
     if len(classes) == 1:
         return scoring.selectExpr("*", f"{values}[0] AS predicted", "1D AS confidence")
     indexed = training.selectExpr("*", f"array_position({values}, {label}) - 1 AS label")
-    return _class_probabilities(indexed, sum(classes.values()), scoring, features).selectExpr(
+    return _class_probabilities(indexed, classes.total(), scoring, features).selectExpr(
         *scoring.columns,
         f"element_at({values}, int(array_position(probabilities, array_max(probabilities)))) AS predicted",
         "array_max(probabilities) AS confidence",

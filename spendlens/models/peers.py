@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.frames import first_per_group, stack, summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import lookup, shuffle_partitions
 from spendlens.operators.ranking import numbered
 from spendlens.sources.scratch import materialize
 
@@ -18,6 +18,8 @@ from spendlens.sources.scratch import materialize
 _MERCHANT_PRIOR = 50
 _GROUP_PRIOR = 10
 _VOTE_PRIOR = 3
+
+_EVERYBODY = "'everybody'"
 _PLACES_PER_TASK = 10_000
 
 
@@ -28,8 +30,8 @@ def peer_groups(visits: DataFrame, iterations: int = 2) -> DataFrame:
     the group that favours it most and each customer the group that their merchants vote for.
     """
     distinctive = f"purchases / sqrt(buyers + {_MERCHANT_PRIOR}) DESC, merchant_id"
-    members = first_per_group(visits, ["customer_id"], distinctive).selectExpr("customer_id", "merchant_id AS peer_group")
-    members = materialize(members)
+    anchors = first_per_group(visits, ["customer_id"], distinctive)
+    members = materialize(anchors.selectExpr("customer_id", "concat('around ', merchant_id) AS peer_group"))
     for _ in range(iterations):
         favoured = f"peers / sqrt(group_size + {_GROUP_PRIOR}) DESC, peer_group"
         homes = first_per_group(_group_buyers(visits, members), ["merchant_id"], favoured)
@@ -56,15 +58,16 @@ def recommend_merchants(history: DataFrame, count: int = 10) -> DataFrame:
     visits = materialize(lookup(visited, merchants, "merchant_id", spread_by="customer_id"))
     members = peer_groups(visits)
 
-    # One list per group and an overall one. Popularity is worth less than a single peer.
+    # One list per group and one for everybody. All popularity together is worth less than a single peer.
     popularity = f"buyers / {members.count() + 1}"
     entries = [
-        _group_buyers(visits, members).selectExpr("concat('+', peer_group) AS list", "merchant_id", f"peers + {popularity} AS merit"),
-        merchants.selectExpr("'overall' AS list", "merchant_id", f"{popularity} AS merit"),
+        _group_buyers(visits, members).selectExpr("peer_group", "merchant_id", f"peers + {popularity} AS merit"),
+        merchants.selectExpr(f"{_EVERYBODY} AS peer_group", "merchant_id", f"{popularity} AS merit"),
     ]
-    lists = materialize(numbered(stack(entries), ["list"], [F.desc("merit"), F.asc("merchant_id")], "place"))
+    lists = materialize(numbered(stack(entries), ["peer_group"], [F.desc("merit"), F.asc("merchant_id")], "place"))
 
-    candidates = lookup(_places_to_read(visits, members, lists, count), lists, ["list", "place"], "inner", spread_by="customer_id")
+    places = _places_to_read(visits, members, lists, count)
+    candidates = lookup(places, lists, ["peer_group", "place"], "inner", spread_by="customer_id")
     untried = candidates.join(visited, ["customer_id", "merchant_id"], "left_anti")
     scores = summarise(untried, "customer_id", "merchant_id", score="max(merit / (group_size + 1))")
     best = first_per_group(scores, ["customer_id"], "score DESC, merchant_id", count, rank="rnk")
@@ -72,17 +75,15 @@ def recommend_merchants(history: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _places_to_read(visits: DataFrame, members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
-    """For each customer, the places in their group's list, and if that is short in the overall one, that matter."""
-    depths = summarise(visits, "customer_id", depth=f"count(*) + {count}")
-    readers = members.join(depths, "customer_id").selectExpr("customer_id", "depth", "concat('+', peer_group) AS list")
-    sizes = members.selectExpr("concat('+', peer_group) AS list", "1 AS member")
-    groups = summarise(stack([sizes, lists]), "list", group_size="count(member)", length="max(place)")
+    """For each customer, the places that matter in their group's list and, if that is short, in everybody's."""
+    readers = members.join(summarise(visits, "customer_id", depth=f"count(*) + {count}"), "customer_id")
+    groups = summarise(stack([members, lists]), "peer_group", group_size="count(customer_id)", length="max(place)")
+    needed_lists = f"explode(if(length < depth, array(peer_group, {_EVERYBODY}), array(peer_group)))"
+    places = f"explode(sequence(first, least(first + {_PLACES_PER_TASK - 1}, depth))) AS place"
     return (
-        lookup(readers, groups, "list", spread_by="customer_id", sample_from=sizes)
-        .withColumn("list", F.expr("explode(if(length < depth, array(list, 'overall'), array(list)))"))
+        lookup(readers, groups, "peer_group", spread_by="customer_id", sample_from=members)
+        .withColumn("peer_group", F.expr(needed_lists))
         .selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_TASK})) AS first")
-        .repartition("customer_id", "first")
-        .selectExpr(
-            "customer_id", "group_size", "list", f"explode(sequence(first, least(first + {_PLACES_PER_TASK - 1}, depth))) AS place"
-        )
+        .repartition(shuffle_partitions(visits.sparkSession), "customer_id", "first")
+        .selectExpr("customer_id", "group_size", "peer_group", places)
     )

@@ -100,16 +100,13 @@ def weekly_panel(campaigns: DataFrame, purchases: DataFrame, interactions: DataF
         "inner",
         spread_by="interaction_id",
     )
-    acting = shown.selectExpr("*", "explode(array(0, 1)) AS weeks_on").selectExpr(
-        "customer_id", "category", f"datediff(interaction_date, {start}) div 7 + weeks_on AS week", "1 - weeks_on AS offers"
-    )
-    spending = purchases.selectExpr(
-        "customer_id", "category", f"datediff(transaction_date, {start}) div 7 AS week", "double(transaction_amount) AS spend"
-    )
+    habit = ("customer_id", "category")
+    shown_in, bought_in = (f"datediff({day}, {start}) div 7" for day in ("interaction_date", "transaction_date"))
+    acting = shown.selectExpr(*habit, f"stack(2, {shown_in}, 1, {shown_in} + 1, 0) AS (week, offers)")
+    spending = purchases.selectExpr(*habit, f"{bought_in} AS week", "double(transaction_amount) AS spend")
     return summarise(
         stack([acting, spending]),
-        "customer_id",
-        "category",
+        *habit,
         "week",
         spend="coalesce(sum(spend), 0)",
         offers="coalesce(sum(offers), 0)",
@@ -137,7 +134,8 @@ def customer_uplift(
         .join(observed, "customer_id", "left")
         .fillna({"offers": 0})
     )
-    expected = with_expectation(traits.where("offers > 0"), traits, _FEATURES, "observed_uplift", "offers", "expected_uplift")
+    judged = traits.where("offers > 0")
+    expected = with_expectation(judged, traits, _FEATURES, "observed_uplift", "offers", "expected_uplift")
     own_weight = f"offers / (offers + {prior_offers})"
     return expected.selectExpr(
         "customer_id",

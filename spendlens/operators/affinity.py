@@ -10,6 +10,8 @@ still count in full, in two ways that do not list their pairs:
   share a given number of them with a class, only the smallest few can reach any member's list.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from spendlens.operators.frames import first_per_group, stack, summarise
@@ -31,18 +33,18 @@ def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3,
     heavy = materialize(baskets.where(f"basket > {max_basket}").select("customer_id"))
     visits = lookup(visited, sizes, "merchant_id", "inner", spread_by="customer_id")
 
-    if heavy.isEmpty():
+    heavy_count = heavy.count()
+    if heavy_count == 0:
         pairs = _both_ways(_basket_pairs(visits).where(f"shared_buyers >= {min_shared}"))
     else:
         balance = {"spread_by": "merchant_id", "sample_from": visited}
         heavy_visits = materialize(lookup(visits, heavy, "customer_id", "left_semi", **balance))
         classes = materialize(_classes(heavy_visits))
         known = materialize(_basket_pairs(lookup(visits, heavy, "customer_id", "left_anti", **balance)))
-        candidates = [
-            _both_ways(_add_heavy_buyers(known, heavy_visits, classes, min_shared)),
-            _heavy_only_pairs(heavy_visits, classes, count, min_shared),
-        ]
-        pairs = summarise(stack(candidates), *_PAIR, shared_buyers="max(shared_buyers)")
+        pairs = _both_ways(_add_heavy_buyers(known, heavy_visits, classes, min_shared))
+        if heavy_count >= min_shared:
+            candidates = stack([pairs, _heavy_only_pairs(heavy_visits, classes, count, min_shared)])
+            pairs = summarise(candidates, *_PAIR, shared_buyers="max(shared_buyers)")
 
     scored = pairs.selectExpr("*", "shared_buyers / (buyers + other_buyers - shared_buyers) AS similarity")
     best = first_per_group(scored, ["merchant_id"], "similarity DESC, other_merchant_id", count, rank="rnk")
@@ -91,8 +93,7 @@ def _add_heavy_buyers(pairs: DataFrame, heavy_visits: DataFrame, classes: DataFr
     )
     at_other = heavy_visits.selectExpr("merchant_id AS more", "customer_id")
     confirmed = lookup(tried, at_other, ["more", "customer_id"], "left_semi", spread_by="fewer")
-    counts = stack([pairs, confirmed.selectExpr(*_PAIR, "1L AS shared_buyers")])
-    return summarise(counts, *_PAIR, shared_buyers="sum(shared_buyers)").where(f"shared_buyers >= {min_shared}")
+    return _add_confirmed(pairs, confirmed, _PAIR, min_shared)
 
 
 def _heavy_only_pairs(heavy_visits: DataFrame, classes: DataFrame, count: int, min_shared: int) -> DataFrame:
@@ -102,20 +103,42 @@ def _heavy_only_pairs(heavy_visits: DataFrame, classes: DataFrame, count: int, m
     smallest = materialize(first_per_group(members, ["class"], "buyers, merchant_id", count + 1, rank="place"))
     delegates = smallest.where("place = 1").select("merchant_id", "class")
     class_buyers = lookup(heavy_visits, delegates, "merchant_id", "inner", spread_by="customer_id")
-    overlaps = _class_overlaps(materialize(class_buyers.select("customer_id", "class")))
-    overlaps = materialize(overlaps.where(f"shared_buyers >= {min_shared}"))
-    as_others = smallest.selectExpr("class AS other_class", "merchant_id AS other_merchant_id", "buyers AS other_buyers")
+    overlaps = materialize(_class_overlaps(materialize(class_buyers.select("customer_id", "class")), min_shared))
+
+    as_others = smallest.selectExpr(*(f"{column} AS other_{column}" for column in ("class", "merchant_id", "buyers")))
     partners = lookup(overlaps, as_others, "other_class", "inner", spread_by="class")
     nearest = first_per_group(partners, ["class", "shared_buyers"], "other_buyers, other_merchant_id", count + 1)
     pairs = lookup(members, materialize(nearest), "class", "inner", spread_by="merchant_id")
     return pairs.where("merchant_id != other_merchant_id").select(*_PAIR, "shared_buyers")
 
 
-def _class_overlaps(class_buyers: DataFrame) -> DataFrame:
-    """The heavy buyers that two classes share. A buyer's classes are cut into tiles that go to different tasks."""
-    tiles = materialize(summarise(class_buyers, "customer_id", tiles=f"int(ceil(count(*) / {_CLASSES_PER_TILE}))"))
-    tiled = lookup(class_buyers, tiles, "customer_id", "inner", spread_by="class")
-    left = tiled.selectExpr("customer_id", "int(pmod(xxhash64(class), tiles)) AS tile", "class")
-    right = tiled.selectExpr("customer_id", "explode(sequence(0, tiles - 1)) AS tile", "class AS other_class")
-    met = left.hint("shuffle_hash").join(right, ["customer_id", "tile"])
-    return summarise(met, "class", "other_class", shared_buyers="count(*)")
+def _class_overlaps(class_buyers: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs of classes that share at least ``min_shared`` heavy buyers, with that number.
+
+    Such a pair still meets if one of its classes sets aside its ``min_shared - 1`` most widespread buyers.
+    Those never form pairs, and are only tried on the pairs that the others have formed.
+    """
+    reach = materialize(summarise(class_buyers, "customer_id", reach="count(*)"))
+    buyers = materialize(lookup(class_buyers, reach, "customer_id", spread_by="class"))
+    aside = first_per_group(buyers, ["class"], "reach DESC, customer_id", min_shared - 1).drop("reach")
+
+    # A buyer's classes are cut into tiles, which meet the other classes in different tasks.
+    tiles = f"ceil(reach / {_CLASSES_PER_TILE})"
+    seekers = buyers.join(aside, ["class", "customer_id"], "left_anti")
+    left = seekers.selectExpr("customer_id", f"pmod(xxhash64(class), {tiles}) AS tile", "class")
+    sought = lookup(buyers, seekers.select("customer_id").distinct(), "customer_id", "left_semi", spread_by="class")
+    right = sought.selectExpr("customer_id", f"explode(sequence(0L, {tiles} - 1)) AS tile", "class AS other_class")
+    spread = left.repartition(shuffle_partitions(left.sparkSession), "customer_id", "tile")
+    meetings = spread.hint("merge").join(right, ["customer_id", "tile"])
+    met = materialize(summarise(meetings, "class", "other_class", shared_buyers="count(*)"))
+
+    tried = lookup(met, aside, "class", "inner", spread_by="other_class")
+    at_other = buyers.selectExpr("class AS other_class", "customer_id")
+    confirmed = lookup(tried, at_other, ["other_class", "customer_id"], "left_semi", spread_by="class")
+    return _add_confirmed(met, confirmed, ["class", "other_class"], min_shared)
+
+
+def _add_confirmed(pairs: DataFrame, confirmed: DataFrame, keys: Sequence[str], min_shared: int) -> DataFrame:
+    """Count one more shared buyer for each row of ``confirmed``, and keep the pairs that then have enough."""
+    counts = stack([pairs, confirmed.selectExpr(*keys, "1L AS shared_buyers")])
+    return summarise(counts, *keys, shared_buyers="sum(shared_buyers)").where(f"shared_buyers >= {min_shared}")

@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.literals import literal, literal_list
 from spendlens.functions.numbers import ratio, to_cents
-from spendlens.operators.frames import first_per_group, summarise
+from spendlens.operators.frames import first_per_group, stack, summarise
 from spendlens.operators.joins import lookup
 from spendlens.settings import DEFAULTS, Settings
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import materialize_all
 
 # What matching needs to know of a redemption and of a purchase.
 REDEMPTION_COLUMNS = ("interaction_id", "customer_id", "campaign_id", "interaction_date")
 MATCH_COLUMNS = ("transaction_id", "customer_id", "campaign_id", "transaction_date", "transaction_amount")
 
-_RUN = ("category", "start_date", "end_date")
-
 
 def campaign_runs(campaigns: DataFrame) -> DataFrame:
     """The id, ``category`` and dates of the campaigns that have a category and last at least a day."""
@@ -36,7 +34,7 @@ def _live_days(runs: DataFrame, settings: Settings) -> DataFrame:
 
 def attribute(purchases: DataFrame, campaigns: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each purchase without a campaign the lowest id among those live in its category on its day."""
-    runs = summarise(campaign_runs(campaigns), *_RUN, live="min(campaign_id)")
+    runs = summarise(campaign_runs(campaigns), "category", "start_date", "end_date", live="min(campaign_id)")
     calendar = summarise(_live_days(runs, settings), "category", "transaction_date", live="min(live)")
     return purchases.join(F.broadcast(calendar), ["category", "transaction_date"], "left").selectExpr(
         "transaction_id",
@@ -75,31 +73,27 @@ def lift(
     runs = campaign_runs(campaigns)
     # A customer has at most one row per category and day here, however much they buy.
     daily = summarise(purchases, "customer_id", "category", "transaction_date", spend="sum(transaction_amount)")
-    daily = materialize(daily.join(customer_ids, "customer_id", "left_semi"))
+    seen = interactions.where("impression = 1").select("campaign_id", "customer_id").distinct()
+    exposures = lookup(seen, runs, "campaign_id", "inner", spread_by="customer_id")
+    daily, exposures = materialize_all(daily.join(customer_ids, "customer_id", "left_semi"), exposures)
 
     calendar = summarise(daily, "category", "transaction_date", spend="sum(spend)")
-    days = _live_days(runs.select(*_RUN).distinct(), settings)
-    overall = summarise(days.join(F.broadcast(calendar), ["category", "transaction_date"]), *_RUN, total="sum(spend)")
-
-    seen = interactions.where("impression = 1").select("campaign_id", "customer_id").distinct()
-    exposures = materialize(lookup(seen, runs, "campaign_id", "inner", spread_by="customer_id"))
-    audience = summarise(exposures, "campaign_id", exposed="count(*)")
-    spent = lookup(exposures, daily, ["customer_id", "category"], "inner", spread_by="campaign_id")
-    during = spent.where("transaction_date BETWEEN start_date AND end_date")
-    audience_spend = summarise(during, "campaign_id", exposed_spend="sum(spend)")
-
-    groups = (
-        lookup(runs, overall, _RUN, spread_by="campaign_id")
-        .join(audience, "campaign_id", "left")
-        .join(audience_spend, "campaign_id", "left")
-        .withColumn("everybody", summarise(customer_ids, customers="count(*)").scalar())
-        .selectExpr(
-            "campaign_id",
-            "coalesce(exposed, 0) AS exposed_customers",
-            "everybody - coalesce(exposed, 0) AS control_customers",
-            "coalesce(exposed_spend, 0) AS exposed_spend",
-            "coalesce(total, 0) - coalesce(exposed_spend, 0) AS control_spend",
-        )
+    by_everybody = runs.join(F.broadcast(calendar), "category")
+    by_exposed = lookup(exposures, daily, ["customer_id", "category"], "inner", spread_by="campaign_id")
+    during = "transaction_date BETWEEN start_date AND end_date"
+    evidence = [
+        runs.select("campaign_id"),
+        exposures.select("campaign_id", "customer_id"),
+        by_everybody.where(during).selectExpr("campaign_id", "spend AS by_everybody"),
+        by_exposed.where(during).selectExpr("campaign_id", "spend AS by_exposed"),
+    ]
+    groups = summarise(
+        stack(evidence),
+        "campaign_id",
+        exposed_customers="count(customer_id)",
+        control_customers=f"{customer_ids.count()} - count(customer_id)",
+        exposed_spend="coalesce(sum(by_exposed), 0)",
+        control_spend="coalesce(sum(by_everybody), 0) - coalesce(sum(by_exposed), 0)",
     )
     means = {f"{group}_mean": ratio(f"{group}_spend", f"{group}_customers") for group in ("exposed", "control")}
     compared = groups.withColumns(means).withColumn("lift", ratio("exposed_mean", "control_mean"))

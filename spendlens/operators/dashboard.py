@@ -35,7 +35,8 @@ def segmented_sales(purchases: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
     buyers = materialize(summarise(sales, "customer_id", **segmentation.COMBINED_HISTORY))
     segments = segmentation.score(segmentation.with_recency(buyers, settings.end))
-    return segmentation.with_segment(sales.withColumnsRenamed({"frequency": "transactions", "monetary": "revenue"}), segments)
+    labelled = segmentation.with_segment(sales, segments)
+    return labelled.withColumnsRenamed({"frequency": "transactions", "monetary": "revenue"})
 
 
 def segment_category_matrix(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -17,7 +17,7 @@ from spendlens import schemas
 from spendlens.functions.literals import literal, literal_list
 from spendlens.operators.frames import side_by_side, summarise
 from spendlens.operators.ranking import order_statistics
-from spendlens.schemas import CAMPAIGNS, CUSTOMERS, MERCHANTS, TRANSACTIONS
+from spendlens.schemas import CUSTOMERS, MERCHANTS, TRANSACTIONS
 
 WHOLE_ROW = "(all)"
 
@@ -53,10 +53,8 @@ def standard_defects(merchants: DataFrame, campaigns: DataFrame) -> dict[str, li
     """A light mix of every defect that the audit looks for, by dataset."""
     # Text that sorts after every id on file cannot be one of them.
     unknown = side_by_side(
-        *(
-            summarise(table, **{key: f"concat(coalesce(max({key}), ''), '-unknown')"})
-            for table, key in ((merchants, schemas.PRIMARY_KEYS[MERCHANTS]), (campaigns, schemas.PRIMARY_KEYS[CAMPAIGNS]))
-        )
+        summarise(merchants, merchant_id="concat_ws('-', max(merchant_id), 'unknown')"),
+        summarise(campaigns, campaign_id="concat_ws('-', max(campaign_id), 'unknown')"),
     ).first()
     bad_category = f"array({literal_list(BAD_CATEGORIES)})[int(pmod(ticket, {len(BAD_CATEGORIES)}))]"
     extreme_amount = f"{EXTREME_AMOUNTS.start} + int(pmod(ticket, {len(EXTREME_AMOUNTS)}))"
@@ -89,7 +87,8 @@ def _mark_hits(table: DataFrame, key: str, defects: Sequence[Defect], seed: int)
     found = sorted(order_statistics(drawn, ["ticket", key], run_ends).collect())
     ends = [f"(bigint({row.ticket}), {literal(row[key])})" for row in found]
     hits = [f"(ticket, {key}) BETWEEN {first} AND {last}" for first, last in zip(ends[::2], ends[1::2], strict=True)]
-    return drawn.selectExpr("*", *(f"{hits[index] if hits else 'false'} AS hit_{index}" for index in range(len(defects))))
+    conditions = hits or ["false"] * len(defects)
+    return drawn.selectExpr("*", *(f"{condition} AS hit_{index}" for index, condition in enumerate(conditions)))
 
 
 def plant(dataset: str, table: DataFrame, defects: Sequence[Defect], seed: int) -> tuple[DataFrame, DataFrame]:

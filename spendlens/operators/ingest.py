@@ -11,7 +11,6 @@ from spendlens.functions.delimited import split_line, typed_field
 from spendlens.functions.literals import literal_list
 from spendlens.operators.frames import summarise
 from spendlens.operators.joins import lookup
-from spendlens.sources.scratch import materialize
 
 _FILE = ("dataset", "file_name")
 
@@ -23,15 +22,13 @@ def of_known_datasets(lines: DataFrame) -> DataFrame:
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: its header's number and text, its ``empty_lines``, and the name it was ``delivered_as``."""
-    return materialize(
-        summarise(
-            lines,
-            *_FILE,
-            delivered_as="file_name",
-            header_no="min(line_no)",
-            header="min_by(line_text, line_no)",
-            empty_lines="count_if(line_text = '') - int(min_by(line_text, line_no) = '')",
-        )
+    return summarise(
+        lines,
+        *_FILE,
+        delivered_as="file_name",
+        header_no="min(line_no)",
+        header="min_by(line_text, line_no)",
+        empty_lines="count_if(line_text = '') - int(min_by(line_text, line_no) = '')",
     )
 
 
@@ -48,11 +45,12 @@ def _split(lines: DataFrame, headers: DataFrame, *header_facts: str) -> DataFram
 
 
 def records(lines: DataFrame, headers: DataFrame, dataset: str) -> DataFrame:
-    """The well-formed lines of one dataset, as ``file_name`` and the dataset's typed columns."""
+    """The well-formed lines of one dataset, as ``file_name``, ``line_no`` and the dataset's typed columns."""
     columns = schemas.COLUMNS[dataset]
     places = (f"int(array_position(names, '{name}')) - 1 AS at_{name}" for name in columns)
     fields = _split(lines.where(f"dataset = '{dataset}'"), headers, *places).where("well_formed")
-    named = fields.selectExpr("delivered_as AS file_name", *(f"get(fields, at_{name}) AS {name}" for name in columns))
+    values = (f"get(fields, at_{name}) AS {name}" for name in columns)
+    named = fields.selectExpr("delivered_as AS file_name", "line_no", *values)
     return named.withColumns({name: typed_field(name, kind) for name, kind in columns.items()})
 
 

@@ -6,7 +6,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.frames import summarise
 from spendlens.sources.scratch import checkpoint
 
 _SAMPLE_FRACTION = 0.01
@@ -42,9 +41,9 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, keys: Sequence[str], spread_by: str, sample_from: DataFrame | None = None):
         slices = max(_MIN_SLICES, _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
         sample = (rows if sample_from is None else sample_from).select(*keys).sample(_SAMPLE_FRACTION, seed=0)
-        counts = summarise(sample, *keys, _rows="count(*)")
-        shares = counts.withColumn("_total", summarise(counts, total="sum(_rows)").scalar())
-        hot = shares.selectExpr(*keys, f"int(least(_rows, ceil(_rows * {slices} / _total))) AS _ways")
+        # The largest count is that of the whole sample, in a row whose null keys match nothing.
+        largest = sample.groupingSets([keys, []], *keys).count().orderBy(F.desc("count")).limit(slices)
+        hot = largest.selectExpr(*keys, f"int(least(count, ceil(count * {slices} / max(count) OVER ()))) AS _ways")
         self._hot = F.broadcast(checkpoint(hot.where("_ways > 1")))
         self._keys = list(keys)
 

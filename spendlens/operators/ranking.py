@@ -20,9 +20,10 @@ from spendlens.sources.scratch import checkpoint
 def numbered(rows: DataFrame, by: Sequence[str], order_by: Sequence[Column], name: str) -> DataFrame:
     """Number each group's rows from 1, like ``row_number``, but with a large group spread over many tasks."""
     ranges = checkpoint(rows.repartitionByRange(*by, *order_by).withColumn("_range", F.spark_partition_id()))
-    before = f"sum(_size) OVER (PARTITION BY {', '.join(by)} ORDER BY _range) - _size AS _before"
+    before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = summarise(ranges, *by, "_range", _size="count(*)")
     # Only the first group of a range can have begun in an earlier one, so there is at most one row per range.
-    carried = summarise(ranges, *by, "_range", _size="count(*)").selectExpr(*by, "_range", before).where("_before > 0")
+    carried = sizes.withColumn("_before", before).where("_before > 0").drop("_size")
     in_range = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order_by))
     joined = ranges.withColumn(name, in_range).join(F.broadcast(carried), [*by, "_range"], "left")
     return joined.withColumn(name, F.expr(f"{name} + coalesce(_before, 0)")).drop("_range", "_before")

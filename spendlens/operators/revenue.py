@@ -29,7 +29,7 @@ def control_totals(purchases: DataFrame) -> DataFrame:
 
 def by_month(purchases: DataFrame) -> DataFrame:
     """Purchases and revenue for each month that has any."""
-    return summarise_monthly(purchases, "transaction_date", **SALES).orderBy("month")
+    return summarise_monthly(purchases, "transaction_date", **SALES)
 
 
 def growth(monthly: DataFrame) -> DataFrame:
@@ -42,8 +42,8 @@ def growth(monthly: DataFrame) -> DataFrame:
 
 
 def by_category(purchases: DataFrame) -> DataFrame:
-    """Purchases and revenue for each merchant category, highest revenue first."""
-    return summarise(purchases, "category", **SALES).orderBy("revenue", "category", ascending=[False, True])
+    """Purchases and revenue for each merchant category."""
+    return summarise(purchases, "category", **SALES)
 
 
 def league_table(categories: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ COMBINED_HISTORY = {
 }
 
 _CUTS = range(3)
-_SKETCH_ACCURACY = 10_000
+# An estimated cut is off by at most one in this many buyers.
+_ACCURACY = 10_000
 
 
 def histories(purchases: DataFrame) -> DataFrame:
@@ -84,7 +85,11 @@ def _quartile_ends(buyers: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _with_scores(buyers: DataFrame, past_cuts: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add scores and segment, given for each measure the SQL conditions that a buyer lies past its cuts."""
-    recency, frequency, monetary = (" + ".join(["1", *(f"int({past})" for past in past_cuts[name])]) for name in MEASURES)
+
+    def quartile(measure: str) -> str:
+        return " + ".join(["1", *(f"int({past})" for past in past_cuts[measure])])
+
+    recency, frequency, monetary = map(quartile, MEASURES)
     scored = buyers.selectExpr("*", f"5 - ({recency}) AS r_score", f"{frequency} AS f_score", f"{monetary} AS m_score")
     return scored.withColumn("rfm_segment", segment_name())
 
@@ -110,7 +115,7 @@ def approximate_segments(purchases: DataFrame, settings: Settings = DEFAULTS) ->
     past_cuts = {name: [] for name in MEASURES}
     if count:
         fractions = literal_list((position - 0.5) / count for position in _closing_positions(count))
-        sketches = {name: f"percentile_approx(double({name}), array({fractions}), {_SKETCH_ACCURACY})" for name in MEASURES}
+        sketches = {name: f"percentile_approx(double({name}), array({fractions}), {_ACCURACY})" for name in MEASURES}
         ends = summarise(buyers, **sketches).first()
         past_cuts = {name: [f"double({name}) > {literal(end)}" for end in ends[name]] for name in MEASURES}
     return _with_scores(buyers, past_cuts).select(*COLUMNS)
@@ -132,7 +137,8 @@ def month_end_segments(purchases: DataFrame, settings: Settings = DEFAULTS) -> D
     standings = materialize(
         running.selectExpr("*", "explode(sequence(active_month, holds_until, INTERVAL 1 MONTH)) AS month_start")
         .selectExpr("*", f"least(last_day(month_start), {end}) AS month_end")
-        .selectExpr("month_end", "customer_id", "datediff(month_end, last_txn) AS recency_days", "frequency", "monetary")
+        .selectExpr("*", "datediff(month_end, last_txn) AS recency_days")
+        .select("month_end", "customer_id", *MEASURES)
     )
     # Nine entries for each month of the window.
     ends = summarise(
@@ -188,7 +194,9 @@ def profile(scored: DataFrame) -> DataFrame:
 
 def summary(scored: DataFrame) -> DataFrame:
     """Buyers, revenue, purchases and revenue per buyer for each segment, highest revenue first."""
-    totals = summarise(scored, "rfm_segment", customers="count(*)", revenue="sum(monetary)", transactions="sum(frequency)")
+    totals = summarise(
+        scored, "rfm_segment", customers="count(*)", revenue="sum(monetary)", transactions="sum(frequency)"
+    )
     valued = totals.withColumn("avg_customer_value", rounded_ratio("revenue", "customers", 2))
     return valued.orderBy(F.desc("revenue"), "rfm_segment")
 

@@ -50,20 +50,20 @@ def run_together(tables: Tables, out: Draft, *jobs: Callable[[Tables, Draft], Da
 
 def segment(tables: Tables, out: Draft) -> DataFrame:
     """Score all buyers, and write the segments to the warehouse and as a report."""
-    stored = out.replace(STORED_SEGMENTS, segmentation.segments(tables.sales, tables.settings))
+    stored = out.replace(STORED_SEGMENTS, segmentation.segments(tables.purchases, tables.settings))
     out.replace(SEGMENT_REPORT, stored, "csv")
     return stored
 
 
 def measure_campaigns(tables: Tables, out: Draft) -> DataFrame:
     """Write the funnel, revenue and return of every campaign."""
-    performance = campaigns.performance(tables.campaigns, tables.sales, tables.interactions, tables.settings)
+    performance = campaigns.performance(tables.campaigns, tables.purchases, tables.interactions, tables.settings)
     return out.replace(CAMPAIGN_PERFORMANCE, performance, "csv")
 
 
 def measure_merchants(tables: Tables, out: Draft) -> DataFrame:
     """Write the revenue, reach and repeat business of every merchant."""
-    return out.replace(MERCHANT_PERFORMANCE, merchants.performance(tables.sales, tables.merchants), "csv")
+    return out.replace(MERCHANT_PERFORMANCE, merchants.performance(tables.purchases, tables.merchants), "csv")
 
 
 def report_campaigns(tables: Tables, out: Draft) -> DataFrame:
@@ -74,21 +74,19 @@ def report_campaigns(tables: Tables, out: Draft) -> DataFrame:
         out.replace("reports/campaigns_by_category", campaigns.by_category(performance), "csv")
         out.replace("reports/campaigns_by_channel", campaigns.by_channel(performance), "csv")
 
-    concurrently(
-        out.spark,
-        [
-            by_campaign,
-            lambda: out.replace("reports/campaigns_by_segment", campaigns.by_segment(tables.sales, tables.segments), "csv"),
-            lambda: out.replace("reports/campaigns_by_month", campaigns.by_month(tables.sales), "csv"),
-            lambda: measure_merchants(tables, out),
-        ],
-    )
+    def by_segment() -> None:
+        out.replace("reports/campaigns_by_segment", campaigns.by_segment(tables.purchases, tables.segments), "csv")
+
+    def by_month() -> None:
+        out.replace("reports/campaigns_by_month", campaigns.by_month(tables.purchases), "csv")
+
+    concurrently(out.spark, [by_campaign, by_segment, by_month, partial(measure_merchants, tables, out)])
     return out.read(CAMPAIGN_PERFORMANCE)
 
 
 def flag_anomalies(tables: Tables, out: Draft) -> DataFrame:
     """Write the anomaly flags, even if there are none, and their counts."""
-    flags = out.replace(ANOMALIES, anomalies.all_flags(tables.sales, tables.interactions, tables.settings), "csv")
+    flags = out.replace(ANOMALIES, anomalies.all_flags(tables.purchases, tables.interactions, tables.settings), "csv")
     out.replace("reports/anomaly_counts", anomalies.flag_counts(flags), "csv")
     return flags
 
@@ -105,7 +103,8 @@ def recommend(tables: Tables, out: Draft) -> DataFrame:
 def record_metrics(tables: Tables, out: Draft) -> DataFrame:
     """Write the metrics record as JSON, from the tables and whichever earlier results are stored."""
     earlier = (out.read_optional(name) for name in (CAMPAIGN_PERFORMANCE, STORED_SEGMENTS, ANOMALIES))
-    return out.replace(METRICS, metrics.record(tables.purchases, tables.interactions, *earlier, tables.settings), "json")
+    record = metrics.record(tables.purchases, tables.interactions, *earlier, tables.settings)
+    return out.replace(METRICS, record, "json")
 
 
 def export_marts(tables: Tables, out: Draft) -> None:
@@ -116,9 +115,9 @@ def export_marts(tables: Tables, out: Draft) -> None:
         "fact_transactions": marts.fact_transactions(tables.transactions, tables.customers, tables.merchants, segments),
         "dim_customers": marts.dim_customers(tables.customers, segments),
         "dim_campaigns": tables.campaigns,
-        "kpi_summary": metrics.kpi_summary(tables.sales, tables.interactions),
-        "monthly_revenue": revenue.by_month(tables.sales),
-        "category_revenue": revenue.by_category(tables.purchases),
+        "kpi_summary": metrics.kpi_summary(tables.purchases, tables.interactions),
+        "monthly_revenue": revenue.by_month(tables.purchases).orderBy("month"),
+        "category_revenue": revenue.by_category(tables.purchases).orderBy("revenue", ascending=False),
     }
     if not segments.isEmpty():
         fresh["rfm_summary"] = segmentation.summary(segments)

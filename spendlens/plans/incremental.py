@@ -15,9 +15,10 @@ from spendlens.functions.dates import month_of
 from spendlens.functions.literals import literal, literal_list
 from spendlens.operators import cleaning, segmentation
 from spendlens.operators.frames import stack, summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import fits_broadcast, lookup
 from spendlens.plans.analysis import STORED_SEGMENTS
 from spendlens.plans.tables import CleanedTables
+from spendlens.settings import month_label
 from spendlens.sources import formats
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Draft, Snapshot, Store
@@ -39,7 +40,7 @@ _RESTATEMENT_SCHEMA = (
 def monthly_deliveries(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The raw transactions of each month of arrival, in order, with that month as their label."""
     for (first,) in sorted(raw.selectExpr("trunc(load_date, 'MM')").distinct().collect()):
-        yield first.isoformat()[:7], raw.where(f"load_date BETWEEN {literal(first)} AND last_day({literal(first)})")
+        yield month_label(first), raw.where(f"load_date BETWEEN {literal(first)} AND last_day({literal(first)})")
 
 
 def stored_purchases(store: Snapshot) -> DataFrame:
@@ -51,7 +52,7 @@ def load_delivery(store: Store, label: str, records: DataFrame, tables: CleanedT
     """Clean a delivery against ``tables`` and merge it, unless one with that label has been merged."""
     if label not in store.note(_MERGED, []):
         with store.publish() as out:
-            _merge(out, label, cleaning.backfill_city(tables.judge(records), tables.customers, records))
+            _merge(out, label, records, cleaning.backfill_city(tables.judge(records), tables.customers, records))
 
 
 def refresh_segments(store: Store, label: str, records: DataFrame, tables: CleanedTables) -> None:
@@ -62,7 +63,7 @@ def refresh_segments(store: Store, label: str, records: DataFrame, tables: Clean
     if label in store.note(_MERGED, []):
         return
     with store.publish() as out:
-        changes, displaced = _merge(out, label, tables.judge(records))
+        changes, displaced = _merge(out, label, records, tables.judge(records))
         buyers = segmentation.histories(_purchases(changes))
         if BUYERS in out:
             buyers = summarise(stack([out.read(BUYERS), buyers]), "customer_id", **segmentation.COMBINED_HISTORY)
@@ -78,16 +79,16 @@ def refresh_segments(store: Store, label: str, records: DataFrame, tables: Clean
 def segment_changes(store: Snapshot) -> DataFrame:
     """How the last ``refresh_segments`` changed each customer's segment."""
     current = store.read(STORED_SEGMENTS)
-    return segmentation.changes(store.read(_PREVIOUS_SEGMENTS) if _PREVIOUS_SEGMENTS in store else current.limit(0), current)
+    previous = store.read(_PREVIOUS_SEGMENTS) if _PREVIOUS_SEGMENTS in store else current.limit(0)
+    return segmentation.changes(previous, current)
 
 
 def restatements(store: Snapshot) -> DataFrame:
     """For each delivery and each month that it changed, the month's new totals and the change to them."""
     if not (merged := store.note(_MERGED)):
         return formats.empty(store.spark, _RESTATEMENT_SCHEMA)
-    entries = store.read(CHANGES).selectExpr(
-        "delivery", "stack(2, month, 1, transaction_amount, displaced.month, -1, displaced.amount) AS (month, sign, amount)"
-    )
+    gain, loss = "month, 1, transaction_amount", "displaced.month, -1, displaced.amount"
+    entries = store.read(CHANGES).selectExpr("delivery", f"stack(2, {gain}, {loss}) AS (month, sign, amount)")
     net = summarise(
         _purchases(entries), "delivery", "month", added_transactions="sum(sign)", added_revenue="sum(sign * amount)"
     )
@@ -106,12 +107,15 @@ def _purchases(ledger: DataFrame) -> DataFrame:
     return ledger.where(f"month != '{_REJECTED}'")
 
 
-def _merge(out: Draft, label: str, judged: DataFrame) -> tuple[DataFrame, bool]:
+def _merge(out: Draft, label: str, records: DataFrame, judged: DataFrame) -> tuple[DataFrame, bool]:
     """Add the winning records to the ledger. Returns them, and whether any ``displaced`` a stored record."""
     month = F.when(F.expr("reason IS NULL"), month_of("transaction_date")).otherwise(_REJECTED)
     arrivals = cleaning.with_clean_values(judged).withColumn("month", month)
     arrivals = arrivals.selectExpr(*cleaning.TRANSACTION_COLUMNS, "row_seq", "month", f"{literal(label)} AS delivery")
     stored = out.read(LEDGER) if LEDGER in out else arrivals.limit(0)
+    if fits_broadcast(ids := records.select("transaction_id")):
+        # A small delivery must not cost a shuffle of the whole ledger.
+        stored = stored.join(F.broadcast(ids), "transaction_id", "left_semi")
     rivals = stored.selectExpr(
         "transaction_id", "struct(row_seq, month, customer_id, transaction_amount AS amount) AS displaced"
     )

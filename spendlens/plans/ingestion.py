@@ -1,87 +1,101 @@
-"""The job that turns delivered CSV files into typed raw tables."""
+"""The jobs that turn delivered CSV files into typed raw tables.
+
+Each replaces the five tables and the malformed lines, so a rerun adds no rows, and returns per file what
+became of its lines.
+"""
 
 import uuid
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens import schemas
 from spendlens.concurrency import concurrently
+from spendlens.functions.literals import literal
 from spendlens.operators import ingest
 from spendlens.operators.frames import stack, summarise
 from spendlens.operators.joins import lookup
+from spendlens.operators.ranking import numbered
 from spendlens.sources.deliveries import read_lines
+from spendlens.sources.raw import INGESTED
 from spendlens.sources.scratch import materialize, new_folder
 from spendlens.sources.store import Draft
 
-INGESTED = {dataset: f"ingested/{dataset}" for dataset in schemas.DATASETS}
 MALFORMED = "quarantine/csv_lines"
 
 _COUNTS = ("records", "malformed", "empty_lines", "null_cells")
-# A delivery's name can be any text, so its folder is named after a digest of it.
-_FOLDER_NAME = "sha2(file_name, 256)"
+# An archived file's name can be any text, so its folder is named after a digest of it.
+_DIGEST = "sha2(file_name, 256) AS digest"
+
+
+def ingest_folder(folder: str, load_date: date, out: Draft) -> DataFrame:
+    """Ingest a folder of CSV files, so that the output folder can serve as the input of all other jobs.
+
+    Records get their ``row_seq`` in order of file name and then of line, and all arrive on ``load_date``.
+    """
+    lines = read_lines(out.spark, folder)
+    headers = materialize(ingest.file_headers(lines))
 
+    def arrived(dataset: str) -> DataFrame:
+        records = ingest.records(lines, headers, dataset).selectExpr("*", f"{literal(load_date)} AS load_date")
+        return numbered(records, [], [F.asc("file_name"), F.asc("line_no")], "row_seq").drop("line_no")
 
-def ingest_folder(folder: str, out: Draft) -> DataFrame:
-    """Ingest the CSV files under ``folder/dataset=<name>/``, and return per file what became of its lines."""
-    lines = ingest.of_known_datasets(read_lines(out.spark, folder))
-    return _ingest(lines, ingest.file_headers(lines), out)
+    return _ingest(lines, headers, arrived, out)
 
 
 def ingest_archive(archive: DataFrame, out: Draft, lines_per_part: int = 1_000_000) -> DataFrame:
-    """Restore the files of a table of lines in the cluster's shared folder and ingest them, under their own names.
+    """Restore the files of a table of lines in the cluster's shared folder, and ingest them under their own names.
 
     A long file is restored in parts that each repeat its header, so that no file passes through one task.
     """
-    folder = new_folder(out.spark, "deliveries")
     archive = ingest.of_known_datasets(archive)
-    originals = ingest.file_headers(archive)
+    originals = materialize(ingest.file_headers(archive))
     # A quoted field may hold a line break; lines then need an ending that none of them contains.
-    line_ending = "\n" if archive.where(r"contains(line_text, '\n')").isEmpty() else f"\x1e{uuid.uuid4().hex}\n"
-    _parts(archive, originals, lines_per_part).write.partitionBy("dataset", "file", "part").text(
-        folder, lineSep=line_ending
-    )
+    ending = "\n" if archive.where(r"contains(line_text, '\n')").isEmpty() else f"\x1e{uuid.uuid4().hex}\n"
+    folder = new_folder(out.spark, "deliveries")
+    in_order = _parts(archive, originals, lines_per_part)
+    in_order.write.partitionBy("dataset", "digest", "part").text(folder, lineSep=ending)
 
-    lines = read_lines(out.spark, folder, line_ending)
-    names = originals.selectExpr("dataset", f"concat('file=', {_FOLDER_NAME}) AS folder", "delivered_as")
-    parts = ingest.file_headers(lines).selectExpr("* EXCEPT (delivered_as)", "substring_index(file_name, '/', 1) AS folder")
-    headers = lookup(parts, names, ["dataset", "folder"], "inner", spread_by="file_name")
-    return _ingest(lines, materialize(headers), out)
+    lines = read_lines(out.spark, folder, ending)
+    digest = "regexp_extract(file_name, '/digest=([0-9a-f]+)/part=', 1) AS digest"
+    parts = ingest.file_headers(lines).selectExpr("* EXCEPT (delivered_as)", digest)
+    headers = materialize(parts.join(originals.selectExpr("dataset", _DIGEST, "delivered_as"), ["dataset", "digest"]))
+    return _ingest(lines, headers, lambda dataset: ingest.records(lines, headers, dataset).drop("line_no"), out)
 
 
 def _parts(archive: DataFrame, headers: DataFrame, lines_per_part: int) -> DataFrame:
-    """The lines in writing order, with the ``file`` and ``part`` that each belongs to and a header per part."""
+    """The lines in writing order, with the ``digest`` and ``part`` of their file, and a header atop each part."""
+    part = ("dataset", "file_name", "part")
     placed = lookup(archive, headers, ["dataset", "file_name"], "inner", spread_by="line_no").selectExpr(
         "*", f"(CAST(line_no AS decimal(20,0)) - header_no) div {lines_per_part} AS part"
     )
     # A reader drops one byte order mark from the start of a file, so a header that has one needs a second.
-    first_line = r"if(startswith(header, '\U0000FEFF'), concat('\U0000FEFF', header), header)"
-    tops = placed.select("dataset", "file_name", "part", "header_no", "header").distinct()
+    top_line = r"if(startswith(header, '\U0000FEFF'), concat('\U0000FEFF', header), header) AS line_text"
+    tops = placed.select(*part, "header_no", "header").distinct().selectExpr(*part, "header_no AS line_no", top_line)
     return (
-        stack(
-            [
-                tops.selectExpr("dataset", "file_name", "part", "header_no AS line_no", f"{first_line} AS line_text"),
-                placed.where("line_no != header_no").select("dataset", "file_name", "part", "line_no", "line_text"),
-            ]
-        )
-        .repartition("dataset", "file_name", "part")
-        .selectExpr("dataset", f"{_FOLDER_NAME} AS file", "part", "line_no", "line_text")
-        .sortWithinPartitions("dataset", "file", "part", "line_no")
+        tops.unionByName(placed.where("line_no != header_no").select(*tops.columns))
+        .repartition(*part)
+        .selectExpr("dataset", _DIGEST, "part", "line_no", "line_text")
+        .sortWithinPartitions("dataset", "digest", "part", "line_no")
         .drop("line_no")
     )
 
 
-def _ingest(lines: DataFrame, headers: DataFrame, out: Draft) -> DataFrame:
-    """Replace the five typed tables and the malformed lines, and count per file what was written."""
-    tables = {name: ingest.records(lines, headers, dataset) for dataset, name in INGESTED.items()}
-    tables[MALFORMED] = ingest.malformed_lines(lines, headers)
-    concurrently(out.spark, (partial(out.replace, name, table) for name, table in tables.items()))
+def _ingest(lines: DataFrame, headers: DataFrame, records_of: Callable[[str], DataFrame], out: Draft) -> DataFrame:
+    """Write the records of each dataset and the malformed lines, and count per file what was written."""
 
-    counts = [
-        headers.selectExpr("dataset", "delivered_as AS file_name", "empty_lines"),
-        out.read(MALFORMED).selectExpr("dataset", "file_name", "1 AS malformed"),
-    ]
-    for dataset, name in INGESTED.items():
+    def write_records(dataset: str) -> DataFrame:
         nulls = " + ".join(f"int({column} IS NULL)" for column in schemas.COLUMNS[dataset])
-        counts.append(out.read(name).selectExpr(f"'{dataset}' AS dataset", "file_name", "1 AS records", f"{nulls} AS null_cells"))
+        written = out.replace(INGESTED[dataset], records_of(dataset))
+        return written.selectExpr(f"'{dataset}' AS dataset", "file_name", "1 AS records", f"{nulls} AS null_cells")
+
+    def write_malformed() -> DataFrame:
+        written = out.replace(MALFORMED, ingest.malformed_lines(lines, headers))
+        return written.selectExpr("dataset", "file_name", "1 AS malformed")
+
+    counts = concurrently(out.spark, [*(partial(write_records, dataset) for dataset in INGESTED), write_malformed])
+    counts.append(headers.selectExpr("dataset", "delivered_as AS file_name", "empty_lines"))
     return summarise(stack(counts), "dataset", "file_name", **{name: f"coalesce(sum({name}), 0)" for name in _COUNTS})

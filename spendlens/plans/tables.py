@@ -18,6 +18,7 @@ from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Snapshot
 
 SEGMENTS = "rfm_segments"
+PURCHASES = "purchases"
 
 # The columns of a purchase that the analyses use.
 PURCHASE_FACTS = (
@@ -37,8 +38,7 @@ class Tables(Protocol):
 
     Attributes:
         customer_ids: The distinct ids of the customers on file.
-        sales: The clean transactions in their cheapest form, for analyses that need no city or category.
-        purchases: The same with their merchant's ``category``.
+        purchases: The clean transactions with their merchant's ``category``. Cities may still be null.
         segments: The RFM measures, scores and segment of every buyer.
     """
 
@@ -49,7 +49,6 @@ class Tables(Protocol):
     transactions: DataFrame
     interactions: DataFrame
     customer_ids: DataFrame
-    sales: DataFrame
     purchases: DataFrame
     segments: DataFrame
 
@@ -111,10 +110,6 @@ class CleanedTables:
     def purchases(self) -> DataFrame:
         return cleaning.accepted(self.judged)
 
-    @property
-    def sales(self) -> DataFrame:
-        return self.purchases
-
     @cached_property
     def transactions(self) -> DataFrame:
         filled = cleaning.backfill_city(self.purchases, self.customers, self.raw[TRANSACTIONS])
@@ -132,7 +127,9 @@ class CleanedTables:
     def interactions(self) -> DataFrame:
         records = self.raw[INTERACTIONS]
         firsts = self.first_records(INTERACTIONS, records)
-        return cleaning.clean_interactions(firsts, self.customer_ids, self.raw[CAMPAIGNS], self.settings, sample_from=records)
+        return cleaning.clean_interactions(
+            firsts, self.customer_ids, self.raw[CAMPAIGNS], self.settings, sample_from=records
+        )
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -157,7 +154,7 @@ class Warehouse:
         self.customers = store.read(self.name(CUSTOMERS))
         self.merchants = store.read(self.name(MERCHANTS))
         self.campaigns = store.read(self.name(CAMPAIGNS))
-        self.sales = self.transactions = store.read(self.name(TRANSACTIONS))
+        self.transactions = store.read(self.name(TRANSACTIONS))
         self.interactions = store.read(self.name(INTERACTIONS))
         self.segments = store.read(self.name(SEGMENTS))
         self.customer_ids = self.customers.select("customer_id")
@@ -169,6 +166,9 @@ class Warehouse:
 
     @cached_property
     def purchases(self) -> DataFrame:
+        # Cleaning stores each purchase's category with it, which spares every analysis this join.
+        if self.name(PURCHASES) in self._store:
+            return self._store.read(self.name(PURCHASES))
         categories = self.merchants.select("merchant_id", "category")
         return lookup(self.transactions, categories, "merchant_id", spread_by="transaction_id")
 

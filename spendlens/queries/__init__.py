@@ -1,8 +1,8 @@
 """Every job and question as a function of a session and a folder of raw tables, grouped by subject.
 
-All take ``(spark, data_dir, settings)``. Those that write also take ``output``, the folder to publish in;
-without one they use a new folder under ``spark.checkpoint.dir``. Where plain SQL can state a result, a
-``.sql`` file of the same name beside the function does so, and the tests hold the two together.
+All take ``(spark, data_dir)``, and ``settings`` if any apply. Those that write also take ``output``, the
+folder to publish in; without one they use a new folder under ``spark.checkpoint.dir``. Where plain SQL can
+state a result, a ``.sql`` file of the same name beside the function does so, and the tests compare the two.
 """
 
 import inspect

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.functions.literals import literal
-from spendlens.operators import segmentation
 from spendlens.operators.frames import as_report
 from spendlens.plans import incremental
 from spendlens.plans.tables import CleanedTables

@@ -11,6 +11,7 @@ from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import CAMPAIGNS, MERCHANTS, TRANSACTIONS
 from spendlens.settings import DEFAULTS, Settings
 from spendlens.sources.raw import RawFolder
+from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
 
 
@@ -38,7 +39,7 @@ def ingest_csv_files(spark: SparkSession, data_dir: str, output: str | None = No
 def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the archived transaction files as typed rows, whatever each file's column order."""
     lines = RawFolder(spark, data_dir).side_table("csv_lines").where(f"dataset = '{TRANSACTIONS}'")
-    return ingest.records(lines, ingest.file_headers(lines), TRANSACTIONS)
+    return ingest.records(lines, materialize(ingest.file_headers(lines)), TRANSACTIONS).drop("line_no")
 
 
 def quality_report(

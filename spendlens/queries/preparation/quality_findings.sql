@@ -20,7 +20,9 @@ WITH records AS (
     FROM (SELECT * EXCLUDE (row_seq, load_date) FROM raw_campaign_interactions) r
 ), fence AS (
     SELECT q[2] + 3 * (q[2] - q[1]) AS fence
-    FROM (SELECT quantile_cont(amount, [0.25, 0.75]) AS q FROM judged_transactions WHERE amount > 0 AND isfinite(amount))
+    FROM (
+        SELECT quantile_cont(amount, [0.25, 0.75]) AS q FROM judged_transactions WHERE amount > 0 AND isfinite(amount)
+    )
 ), transaction_issues (column_name, issue, record_key, text, number) AS (
     SELECT 'transaction_id', 'duplicate_id', transaction_id, NULL::VARCHAR, NULL::DOUBLE
     FROM judged_transactions WHERE reason = 'duplicate'

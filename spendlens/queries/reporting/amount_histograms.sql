@@ -15,6 +15,7 @@ WITH points AS (
     GROUP BY ALL
 )
 SELECT histogram, bin_no::INT AS bin_no,
-       (low + (bin_no - 1) * (high - low) / 50) / unit AS bin_low, (low + bin_no * (high - low) / 50) / unit AS bin_high,
+       (low + (bin_no - 1) * (high - low) / 50) / unit AS bin_low,
+       (low + bin_no * (high - low) / 50) / unit AS bin_high,
        coalesce(row_count, 0) AS row_count
 FROM (SELECT *, unnest(range(1, 51)) AS bin_no FROM ranges) LEFT JOIN counts USING (histogram, bin_no)

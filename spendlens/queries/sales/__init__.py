@@ -18,7 +18,7 @@ def revenue_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 def revenue_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and revenue by the month of purchase, however late the record arrived."""
     tables = CleanedTables.from_folder(spark, data_dir, settings)
-    return as_report(revenue.by_month(tables.purchases))
+    return as_report(revenue.by_month(tables.purchases)).orderBy("month")
 
 
 def revenue_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,6 +25,11 @@ CATEGORY_TYPOS = {"diningg": "Dining", "shoping": "Shopping", "electronic": "Ele
 UNKNOWN = "Unknown"
 
 
+def month_label(day: date) -> str:
+    """The month of ``day`` as ``yyyy-MM``."""
+    return f"{day.year:04d}-{day.month:02d}"
+
+
 @dataclass(frozen=True)
 class Settings:
     """Reporting window, vocabulary and thresholds. No job reads the clock; ``end`` is "today".
@@ -98,7 +103,7 @@ class Settings:
     def months(self) -> list[str]:
         """Every month that the window touches, as ``yyyy-MM``."""
         count = (self.end.year - self.start.year) * 12 + self.end.month - self.start.month + 1
-        return [self.start_of_last(months).isoformat()[:7] for months in range(count, 0, -1)]
+        return [month_label(self.start_of_last(months)) for months in range(count, 0, -1)]
 
     @property
     def clean_categories(self) -> tuple[str, ...]:

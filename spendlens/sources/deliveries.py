@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens import schemas
 from spendlens.sources.scratch import materialize
 
+# A file says which dataset it holds by its own name, or by that of a folder above it.
+_DATASET_IN_PATH = rf".*/(?:dataset=)?({'|'.join(schemas.DATASETS)})(?:\.csv(?:\.\w+)?)?(?:/|$)"
+
 
 def read_lines(spark: SparkSession, folder: str, line_ending: str | None = None) -> DataFrame:
-    """The lines of all files under ``folder/dataset=<name>/``, each file named by its path below there.
+    """The lines of the files in ``folder`` that are named ``<dataset>.csv`` or lie in a folder ``<dataset>``.
 
-    Large files are read in parallel, so line numbers have gaps; a file's first line has its lowest.
-    Without ``line_ending``, any of the usual ones ends a line.
+    ``file_name`` is a file's URI. Large files are read in parallel, so ``line_no`` is not a count but a
+    value that sorts a file's lines in order. Without ``line_ending``, any of the usual ones ends a line.
     """
-    text = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True)
-    below_folder = "url_decode(replace(substring_index(_metadata.file_path, '/dataset=', -1), '+', '%2B'))"
-    numbered = text.selectExpr(
-        f"substring_index({below_folder}, '/', 1) AS dataset",
-        f"substring({below_folder}, instr({below_folder}, '/') + 1) AS file_name",
-        "if(_metadata.file_block_start = 0, 0, shiftleft(1L, 62)) + monotonically_increasing_id() AS line_no",
+    numbered = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True).selectExpr(
+        f"regexp_extract(_metadata.file_path, r'{_DATASET_IN_PATH}', 1) AS dataset",
+        "_metadata.file_path AS file_name",
+        "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS row) AS line_no",
         "value AS line_text",
     )
     # The numbers depend on how the files are split, which can change when executors come and go.
-    return materialize(numbered)
+    return materialize(numbered.where("dataset != ''"))

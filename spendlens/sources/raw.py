@@ -5,23 +5,30 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens import schemas
-from spendlens.sources.files import Folder
+from spendlens.sources.store import Store
+
+# The names under which ingestion publishes the raw tables.
+INGESTED = {dataset: f"ingested/{dataset}" for dataset in schemas.DATASETS}
 
 
 class RawFolder(Mapping[str, DataFrame]):
-    """The five raw tables by dataset, from a folder that holds ``raw_<dataset>.parquet``.
+    """The five raw tables by dataset, from a folder of ``raw_<dataset>.parquet`` or from the output of ingestion.
 
     A table is opened when it is first asked for, so a job needs only the tables that it reads.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = str(path).rstrip("/")
+        self._store = Store(spark, path)
+        self._folder = self._store.folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, dataset: str) -> DataFrame:
         if dataset not in self._opened:
-            self._opened[dataset] = self._read(f"raw_{dataset}", schemas.raw_schema(dataset))
+            reader = self._store.spark.read.schema(schemas.raw_schema(dataset))
+            if INGESTED[dataset] in self._store:
+                self._opened[dataset] = reader.parquet(*self._store.locations(INGESTED[dataset]))
+            else:
+                self._opened[dataset] = reader.parquet(self._folder / f"raw_{dataset}.parquet")
         return self._opened[dataset]
 
     def __iter__(self) -> Iterator[str]:
@@ -32,17 +39,14 @@ class RawFolder(Mapping[str, DataFrame]):
 
     def side_table(self, name: str) -> DataFrame:
         """One of the further inputs, such as the labels."""
-        return self._read(name, schemas.SIDE_TABLES[name])
+        return self._store.spark.read.schema(schemas.SIDE_TABLES[name]).parquet(self._folder / f"{name}.parquet")
 
     def optional_side_table(self, name: str) -> DataFrame | None:
         """One of the further inputs, or None if the folder lacks it."""
-        return self.side_table(name) if Folder(self._spark, self._path).has(f"{name}.parquet") else None
+        return self.side_table(name) if self._folder.has(f"{name}.parquet") else None
 
-    def signature(self) -> list[tuple]:
+    def signature(self) -> tuple:
         """A value that changes whenever a raw table or the defect log is rewritten."""
-        folder = Folder(self._spark, self._path)
         names = [*(f"raw_{dataset}.parquet" for dataset in self), "defect_log.parquet"]
-        return [(name, *folder.signature(name)) for name in names if folder.has(name)]
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._path}/{name}.parquet")
+        files = [(name, *self._folder.signature(name)) for name in names if self._folder.has(name)]
+        return self._folder.path, self._store.version, files

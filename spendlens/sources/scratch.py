@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlens.concurrency import concurrently
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may go without one."""
@@ -37,3 +40,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = new_folder(spark, "table")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """``materialize`` several frames at the same time."""
+    return concurrently(frames[0].sparkSession, (partial(materialize, frame) for frame in frames))

@@ -49,7 +49,8 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with the schema that it was written with."""
-        return formats.read(self.spark, self.locations(name, partitions), self._entry(name)["format"], self._schema(name))
+        file_format = self._entry(name)["format"]
+        return formats.read(self.spark, self.locations(name, partitions), file_format, self._schema(name))
 
     def read_optional(self, name: str, partitions: Collection[str] | None = None) -> DataFrame | None:
         """Like ``read``, but None for a table that was never written."""

@@ -41,9 +41,8 @@ class Batch(CleanedTables):
     """The clean tables of one micro-batch, in which an id from an earlier batch has no first record."""
 
     def __init__(self, rows: DataFrame, feeds: Sequence[str], static: CleanedTables):
-        records = {
-            feed: rows.where(f"feed = '{feed}' AND known_id IS NULL").select(*schemas.raw_columns(feed)) for feed in feeds
-        }
+        arrived = rows.where("known_id IS NULL")
+        records = {feed: arrived.where(f"feed = '{feed}'").select(*schemas.raw_columns(feed)) for feed in feeds}
         super().__init__(ChainMap(records, static.raw), static.settings)
         self._rows = rows
 
@@ -111,7 +110,7 @@ def _records_and_known_ids(spark: SparkSession, landing: str, feeds: Sequence[st
     """All records of the feeds, and a row with a ``known_id`` for each id that an earlier batch also had."""
     records = stack(
         spark.readStream.schema(schemas.raw_schema(feed))
-        .parquet(feed_folder(landing, feed))
+        .parquet(feed_folder(landing, feed), recursiveFileLookup=True)
         .selectExpr("*", f"'{feed}' AS feed", f"{schemas.PRIMARY_KEYS[feed]} AS id")
         for feed in feeds
     )

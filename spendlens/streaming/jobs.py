@@ -15,8 +15,8 @@ from spendlens.operators.revenue import SALES
 from spendlens.plans.preparation import QUARANTINE
 from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import INTERACTIONS, TRANSACTIONS
-from spendlens.settings import Settings
-from spendlens.sources.scratch import materialize
+from spendlens.settings import Settings, month_label
+from spendlens.sources.scratch import materialize, materialize_all
 from spendlens.sources.store import Draft, Snapshot, Store
 from spendlens.streaming.feeds import Batch, FeedJob
 
@@ -140,12 +140,8 @@ class RedemptionMatches(FeedJob):
     def update(self, batch: Batch, out: Draft) -> None:
         redeemed = batch.interactions.where("redeemed = 1 AND interaction_date IS NOT NULL")
         bought = batch.purchases.where("campaign_id IS NOT NULL")
-        redemptions, purchases = concurrently(
-            out.spark,
-            [
-                lambda: materialize(redeemed.select(*attribution.REDEMPTION_COLUMNS)),
-                lambda: materialize(bought.select(*attribution.MATCH_COLUMNS)),
-            ],
+        redemptions, purchases = materialize_all(
+            redeemed.select(*attribution.REDEMPTION_COLUMNS), bought.select(*attribution.MATCH_COLUMNS)
         )
         out.write_partitions(self._PURCHASES, purchases, month_of("transaction_date"))
 
@@ -154,17 +150,17 @@ class RedemptionMatches(FeedJob):
         touched = _labels(stack([redemptions.select("interaction_date"), purchases.selectExpr(reach)]), month)
         candidates = out.read(self._PURCHASES, self._months_after(touched, batch.settings))
         affected = _with_stored(out, self.table, redemptions, touched)
-        out.write_partitions(self.table, attribution.match_redemptions(affected, candidates, self._within_days), month, touched)
+        matches = attribution.match_redemptions(affected, candidates, self._within_days)
+        out.write_partitions(self.table, matches, month, replacing=touched)
 
     def _months_after(self, redemption_months: list[str], settings: Settings) -> list[str]:
         """The months whose purchases can match a redemption from one of the given months."""
 
-        def earliest_match(month: str) -> str:
-            return (date.fromisoformat(f"{month}-01") - timedelta(days=self._within_days)).isoformat()[:7]
+        def can_match(month: str) -> bool:
+            earliest = date.fromisoformat(f"{month}-01") - timedelta(days=self._within_days)
+            return any(month_label(earliest) <= redeemed <= month for redeemed in redemption_months)
 
-        return [
-            month for month in settings.months if any(earliest_match(month) <= each <= month for each in redemption_months)
-        ]
+        return [month for month in settings.months if can_match(month)]
 
     def result(self, store: Snapshot) -> DataFrame:
         return store.read(self.table).drop("interaction_date")

@@ -1,8 +1,6 @@
 """Backfilling a streaming job from stored raw tables, through the same code that handles live arrivals."""
 
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
@@ -10,33 +8,41 @@ from spendlens.concurrency import concurrently
 from spendlens.functions.literals import literal_list
 from spendlens.operators.frames import summarise
 from spendlens.plans.tables import CleanedTables
-from spendlens.sources.scratch import new_folder
 from spendlens.sources.store import Store
 from spendlens.streaming import feeds
 
 _CUT_ACCURACY = 100
-
-
-def in_arrival_order(records: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """Cut ``records`` into consecutive ranges of ``row_seq`` of about equal size."""
-    fractions = literal_list(part / parts for part in range(1, parts + 1))
-    ends = summarise(records, ends=f"percentile_approx(row_seq, array({fractions}), {_CUT_ACCURACY})").first().ends
-    for after, upto in pairwise([None, *(ends or [0] * parts)[:-1], None]):
-        part = records if after is None else records.where(f"row_seq > {after}")
-        yield part if upto is None else part.where(f"row_seq <= {upto}")
+_GREATEST_SEQ = 2**63 - 1
 
 
 def replay(job: feeds.FeedJob, tables: CleanedTables, store: Store, batches: int = 3) -> DataFrame:
-    """Deliver the raw feeds of ``tables`` to ``job`` in ``batches``, and return its result.
+    """Deliver the raw feeds of ``tables`` to ``job`` in ``batches`` of rising ``row_seq``, and return its result.
 
     The job stops after each delivery and restarts from its checkpoint for the next, as it does on a schedule.
+    The deliveries are kept in ``store``, so a replay that is run again goes on where it stopped.
     """
-    landing = new_folder(store.spark, "landing")
-    for delivery in zip(*(in_arrival_order(tables.raw[feed], batches) for feed in job.feeds), strict=True):
-        arrivals = (
-            partial(records.write.mode("append").parquet, feeds.feed_folder(landing, feed))
-            for feed, records in zip(job.feeds, delivery, strict=True)
-        )
-        concurrently(store.spark, arrivals)
-        feeds.start(job, landing, tables, store).awaitTermination()
+    landing, plan = f"_landing/{job.name}", f"replay/{job.name}"
+    if store.note(plan) is None:
+        ends = concurrently(store.spark, (partial(_batch_ends, tables.raw[feed], batches) for feed in job.feeds))
+        with store.publish() as out:
+            out.set_note(plan, [dict(zip(job.feeds, batch, strict=True)) for batch in zip(*ends, strict=True)])
+    batch_ends = store.note(plan)
+
+    def deliver(feed: str, number: int) -> None:
+        folder = f"{feeds.feed_folder(landing, feed)}/{number}"
+        if not store.folder.has(f"{folder}/_SUCCESS"):
+            records = tables.raw[feed].where(f"row_seq <= {batch_ends[number][feed]}")
+            fresh = records.where(f"row_seq > {batch_ends[number - 1][feed]}") if number else records
+            fresh.write.mode("append").parquet(store.folder / folder)
+
+    for number in range(len(batch_ends)):
+        concurrently(store.spark, (partial(deliver, feed, number) for feed in job.feeds))
+        feeds.start(job, store.folder / landing, tables, store).awaitTermination()
     return job.result(store)
+
+
+def _batch_ends(records: DataFrame, batches: int) -> list[int]:
+    """The last ``row_seq`` of each of ``batches`` ranges of about equal size."""
+    fractions = literal_list(number / batches for number in range(1, batches + 1))
+    ends = summarise(records, ends=f"percentile_approx(row_seq, array({fractions}), {_CUT_ACCURACY})").first().ends
+    return [*(ends or [0] * batches)[:-1], _GREATEST_SEQ]

@@ -8,6 +8,9 @@ import pytest
 from spendlens.session import build_session
 from tests import sample_data
 
+# The tests are many short jobs, on which the JVM's optimising compiler costs more than it gains.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +20,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # The tests are many short jobs, on which the optimising compiler costs more than it gains.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": _QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,9 +12,20 @@ import pyarrow.parquet as pq
 from spendlens import schemas
 from spendlens.settings import CATEGORIES, DEFAULTS
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
-
-ROUGH_TEXTS = (" padded ", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\slash\\", "", "दुकान 🛒", "#1 ${x}", "it's", None)
+_ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64", "date": "date32"}
+
+ROUGH_TEXTS = (
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash\\",
+    "",
+    "दुकान 🛒",
+    "#1 ${x}",
+    "it's",
+    None,
+)
 BAD_DAYS = (None, "", "2026-02-30", "2026", "17/03/2026", " 2026-01-05", "2026-01-05\n", "0000-01-01", "2026-01-05T10")
 
 
@@ -90,7 +101,7 @@ def rough_tables(seed: int = 7) -> dict[str, list[dict]]:
         | {"customer_since": as_text(some_day()), "account_type": draw.choice(ROUGH_TEXTS)}
         for row_seq, key in enumerate([*customer_ids, "Idle 1", "Idle 2", *draw.choices(customer_ids[:5], k=40)])
     ]
-    spellings = (*CATEGORIES, " FUEL\t", "shoping", "Diningg ", "Fuel & More", "", None)
+    spellings = (*CATEGORIES, "\u00a0FUEL\t", "shoping", "Diningg ", "Fuel & More", "", None)
     merchants = [
         merchant(key, draw.choice(spellings), merchant_name=draw.choice(ROUGH_TEXTS), onboard_date=as_text(some_day()))
         for key in [*merchant_ids, "Unvisited"]
@@ -130,7 +141,8 @@ def rough_tables(seed: int = 7) -> dict[str, list[dict]]:
                 "discount_amount": mostly(round(draw.uniform(0, 150), 3), None, math.nan, -3.0, math.inf),
             }
         )
-        flags = [mostly(int(draw.random() < chance), None, 2) for chance in (0.95, 0.8, 0.8, 0.3 + 0.3 * (day.month % 2))]
+        chances = (0.95, 0.8, 0.8, 0.3 + 0.3 * (day.month % 2))
+        flags = [mostly(int(draw.random() < chance), None, 2) for chance in chances]
         interactions.append(
             interaction(row_seq, flags, as_text(day - timedelta(days=draw.randrange(10))), **parties, **arrival)
             | {

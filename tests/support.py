@@ -21,13 +21,15 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 def frame_of(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
     """A DataFrame that keeps the order of ``values``. It goes through Arrow, and so needs no Python workers."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in values], fields))
+    records = [dict(zip(fields.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
 def tables_of(spark: SparkSession, settings: Settings = DEFAULTS, **records: Sequence[Mapping]) -> CleanedTables:
     """The clean tables for a few raw records."""
     raw = sample_data.with_parties(**records)
-    return CleanedTables({name: spark.createDataFrame(sample_data.arrow_table(name, raw[name])) for name in raw}, settings)
+    frames = {name: spark.createDataFrame(sample_data.arrow_table(name, raw[name])) for name in raw}
+    return CleanedTables(frames, settings)
 
 
 def _sort_key(row: Sequence) -> tuple:

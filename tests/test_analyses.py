@@ -1,6 +1,5 @@
 """The business rules at their edges, on cases small enough to work out by hand."""
 
-from datetime import date
 from decimal import Decimal
 
 import pandas as pd
@@ -31,20 +30,33 @@ def purchases_of(spark, amounts):
 
 @pytest.mark.parametrize("buyers", [1, 2, 3, 5, 6, 7, 8])
 def test_quartiles_cut_the_ranks_and_split_ties_by_id(spark, buyers):
-    table = spark.range(buyers).selectExpr("concat('C', id) AS customer_id", "id AS recency_days", "1 AS frequency", "-id AS monetary")
+    table = spark.range(buyers).selectExpr(
+        "concat('C', id) AS customer_id", "id AS recency_days", "1 AS frequency", "-id AS monetary"
+    )
     quartiles = [1] if buyers == 1 else [int(code) + 1 for code in pd.qcut(range(buyers), 4).codes]
     expected = list(zip([5 - quartile for quartile in quartiles], quartiles, reversed(quartiles), strict=True))
-    assert [row[1:] for row in rows(segmentation.score(table), "customer_id", "r_score", "f_score", "m_score")] == expected
+    scores = rows(segmentation.score(table), "customer_id", "r_score", "f_score", "m_score")
+    assert [row[1:] for row in scores] == expected
 
 
 def test_scores_name_the_segment(spark):
-    cases = {(4, 4, 4): "High Value", (1, 4, 4): "At Risk", (1, 1, 3): "At Risk", (1, 2, 2): "Low Engagement", (3, 3, 2): "Regular"}
+    cases = {
+        (4, 4, 4): "High Value",
+        (1, 4, 4): "At Risk",
+        (1, 1, 3): "At Risk",
+        (1, 2, 2): "Low Engagement",
+        (3, 3, 2): "Regular",
+    }
     table = frame_of(spark, "r_score int, f_score int, m_score int", cases)
     assert [row[0] for row in table.select(segmentation.segment_name()).collect()] == list(cases.values())
 
 
 def test_segments_of_two_buyers(spark):
-    records = [transaction(1, "2026-07-01"), transaction(2, "2026-07-31", 200.0), transaction(3, "2026-01-01", 500.0, customer_id="C2")]
+    records = [
+        transaction(1, "2026-07-01", 100.0),
+        transaction(2, "2026-07-31", 200.0),
+        transaction(3, "2026-01-01", 500.0, customer_id="C2"),
+    ]
     assert rows(tables_of(spark, transactions=records).segments) == [
         ("C1", 0, 2, 300, 4, 4, 1, "Regular"),
         ("C2", 211, 1, 500, 1, 1, 4, "At Risk"),
@@ -55,14 +67,19 @@ def test_return_sets_margin_against_discount(spark):
     tables = tables_of(
         spark,
         campaigns=[campaign("K1"), campaign("K2"), campaign("K3")],
-        campaign_interactions=[interaction(1), interaction(2, (1, 1, 1, 0)), interaction(3, (1, 0, 0, 0), campaign_id="K2")],
+        campaign_interactions=[
+            interaction(1, (1, 1, 1, 1)),
+            interaction(2, (1, 1, 1, 0)),
+            interaction(3, (1, 0, 0, 0), campaign_id="K2"),
+        ],
         transactions=[
             transaction(1, amount=1000.0, campaign_id="K1", discount_amount=100.0),
             transaction(2, amount=2000.0, campaign_id="K1", discount_amount=200.0),
             transaction(3, amount=1000.0, campaign_id="K3", discount_amount=300.0),
         ],
     )
-    assert rows(tables.performance, "campaign_id", "margin_revenue", "ctr", "conversion_rate", "redemption_rate", "roi") == [
+    figures = ("margin_revenue", "ctr", "conversion_rate", "redemption_rate", "roi")
+    assert rows(tables.performance, "campaign_id", *figures) == [
         ("K1", 450, 1.0, 0.5, 0.5, 0.5),
         ("K2", 0, 0.0, None, None, None),
         ("K3", 150, None, None, None, -0.5),
@@ -70,7 +87,8 @@ def test_return_sets_margin_against_discount(spark):
 
 
 def test_tied_customers_share_a_rank_and_the_lower_id_makes_the_cut(spark):
-    records = [transaction(seq, amount=amount, customer_id=f"C{seq}") for seq, amount in enumerate([5.0, 9.0, 9.0, 5.0])]
+    amounts = [5.0, 9.0, 9.0, 5.0]
+    records = [transaction(seq, amount=amount, customer_id=f"C{seq}") for seq, amount in enumerate(amounts)]
     leaders = customers.top_spenders(tables_of(spark, transactions=records).purchases, count=3)
     assert by_key(leaders, "customer_id", "spend_rank") == {"C1": 1, "C2": 1, "C0": 3}
 
@@ -89,7 +107,8 @@ def test_drops_are_judged_exactly_against_the_previous_month_present(spark):
     values = [Decimal(text) for text in ("0.10", "0.07", "0.05", "0.02", "0", "5")]
     monthly = frame_of(spark, "month string, value decimal(18,2)", zip("acdfgh", values, strict=True))
     drops = anomalies.period_drops(monthly, "value", "1", 30)
-    assert rows(drops, "month", "pct_change", "severity") == [("c", -30, "Medium"), ("f", -60, "High"), ("g", -100, "High")]
+    expected = [("c", -30, "Medium"), ("f", -60, "High"), ("g", -100, "High")]
+    assert rows(drops, "month", "pct_change", "severity") == expected
 
 
 def test_amounts_on_the_fence_are_not_outliers(spark):
@@ -115,7 +134,8 @@ def test_histogram_bins_include_their_lower_edge(spark):
 
 def test_equal_amounts_fill_the_middle_of_a_range_of_one(spark):
     histograms = distributions.amount_histograms(purchases_of(spark, [100, 100]))
-    assert rows(histograms.where("row_count > 0 OR histogram = 'trimmed'")) == [("log10", 26, 2.0, pytest.approx(2.02), 2)]
+    occupied = histograms.where("row_count > 0 OR histogram = 'trimmed'")
+    assert rows(occupied) == [("log10", 26, 2.0, pytest.approx(2.02), 2)]
 
 
 def test_recommendations_prefer_recent_purchases_and_explain_themselves(spark):
@@ -133,7 +153,9 @@ def test_recommendations_prefer_recent_purchases_and_explain_themselves(spark):
         customers=[customer(name, seq) for seq, name in enumerate(names)],
         merchants=[merchant(category, category) for category in ("Travel", "Fuel", "Dining")],
         campaigns=[campaign(campaign_category="Fuel")],
-        transactions=[transaction(seq, day, customer_id=who, merchant_id=where) for seq, (who, where, day) in enumerate(bought)],
+        transactions=[
+            transaction(seq, day, customer_id=who, merchant_id=where) for seq, (who, where, day) in enumerate(bought)
+        ],
         campaign_interactions=[interaction(seq, customer_id=name) for seq, name in enumerate(names)],
     )
     engaged = recommendations.engaged_categories(tables.interactions, tables.campaigns)
@@ -161,7 +183,12 @@ def test_overlapping_campaigns_credit_the_lower_id_once(spark):
 
 
 def test_due_discounts_round_once_and_are_not_capped(spark):
-    terms = {"Half": ("Percentage", 0.5, 1.0), "Under": ("Percentage", 49.99, 0.01), "Flat": (None, 50.0, 1.0), "Huge": ("Percentage", 9e15, 9e15)}
+    terms = {
+        "Half": ("Percentage", 0.5, 1.0),
+        "Under": ("Percentage", 49.99, 0.01),
+        "Flat": (None, 50.0, 1.0),
+        "Huge": ("Percentage", 9e15, 9e15),
+    }
     tables = tables_of(
         spark,
         campaigns=[campaign(key, discount_type=kind, discount_value=value) for key, (kind, value, _) in terms.items()],
@@ -178,11 +205,23 @@ def test_affinity_is_the_same_whoever_counts_as_heavy(spark, rough_dir, max_bask
 
 
 def test_affinity_does_not_list_the_pairs_of_customers_who_buy_everywhere(spark):
-    everywhere = spark.range(90_000).selectExpr("string(id % 3) AS customer_id", "format_string('M%05d', id div 3) AS merchant_id")
+    everywhere = spark.range(90_000).selectExpr(
+        "string(id % 3) AS customer_id", "format_string('M%05d', id div 3) AS merchant_id"
+    )
     similar = affinity.similar_merchants(everywhere, count=1).groupBy("other_merchant_id", "similarity").count()
     assert rows(similar) == [("M00000", 1.0, 29_999), ("M00001", 1.0, 1)]
 
 
+def test_a_customer_who_buys_everywhere_does_not_pair_up_all_classes(spark):
+    """Merchants come in twins with two buyers of their own, so each twin is a class when all count as heavy."""
+    visits = spark.range(60_000).selectExpr(
+        "string(id) AS merchant_id", "explode(array('all', 'a' || id div 2, 'b' || id div 2)) AS customer_id"
+    )
+    similar = affinity.similar_merchants(visits, max_basket=0)
+    twins = similar.selectExpr("int(merchant_id) div 2 = int(other_merchant_id) div 2 AS twins", "shared_buyers")
+    assert rows(twins.groupBy(*twins.columns).count()) == [(True, 3, 60_000)]
+
+
 def test_absent_results_leave_gaps_in_the_record_and_the_briefing(spark):
     records = [transaction(1, "2026-01-05", 1000.0), transaction(2, "2026-03-05", 1250.5)]
     tables = tables_of(spark, transactions=records)
@@ -200,9 +239,8 @@ def test_absent_results_leave_gaps_in_the_record_and_the_briefing(spark):
 
 def test_a_sample_depends_only_on_seed_and_keys(spark):
     table = spark.range(1000)
-    first, reordered, reseeded = (
-        rows(marts.seeded_sample(source, "id", 50, seed)) for source, seed in ((table, 1), (table.repartition(7), 1), (table, 2))
-    )
+    draws = ((table, 1), (table.repartition(7), 1), (table, 2))
+    first, reordered, reseeded = (rows(marts.seeded_sample(source, "id", 50, seed)) for source, seed in draws)
     assert first == reordered != reseeded
 
 

@@ -8,6 +8,7 @@ from fractions import Fraction
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators import cleaning, defects, quality
 from spendlens.plans.preparation import QUARANTINE
@@ -121,7 +122,7 @@ def test_the_audit_needs_only_the_columns_that_it_is_given(spark):
 def test_planted_defects_are_logged_caught_and_leave_other_records_alone(spark, rough_dir, tmp_path):
     log = preparation.inject_defects(spark, rough_dir, output=str(tmp_path)).collect()
     clean, store = CleanedTables.from_folder(spark, rough_dir), Store(spark, str(tmp_path))
-    originals = rows(clean.transactions.withColumn("transaction_date", clean.transactions.transaction_date.cast("string")))
+    originals = rows(clean.transactions.withColumn("transaction_date", F.expr("string(transaction_date)")))
     assert len({entry[:4] for entry in log}) == len(log)
     assert Counter((entry.defect_type, entry.column_name) for entry in log) == {
         ("missing_value", "income_band"): clean.customers.count() // 40,
@@ -148,7 +149,10 @@ def test_planted_defects_are_logged_caught_and_leave_other_records_alone(spark,
 
 def test_planting_ignores_row_order_and_gives_a_short_table_all_its_records(spark):
     table = tables_of(spark, merchants=[merchant(f"M{number}") for number in range(9)]).merchants
-    wanted = [defects.Defect("missing_value", "city", Fraction("0.02")), defects.Defect("invalid_category", "category", 20)]
+    wanted = [
+        defects.Defect("missing_value", "city", Fraction("0.02")),
+        defects.Defect("invalid_category", "category", 20),
+    ]
     logs = [rows(defects.plant("merchants", copy, wanted, seed=1)[1]) for copy in (table, table.repartition(4))]
     assert logs[0] == logs[1]
     assert Counter(entry[1] for entry in logs[0]) == {"missing_value": 1, "invalid_category": 9}

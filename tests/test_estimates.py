@@ -44,7 +44,8 @@ def test_active_customers_are_within_five_percent(spark, supplied):
     estimated = estimates.approx_active_customers(spark, supplied).collect()
     assert len(estimated) == len(purchases.groupby(["month", "category"])) + 12 + purchases.category.nunique() + 1
     for row in estimated:
-        covered = purchases[purchases.month.eq(row.month or purchases.month) & purchases.category.eq(row.category or purchases.category)]
+        in_month = purchases[purchases.month == row.month] if row.month else purchases
+        covered = in_month[in_month.category == row.category] if row.category else in_month
         assert row.transactions == len(covered)
         assert row.active_customers == pytest.approx(covered.customer_id.nunique(), rel=0.05, abs=2)
 
@@ -67,7 +68,8 @@ def test_estimated_scores_are_those_of_a_nearby_position(spark, supplied):
     count, slack = len(scored), 0.005 * len(scored) + 1
     for measure, score in (("recency_days", "recency_quartile"), ("frequency", "f_score"), ("monetary", "m_score")):
         lowest, highest = scored[measure].rank(method="min") - slack, scored[measure].rank(method="max") + slack
-        assert scored[score].between(*(np.ceil(4 * (position - 1) / (count - 1)) for position in (lowest, highest))).all()
+        least, greatest = (np.ceil(4 * (position - 1) / (count - 1)) for position in (lowest, highest))
+        assert scored[score].between(least, greatest).all()
         assert scored.sort_values([measure, score], ascending=[True, False])[score].is_monotonic_increasing
 
 
@@ -94,9 +96,11 @@ def test_clusters_equal_a_plain_k_means(spark, supplied):
 
 
 def test_the_mixture_equals_a_plain_expectation_maximisation(spark, rough_dir):
-    sums = stated(rough_dir, "clean_interactions").eval("both = click * engaged").groupby("customer_id").sum(numeric_only=True)
+    contacts = stated(rough_dir, "clean_interactions").eval("both = click * engaged")
+    sums = contacts.groupby("customer_id").sum(numeric_only=True)
     trials, wins = sums[["impression", "click", "engaged"]].to_numpy(), sums[["click", "both", "redeemed"]].to_numpy()
-    weights, rates = np.array([0.25, 0.55, 0.20]), np.array([[0.55, 0.70, 0.55], [0.30, 0.45, 0.35], [0.08, 0.20, 0.15]])
+    weights = np.array([0.25, 0.55, 0.20])
+    rates = np.array([[0.55, 0.70, 0.55], [0.30, 0.45, 0.35], [0.08, 0.20, 0.15]])
     for _ in range(21):
         logs = np.log(weights) + wins @ np.log(rates).T + (trials - wins) @ np.log(1 - rates).T
         shares = np.exp(logs - np.logaddexp.reduce(logs, axis=1, keepdims=True))
@@ -113,12 +117,16 @@ def test_quality_factors_equal_a_plain_alternating_fit(request, rough_dir, sessi
         sums = contacts.groupby(key)[["redeemed", "factor"]].transform("sum")
         contacts["factor"] = (sums.redeemed + 5) / (5 + contacts.redeemed.mean() * sums.factor)
     found = estimates.audience_adjusted_redemption(request.getfixturevalue(session), rough_dir)
-    assert by_key(found, "campaign_id", "quality_factor") == pytest.approx(contacts.groupby("campaign_id").factor.first().to_dict())
+    expected = contacts.groupby("campaign_id").factor.first().to_dict()
+    assert by_key(found, "campaign_id", "quality_factor") == pytest.approx(expected)
 
 
 @pytest.mark.parametrize(
     ("query", "population", "gain"),
-    [(estimates.persona_classifier, "clean_customers", 0.12), (estimates.campaign_quality_classifier, "clean_campaigns", 0.1)],
+    [
+        (estimates.persona_classifier, "clean_customers", 0.12),
+        (estimates.campaign_quality_classifier, "clean_campaigns", 0.1),
+    ],
 )
 def test_classifiers_beat_the_commonest_label(spark, supplied, query, population, gain):
     found = query(spark, supplied).collect()
@@ -131,7 +139,12 @@ def test_classifiers_beat_the_commonest_label(spark, supplied, query, population
 
 @pytest.mark.parametrize(
     ("labels", "expected"),
-    [([None, None], [None, None]), (["a", None], [None, "a"]), (["a", "b"], ["b", "a"]), (["a", "a", None], ["a", "a", "a"])],
+    [
+        ([None, None], [None, None]),
+        (["a", None], [None, "a"]),
+        (["a", "b"], ["b", "a"]),
+        (["a", "a", None], ["a", "a", "a"]),
+    ],
 )
 def test_no_row_is_classified_by_its_own_label_however_few_there_are(spark, labels, expected):
     table = frame_of(spark, "key string, grade string, x int", [(str(x), label, x) for x, label in enumerate(labels)])
@@ -162,7 +175,8 @@ def test_forecasts_do_not_see_past_their_cutoff(spark, rough_dir):
         by_key(forecasts.churn_risk(known, cutoff), "customer_id", "risk")
         for known in (purchases, purchases.where("transaction_date < '2026-05-02'"))
     ]
-    flipped = {flag: F.expr(f"if(interaction_date < '2026-05-02', {flag}, 1 - {flag})") for flag in interactions.columns[-4:]}
+    flags = ("impression", "click", "engaged", "redeemed")
+    flipped = {flag: F.expr(f"if(interaction_date < '2026-05-02', {flag}, 1 - {flag})") for flag in flags}
     chances = [
         by_key(forecasts.redemption_propensity(known, cutoff), "interaction_id", "propensity")
         for known in (interactions, interactions.withColumns(flipped))
@@ -175,7 +189,7 @@ def test_forecasts_do_not_see_past_their_cutoff(spark, rough_dir):
 def test_peers_recommend_better_than_popularity(spark, supplied):
     purchases = stated(supplied, "purchases")
     earlier = purchases.day < date(2026, 5, 2)
-    known, later = (part.groupby("customer_id").merchant_id.agg(set) for part in (purchases[earlier], purchases[~earlier]))
+    known, later = (purchases[part].groupby("customer_id").merchant_id.agg(set) for part in (earlier, ~earlier))
     buyers = Counter(shop for shops in known for shop in shops)
     popular = sorted(buyers, key=lambda shop: (-buyers[shop], shop))
     found = as_pandas(estimates.merchant_recommender(spark, supplied)).sort_values(["customer_id", "rnk"])
@@ -194,9 +208,11 @@ def test_recommendations_are_the_exact_best_even_when_lists_run_out(large_spark)
     draw = random.Random(3)
     known = {f"C{number}": set(draw.sample("abcdef" if number % 2 else "ghijkl", 3)) for number in range(30)}
     known |= {"Everywhere": set("abcdefghijklz"), "Nearly": set("abcdefghijk"), "Loner": {"z"}}
-    history = frame_of(large_spark, "customer_id string, merchant_id string", [(who, shop) for who in known for shop in known[who]])
+    visits = [(who, shop) for who in known for shop in known[who]]
+    history = frame_of(large_spark, "customer_id string, merchant_id string", visits)
     everything, best = (rows(peers.recommend_merchants(history, count)) for count in (13, 4))
-    assert {(who, shop) for who, _, shop, _ in everything} == {(who, shop) for who in known for shop in known["Everywhere"] - known[who]}
+    untried = {(who, shop) for who in known for shop in known["Everywhere"] - known[who]}
+    assert {(who, shop) for who, _, shop, _ in everything} == untried
     assert best == [row for row in everything if row[1] <= 4]
 
 
@@ -209,12 +225,14 @@ def test_uplift_finds_a_planted_effect_and_not_a_season_or_a_habit(spark):
         for week in range(52):
             day = (DEFAULTS.start + timedelta(weeks=week)).isoformat()
             usual = (300 if gets_offers else 100) * (2 if week >= 26 else 1) * draw.uniform(0.9, 1.1)
-            purchases.append(transaction(len(purchases), day, usual + 60 * clicks * (week in offer_weeks), customer_id=who))
+            extra = 60 * clicks * (week in offer_weeks)
+            purchases.append(transaction(len(purchases), day, usual + extra, customer_id=who))
             if week in offer_weeks:
                 offers.append(interaction(len(offers), (1, clicks, 0, 0), day, customer_id=who))
     people = [customer(f"C{number}", number) for number in range(300)]
     tables = tables_of(spark, customers=people, transactions=purchases, campaign_interactions=offers)
-    found = by_key(uplift.customer_uplift(tables.customers, tables.campaigns, tables.purchases, tables.interactions), "customer_id", "uplift")
+    estimated = uplift.customer_uplift(tables.customers, tables.campaigns, tables.purchases, tables.interactions)
+    found = by_key(estimated, "customer_id", "uplift")
     persuaded, unmoved = (np.mean([found[f"C{number}"] for number in range(first, first + 100)]) for first in (0, 100))
     assert (persuaded, unmoved) == pytest.approx((60, 0), abs=10)
     assert len(found) == 300

@@ -28,7 +28,8 @@ def assert_maps(spark, kind, expression, cases):
 
 
 def test_literals_read_back_unchanged(spark):
-    values = [*filter(None, ROUGH_TEXTS), "", "\\u0041%_", True, -3, 2**40, 0.1, -math.inf, Decimal("-1.50"), date(1, 2, 3)]
+    texts = [*filter(None, ROUGH_TEXTS), "", "\\u0041%_"]
+    values = [*texts, True, -3, 2**40, 0.1, -math.inf, Decimal("-1.50"), date(1, 2, 3)]
     assert list(spark.range(1).selectExpr(*map(literal, values)).first()) == values
 
 
@@ -73,7 +74,7 @@ def test_categories_are_normalised(spark):
         " fuel": "Fuel",
         "TRAVEL": "Travel",
         "\tsHOPING ": "Shopping",
-        "　Grocery \n": "Grocery",
+        "\u3000Grocery\u00a0\n": "Grocery",
         "Electronic": "Electronics",
         "Din ing": "Unknown",
         "a" + " " * 200_000 + "b": "Unknown",
@@ -102,6 +103,7 @@ def test_fields_take_their_declared_type(spark):
 def test_settings_derive_their_periods_from_the_window():
     assert DEFAULTS.recent_from == date(2026, 5, 2)
     assert DEFAULTS.start_of_last(months=8) == date(2025, 12, 1)
-    assert Settings.from_mapping({"start": "2024-12-31", "end": "2025-02-01"}).months == ["2024-12", "2025-01", "2025-02"]
+    winter = Settings.from_mapping({"start": "2024-12-31", "end": "2025-02-01"})
+    assert winter.months == ["2024-12", "2025-01", "2025-02"]
     with pytest.raises(ValueError, match="after its end"):
         Settings(start=date(2027, 1, 1))

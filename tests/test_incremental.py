@@ -77,7 +77,8 @@ def test_only_touched_months_change_and_a_month_can_be_emptied(spark, tmp_path):
 
 def test_refreshed_segments_equal_those_scored_from_scratch(spark, arrived_by, tmp_path):
     everything = arrived_by[ARRIVALS[2]]
-    before, after = ({row[0]: row for row in sql_result(arrived_by[day], "rfm_segments").fetchall()} for day in ARRIVALS[1:])
+    states = (sql_result(arrived_by[day], "rfm_segments").fetchall() for day in ARRIVALS[1:])
+    before, after = ({row[0]: row for row in state} for state in states)
 
     def change(customer):
         old, new = before.get(customer, [None] * 8), after.get(customer, [None] * 8)
@@ -88,4 +89,5 @@ def test_refreshed_segments_equal_those_scored_from_scratch(spark, arrived_by, t
     assert {row[-1] for row in expected} == {"added", "removed", "stayed", "moved"}
     for _ in range(2):
         assert_same_rows(live.incremental_rfm_refresh(spark, everything, output=str(tmp_path)).collect(), expected)
-    assert_matches_sql(as_report(Store(spark, str(tmp_path)).read(analysis.STORED_SEGMENTS)), everything, "rfm_segments")
+    stored = Store(spark, str(tmp_path)).read(analysis.STORED_SEGMENTS)
+    assert_matches_sql(as_report(stored), everything, "rfm_segments")

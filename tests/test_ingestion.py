@@ -3,6 +3,7 @@
 import csv
 import re
 from collections import Counter, defaultdict
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,10 @@ from spendlens import schemas
 from spendlens.functions.delimited import NULL_SPELLINGS
 from spendlens.plans import ingestion
 from spendlens.queries import preparation
+from spendlens.sources.raw import INGESTED, RawFolder
 from spendlens.sources.store import Store
 from tests.sample_data import arrow_table
-from tests.support import rows
+from tests.support import by_key, rows
 
 ODD_NAME = "_odd/नाम %2F=" + "x" * 300
 FILES = {
@@ -29,7 +31,7 @@ FILES = {
         '"open,x,1,T4,',
     ],
     ("transactions", ""): ["transaction_id"],
-    ("customers", ODD_NAME): ["﻿customer_id,age", "C1, 7"],
+    ("customers", ODD_NAME): ["\ufeffcustomer_id,age", "C1, 7"],
     ("merchants", "broken header"): ['merchant_id,"name', "M1,x"],
     ("campaigns", "empty header"): ["", "K1", ""],
     ("invoices", "other.csv"): ["invoice_id", "V1"],
@@ -57,7 +59,8 @@ def read_plainly(data_dir):
     for (dataset, name), (header, *body) in files.items():
         names, filled = fields(header), [fields(line) for line in body if line]
         named = [dict(zip(names, line, strict=True)) for line in filled if len(line) == len(names)]
-        records = [[typed(line.get(column, ""), kind) for column, kind in schemas.COLUMNS[dataset].items()] for line in named]
+        columns = schemas.COLUMNS[dataset].items()
+        records = [[typed(line.get(column, ""), kind) for column, kind in columns] for line in named]
         yield dataset, name, records, len(filled) - len(records), body.count("")
 
 
@@ -80,8 +83,9 @@ def test_odd_files_survive_being_restored_and_read(spark, tmp_path, lines_per_pa
         for (dataset, name), texts in FILES.items()
         for number, text in enumerate(texts)
     ]
+    archive = spark.createDataFrame(arrow_table("csv_lines", lines[::-1]))
     with Store(spark, str(tmp_path)).publish() as out:
-        summary = ingestion.ingest_archive(spark.createDataFrame(arrow_table("csv_lines", lines[::-1])), out, lines_per_part)
+        summary = ingestion.ingest_archive(archive, out, lines_per_part)
     assert rows(summary) == [
         ("campaigns", "empty header", 1, 0, 1, 11),
         ("customers", ODD_NAME, 1, 0, 0, 11),
@@ -89,7 +93,7 @@ def test_odd_files_survive_being_restored_and_read(spark, tmp_path, lines_per_pa
         ("transactions", "", 0, 0, 0, 0),
         ("transactions", ODD_NAME, 5, 2, 1, 40),
     ]
-    assert rows(out.read(ingestion.INGESTED["transactions"]), "transaction_id", "city", "transaction_amount") == [
+    assert rows(out.read(INGESTED["transactions"]), "transaction_id", "city", "transaction_amount") == [
         ("T1", 'A, "B"', 1.5),
         ("T2", None, None),
         ("T2", None, None),
@@ -99,15 +103,19 @@ def test_odd_files_survive_being_restored_and_read(spark, tmp_path, lines_per_pa
     assert (ODD_NAME, "cut,off") in rows(out.read(ingestion.MALFORMED), "file_name", "line_text")
 
 
-def test_a_file_read_in_many_splits_keeps_its_header_and_a_rerun_adds_nothing(spark, tmp_path):
-    folder = tmp_path / "in" / "dataset=customers"
-    folder.mkdir(parents=True)
-    (folder / "big file.csv").write_bytes(b"age,customer_id\r\n" + b"".join(b"%d,C%d\r\n" % (n, n) for n in range(2000)))
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    store = Store(splitting, str(tmp_path / "out"))
+def test_ingested_files_keep_their_order_across_splits_and_serve_as_input(spark, tmp_path):
+    deliveries, output = tmp_path / "in", str(tmp_path / "out")
+    (deliveries / "customers").mkdir(parents=True)
+    body = "".join(f"{age},C{age % 500}\r\n" for age in range(2000))
+    (deliveries / "customers" / "a big file.csv").write_text(f"age,customer_id\r\n{body}", newline="")
+    (deliveries / "customers" / "b.csv").write_text("customer_id,age\nC0,2000\n")
+    (deliveries / "merchants.csv").write_text("merchant_id,category\nM1,shoping\n")
+    (deliveries / "notes.txt").write_text("not,a\ndelivery,at all\n")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     for _ in range(2):
-        with store.publish() as out:
-            summary = ingestion.ingest_folder(str(tmp_path / "in"), out)
-    assert rows(summary, "file_name", "records", "malformed") == [("big file.csv", 2000, 0)]
-    assert store.read(ingestion.INGESTED["customers"]).where("customer_id = concat('C', age)").count() == 2000
+        with Store(session, output).publish() as out:
+            summary = ingestion.ingest_folder(str(deliveries), date(2026, 8, 1), out)
+    assert rows(summary, "dataset", "records") == [("customers", 1), ("customers", 2000), ("merchants", 1)]
+    assert by_key(RawFolder(session, output)["customers"], "row_seq", "age") == {age + 1: age for age in range(2001)}
+    assert rows(preparation.clean_merchants(session, output), "category") == [("Shopping",)]

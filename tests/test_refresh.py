@@ -69,7 +69,8 @@ def test_a_refused_load_ends_the_run_and_a_missing_defect_log_does_not(spark, tm
     summary = sorted(full_refresh(spark, data_dir, output=output).collect())
     assert [row.status for row in summary] == ["done", "skipped", "done", "refused", *["skipped"] * 6]
     assert [row.stored_rows for row in summary[1:]] == [0, 4, *[0] * 7]
-    assert rows(Store(spark, output).read(preparation.REFERENCE_VIOLATIONS)) == [("transactions", "customer_id", "Stranger", 1)]
+    violations = Store(spark, output).read(preparation.REFERENCE_VIOLATIONS)
+    assert rows(violations) == [("transactions", "customer_id", "Stranger", 1)]
     assert cli.main(["refresh", "--input", data_dir, "--output", output]) == cli.EXIT_REFUSED
     assert cli.main(["job", "rfm_segments", "--input", data_dir, "--output", output]) == cli.EXIT_MISSING_TABLE
 
@@ -89,11 +90,13 @@ def test_new_input_or_settings_start_the_jobs_afresh(spark, tmp_path, monkeypatc
 
 
 def test_loads_are_all_or_nothing_and_jobs_run_alone_on_the_warehouse(spark, rough_dir, tmp_path, capsys):
-    tables = with_parties(transactions=[transaction(1), transaction(2, amount=-1.0)], campaign_interactions=[interaction(1)])
+    records = [transaction(1), transaction(2, amount=-1.0)]
+    tables = with_parties(transactions=records, campaign_interactions=[interaction(1)])
     data_dir, output = write_folder(tmp_path / "in", tables), str(tmp_path / "out")
     attempts = load_warehouse(spark, data_dir, output=output)
     assert_matches_sql(attempts, data_dir, "load_warehouse")
-    assert by_key(attempts.where("dataset = 'transactions' AND accepted"), "attempt", "stored_rows") == {"clean": 1, "raw": 2}
+    accepted = attempts.where("dataset = 'transactions' AND accepted")
+    assert by_key(accepted, "attempt", "stored_rows") == {"clean": 1, "raw": 2}
 
     def run(job):
         assert cli.main(["job", job, "--input", data_dir, "--output", output]) == cli.EXIT_OK
@@ -103,7 +106,8 @@ def test_loads_are_all_or_nothing_and_jobs_run_alone_on_the_warehouse(spark, rou
     store = run("rfm_segments")
     with store.publish() as out:
         assert not preparation.load(out, RawFolder(spark, rough_dir))
-    cli.main(["sql", "SELECT transaction_id, rfm_segment FROM transactions JOIN rfm_segments USING (customer_id)", "--output", output])
+    statement = "SELECT transaction_id, rfm_segment FROM transactions JOIN rfm_segments USING (customer_id)"
+    cli.main(["sql", statement, "--output", output])
     assert "|T1            |Low Engagement|" in capsys.readouterr().out
 
     assert Warehouse(run("load_warehouse")).segments.isEmpty()

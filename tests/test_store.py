@@ -25,7 +25,7 @@ def reopened(store):
 @pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
 def test_every_value_reads_back_unchanged(spark, store, file_format):
     # Made-up text that trips careless CSV handling, including a row that equals the header.
-    texts = [*ROUGH_TEXTS, "\r", "a\rb", '"', '""', '\\"', "\x00x", "null", "\\N", "\t", "x" * 50_000, "﻿mark"]
+    texts = [*ROUGH_TEXTS, "\r", "a\rb", '"', '""', '\\"', "\x00x", "null", "\\N", "\t", "x" * 50_000, "\ufeffmark"]
     values = [(text, Decimal("-1234567890123456.78"), date(1, 1, 1), 1e-7, text) for text in texts]
     table = frame_of(spark, "a string, money decimal(18,2), day date, rate double, z string", [*values, (None,) * 5])
     words = frame_of(spark, "a string, z string", [("a", "z"), (None, None)])

@@ -11,6 +11,7 @@ from spendlens.plans.preparation import QUARANTINE
 from spendlens.sources.files import Folder
 from spendlens.sources.store import Store
 from spendlens.streaming import feeds, jobs
+from spendlens.streaming.replay import replay
 from tests.sample_data import arrow_table, interaction, transaction
 from tests.support import by_key, rows, tables_of
 
@@ -79,4 +80,15 @@ def test_the_fence_is_kept_across_restarts_and_copies_of_history_never_alert(spa
     store = deliver(job, transactions=history)
     job.calibrate(tables_of(spark, transactions=[transaction(1, amount=1e6)]), store)
     arrivals = [transaction(9, amount=9000.0, transaction_id="T8", **live), transaction(10, amount=500.0, **live)]
-    assert rows(job.result(deliver(job, transactions=arrivals)), "transaction_id", "baseline", "severity") == [("T10", 100.0, "Medium")]
+    alerts = job.result(deliver(job, transactions=arrivals))
+    assert rows(alerts, "transaction_id", "baseline", "severity") == [("T10", 100.0, "Medium")]
+
+
+def test_a_replay_that_is_run_again_delivers_nothing_twice(spark, tmp_path):
+    tables = tables_of(spark, transactions=[transaction(seq) for seq in (-(2**63), 0, 2**63 - 1)])
+    versions = []
+    for _ in range(2):
+        store = Store(spark, str(tmp_path))
+        assert rows(replay(jobs.DailyRevenue(), tables, store), "transactions") == [(3,)]
+        versions.append(store.version)
+    assert versions[0] == versions[1]
