@@ -26,11 +26,11 @@ def rfm_clusters(segments: DataFrame, iterations: int = 20) -> DataFrame:
     if not centres:
         return points.selectExpr("customer_id", "rfm_segment", "string(NULL) AS cluster_name", "0D AS distance")
     for _ in range(iterations):
-        assigned_by, centres = centres, {**centres, **_means(points, _nearest(centres))}
+        assigned_by, centres = centres, {**centres, **_means(_assigned(points, centres), "cluster_name")}
         if all(math.dist(centre, assigned_by[name]) < _STANDSTILL for name, centre in centres.items()):
             break
     distances = " ".join(f"WHEN {literal(name)} THEN {_squared_distance(centre)}" for name, centre in centres.items())
-    return points.selectExpr("*", f"{_nearest(assigned_by)} AS cluster_name").selectExpr(
+    return _assigned(points, assigned_by).selectExpr(
         "customer_id", "rfm_segment", "cluster_name", f"sqrt(CASE cluster_name {distances} END) AS distance"
     )
 
@@ -46,7 +46,7 @@ def _standardised(segments: DataFrame) -> DataFrame:
 
 
 def _means(points: DataFrame, cluster: str) -> Centres:
-    means = summarise(points, f"{cluster} AS cluster", **{axis: f"avg({axis})" for axis in _FEATURES})
+    means = summarise(points, cluster, **{axis: f"avg({axis})" for axis in _FEATURES})
     return {name: centre for name, *centre in means.collect()}
 
 
@@ -55,7 +55,12 @@ def _squared_distance(centre: Sequence[float]) -> str:
     return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
-def _nearest(centres: Centres) -> str:
-    """SQL for the name of the nearest centre; ties go to the alphabetically first."""
-    options = (f"struct({_squared_distance(centres[name])} AS gap, {literal(name)} AS name)" for name in centres)
-    return f"array_min(array({', '.join(options)})).name"
+def _assigned(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the ``cluster_name`` of the nearest centre; ties go to the alphabetically first."""
+    gaps = {f"gap_{index}": name for index, name in enumerate(sorted(centres))}
+    choices = " ".join(f"WHEN {gap} THEN {literal(name)}" for gap, name in gaps.items())
+    return points.selectExpr(
+        "*",
+        *(f"{_squared_distance(centres[name])} AS {gap}" for gap, name in gaps.items()),
+        f"CASE least({', '.join(gaps)}, double('Infinity')) {choices} END AS cluster_name",
+    )

@@ -1,12 +1,13 @@
 """Predicting from a cut-off day what follows it: who goes quiet, and which offers are redeemed.
 
-Each model is trained on the same question asked one period earlier, whose answer is known by the cut-off.
+Each model is trained on the same question asked of earlier periods, whose answers are known by the cut-off.
 Nothing from the cut-off on reaches training or scoring; it is only set beside the prediction.
 """
 
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.functions.literals import literal
 from spendlens.models.learning import log_odds, with_probability
@@ -14,7 +15,7 @@ from spendlens.operators import funnel
 from spendlens.operators.frames import summarise
 from spendlens.operators.joins import lookup
 from spendlens.settings import DEFAULTS, Settings
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import materialize, materialize_all
 
 # Rates and fixed windows, which mean the same however much history lies before the cut-off.
 _CHURN_FEATURES = (
@@ -27,18 +28,19 @@ _CHURN_FEATURES = (
 )
 
 _PROPENSITY_FEATURES = (
-    log_odds("customer_id_history.clicks", "customer_id_history.impressions", 0.3, 5),
-    log_odds("customer_id_history.engaged", "customer_id_history.clicks", 0.5, 5),
-    log_odds("customer_id_history.redeemed", "customer_id_history.engaged", 0.5, 5),
-    log_odds("campaign_id_history.redeemed", "campaign_id_history.engaged", 0.5, 6),
-    log_odds("campaign_id_history.engaged", "campaign_id_history.impressions", 0.2, 50),
-    log_odds("channel_history.redeemed", "channel_history.impressions", 0.1, 100),
+    log_odds("of_customer.clicks", "of_customer.impressions", 0.3, 5),
+    log_odds("of_customer.engaged", "of_customer.clicks", 0.5, 5),
+    log_odds("of_customer.redeemed", "of_customer.engaged", 0.5, 5),
+    log_odds("of_campaign.redeemed", "of_campaign.engaged", 0.5, 6),
+    log_odds("of_channel.redeemed", "of_channel.impressions", 0.1, 100),
+    log_odds("buying.under_campaign", "buying.purchases", 0.1, 10),
+    "log1p(buying.last_quarter)",
 )
 
 
-def _earlier_cutoff(cutoff: date, settings: Settings) -> date:
-    """The day that lies as far before ``cutoff`` as the window reaches past it."""
-    return cutoff - (settings.end - cutoff + timedelta(days=1))
+def _earlier_cutoff(cutoff: date, settings: Settings, periods: int = 1) -> date:
+    """The day some ``periods`` before ``cutoff``, each as long as the rest of the window from it."""
+    return cutoff - periods * (settings.end - cutoff + timedelta(days=1))
 
 
 def churn_risk(purchases: DataFrame, cutoff: date, settings: Settings = DEFAULTS) -> DataFrame:
@@ -68,26 +70,41 @@ def churn_risk(purchases: DataFrame, cutoff: date, settings: Settings = DEFAULTS
     return scored.select("customer_id", "risk", "went_quiet")
 
 
-def redemption_propensity(interactions: DataFrame, cutoff: date, settings: Settings = DEFAULTS) -> DataFrame:
+def redemption_propensity(
+    interactions: DataFrame, purchases: DataFrame, cutoff: date, settings: Settings = DEFAULTS, periods: int = 3
+) -> DataFrame:
     """For each offer from ``cutoff`` on, its chance of redemption and whether it was redeemed.
 
-    The chance follows from the earlier funnels of the offer's customer, campaign and channel.
+    The chance follows from the earlier funnels of the offer's customer, campaign and channel, and from the
+    customer's buying. Training covers several ``periods``, since a single one holds too few campaigns.
     """
-    dated = materialize(interactions.where("interaction_date IS NOT NULL"))
-    earlier = _earlier_cutoff(cutoff, settings)
-    known = f"interaction_date < {literal(cutoff)}"
+    starts = [literal(_earlier_cutoff(cutoff, settings, back)) for back in range(periods + 1)]
 
-    def history(day: date) -> str:
-        before = f"FILTER (WHERE interaction_date < {literal(day)})"
-        stages = (f"{total} {before} AS {name}" for name, total in funnel.STAGES.items())
+    def funnel_before(day: str) -> str:
+        stages = (f"{total} FILTER (WHERE interaction_date < {day}) AS {name}" for name, total in funnel.STAGES.items())
         return f"struct({', '.join(stages)})"
 
-    offers = dated.where(f"interaction_date >= {literal(earlier)}")
-    for key in ("customer_id", "campaign_id", "channel"):
-        records = materialize(summarise(dated.where(known), key, earlier=history(earlier), latest=history(cutoff)))
-        joined = lookup(offers, records, key, spread_by="interaction_id", sample_from=dated)
-        offers = joined.selectExpr(*offers.columns, f"if({known}, earlier, latest) AS {key}_history")
-    offers = materialize(offers)
-    training, scoring = offers.where(known), offers.where(f"NOT {known}")
+    def buying_before(day: str) -> str:
+        return f"""struct(
+            count_if(transaction_date < {day}) AS purchases,
+            count_if(transaction_date < {day} AND campaign_id IS NOT NULL) AS under_campaign,
+            count_if(datediff({day}, transaction_date) BETWEEN 1 AND 91) AS last_quarter
+        )"""
+
+    dated = materialize(interactions.where("interaction_date IS NOT NULL"))
+    funnels, buying = (f"array({', '.join(map(history, starts))})" for history in (funnel_before, buying_before))
+    histories = materialize_all(
+        summarise(purchases, "customer_id", buying=buying),
+        summarise(dated, "customer_id", of_customer=funnels),
+        summarise(dated, "campaign_id", of_campaign=funnels),
+        summarise(dated, "channel", of_channel=funnels),
+    )
+    period = " + ".join(f"int(interaction_date < {day})" for day in starts)
+    offers = dated.where(f"interaction_date >= {starts[-1]}").selectExpr("*", f"{period} AS period")
+    for history in histories:
+        key, name = history.columns
+        joined = lookup(offers, history, key, spread_by="interaction_id", sample_from=dated)
+        offers = joined.withColumn(name, F.expr(f"{name}[period]"))
+    training, scoring = materialize(offers.where("period > 0")), offers.where("period = 0")
     scored = with_probability(training, scoring, _PROPENSITY_FEATURES, "redeemed", "propensity")
     return scored.select("interaction_id", "customer_id", "campaign_id", "propensity", "redeemed")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.frames import first_per_group, stack, summarise
-from spendlens.operators.joins import lookup, shuffle_partitions
+from spendlens.operators.joins import lookup
 from spendlens.operators.ranking import numbered
+from spendlens.operators.sizing import task_count
 from spendlens.sources.scratch import materialize
 
 # Pseudo-counts that keep a tiny merchant or group from looking distinctive by chance.
@@ -84,6 +85,6 @@ def _places_to_read(visits: DataFrame, members: DataFrame, lists: DataFrame, cou
         lookup(readers, groups, "peer_group", spread_by="customer_id", sample_from=members)
         .withColumn("peer_group", F.expr(needed_lists))
         .selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_TASK})) AS first")
-        .repartition(shuffle_partitions(visits.sparkSession), "customer_id", "first")
+        .repartition(task_count(visits), "customer_id", "first")
         .selectExpr("customer_id", "group_size", "peer_group", places)
     )

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from spendlens.operators.frames import first_per_group, stack, summarise
-from spendlens.operators.joins import lookup, shuffle_partitions
+from spendlens.operators.joins import lookup
+from spendlens.operators.sizing import task_count
 from spendlens.sources.scratch import materialize
 
 _PAIR = ("merchant_id", "buyers", "other_merchant_id", "other_buyers")
@@ -33,14 +34,14 @@ def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3,
     heavy = materialize(baskets.where(f"basket > {max_basket}").select("customer_id"))
     visits = lookup(visited, sizes, "merchant_id", "inner", spread_by="customer_id")
 
-    heavy_count = heavy.count()
+    tasks, heavy_count = task_count(visited), heavy.count()
     if heavy_count == 0:
-        pairs = _both_ways(_basket_pairs(visits).where(f"shared_buyers >= {min_shared}"))
+        pairs = _both_ways(_basket_pairs(visits, tasks).where(f"shared_buyers >= {min_shared}"))
     else:
         balance = {"spread_by": "merchant_id", "sample_from": visited}
         heavy_visits = materialize(lookup(visits, heavy, "customer_id", "left_semi", **balance))
         classes = materialize(_classes(heavy_visits))
-        known = materialize(_basket_pairs(lookup(visits, heavy, "customer_id", "left_anti", **balance)))
+        known = materialize(_basket_pairs(lookup(visits, heavy, "customer_id", "left_anti", **balance), tasks))
         pairs = _both_ways(_add_heavy_buyers(known, heavy_visits, classes, min_shared))
         if heavy_count >= min_shared:
             candidates = stack([pairs, _heavy_only_pairs(heavy_visits, classes, count, min_shared)])
@@ -51,10 +52,10 @@ def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3,
     return best.select("merchant_id", "rnk", "other_merchant_id", "shared_buyers", "similarity")
 
 
-def _basket_pairs(visits: DataFrame) -> DataFrame:
+def _basket_pairs(visits: DataFrame, tasks: int) -> DataFrame:
     """Each pair of merchants once, with the number of the given, bounded baskets that hold both."""
     # Baskets are small to shuffle but costly to expand, so Spark must not merge their partitions by size.
-    spread = visits.repartition(shuffle_partitions(visits.sparkSession), "customer_id")
+    spread = visits.repartition(tasks, "customer_id")
     pairs = (
         summarise(spread, "customer_id", basket="sort_array(collect_list(struct(merchant_id, buyers)))")
         .selectExpr("basket", "posexplode(basket) AS (place, one)")
@@ -128,7 +129,7 @@ def _class_overlaps(class_buyers: DataFrame, min_shared: int) -> DataFrame:
     left = seekers.selectExpr("customer_id", f"pmod(xxhash64(class), {tiles}) AS tile", "class")
     sought = lookup(buyers, seekers.select("customer_id").distinct(), "customer_id", "left_semi", spread_by="class")
     right = sought.selectExpr("customer_id", f"explode(sequence(0L, {tiles} - 1)) AS tile", "class AS other_class")
-    spread = left.repartition(shuffle_partitions(left.sparkSession), "customer_id", "tile")
+    spread = left.repartition(task_count(buyers), "customer_id", "tile")
     meetings = spread.hint("merge").join(right, ["customer_id", "tile"])
     met = materialize(summarise(meetings, "class", "other_class", shared_buyers="count(*)"))
 

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.sizing import fits_broadcast, shuffle_partitions
 from spendlens.sources.scratch import checkpoint
 
 _SAMPLE_FRACTION = 0.01
@@ -13,17 +14,6 @@ _MIN_SLICES = 256
 _SLICES_PER_PARTITION = 4
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions with which the session starts a shuffle."""
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size statistics put ``table`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class SaltedRows:
     """Rows whose hot keys are split into slices of even size, ready for any number of joins on those keys.
 

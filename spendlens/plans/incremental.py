@@ -15,7 +15,8 @@ from spendlens.functions.dates import month_of
 from spendlens.functions.literals import literal, literal_list
 from spendlens.operators import cleaning, segmentation
 from spendlens.operators.frames import stack, summarise
-from spendlens.operators.joins import fits_broadcast, lookup
+from spendlens.operators.joins import lookup
+from spendlens.operators.sizing import fits_broadcast
 from spendlens.plans.analysis import STORED_SEGMENTS
 from spendlens.plans.tables import CleanedTables
 from spendlens.settings import month_label

@@ -74,7 +74,8 @@ def churn_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def redemption_propensity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance that each offer of the last two months is redeemed, beside what happened."""
     tables = CleanedTables.from_folder(spark, data_dir, settings)
-    return forecasts.redemption_propensity(tables.interactions, settings.start_of_last(months=2), settings)
+    cutoff = settings.start_of_last(months=2)
+    return forecasts.redemption_propensity(tables.interactions, tables.purchases, cutoff, settings)
 
 
 def merchant_recommender(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -85,7 +85,9 @@ def feed_folder(landing: str, feed: str) -> str:
     return f"{landing}/{feed}"
 
 
-def start(job: FeedJob, landing: str, static: CleanedTables, store: Store, **trigger: Any) -> StreamingQuery:
+def start(
+    job: FeedJob, landing: str, static: CleanedTables, store: Store, partitions: int | None = None, **trigger: Any
+) -> StreamingQuery:
     """Start ``job``, or resume it from the checkpoint that lies with its results in ``store``.
 
     Args:
@@ -93,9 +95,10 @@ def start(job: FeedJob, landing: str, static: CleanedTables, store: Store, **tri
         landing: The folder that holds a folder for each feed.
         static: Gives the customers, merchants, campaigns and settings.
         store: Where the results go.
+        partitions: How many parts a new checkpoint keeps its state in; by default, the shuffle partitions.
         trigger: Spark's trigger arguments. Without any, the job takes what has arrived and then stops.
     """
-    with _STARTING, _session_defaults(store.spark, _STATE_DEFAULTS):
+    with _stream_options(store.spark, partitions):
         return (
             _records_and_known_ids(store.spark, landing, job.feeds)
             .writeStream.outputMode("update")
@@ -135,13 +138,20 @@ def _apply_batch(job: FeedJob, static: CleanedTables, store: Store, rows: DataFr
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set those options that the user has not set, for the length of the block."""
-    unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _stream_options(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """For the length of the block, set the partitions and those state options that the user has not set."""
+    with _STARTING:
+        options = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        if partitions:
+            options["spark.sql.shuffle.partitions"] = str(partitions)
+        earlier = {key: spark.conf.get(key, None) for key in options}
+        for key, value in options.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

@@ -10,8 +10,8 @@ from spendlens.functions.dates import month_of
 from spendlens.functions.literals import literal
 from spendlens.operators import anomalies, attribution, campaigns, recommendations, segmentation
 from spendlens.operators.frames import stack, summarise
-from spendlens.operators.joins import shuffle_partitions
 from spendlens.operators.revenue import SALES
+from spendlens.operators.sizing import shuffle_partitions
 from spendlens.plans.preparation import QUARANTINE
 from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import INTERACTIONS, TRANSACTIONS
@@ -77,17 +77,18 @@ class CustomerActivity(FeedJob):
     """Keeps each buyer's history per category, in hash buckets of which a batch rewrites those it touches."""
 
     name = "customer_activity"
+    _BUCKETS = "customer_activity_buckets"
 
     def update(self, batch: Batch, out: Draft) -> None:
-        setting = f"buckets/{self.name}"
-        out.set_note(setting, out.note(setting, shuffle_partitions(out.spark)))
-        bucket = F.expr(f"pmod(hash(customer_id), {out.note(setting)})")
+        buckets = out.note(self._BUCKETS, shuffle_partitions(batch.purchases.sparkSession))
+        out.set_note(self._BUCKETS, buckets)
+        bucket = F.expr(f"pmod(hash(customer_id), {buckets})")
         keys = ("customer_id", "category")
 
         new = materialize(summarise(batch.purchases, *keys, **segmentation.HISTORY))
         touched = _labels(new, bucket)
         # Shuffling by the bucket's own hash gives each task one bucket, and so one file, to write.
-        rows = _with_stored(out, self.table, new, touched).repartition(out.note(setting), "customer_id")
+        rows = _with_stored(out, self.table, new, touched).repartition(buckets, "customer_id")
         out.write_partitions(self.table, summarise(rows, *keys, **segmentation.COMBINED_HISTORY), bucket, touched)
 
     def result(self, store: Snapshot) -> DataFrame:

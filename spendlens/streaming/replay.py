@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from spendlens.concurrency import concurrently
 from spendlens.functions.literals import literal_list
 from spendlens.operators.frames import summarise
+from spendlens.operators.sizing import task_count
 from spendlens.plans.tables import CleanedTables
 from spendlens.sources.store import Store
 from spendlens.streaming import feeds
@@ -27,6 +28,7 @@ def replay(job: feeds.FeedJob, tables: CleanedTables, store: Store, batches: int
         with store.publish() as out:
             out.set_note(plan, [dict(zip(job.feeds, batch, strict=True)) for batch in zip(*ends, strict=True)])
     batch_ends = store.note(plan)
+    partitions = max(task_count(tables.raw[feed]) for feed in job.feeds)
 
     def deliver(feed: str, number: int) -> None:
         folder = f"{feeds.feed_folder(landing, feed)}/{number}"
@@ -37,7 +39,7 @@ def replay(job: feeds.FeedJob, tables: CleanedTables, store: Store, batches: int
 
     for number in range(len(batch_ends)):
         concurrently(store.spark, (partial(deliver, feed, number) for feed in job.feeds))
-        feeds.start(job, store.folder / landing, tables, store).awaitTermination()
+        feeds.start(job, store.folder / landing, tables, store, partitions).awaitTermination()
     return job.result(store)
 
 

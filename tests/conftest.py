@@ -9,7 +9,8 @@ from spendlens.session import build_session
 from tests import sample_data
 
 # The tests are many short jobs, on which the JVM's optimising compiler costs more than it gains.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
+_HUGE_PAGES = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +21,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": _QUICK_START,
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} {_HUGE_PAGES}",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

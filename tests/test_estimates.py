@@ -171,15 +171,13 @@ def test_redemption_propensity_ranks_well(spark, supplied):
 def test_forecasts_do_not_see_past_their_cutoff(spark, rough_dir):
     tables, cutoff = CleanedTables.from_folder(spark, rough_dir), date(2026, 5, 2)
     purchases, interactions = tables.keep("purchases"), tables.keep("interactions")
-    risks = [
-        by_key(forecasts.churn_risk(known, cutoff), "customer_id", "risk")
-        for known in (purchases, purchases.where("transaction_date < '2026-05-02'"))
-    ]
+    earlier = purchases.where("transaction_date < '2026-05-02'")
+    risks = [by_key(forecasts.churn_risk(known, cutoff), "customer_id", "risk") for known in (purchases, earlier)]
     flags = ("impression", "click", "engaged", "redeemed")
     flipped = {flag: F.expr(f"if(interaction_date < '2026-05-02', {flag}, 1 - {flag})") for flag in flags}
     chances = [
-        by_key(forecasts.redemption_propensity(known, cutoff), "interaction_id", "propensity")
-        for known in (interactions, interactions.withColumns(flipped))
+        by_key(forecasts.redemption_propensity(*known, cutoff), "interaction_id", "propensity")
+        for known in ((interactions, purchases), (interactions.withColumns(flipped), earlier))
     ]
     for with_future, without in (risks, chances):
         assert len(set(with_future.values())) > 10

@@ -84,11 +84,12 @@ def test_the_fence_is_kept_across_restarts_and_copies_of_history_never_alert(spa
     assert rows(alerts, "transaction_id", "baseline", "severity") == [("T10", 100.0, "Medium")]
 
 
-def test_a_replay_that_is_run_again_delivers_nothing_twice(spark, tmp_path):
+def test_a_replay_that_is_run_again_delivers_nothing_twice_and_leaves_the_session_alone(spark, tmp_path):
     tables = tables_of(spark, transactions=[transaction(seq) for seq in (-(2**63), 0, 2**63 - 1)])
-    versions = []
+    versions, options = [], spark.conf.getAll
     for _ in range(2):
         store = Store(spark, str(tmp_path))
         assert rows(replay(jobs.DailyRevenue(), tables, store), "transactions") == [(3,)]
         versions.append(store.version)
     assert versions[0] == versions[1]
+    assert spark.conf.getAll == options
