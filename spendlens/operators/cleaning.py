@@ -12,8 +12,9 @@ from spendlens.functions.dates import parse_day
 from spendlens.functions.literals import literal
 from spendlens.functions.numbers import to_cents
 from spendlens.functions.text import normalise
-from spendlens.operators.frames import first_per_group, summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.frames import first_per_group, stack, summarise
+from spendlens.operators.joins import SaltedRows, lookup
+from spendlens.operators.sizing import fits_broadcast
 from spendlens.settings import DEFAULTS, UNKNOWN, Settings
 
 TRANSACTION_COLUMNS = tuple(schemas.COLUMNS[schemas.TRANSACTIONS])
@@ -125,7 +126,13 @@ def accepted(judged: DataFrame) -> DataFrame:
 def backfill_city(rows: DataFrame, customers: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Give a purchase without a city its customer's home city, else ``Unknown``."""
     homes = customers.selectExpr("customer_id", "city AS _home")
-    joined = lookup(rows, homes, "customer_id", spread_by="transaction_id", sample_from=sample_from)
+    if fits_broadcast(homes):
+        joined = rows.join(F.broadcast(homes), "customer_id", "left")
+    else:
+        # Few purchases lack a city, and only those are worth a shuffle.
+        sample = (rows if sample_from is None else sample_from).where("city IS NULL")
+        lacking = SaltedRows(rows.where("city IS NULL"), ["customer_id"], "transaction_id", sample)
+        joined = stack([rows.where("city IS NOT NULL"), lacking.join(homes)])
     return joined.withColumn("city", F.expr(f"coalesce(city, _home, {literal(UNKNOWN)})")).drop("_home")
 
 

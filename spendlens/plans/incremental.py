@@ -4,6 +4,8 @@ The ledger holds the winning record of every id, the one with the lowest ``row_s
 partitioned by month; rejected winners lie in a partition of their own, where they keep out later copies.
 A delivery only adds files, unless one of its records displaces a stored one; then just the months that
 lose a record are rewritten. Deliveries may come in any order.
+
+The changes table lists what each delivery added, and what that displaced. It shares the ledger's files.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ from spendlens.operators.joins import lookup
 from spendlens.operators.sizing import fits_broadcast
 from spendlens.plans.analysis import STORED_SEGMENTS
 from spendlens.plans.tables import CleanedTables
-from spendlens.settings import month_label
+from spendlens.settings import DEFAULTS, Settings, month_label
 from spendlens.sources import formats
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Draft, Snapshot, Store
@@ -31,6 +33,7 @@ BUYERS = "ledger/buyers"
 _LATEST_CHANGES = "ledger/latest_changes"
 _PREVIOUS_SEGMENTS = "ledger/previous_segments"
 _MERGED = "merged_deliveries"
+_SCORED = "scored_deliveries"
 _REJECTED = "rejected"
 _RESTATEMENT_SCHEMA = (
     "delivery string, month string, transactions bigint, revenue decimal(38,2), "
@@ -44,44 +47,62 @@ def monthly_deliveries(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
         yield month_label(first), raw.where(f"load_date BETWEEN {literal(first)} AND last_day({literal(first)})")
 
 
-def stored_purchases(store: Snapshot) -> DataFrame:
-    """The clean transactions of all deliveries merged so far."""
-    return _purchases(store.read(LEDGER)).select(*cleaning.TRANSACTION_COLUMNS)
+def load_delivery(
+    store: Store, label: str, records: DataFrame, tables: CleanedTables, fill_cities: bool = True
+) -> None:
+    """Clean a delivery against ``tables`` and merge it, unless one with that label has been merged.
 
+    Without ``fill_cities``, cities stay as delivered and the customers are not needed.
+    """
+    merged = store.note(_MERGED, [])
+    if label in merged:
+        return
+    judged = cleaning.with_clean_values(tables.judge(records))
+    if fill_cities:
+        judged = cleaning.backfill_city(judged, tables.customers, records)
+    month = F.when(F.expr("reason IS NULL"), month_of("transaction_date")).otherwise(_REJECTED)
+    arrivals = judged.withColumn("month", month).selectExpr(
+        *cleaning.TRANSACTION_COLUMNS, "row_seq", "month", f"{literal(label)} AS delivery"
+    )
+    with store.publish() as out:
+        _add_to_ledger(out, _winners(out, arrivals, records.select("transaction_id")))
+        out.set_note(_MERGED, [*merged, label])
 
-def load_delivery(store: Store, label: str, records: DataFrame, tables: CleanedTables) -> None:
-    """Clean a delivery against ``tables`` and merge it, unless one with that label has been merged."""
-    if label not in store.note(_MERGED, []):
-        with store.publish() as out:
-            _merge(out, label, records, cleaning.backfill_city(tables.judge(records), tables.customers, records))
 
+def _winners(store: Snapshot, arrivals: DataFrame, delivered_ids: DataFrame) -> DataFrame:
+    """The arrivals that are new or precede their id's stored record, which they carry as ``displaced``."""
+    stored = store.read(LEDGER) if LEDGER in store else arrivals.limit(0)
+    if fits_broadcast(delivered_ids):
+        # A small delivery must not cost a shuffle of the whole ledger.
+        stored = stored.join(F.broadcast(delivered_ids), "transaction_id", "left_semi")
+    rivals = stored.selectExpr(
+        "transaction_id", "struct(row_seq, month, customer_id, transaction_amount AS amount) AS displaced"
+    )
+    return arrivals.join(rivals, "transaction_id", "left").where("displaced IS NULL OR row_seq < displaced.row_seq")
 
-def refresh_segments(store: Store, label: str, records: DataFrame, tables: CleanedTables) -> None:
-    """Merge a delivery, update the buyers whom it touches and rescore everybody, all in one publication.
 
-    Segments need no cities, so these are left as delivered.
-    """
-    if label in store.note(_MERGED, []):
-        return
-    with store.publish() as out:
-        changes, displaced = _merge(out, label, records, tables.judge(records))
-        buyers = segmentation.histories(_purchases(changes))
-        if BUYERS in out:
-            buyers = summarise(stack([out.read(BUYERS), buyers]), "customer_id", **segmentation.COMBINED_HISTORY)
-        if displaced:
-            buyers = _recount_losers(buyers, changes, stored_purchases(out))
-        out.withdraw(_PREVIOUS_SEGMENTS)
-        if STORED_SEGMENTS in out:
-            out.adopt(_PREVIOUS_SEGMENTS, STORED_SEGMENTS)
-        measures = segmentation.with_recency(out.replace(BUYERS, buyers), tables.settings.end)
-        out.replace(STORED_SEGMENTS, segmentation.score(measures).select(*segmentation.COLUMNS))
+def _add_to_ledger(out: Draft, winners: DataFrame) -> None:
+    out.withdraw(_LATEST_CHANGES)
+    out.write_partitions(_LATEST_CHANGES, winners, F.expr("month"))
+    displacing = _displacing(out.read(_LATEST_CHANGES))
+    if months := [month for (month,) in displacing.select("displaced.month").distinct().collect()]:
+        remaining = out.read(LEDGER, months).join(displacing.select("transaction_id"), "transaction_id", "left_anti")
+        out.write_partitions(LEDGER, remaining, F.expr("month"), replacing=months)
+    out.adopt(LEDGER, _LATEST_CHANGES)
+    out.adopt(CHANGES, _LATEST_CHANGES)
 
 
-def segment_changes(store: Snapshot) -> DataFrame:
-    """How the last ``refresh_segments`` changed each customer's segment."""
-    current = store.read(STORED_SEGMENTS)
-    previous = store.read(_PREVIOUS_SEGMENTS) if _PREVIOUS_SEGMENTS in store else current.limit(0)
-    return segmentation.changes(previous, current)
+def _displacing(changes: DataFrame) -> DataFrame:
+    return changes.where("displaced.row_seq IS NOT NULL")
+
+
+def _purchases(ledger: DataFrame) -> DataFrame:
+    return ledger.where(f"month != '{_REJECTED}'")
+
+
+def stored_purchases(store: Snapshot) -> DataFrame:
+    """The clean transactions of all deliveries merged so far."""
+    return _purchases(store.read(LEDGER)).select(*cleaning.TRANSACTION_COLUMNS)
 
 
 def restatements(store: Snapshot) -> DataFrame:
@@ -104,40 +125,37 @@ def restatements(store: Snapshot) -> DataFrame:
     )
 
 
-def _purchases(ledger: DataFrame) -> DataFrame:
-    return ledger.where(f"month != '{_REJECTED}'")
-
-
-def _merge(out: Draft, label: str, records: DataFrame, judged: DataFrame) -> tuple[DataFrame, bool]:
-    """Add the winning records to the ledger. Returns them, and whether any ``displaced`` a stored record."""
-    month = F.when(F.expr("reason IS NULL"), month_of("transaction_date")).otherwise(_REJECTED)
-    arrivals = cleaning.with_clean_values(judged).withColumn("month", month)
-    arrivals = arrivals.selectExpr(*cleaning.TRANSACTION_COLUMNS, "row_seq", "month", f"{literal(label)} AS delivery")
-    stored = out.read(LEDGER) if LEDGER in out else arrivals.limit(0)
-    if fits_broadcast(ids := records.select("transaction_id")):
-        # A small delivery must not cost a shuffle of the whole ledger.
-        stored = stored.join(F.broadcast(ids), "transaction_id", "left_semi")
-    rivals = stored.selectExpr(
-        "transaction_id", "struct(row_seq, month, customer_id, transaction_amount AS amount) AS displaced"
-    )
-    winners = arrivals.join(rivals, "transaction_id", "left").where("displaced IS NULL OR row_seq < displaced.row_seq")
-    out.withdraw(_LATEST_CHANGES)
-    out.write_partitions(_LATEST_CHANGES, winners, F.expr("month"))
+def refresh_segments(store: Store, settings: Settings = DEFAULTS) -> None:
+    """Add the deliveries merged since the last refresh to the buyers' histories, and score everybody anew."""
+    merged = store.note(_MERGED, [])
+    pending = merged[store.note(_SCORED, 0) :]
+    if not pending:
+        return
+    changes = store.read(CHANGES).where(f"delivery IN ({literal_list(pending)})")
+    buyers = segmentation.histories(_purchases(changes))
+    if BUYERS in store:
+        buyers = summarise(stack([store.read(BUYERS), buyers]), "customer_id", **segmentation.COMBINED_HISTORY)
+    if not _displacing(changes).isEmpty():
+        buyers = _recount_losers(buyers, changes, stored_purchases(store))
 
-    changes = out.read(_LATEST_CHANGES)
-    displacing = changes.where("displaced.row_seq IS NOT NULL")
-    months = [month for (month,) in displacing.select("displaced.month").distinct().collect()]
-    if months:
-        remaining = out.read(LEDGER, months).join(displacing.select("transaction_id"), "transaction_id", "left_anti")
-        out.write_partitions(LEDGER, remaining, F.expr("month"), replacing=months)
-    out.adopt(LEDGER, _LATEST_CHANGES)
-    out.adopt(CHANGES, _LATEST_CHANGES)
-    out.set_note(_MERGED, [*out.note(_MERGED, []), label])
-    return changes, bool(months)
+    with store.publish() as out:
+        out.withdraw(_PREVIOUS_SEGMENTS)
+        if STORED_SEGMENTS in out:
+            out.adopt(_PREVIOUS_SEGMENTS, STORED_SEGMENTS)
+        measures = segmentation.with_recency(out.replace(BUYERS, buyers), settings.end)
+        out.replace(STORED_SEGMENTS, segmentation.score(measures).select(*segmentation.COLUMNS))
+        out.set_note(_SCORED, len(merged))
 
 
 def _recount_losers(buyers: DataFrame, changes: DataFrame, purchases: DataFrame) -> DataFrame:
     """Work out afresh the buyers who lost a purchase, since a latest date cannot be taken back by arithmetic."""
-    losers = materialize(changes.select("displaced.customer_id").dropna().distinct())
+    losers = materialize(_displacing(changes).select("displaced.customer_id").distinct())
     theirs = lookup(purchases, losers, "customer_id", "left_semi", spread_by="transaction_id")
     return buyers.join(losers, "customer_id", "left_anti").unionByName(segmentation.histories(theirs))
+
+
+def segment_changes(store: Snapshot) -> DataFrame:
+    """How the last ``refresh_segments`` changed each customer's segment."""
+    current = store.read(STORED_SEGMENTS)
+    previous = store.read(_PREVIOUS_SEGMENTS) if _PREVIOUS_SEGMENTS in store else current.limit(0)
+    return segmentation.changes(previous, current)

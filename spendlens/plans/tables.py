@@ -66,7 +66,10 @@ class CleanedTables:
         return cls(RawFolder(spark, path), settings)
 
     def keep(self, table: str, *columns: str) -> DataFrame:
-        """Compute one of the tables now, or just its ``columns``, because several steps are going to read it."""
+        """Compute one of the tables now, because several steps are going to read it.
+
+        The stored copy takes the table's place from here on. Given ``columns``, it has only those.
+        """
         kept = materialize(getattr(self, table).select(*columns or "*"))
         setattr(self, table, kept)
         return kept
@@ -104,6 +107,7 @@ class CleanedTables:
 
     @cached_property
     def judged(self) -> DataFrame:
+        """The outcome of ``judge`` for all raw transactions."""
         return self.judge(self.raw[TRANSACTIONS])
 
     @cached_property
@@ -117,10 +121,12 @@ class CleanedTables:
 
     @cached_property
     def repeated_ids(self) -> DataFrame:
+        """The transaction ids that have surplus records."""
         return cleaning.repeated_ids(self.raw[TRANSACTIONS])
 
     @cached_property
     def rejected(self) -> DataFrame:
+        """The raw transactions that do not become purchases, with the reason."""
         return cleaning.rejected(self.raw[TRANSACTIONS], self.judged, materialize(self.repeated_ids))
 
     @cached_property
@@ -137,6 +143,7 @@ class CleanedTables:
 
     @cached_property
     def performance(self) -> DataFrame:
+        """The funnel, revenue and return of every campaign."""
         return campaigns.performance(self.campaigns, self.purchases, self.interactions, self.settings)
 
     def by_dataset(self) -> dict[str, DataFrame]:

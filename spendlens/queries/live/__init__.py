@@ -32,8 +32,10 @@ def incremental_rfm_refresh(
     tables = CleanedTables.from_folder(spark, data_dir, settings)
     store = Store.open(spark, output)
     records, cutoff = tables.raw[TRANSACTIONS], settings.start_of_last(months=1)
-    incremental.refresh_segments(store, f"before {cutoff}", records.where(f"load_date < {literal(cutoff)}"), tables)
-    incremental.refresh_segments(store, f"from {cutoff}", records.where(f"load_date >= {literal(cutoff)}"), tables)
+    for label, comparison in ((f"before {cutoff}", "<"), (f"from {cutoff}", ">=")):
+        delivery = records.where(f"load_date {comparison} {literal(cutoff)}")
+        incremental.load_delivery(store, label, delivery, tables, fill_cities=False)
+        incremental.refresh_segments(store, settings)
     return as_report(incremental.segment_changes(store))
 
 

@@ -1,6 +1,7 @@
 """Folder listings and small metadata files, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -21,18 +22,10 @@ class Folder:
         """Whether a file or folder of that name lies in this folder."""
         return self._system.exists(self._hadoop_path(self / name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The sorted names in a subfolder; none if it does not exist."""
-        if not self.has(subfolder):
-            return []
-        entries = self._system.listStatus(self._hadoop_path(self / subfolder))
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
-
-    def signature(self, name: str) -> tuple[int, int, int]:
-        """File count, size and modification time of an entry, which tell whether it has been rewritten."""
-        path = self._hadoop_path(self / name)
-        content = self._system.getContentSummary(path)
-        return content.getFileCount(), content.getLength(), self._system.getFileStatus(path).getModificationTime()
+    def names(self, pattern: str) -> Iterator[str]:
+        """The names of the entries that match a wildcard pattern, from the last to the first, fetched as needed."""
+        entries = self._system.globStatus(self._hadoop_path(self / pattern))
+        return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

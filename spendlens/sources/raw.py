@@ -18,17 +18,14 @@ class RawFolder(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._store = Store(spark, path)
         self._folder = self._store.folder
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, dataset: str) -> DataFrame:
         if dataset not in self._opened:
-            reader = self._store.spark.read.schema(schemas.raw_schema(dataset))
-            if INGESTED[dataset] in self._store:
-                self._opened[dataset] = reader.parquet(*self._store.locations(INGESTED[dataset]))
-            else:
-                self._opened[dataset] = reader.parquet(self._folder / f"raw_{dataset}.parquet")
+            self._opened[dataset] = self._spark.read.schema(schemas.raw_schema(dataset)).parquet(*self._paths(dataset))
         return self._opened[dataset]
 
     def __iter__(self) -> Iterator[str]:
@@ -39,14 +36,21 @@ class RawFolder(Mapping[str, DataFrame]):
 
     def side_table(self, name: str) -> DataFrame:
         """One of the further inputs, such as the labels."""
-        return self._store.spark.read.schema(schemas.SIDE_TABLES[name]).parquet(self._folder / f"{name}.parquet")
+        return self._spark.read.schema(schemas.SIDE_TABLES[name]).parquet(self._folder / f"{name}.parquet")
 
     def optional_side_table(self, name: str) -> DataFrame | None:
         """One of the further inputs, or None if the folder lacks it."""
         return self.side_table(name) if self._folder.has(f"{name}.parquet") else None
 
-    def signature(self) -> tuple:
-        """A value that changes whenever a raw table or the defect log is rewritten."""
-        names = [*(f"raw_{dataset}.parquet" for dataset in self), "defect_log.parquet"]
-        files = [(name, *self._folder.signature(name)) for name in names if self._folder.has(name)]
-        return self._folder.path, self._store.version, files
+    def signature(self) -> tuple[int, int]:
+        """The number of input files and a digest of their names, sizes and times. No content is read."""
+        paths = [path for dataset in self for path in self._paths(dataset)]
+        if self._folder.has("defect_log.parquet"):
+            paths.append(self._folder / "defect_log.parquet")
+        files = self._spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+
+    def _paths(self, dataset: str) -> list[str]:
+        if INGESTED[dataset] in self._store:
+            return self._store.locations(INGESTED[dataset])
+        return [self._folder / f"raw_{dataset}.parquet"]

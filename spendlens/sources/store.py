@@ -99,7 +99,7 @@ class Draft(Snapshot):
         labelled = frame.withColumn(_PARTITION, partition)
         formats.writer(labelled, "parquet").partitionBy(_PARTITION).save(self.folder / path)
         prefix = f"{_PARTITION}="
-        children = (child for child in self.folder.names(path) if child.startswith(prefix))
+        children = self.folder.names(f"{path}/{prefix}*")
         written = {f"{path}/{child}": child.removeprefix(prefix) for child in children}
         kept = {folder: part for folder, part in self._folders(name).items() if part not in replacing}
         self._record(name, frame.schema, "parquet", kept | written)
@@ -133,10 +133,10 @@ class Store(Snapshot):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, Folder(spark, path), {"tables": {}, "notes": {}})
-        published = [name for name in self.folder.names(_MANIFESTS) if name.endswith(".json")]
-        self.version = int(published[-1].removesuffix(".json")) if published else 0
-        if published:
-            self.manifest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{published[-1]}"))
+        self.version = 0
+        if latest := next(self.folder.names(f"{_MANIFESTS}/*.json"), None):
+            self.version = int(latest.removesuffix(".json"))
+            self.manifest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{latest}"))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str | None = None) -> Store:

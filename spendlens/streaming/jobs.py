@@ -12,7 +12,6 @@ from spendlens.operators import anomalies, attribution, campaigns, recommendatio
 from spendlens.operators.frames import stack, summarise
 from spendlens.operators.revenue import SALES
 from spendlens.operators.sizing import shuffle_partitions
-from spendlens.plans.preparation import QUARANTINE
 from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import INTERACTIONS, TRANSACTIONS
 from spendlens.settings import Settings, month_label
@@ -35,11 +34,12 @@ class CleanTransactions(FeedJob):
     """Appends each purchase to the clean table, and each dropped record to the quarantine."""
 
     name = "transactions"
+    quarantine = "live/rejected_transactions"
 
     def update(self, batch: Batch, out: Draft) -> None:
         concurrently(
             out.spark,
-            [lambda: out.append(self.table, batch.transactions), lambda: out.append(QUARANTINE, batch.rejected)],
+            [lambda: out.append(self.table, batch.transactions), lambda: out.append(self.quarantine, batch.rejected)],
         )
 
 

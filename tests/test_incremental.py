@@ -50,6 +50,8 @@ def test_each_delivery_leaves_the_totals_of_a_full_reload(spark, arrived_by, tmp
     store = Store(spark, str(tmp_path))
     assert store.version == len(ARRIVALS)
     assert_matches_sql(incremental.stored_purchases(store), everything, "clean_transactions")
+    incremental.refresh_segments(store)
+    assert_matches_sql(as_report(store.read(analysis.STORED_SEGMENTS)), everything, "rfm_segments")
 
 
 def test_only_touched_months_change_and_a_month_can_be_emptied(spark, tmp_path):

@@ -75,3 +75,11 @@ def test_segments_are_scored_without_a_window_or_a_shuffle(spark, rough_dir):
     plan = CleanedTables.from_folder(spark, rough_dir).segments._jdf.queryExecution().executedPlan().toString()
     assert "Window" not in plan
     assert "Exchange" not in plan
+
+
+def test_purchases_with_and_without_a_city_share_one_deduplication(large_spark, rough_dir):
+    transactions = CleanedTables.from_folder(large_spark, rough_dir).transactions
+    transactions.collect()
+    final_plan = transactions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in final_plan.splitlines() if "Exchange hashpartitioning(transaction_id" in line]
+    assert sorted("ReusedExchange" in line for line in shuffles) == [False, True]

@@ -58,6 +58,14 @@ def test_a_job_that_stops_publishes_nothing(spark, store):
         store.read("new")
 
 
+def test_the_latest_of_many_manifests_is_in_force(store):
+    for number in range(12):
+        with store.publish() as out:
+            out.set_note("number", number)
+    (Path(store.folder.path) / "_manifests" / "0000000013.json.abandoned.draft").write_text("{")
+    assert reopened(store).note("number") == 11
+
+
 def test_a_writer_that_has_fallen_behind_cannot_publish(store):
     stale = reopened(store)
     with store.publish() as out:

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from spendlens.plans.preparation import QUARANTINE
 from spendlens.sources.files import Folder
 from spendlens.sources.store import Store
 from spendlens.streaming import feeds, jobs
@@ -48,7 +47,7 @@ def test_a_crash_neither_loses_nor_repeats_a_batch(deliver, monkeypatch, publish
         deliver(job, transactions=[transaction(2), transaction(3, transaction_id="T1"), transaction(4, "2025-08-01")])
     store = deliver(job, transactions=[transaction(5, transaction_id="T4")])
     assert rows(job.result(store), "transaction_id") == [("T2",), ("T4",)]
-    assert rows(store.read(QUARANTINE), "row_seq", "reason", "row_count") == [
+    assert rows(store.read(job.quarantine), "row_seq", "reason", "row_count") == [
         (1, "negative_amount", 1),
         (2, "duplicate", 1),
         (3, "duplicate", 1),
