@@ -5,12 +5,15 @@ exact name: extra ones are ignored and absent ones are null. A malformed line ne
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens import schemas
 from spendlens.functions.delimited import split_line, typed_field
 from spendlens.functions.literals import literal_list
 from spendlens.operators.frames import summarise
 from spendlens.operators.joins import lookup
+from spendlens.operators.ranking import numbered
+from spendlens.sources.scratch import materialize
 
 _FILE = ("dataset", "file_name")
 
@@ -20,6 +23,30 @@ def of_known_datasets(lines: DataFrame) -> DataFrame:
     return lines.where(f"dataset IN ({literal_list(schemas.DATASETS)})")
 
 
+def rejoin_records(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
+    """Put the lines of each record that has line breaks inside quotes together, under the first one's number.
+
+    Such a record runs from one line with an odd number of quotes to the next. A run that is not validly
+    quoted as a whole, or exceeds ``max_lines``, is taken for cut-off lines, and all its lines stay as they are.
+    ``line_no`` must count a file's lines without gaps.
+    """
+    odd = lines.where("""(length(line_text) - length(replace(line_text, '"'))) % 2 = 1""").select(*_FILE, "line_no")
+    if odd.isEmpty():
+        return lines
+    ends = numbered(odd, _FILE, [F.asc("line_no")], "place").selectExpr("*", "explode(array(place, place - 1)) AS run")
+    runs = summarise(ends, *_FILE, "run", start="min(line_no)", stop="max(line_no)")
+    spanned = "explode(sequence(start, stop)) AS line_no"
+    members = runs.where(f"stop - start BETWEEN 1 AND {max_lines - 1}").selectExpr("*", spanned)
+    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    joined = summarise(members.join(lines, [*_FILE, "line_no"]), *runs.columns, line_text=text)
+    valid = numbered(joined.where(split_line("line_text").isNotNull()), _FILE, [F.asc("run")], "place")
+    # A line that closes one record cannot also open the next, so of adjoining runs every other one counts.
+    chains = valid.selectExpr("*", "run - place AS chain")
+    whole = numbered(chains, [*_FILE, "chain"], [F.asc("run")], "link").where("link % 2 = 1")
+    single = lines.join(whole.selectExpr(*_FILE, spanned), [*_FILE, "line_no"], "left_anti")
+    return materialize(single.unionByName(whole.selectExpr(*_FILE, "start AS line_no", "line_text")))
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file: its header's number and text, its ``empty_lines``, and the name it was ``delivered_as``."""
     return summarise(

@@ -36,12 +36,14 @@ def ingest_folder(folder: str, load_date: date, out: Draft) -> DataFrame:
 
     Records get their ``row_seq`` in order of file name and then of line, and all arrive on ``load_date``.
     """
-    lines = read_lines(out.spark, folder)
+    counted = numbered(read_lines(out.spark, folder), ["dataset"], [F.asc("file_name"), F.asc("line_no")], "place")
+    lines = materialize(counted.selectExpr("dataset", "file_name", "place AS line_no", "line_text"))
+    lines = ingest.rejoin_records(lines)
     headers = materialize(ingest.file_headers(lines))
 
     def arrived(dataset: str) -> DataFrame:
-        records = ingest.records(lines, headers, dataset).selectExpr("*", f"{literal(load_date)} AS load_date")
-        return numbered(records, [], [F.asc("file_name"), F.asc("line_no")], "row_seq").drop("line_no")
+        records = ingest.records(lines, headers, dataset).withColumnRenamed("line_no", "row_seq")
+        return records.selectExpr("*", f"{literal(load_date)} AS load_date")
 
     return _ingest(lines, headers, arrived, out)
 

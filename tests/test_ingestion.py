@@ -117,5 +117,18 @@ def test_ingested_files_keep_their_order_across_splits_and_serve_as_input(spark,
         with Store(session, output).publish() as out:
             summary = ingestion.ingest_folder(str(deliveries), date(2026, 8, 1), out)
     assert rows(summary, "dataset", "records") == [("customers", 1), ("customers", 2000), ("merchants", 1)]
-    assert by_key(RawFolder(session, output)["customers"], "row_seq", "age") == {age + 1: age for age in range(2001)}
+    ages = by_key(RawFolder(session, output)["customers"], "row_seq", "age")
+    assert [ages[row_seq] for row_seq in sorted(ages)] == list(range(2001))
     assert rows(preparation.clean_merchants(session, output), "category") == [("Shopping",)]
+
+
+def test_a_record_may_span_lines_but_a_cut_off_line_swallows_no_others(spark, tmp_path):
+    names = {"M2": 'two\n\n"more", lines', "M3": "plain", "M4": "ends\n", "M5": "\nstarts"}
+    (tmp_path / "in").mkdir()
+    with open(tmp_path / "in" / "merchants.csv", "w", newline="") as file:
+        file.write('merchant_id,merchant_name\nM0,"cut off\nM1,kept\n')
+        csv.writer(file).writerows(names.items())
+    with Store(spark, str(tmp_path / "out")).publish() as out:
+        ingestion.ingest_folder(str(tmp_path / "in"), date(2026, 8, 1), out)
+    assert by_key(out.read(INGESTED["merchants"]), "merchant_id", "merchant_name") == {"M1": "kept", **names}
+    assert rows(out.read(ingestion.MALFORMED), "line_text") == [('M0,"cut off',)]
