@@ -7,24 +7,30 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendlens import cli
 from spendlens.sources.files import Folder
 from spendlens.sources.store import Store
 from spendlens.streaming import feeds, jobs
 from spendlens.streaming.replay import replay
-from tests.sample_data import arrow_table, interaction, transaction
+from tests.sample_data import arrow_table, interaction, transaction, with_parties, write_folder
 from tests.support import by_key, rows, tables_of
 
 
+def land(landing, feed, records) -> None:
+    """Put a file in a feed's folder, under a hidden name until it is whole."""
+    (landing / feed).mkdir(parents=True, exist_ok=True)
+    if records:
+        pq.write_table(arrow_table(feed, records), landing / feed / "_arriving")
+        (landing / feed / "_arriving").rename(landing / feed / f"{uuid.uuid4().hex}.parquet")
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Lands records and runs a job on them as a new process would, returning the store."""
 
     def run(job, **records) -> Store:
         for feed in job.feeds:
-            folder = tmp_path / "landing" / feed
-            folder.mkdir(parents=True, exist_ok=True)
-            if feed in records:
-                pq.write_table(arrow_table(feed, records[feed]), folder / f"{uuid.uuid4().hex}.parquet")
+            land(tmp_path / "landing", feed, records.get(feed))
         store = Store(spark, str(tmp_path / "out"))
         feeds.start(job, str(tmp_path / "landing"), tables_of(spark), store).awaitTermination()
         return store
@@ -92,3 +98,23 @@ def test_a_replay_that_is_run_again_delivers_nothing_twice_and_leaves_the_sessio
         versions.append(store.version)
     assert versions[0] == versions[1]
     assert spark.conf.getAll == options
+
+
+def test_a_stream_that_keeps_running_can_be_continued_from_the_command_line(spark, tmp_path):
+    job, landing, output = jobs.CustomerActivity(), tmp_path / "landing", str(tmp_path / "out")
+    land(landing, "transactions", [transaction(1, "2026-03-01")])
+    query = feeds.start(job, str(landing), tables_of(spark), Store(spark, output), 2, processingTime="1 second")
+    try:
+        query.processAllAvailable()
+        land(landing, "transactions", [transaction(1, "2026-03-01"), transaction(2, "2025-09-01")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    land(landing, "transactions", [transaction(3, transaction_id="T2"), transaction(4, customer_id="C2")])
+    data_dir = write_folder(tmp_path / "in", with_parties())
+    cli.main(["stream", job.name, "--input", data_dir, "--landing", str(landing), "--output", output])
+    assert rows(job.result(Store(spark, output)), "customer_id", "last_txn", "frequency") == [
+        ("C1", date(2026, 3, 1), 2),
+        ("C2", date(2026, 1, 10), 1),
+    ]
