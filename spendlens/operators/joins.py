@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.sizing import fits_broadcast, shuffle_partitions
+from spendlens.operators.sizing import fits_broadcast, never_broadcast, shuffle_partitions
 from spendlens.sources.scratch import checkpoint
 
 _SAMPLE_FRACTION = 0.01
@@ -46,7 +46,7 @@ class SaltedRows:
         """Join ``table``, of which only the rows with a hot key are copied, once for each slice."""
         salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
         copies = table.join(self._hot, self._keys, "left").withColumn("_salt", salts).drop("_ways")
-        return self.rows.join(copies, [*self._keys, "_salt"], how).drop("_salt")
+        return self.rows.join(never_broadcast(copies), [*self._keys, "_salt"], how).drop("_salt")
 
 
 class BroadcastRows(NamedTuple):
@@ -79,6 +79,6 @@ def lookup(
 ) -> DataFrame:
     """A ``left``, ``inner``, ``left_semi`` or ``left_anti`` join that no hot key of ``rows`` can stall.
 
-    ``table`` is broadcast if its size allows. Otherwise both sides are shuffled as ``SaltedRows`` describes.
+    ``table`` is broadcast if its measured size allows. Otherwise both sides are shuffled as in ``SaltedRows``.
     """
     return prepare_lookups(rows, table, on, spread_by=spread_by, sample_from=sample_from).join(table, how)

@@ -1,23 +1,60 @@
-"""Choices that follow from Spark's size statistics, which are free to ask for but rough after a join."""
+"""Choices that follow from the size of a table.
+
+Spark's statistics are free to ask for, but they go by compressed file bytes and can be a thousand times too
+low. They may therefore size tasks or rule a broadcast out; only a measurement allows one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 _BYTES_PER_TASK = 4 * 2**20
+_SLOT_BYTES = 8
 
 
 def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in one of Spark's rows."""
+    if isinstance(kind, StringType | BinaryType):
+        parts = [f"coalesce(octet_length({value}), 0)"]
+    elif isinstance(kind, StructType):
+        parts = [_value_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind]
+    elif isinstance(kind, ArrayType):
+        parts = [f"coalesce(aggregate({value}, 0L, (n, item) -> n + {_value_bytes('item', kind.elementType)}), 0)"]
+    elif isinstance(kind, MapType):
+        sides = {"map_keys": kind.keyType, "map_values": kind.valueType}
+        parts = [_value_bytes(f"{side}({value})", ArrayType(inner)) for side, inner in sides.items()]
+    else:
+        parts = []
+    return " + ".join([f"{_SLOT_BYTES}L", *parts])
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The size of ``table`` as uncompressed rows. This reads the table."""
+    row = " + ".join([f"{_SLOT_BYTES}L", *(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)])
+    return table.selectExpr(f"coalesce(sum({row}), 0)").collect()[0][0]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    """Whether the rows of ``table`` are really within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = _broadcast_limit(table.sparkSession)
+    return _estimated_bytes(table) <= limit and measured_bytes(table.coalesce(1)) <= limit
+
+
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Keep Spark's planner from broadcasting a table that only looks small to it."""
+    return table.hint("merge") if _estimated_bytes(table) <= _broadcast_limit(table.sparkSession) else table
 
 
 def task_count(frame: DataFrame) -> int:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.joins import BroadcastRows, SaltedRows, lookup, prepare_lookups
 from spendlens.operators.ranking import exact_quantiles, numbered, order_statistics
+from spendlens.operators.sizing import fits_broadcast, measured_bytes
 from spendlens.plans.tables import CleanedTables
 from spendlens.queries import sales
+from spendlens.sources.scratch import materialize
 from tests.support import frame_of, rows
 
 
@@ -41,6 +43,21 @@ def test_only_tables_within_the_threshold_are_broadcast(spark):
     assert isinstance(prepare_lookups(facts, huge, "key", spread_by="id"), SaltedRows)
 
 
+def test_long_names_that_compress_well_are_not_broadcast(spark):
+    chains = materialize(spark.range(20_000).selectExpr("id AS key", "repeat(string(id % 3), 4000) AS name"))
+    joined = lookup(skewed(spark, 10**7), chains, "key", spread_by="id")
+    assert not fits_broadcast(chains)
+    assert fits_broadcast(chains.select("key"))
+    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_nested_values_count_towards_the_measured_size(spark):
+    text = "repeat('x', 1000)"
+    nested = spark.range(2).selectExpr(f"array(struct({text} AS a), null) AS items", f"map(1, {text}) AS pairs")
+    assert 4000 < measured_bytes(nested) < 4400
+    assert measured_bytes(nested.limit(0)) == 0
+
+
 def test_order_statistics_find_every_position_across_ranges(large_spark):
     values = [(group, value, 1 + value % 3) for group, size in enumerate([1, 40, 7]) for value in range(size)]
     table = frame_of(large_spark, "grp int, value int, copies int", values)
