@@ -36,11 +36,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like ``create``, for text."""
+        self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
         draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._hadoop_path(self / name)):

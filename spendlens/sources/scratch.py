@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.concurrency import concurrently
+from spendlens.sources.files import Folder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,6 +27,17 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder(Folder):
+    """A folder under a name of its own making in the shared folder. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, new_folder(spark, label))
+
+    def remove(self) -> None:
+        """Remove the folder with what this run wrote to it."""
+        self._system.delete(self._hadoop_path(self.path), True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and fix both its rows and their partitions."""
     context = frame.sparkSession.sparkContext
