@@ -92,7 +92,9 @@ def _arrays(rows: pa.RecordBatch | pa.Table, names: Iterable[str] | None = None)
     return {name: unpack(name, rows[name]) for name in names or rows.schema.names if name != "block"}
 
 
-def make_blocks(rows: DataFrame, build: Callable[[pa.RecordBatch], Block], names: Iterable[str], size: int) -> DataFrame:
+def make_blocks(
+    rows: DataFrame, build: Callable[[pa.RecordBatch], Block], names: Iterable[str], size: int
+) -> DataFrame:
     """One block for every ``size`` bytes of text. Stage the result: only then are the blocks' numbers fixed."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -204,7 +206,9 @@ class Question(NamedTuple):
     ask: Callable[[Block], Sequence[np.ndarray]]
 
 
-def _cogroup(left: DataFrame, right: DataFrame, function: Callable[[pa.Table, pa.Table], Columns], schema: str) -> DataFrame:
+def _cogroup(
+    left: DataFrame, right: DataFrame, function: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
     """Apply ``function`` to the rows of both sides for each block number that ``left`` has."""
     fields = arrow_schema(schema)
 

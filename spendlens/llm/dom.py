@@ -16,13 +16,31 @@ MAX_DEPTH = 100
 # Elements by their part in a page: those that never hold its main text, other layout elements, and paragraphs.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _WIDGET_TAGS = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
-_CONTAINER_TAGS = _FURNITURE_TAGS | {"article", "center", "details", "div", "fieldset", "main", "section", "td", "th", "tr"}
+_CONTAINER_TAGS = _FURNITURE_TAGS | {
+    "article",
+    "center",
+    "details",
+    "div",
+    "fieldset",
+    "main",
+    "section",
+    "td",
+    "th",
+    "tr",
+}
 _PARAGRAPH_TAGS = {
     *("address", "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure"),
     *("h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "summary", "table", "ul"),
 }
 _VOID_TAGS = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
-_IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    "dd": {"dd", "dt"},
+    "dt": {"dd", "dt"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role that mark an element as surrounding the main text.
 _FURNITURE_WORDS = {
@@ -42,6 +60,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to read thousands of digits as a number. Eight are already beyond every character.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -91,7 +111,9 @@ def _traits(tag: str, attribute_text: str) -> Traits:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
     classes, role = attributes.get("class", ""), attributes.get("role", "")
     words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {attributes.get('id', '')} {role}")}
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", ""))
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(
+        attributes.get("style", "")
+    )
     return Traits(
         role if role in ("article", "main") else tag,
         ".".join([tag, *_NAME_WORD.findall(classes)]),
@@ -114,7 +136,7 @@ class _Builder:
     def text(self, text: str) -> None:
         """Add text to the current block, unless it lies in an inline element that is left out."""
         if not self._muted_depth:
-            self._pieces.append(text := unescape(text))
+            self._pieces.append(text := unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             self._linked += self._in_link * len(text)
 
     def start(self, tag: str, attributes: str) -> None:

@@ -104,7 +104,9 @@ def tree_merge(ranked: DataFrame, fan_in_bits: int = 4) -> DataFrame:
     return map_tasks(level, partial(_repeated, settled=height), "fingerprint binary, rank bigint, copies bigint")
 
 
-def exact_duplicates(docs: DataFrame, stays: Literal["smallest", "largest"] = "smallest", fan_in_bits: int = 4) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, stays: Literal["smallest", "largest"] = "smallest", fan_in_bits: int = 4
+) -> DataFrame:
     """Group the texts that are equal after lower-casing A to Z, and choose the ``doc_id`` of each group that stays.
 
     Texts never leave the task that reads them. Two count as equal only if their SHA-256, their length and a

@@ -58,7 +58,11 @@ def _signatures(docs: pa.RecordBatch, width: int, threshold: Fraction, frequent:
 
 
 def _full_sets(docs: pa.RecordBatch, width: int) -> Columns:
-    return {"set_id": docs["set_id"], "group_id": docs["group_id"], "tokens": _as_lists(shingle_sets(docs["text"], width))}
+    return {
+        "set_id": docs["set_id"],
+        "group_id": docs["group_id"],
+        "tokens": _as_lists(shingle_sets(docs["text"], width)),
+    }
 
 
 def _suffixed(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
@@ -123,14 +127,18 @@ class _PrefixJoin:
         chained = self._staging.stage(postings.withColumn("previous", previous))
         left = chained.where(probes).withColumn("slice", F.expr("explode(sequence(0, ways - 1))"))
         right = chained.withColumn("slice", F.expr("pmod(xxhash64(token, cell), ways)"))
-        met = _suffixed(left, "a", "token", "slice").join(_suffixed(right, "b", "token", "slice").hint("merge"), ["token", "slice"])
+        met = _suffixed(left, "a", "token", "slice").join(
+            _suffixed(right, "b", "token", "slice").hint("merge"), ["token", "slice"]
+        )
         first_meeting = "(previous_a IS NULL OR NOT previous_a <=> previous_b)"
         return met.where(f"{wanted} AND {first_meeting} AND {self._within_reach}").select("cell_a", "cell_b").distinct()
 
     def _verified(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Expand pairs of cells into pairs ``a`` and ``b`` of their sets, and keep those that reach the threshold."""
         for side, members in (("a", left), ("b", right)):
-            pairs = pairs.join(_suffixed(members.select("cell", "set_id", "tokens"), side).hint("merge"), f"cell_{side}")
+            pairs = pairs.join(
+                _suffixed(members.select("cell", "set_id", "tokens"), side).hint("merge"), f"cell_{side}"
+            )
         measured = pairs.where("set_id_a != set_id_b").selectExpr(
             "set_id_a AS a",
             "set_id_b AS b",
@@ -225,9 +233,13 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
         grouped = labelled.where("component IS NOT NULL OR documents > 1")
         sets = staging.stage(grouped.withColumn("component", F.coalesce("component", "set_id")))
         totals = staging.stage(summarise(sets, "component", first="min(first)", documents="sum(documents)"))
-        classes = keep(lookup(sets.select("set_id", "component"), totals, "component", spread_by="set_id").drop("component"))
+        classes = keep(
+            lookup(sets.select("set_id", "component"), totals, "component", spread_by="set_id").drop("component")
+        )
     rows = lookup(join.documents, classes, "set_id", spread_by="identity")
-    return rows.selectExpr("identity", "size", "coalesce(first, identity) AS first", "coalesce(documents, 1) AS documents")
+    return rows.selectExpr(
+        "identity", "size", "coalesce(first, identity) AS first", "coalesce(documents, 1) AS documents"
+    )
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -245,6 +257,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One unchanged row of each component of ``near_duplicates``, with the smallest id. Texts without words all stay."""
+    """One unchanged row, with the smallest id, of each component. Texts without words stay, once for each id."""
     firsts = _classified(docs, shingle_words, threshold).where("identity = first").select("identity").distinct()
     return repeat_documents(docs, identity("text"), firsts.withColumn("copies", F.lit(1)))

@@ -82,7 +82,9 @@ class Summary(NamedTuple):
             return np.where(counts[-1] > 0, kept, spare) / total
         total = contexts[-1]["total"]
         weight = np.where(total > 0, contexts[-1]["backoff_weight"], 1)
-        return np.where(counts[-1] > 0, kept / np.maximum(total, 1), weight * self.probability(counts[:-1], contexts[:-1]))
+        return np.where(
+            counts[-1] > 0, kept / np.maximum(total, 1), weight * self.probability(counts[:-1], contexts[:-1])
+        )
 
 
 def _with_spare(total: np.ndarray | int, freed: np.ndarray | float) -> tuple:
@@ -198,7 +200,11 @@ def _count_statistics(table: DataFrame, cutoff: int) -> tuple[list[int], int, in
     def tally(_: int, shard: Block) -> Columns:
         levels = np.minimum(shard["count"], cutoff + 2)
         types = np.bincount(levels)
-        return {"level": np.arange(len(types)), "types": types, "tokens": np.bincount(levels, shard["count"]).astype(int)}
+        return {
+            "level": np.arange(len(types)),
+            "types": types,
+            "tokens": np.bincount(levels, shard["count"]).astype(int),
+        }
 
     tallies = blocks.map_blocks(table.select("block", "count"), tally, "level bigint, types bigint, tokens bigint")
     rows = summarise(tallies, "level", types="sum(types)", tokens="sum(tokens)").collect()
@@ -208,7 +214,9 @@ def _count_statistics(table: DataFrame, cutoff: int) -> tuple[list[int], int, in
 
 def _train_unigrams(tokens: DataFrame, path: str, cutoff: int) -> KatzModel:
     spark = tokens.sparkSession
-    sizes = blocks.map_blocks(tokens.select("block", "length"), lambda _, b: {"size": [b["length"].sum()]}, "size bigint")
+    sizes = blocks.map_blocks(
+        tokens.select("block", "length"), lambda _, b: {"size": [b["length"].sum()]}, "size bigint"
+    )
     shards = blocks.shard_count(spark, sizes.selectExpr("coalesce(sum(size), 0)").first()[0])
 
     def number(shard: int, words: Block) -> Block:
@@ -219,7 +227,9 @@ def _train_unigrams(tokens: DataFrame, path: str, cutoff: int) -> KatzModel:
     counted = tokens.select("block", "word_hash", "count")
     words = blocks.sum_by_key(counted, dict, ["word_hash"], ["count"], shards, number, ["count", "id"])
     vocabulary = write_table(words, f"{path}/{_VOCABULARY}")
-    by_id = blocks.sum_by_key(vocabulary.selectExpr("block", "id AS word1", "count"), dict, ["word1"], ["count"], shards)
+    by_id = blocks.sum_by_key(
+        vocabulary.selectExpr("block", "id AS word1", "count"), dict, ["word1"], ["count"], shards
+    )
     write_table(by_id, f"{path}/ngrams_1")
 
     rare, types, total = _count_statistics(vocabulary, cutoff)
@@ -250,16 +260,25 @@ def _weigh_contexts(model: KatzModel) -> None:
     def masses(number: int, ngrams: Block, answers: list[Block]) -> Columns:
         count, contexts = ngrams["count"], blocks.Distinct([ngrams[name] for name in keys])
         parts = count, count - summary.discounted(order, count), _evaluate(summary, answers[0]["count"], answers[1:])
-        return blocks.block_row(number, dict(zip(keys + sums, [*contexts.keys, *map(contexts.sums, parts)], strict=True)))
+        return blocks.block_row(
+            number, dict(zip(keys + sums, [*contexts.keys, *map(contexts.sums, parts)], strict=True))
+        )
 
     def weigh(_: int, contexts: Block) -> Block:
         total, spare = _with_spare(contexts["total"], contexts["freed_weight"])
         return {**contexts, "total": total, "backoff_weight": spare / total / (1 - contexts["lower_weight"])}
 
-    questions = [Question(model.ngrams(1), partial(_table_ngrams, order=1)), *_questions(model, order - 1, _table_ngrams)]
+    questions = [
+        Question(model.ngrams(1), partial(_table_ngrams, order=1)),
+        *_questions(model, order - 1, _table_ngrams),
+    ]
     with Staging(model.spark) as staging:
-        partial_sums = blocks.look_up(staging, model.ngrams(order).blocks, questions, masses, blocks.block_schema(keys + sums))
-        weights = blocks.sum_by_key(staging.stage(partial_sums), dict, keys, sums, summary.shards, weigh, ["total", "backoff_weight"])
+        partial_sums = blocks.look_up(
+            staging, model.ngrams(order).blocks, questions, masses, blocks.block_schema(keys + sums)
+        )
+        weights = blocks.sum_by_key(
+            staging.stage(partial_sums), dict, keys, sums, summary.shards, weigh, ["total", "backoff_weight"]
+        )
         write_table(weights, f"{model.path}/contexts_{order}")
 
 

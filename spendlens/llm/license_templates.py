@@ -82,7 +82,12 @@ _OTHER_NOTICES = (
 )
 
 _WORDED = (
-    *(notice for family, (name, versions) in _GNU.items() for v in versions for notice in _gnu_notices(family, name, v)),
+    *(
+        notice
+        for family, (name, versions) in _GNU.items()
+        for v in versions
+        for notice in _gnu_notices(family, name, v)
+    ),
     *(notice for kind in _CC_KINDS for v in _CC_VERSIONS for notice in _creative_commons_notices(kind, v)),
     *_OTHER_NOTICES,
 )

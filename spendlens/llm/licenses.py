@@ -129,7 +129,11 @@ class TemplateIndex:
 def _scan(docs: pa.RecordBatch, phrases: TemplateIndex, notices: TemplateIndex) -> Columns:
     words = split_words(docs["text"], alphanumeric)
     hashes = words.hashes()
-    return {"n_words": words.counts, "phrases": phrases.matches(words, hashes), "notices": notices.matches(words, hashes)}
+    return {
+        "n_words": words.counts,
+        "phrases": phrases.matches(words, hashes),
+        "notices": notices.matches(words, hashes),
+    }
 
 
 def scan_licenses(

@@ -54,7 +54,9 @@ def _substring_hashes(text: str, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return (sums[ends] - sums[starts]) * powers[-1 - starts] * inverse
 
 
-def _keys(lines: Sequence[str], line_ids: Sequence[bytes], max_edits: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+def _keys(
+    lines: Sequence[str], line_ids: Sequence[bytes], max_edits: int, min_length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each line, first that of the whole line and then its probes, and how many each line has."""
     shorter, segment, shift = np.array(probes(max_edits)).T
     lengths = np.array([len(line) for line in lines], np.int64)
@@ -141,7 +143,9 @@ def spanning_links(lines: Sequence[str], indexed: Sequence[bool], max_edits: int
 
     An edit changes at most two character counts, which rules out most pairs before the exact check.
     """
-    counts = np.array([np.bincount(_code_points(line) % _CHARACTER_CLASSES, minlength=_CHARACTER_CLASSES) for line in lines])
+    counts = np.array(
+        [np.bincount(_code_points(line) % _CHARACTER_CLASSES, minlength=_CHARACTER_CLASSES) for line in lines]
+    )
     partners, classes = np.flatnonzero(indexed), np.arange(len(lines))
     for line, text in enumerate(lines):
         apart = partners[classes[partners] != classes[line]]
@@ -163,14 +167,20 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator
 
 def _links(staging: Staging, texts: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
     """Links ``a`` and ``b`` that connect all similar ones of the distinct ``lines``."""
-    wanted = summarise(lines.where("size(keys) > 0"), "first.identity", lines="collect_list(struct(first.line_no, line_id, keys))")
+    wanted = summarise(
+        lines.where("size(keys) > 0"), "first.identity", lines="collect_list(struct(first.line_no, line_id, keys))"
+    )
     holders = first_per_group(texts.join(wanted.hint("merge"), "identity"), ["identity"], "identity")
-    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)").selectExpr("line_id", "keys", "binary(parts[line_no]) AS line")
+    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)").selectExpr(
+        "line_id", "keys", "binary(parts[line_no]) AS line"
+    )
     entries = staging.stage(fetched).selectExpr("line_id", "line", "inline(keys)")
     sizes = staging.stage(summarise(entries, "key", chunks=f"ceil(count(*) / {_LINES_PER_CHUNK})").where("chunks > 1"))
     # A large bucket is cut into chunks, and each pair of chunks is a tile of its own.
     chunked = lookup(entries, sizes, "key", spread_by="line_id").selectExpr(
-        "*", "pmod(xxhash64(line_id), coalesce(chunks, 1)) AS own", "explode(sequence(0, coalesce(chunks, 2) - 1)) AS other"
+        "*",
+        "pmod(xxhash64(line_id), coalesce(chunks, 1)) AS own",
+        "explode(sequence(0, coalesce(chunks, 2) - 1)) AS other",
     )
     tile = "shiftleft(least(own, other), 32) + greatest(own, other) AS tile"
     tiles = chunked.where("own != other").selectExpr("key", tile, "line_id", "line", "indexed")
@@ -195,14 +205,20 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16)
         raise ValueError("min_length must exceed max_edits, or some segments would be empty")
     texts = docs.select(identity("text"), "text")
     with Staging(docs.sparkSession) as staging:
-        occurrences = _occurrences(staging, texts, max_edits, min_length).withColumn("place", F.struct("identity", "line_no"))
+        occurrences = _occurrences(staging, texts, max_edits, min_length).withColumn(
+            "place", F.struct("identity", "line_no")
+        )
         lines = staging.stage(summarise(occurrences, "line_id", first="min(place)", keys="first(keys)"))
         labels = connected_components(staging, _links(staging, texts, lines, max_edits))
         labelled = lines.join(labels.withColumnRenamed("node", "line_id").hint("merge"), "line_id", "left")
         classes = staging.stage(labelled.select("line_id", "first", "component"))
         firsts = staging.stage(summarise(classes.where("component IS NOT NULL"), "component", kept="min(first)"))
-        keepers = lookup(classes, firsts, "component", spread_by="line_id").selectExpr("line_id", "coalesce(kept, first) AS kept")
-        repeats = lookup(occurrences.drop("keys"), staging.stage(keepers), "line_id", spread_by="place").where("place != kept")
+        keepers = lookup(
+            classes, firsts, "component", spread_by="line_id"
+        ).selectExpr("line_id", "coalesce(kept, first) AS kept")
+        repeats = lookup(
+            occurrences.drop("keys"), staging.stage(keepers), "line_id", spread_by="place"
+        ).where("place != kept")
         entry = "struct(line_no, kept.identity.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)"
         removals = keep(summarise(repeats, "identity", removed=f"sort_array(collect_set({entry}))"))
 

@@ -63,7 +63,9 @@ class Page:
         least = _TEASER_SHARE * _weight(self.root.blocks())
         articles = [inner for inner in self.root.descendants() if inner.traits.tag == "article"]
         merits = {article: (bool(_titles(article)), _weight(article.blocks())) for article in articles}
-        self.article = max((article for article in articles if merits[article] > (False, least)), key=merits.get, default=None)
+        self.article = max(
+            (article for article in articles if merits[article] > (False, least)), key=merits.get, default=None
+        )
 
     def slots(self, skeleton: Tree) -> list[dict]:
         """The blocks in page order, each with its ``slot`` and the ``path`` of containers that leads to it.
@@ -82,7 +84,9 @@ class Page:
                 number, child = next(children)
                 partner = partners.get(number)
                 inner_model = Tree(child.label) if partner is None else model.children[partner]
-                yield from self._place(part, child, inner_model, [*path, _name(path, f"{partner} {child.label}")], in_article)
+                yield from self._place(
+                    part, child, inner_model, [*path, _name(path, f"{partner} {child.label}")], in_article
+                )
             elif in_article or part.traits.tag in _PROSE_TAGS or 2 * part.linked <= len(part.text):
                 yield {
                     "text": part.text,

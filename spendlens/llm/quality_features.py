@@ -21,7 +21,7 @@ FEATURE_COUNT = 2**_WORD_BITS + _STRUCTURE_SLOTS + _METADATA_SLOTS
 
 
 class Features(NamedTuple):
-    """Sparse rows: row ``i`` has ``values`` at ``slots`` from ``offsets[i]`` up to ``offsets[i + 1]``. None is empty."""
+    """Sparse rows, none of them empty, with ``values`` at ``slots``. Row ``i`` starts at ``offsets[i]``."""
 
     slots: np.ndarray
     values: np.ndarray

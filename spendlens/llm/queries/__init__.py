@@ -11,7 +11,18 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import decontamination, exact_dedup, jaccard, katz, licenses, line_dedup, mixing, quality, token_files, wrappers
+from spendlens.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard,
+    katz,
+    licenses,
+    line_dedup,
+    mixing,
+    quality,
+    token_files,
+    wrappers,
+)
 from spendlens.sources.scratch import new_folder
 
 QUALITY_THRESHOLD = 0.7
@@ -59,7 +70,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = katz.train_katz(docs.where(~held_out))
     train_tokens = F.lit(model.summary.tokens).cast("bigint").alias("train_tokens")
     scores = katz.score_katz(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

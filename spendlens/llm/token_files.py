@@ -109,7 +109,12 @@ def _encode(docs: pa.RecordBatch, plan: Broadcast, id_type: np.dtype, block_toke
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer_file: str | Path, end_id: int, max_code_bits: int = 18, block_tokens: int = 128
+    docs: DataFrame,
+    path: str,
+    tokenizer_file: str | Path,
+    end_id: int,
+    max_code_bits: int = 18,
+    block_tokens: int = 128,
 ) -> None:
     """Tokenise every text, end each with ``end_id``, and write the corpus to the new folder ``path``.
 

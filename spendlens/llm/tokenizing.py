@@ -90,7 +90,9 @@ class Encoder:
     def _encode_whole(self, texts: pa.Array) -> pa.Array:
         decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
         encode = self._tokenizer.encode_batch_fast
-        ids = [each.ids for some in batched(decoded, _TEXTS_PER_CALL) for each in encode(some, add_special_tokens=False)]
+        ids = [
+            each.ids for some in batched(decoded, _TEXTS_PER_CALL) for each in encode(some, add_special_tokens=False)
+        ]
         return binaries(np.fromiter(chain.from_iterable(ids), self.id_type), offsets_of(list(map(len, ids))))
 
 

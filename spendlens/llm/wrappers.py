@@ -71,7 +71,9 @@ def _slot_texts(staging: Staging, aligned: DataFrame, constant_share: float) ->
     witnesses = f"if(varies OR in_article, {_WITNESSES_AMID_CONTENT}, {_WITNESSES})"
     constant = f"pages >= greatest({witnesses}, {exact(constant_share)} * slot_pages) AS constant"
     judged = lookup(texts, staging.stage(slots), ["host", "slot"], spread_by="node")
-    return staging.stage(judged.selectExpr("host", "node", "path", "in_article", "pages", "slot_pages", "weight", constant))
+    return staging.stage(
+        judged.selectExpr("host", "node", "path", "in_article", "pages", "slot_pages", "weight", constant)
+    )
 
 
 def _templates(staging: Staging, texts: DataFrame) -> DataFrame:
@@ -141,5 +143,7 @@ def extract_main_text(
         WHEN has_region THEN block.is_title OR array_contains(block.path, region)
         ELSE true
     END"""
-    extracted = wrapped.selectExpr("page_id", "url", rf"array_join(filter(blocks, block -> {is_content}).text, '\n') AS text")
+    extracted = wrapped.selectExpr(
+        "page_id", "url", rf"array_join(filter(blocks, block -> {is_content}).text, '\n') AS text"
+    )
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
