@@ -33,9 +33,12 @@ def between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
-def lower_ascii(texts: pa.Array) -> pa.Array:
-    """Texts with A to Z lower-cased, and nulls made empty."""
-    return pc.ascii_lower(texts.cast(pa.large_string()).fill_null(""))
+def lower_ascii(texts: pa.Array, ending: str = "") -> pa.Array:
+    """Texts with A to Z lower-cased and nulls made empty, each followed by ``ending``."""
+    kind = pa.large_string()
+    # Joining also copies the texts, without which ``ascii_lower`` misreads a slice that has been cast.
+    ended = pc.binary_join_element_wise(texts.cast(kind).fill_null(""), pa.scalar("", kind), pa.scalar(ending, kind))
+    return pc.ascii_lower(ended)
 
 
 class Words(NamedTuple):
@@ -84,8 +87,7 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, is_word: Callable[[np.ndarray], np.ndarray] = not_space) -> Words:
     """The longest runs of bytes that ``is_word`` accepts in each lower-cased text. A null text has none."""
-    space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-    data, text_offsets = bytes_of(pc.binary_join_element_wise(lower_ascii(texts), nothing, space))
+    data, text_offsets = bytes_of(lower_ascii(texts, " "))
     edges = np.flatnonzero(np.diff(is_word(data), prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
     return Words(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))
