@@ -132,18 +132,13 @@ def extract_main_text(
         texts = _slot_texts(staging, aligned, constant_share)
         wrappers = keep(_regions(texts, region_share).join(_templates(staging, texts).hint("merge"), "host", "full"))
 
-    wrapped = lookup(aligned, wrappers, "host", spread_by="page_id").selectExpr(
-        "*",
-        "array_contains(blocks.in_article, true) AS has_article",
-        "array_contains(flatten(blocks.path), region) AS has_region",
-    )
-    is_content = """CASE
-        WHEN array_contains(template, xxhash64(block.slot, block.text)) THEN false
-        WHEN has_article THEN block.in_article
-        WHEN has_region THEN block.is_title OR array_contains(block.path, region)
-        ELSE true
+    area = """CASE
+        WHEN exists(blocks, block -> block.in_article) THEN filter(blocks, block -> block.in_article)
+        WHEN exists(blocks, block -> array_contains(block.path, region))
+            THEN filter(blocks, block -> block.is_title OR array_contains(block.path, region))
+        ELSE blocks
     END"""
-    extracted = wrapped.selectExpr(
-        "page_id", "url", rf"array_join(filter(blocks, block -> {is_content}).text, '\n') AS text"
-    )
+    content = f"filter({area}, block -> array_contains(template, xxhash64(block.slot, block.text)) IS NOT TRUE)"
+    wrapped = lookup(aligned, wrappers, "host", spread_by="page_id")
+    extracted = wrapped.selectExpr("page_id", "url", rf"array_join({content}.text, '\n') AS text")
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
