@@ -4,7 +4,7 @@ Each file brings its own header, so column order can differ from file to file. C
 exact name: extra ones are ignored and absent ones are null. A malformed line never fails the read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens import schemas
@@ -13,9 +13,11 @@ from spendlens.functions.literals import literal_list
 from spendlens.operators.frames import summarise
 from spendlens.operators.joins import lookup
 from spendlens.operators.ranking import numbered
+from spendlens.operators.sizing import never_broadcast
 from spendlens.sources.scratch import materialize
 
 _FILE = ("dataset", "file_name")
+_LINES_PER_STRETCH = 4096
 
 
 def of_known_datasets(lines: DataFrame) -> DataFrame:
@@ -23,28 +25,43 @@ def of_known_datasets(lines: DataFrame) -> DataFrame:
     return lines.where(f"dataset IN ({literal_list(schemas.DATASETS)})")
 
 
-def rejoin_records(lines: DataFrame, max_lines: int = 1000) -> DataFrame:
+def rejoin_records(lines: DataFrame) -> DataFrame:
     """Put the lines of each record that has line breaks inside quotes together, under the first one's number.
 
-    Such a record runs from one line with an odd number of quotes to the next. A run that is not validly
-    quoted as a whole, or exceeds ``max_lines``, is taken for cut-off lines, and all its lines stay as they are.
-    ``line_no`` must count a file's lines without gaps.
+    Such a record runs from one line with an odd number of quotes to the next, however far that is. A run that is
+    not validly quoted as a whole is taken for cut-off lines, and all its lines stay as they are. Runs are checked
+    line by line, so only real records are ever gathered. ``line_no`` must count a file's lines without gaps.
     """
-    odd = lines.where("""(length(line_text) - length(replace(line_text, '"'))) % 2 = 1""").select(*_FILE, "line_no")
+    odd = lines.where("""(length(line_text) - length(replace(line_text, '"'))) % 2 = 1""")
     if odd.isEmpty():
         return lines
-    ends = numbered(odd, _FILE, [F.asc("line_no")], "place").selectExpr("*", "explode(array(place, place - 1)) AS run")
-    runs = summarise(ends, *_FILE, "run", start="min(line_no)", stop="max(line_no)")
-    spanned = "explode(sequence(start, stop)) AS line_no"
-    members = runs.where(f"stop - start BETWEEN 1 AND {max_lines - 1}").selectExpr("*", spanned)
-    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
-    joined = summarise(members.join(lines, [*_FILE, "line_no"]), *runs.columns, line_text=text)
-    valid = numbered(joined.where(split_line("line_text").isNotNull()), _FILE, [F.asc("run")], "place")
+    edges = odd.select(*_FILE, "line_no", _fits("false", "true").alias("opens"), _fits("true", "false").alias("closes"))
+    ends = numbered(edges, _FILE, [F.asc("line_no")], "place").selectExpr(
+        "*", "stack(2, place, opens, place - 1, closes) AS (run, fits)"
+    )
+    runs = summarise(ends, *_FILE, "run", start="min(line_no)", stop="max(line_no)", fitting="count_if(fits)")
+    spanned = (
+        runs.where("fitting = 2")
+        .selectExpr("*", f"explode(sequence(start, stop, {_LINES_PER_STRETCH})) AS stretch")
+        .repartition(*_FILE, "stretch")
+        .selectExpr("*", f"explode(sequence(stretch, least(stop, stretch + {_LINES_PER_STRETCH - 1}))) AS line_no")
+    )
+    inner = spanned.join(never_broadcast(lines), [*_FILE, "line_no"])
+    members = materialize(inner.withColumn("fits", _fits("line_no > start", "line_no < stop")))
+    checked = summarise(members, *_FILE, "run", valid="bool_and(fits)")
+    valid = numbered(checked.where("valid"), _FILE, [F.asc("run")], "place")
     # A line that closes one record cannot also open the next, so of adjoining runs every other one counts.
     chains = valid.selectExpr("*", "run - place AS chain")
     whole = numbered(chains, [*_FILE, "chain"], [F.asc("run")], "link").where("link % 2 = 1")
-    single = lines.join(whole.selectExpr(*_FILE, spanned), [*_FILE, "line_no"], "left_anti")
-    return materialize(single.unionByName(whole.selectExpr(*_FILE, "start AS line_no", "line_text")))
+    parts = members.join(whole, [*_FILE, "run"], "left_semi")
+    text = r"array_join(sort_array(collect_list(struct(line_no, line_text))).line_text, '\n')"
+    joined = summarise(parts, *_FILE, "start", line_text=text).withColumnRenamed("start", "line_no")
+    return materialize(lines.join(parts, [*_FILE, "line_no"], "left_anti").unionByName(joined))
+
+
+def _fits(starts_quoted: str, ends_quoted: str) -> Column:
+    """Whether a line is validly quoted, given SQL for whether it starts and whether it ends inside quotes."""
+    return split_line(f"""concat(if({starts_quoted}, '"', ''), line_text, if({ends_quoted}, '"', ''))""").isNotNull()
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ def test_ingested_files_keep_their_order_across_splits_and_serve_as_input(spark,
 
 def test_a_record_may_span_lines_but_a_cut_off_line_swallows_no_others(spark, tmp_path):
     names = {"M2": 'two\n\n"more", lines', "M3": "plain", "M4": "ends\n", "M5": "\nstarts"}
+    names["M6"] = "\n".join(f"line,{number}" for number in range(5000))
     (tmp_path / "in").mkdir()
     with open(tmp_path / "in" / "merchants.csv", "w", newline="") as file:
         file.write('merchant_id,merchant_name\nM0,"cut off\nM1,kept\n')
