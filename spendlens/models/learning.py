@@ -14,7 +14,6 @@ from spendlens.concurrency import concurrently
 from spendlens.functions.literals import literal, literal_list
 from spendlens.operators.frames import stack, summarise
 
-_MAX_CLASSES = 100
 _MAX_ITERATIONS = 30
 _TOLERANCE = 1e-4
 
@@ -50,10 +49,12 @@ def _class_probabilities(training: DataFrame, examples: int, scoring: DataFrame,
     margins = [_linear(intercept, weights, features) for intercept, weights in fitted]
     # A model of two classes holds only the margin of the second over the first.
     margins = ["0D", *margins] if len(margins) == 1 else margins
-    odds = [f"exp(margins[{index}] - array_max(margins))" for index in range(len(margins))]
-    shares = ", ".join(f"{each} / ({' + '.join(odds)})" for each in odds)
-    scored = scoring.selectExpr("*", f"array({', '.join(margins)}) AS margins")
-    return scored.selectExpr(*scoring.columns, f"array({shares}) AS probabilities")
+    return (
+        scoring.selectExpr("*", f"array({', '.join(margins)}) AS margins", "array_max(margins) AS top_margin")
+        .selectExpr("*", "transform(margins, margin -> exp(margin - top_margin)) AS odds")
+        .selectExpr("*", "aggregate(odds, 0D, (total, each) -> total + each) AS all_odds")
+        .selectExpr(*scoring.columns, "transform(odds, each -> each / all_odds) AS probabilities")
+    )
 
 
 def with_probability(
@@ -88,7 +89,8 @@ def cross_fitted_classes(
     """Add the likeliest value of ``label`` as ``predicted``, and its probability as ``confidence``.
 
     Labelled rows are split into folds by their ``key``, and each fold is scored by a model of the others,
-    so that agreement with the labels is an honest measure of accuracy. ``rows`` is read often; store it first.
+    so that agreement with the labels is an honest measure of accuracy. Unlabelled rows form one more fold, and
+    are thus scored by a model of all labels. ``rows`` is read often; store it first.
     """
     labelled = rows.where(f"{label} IS NOT NULL")
     first, last = summarise(labelled, first=f"min({key})", last=f"max({key})").first()
@@ -96,13 +98,12 @@ def cross_fitted_classes(
         return _classify(labelled, {}, rows, label, features)
     # Parting two labelled rows by force leaves something to learn from outside every fold.
     fold = f"""CASE
+        WHEN {label} IS NULL THEN {folds}
         WHEN {key} = {literal(first)} THEN 0
-        WHEN {key} = {literal(last)} OR {label} IS NULL THEN 1
+        WHEN {key} = {literal(last)} THEN 1
         ELSE pmod(xxhash64({seed}L, {key}), {folds})
     END"""
-    counts = summarise(labelled, f"{fold} AS fold", label, examples="count(*)").take(folds * _MAX_CLASSES + 1)
-    if len({row[label] for row in counts}) > _MAX_CLASSES:
-        raise ValueError(f"{label} has more than {_MAX_CLASSES} distinct values")
+    counts = summarise(labelled, f"{fold} AS fold", label, examples="count(*)").collect()
 
     def classify_fold(held_out: int) -> DataFrame:
         classes = Counter()
@@ -112,7 +113,7 @@ def cross_fitted_classes(
         training, scoring = labelled.where(f"{fold} != {held_out}"), rows.where(f"{fold} = {held_out}")
         return _classify(training, classes, scoring, label, features)
 
-    return stack(concurrently(rows.sparkSession, (partial(classify_fold, fold_no) for fold_no in range(folds))))
+    return stack(concurrently(rows.sparkSession, (partial(classify_fold, fold_no) for fold_no in range(folds + 1))))
 
 
 def _classify(

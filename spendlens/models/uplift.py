@@ -24,9 +24,6 @@ from spendlens.sources.scratch import checkpoint, materialize
 # The income bands from lowest to highest.
 INCOME_BANDS = ("Low", "Lower-Mid", "Mid", "Upper-Mid", "High")
 
-# Someone who is under offer nearly all the time shows too little of their habit to be judged.
-_MAX_EXPOSED_SHARE = 0.9
-
 # Past spend is left out: it is part of the estimate itself, and would explain its noise.
 _FEATURES = (
     log_odds("clicks", "impressions", 0.3, 5),
@@ -35,11 +32,12 @@ _FEATURES = (
 )
 
 
-def observed_uplift(weekly: DataFrame, iterations: int = 3) -> DataFrame:
-    """From ``weekly_panel``, each customer's offers that can be judged and their ``observed_uplift`` per offer.
+def observed_uplift(weekly: DataFrame, weeks: int, iterations: int = 3) -> DataFrame:
+    """From a ``weekly_panel`` of so many weeks, each customer's ``observed_uplift`` per offer and its ``evidence``.
 
     Spend without an offer is modelled as the customer's level in the category times the category's season.
-    Levels and seasons are fitted in turn, on the weeks without an offer only.
+    Levels and seasons are fitted in turn, on the weeks without an offer only. The fewer such weeks, the less is
+    known of a habit, so each offer counts as evidence by their share. Without any, nothing can be observed.
     """
     habits = materialize(
         summarise(
@@ -57,21 +55,26 @@ def observed_uplift(weekly: DataFrame, iterations: int = 3) -> DataFrame:
     fitted = _with_levels(habits, calendar.selectExpr("category", "week", "spend AS season"))
     for _ in range(iterations):
         fitted = _with_levels(habits, checkpoint(_seasons(fitted, calendar)))
+    extra = "exposed_spend - level * exposed_season"
     return summarise(
-        fitted.where(f"offers > 0 AND exposed_season < {_MAX_EXPOSED_SHARE} * all_seasons"),
+        fitted.where("offers > 0").selectExpr("*", f"1 - size(exposed_weeks) / {weeks} AS unexposed"),
         "customer_id",
-        offers="sum(offers)",
-        observed_uplift="sum(exposed_spend - level * exposed_season) / sum(offers)",
+        evidence="sum(unexposed * offers)",
+        observed_uplift=f"try_divide(sum(unexposed * ({extra})), sum(unexposed * offers))",
     )
 
 
+def _week_count(settings: Settings) -> int:
+    return (settings.end - settings.start).days // 7 + 1
+
+
 def _with_levels(habits: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add the seasons summed over the exposed weeks and over all, and the ``level`` that fits the other weeks."""
     by_category = summarise(
         seasons, "category", by_week="map_from_entries(collect_list(struct(week, season)))", all_seasons="sum(season)"
     )
     exposed = "aggregate(exposed_weeks, 0D, (total, week) -> total + coalesce(try_element_at(by_week, week), 0))"
-    return habits.join(F.broadcast(by_category), "category").selectExpr(
+    return habits.join(F.broadcast(by_category), "category", "left").selectExpr(
         *habits.columns,
         "all_seasons",
         f"{exposed} AS exposed_season",
@@ -105,7 +108,7 @@ def weekly_panel(campaigns: DataFrame, purchases: DataFrame, interactions: DataF
     acting = shown.selectExpr(*habit, f"stack(2, {shown_in}, 1, {shown_in} + 1, 0) AS (week, offers)")
     spending = purchases.selectExpr(*habit, f"{bought_in} AS week", "double(transaction_amount) AS spend")
     return summarise(
-        stack([acting, spending]),
+        stack([acting.where(f"week < {_week_count(settings)}"), spending]),
         *habit,
         "week",
         spend="coalesce(sum(spend), 0)",
@@ -124,22 +127,22 @@ def customer_uplift(
 ) -> DataFrame:
     """Every customer's ``uplift`` per offer, and the margin on it, which bounds a discount worth giving them.
 
-    A customer's own ``observed_uplift`` weighs as much as the ``expected_uplift`` once they have had
-    ``prior_offers`` offers.
+    ``offers`` counts all that a customer was shown. Their own ``observed_uplift`` weighs as much as the
+    ``expected_uplift`` once its evidence is worth ``prior_offers`` offers.
     """
-    observed = observed_uplift(materialize(weekly_panel(campaigns, purchases, interactions, settings)))
+    panel = materialize(weekly_panel(campaigns, purchases, interactions, settings))
     traits = materialize(
         customers.select("customer_id", "income_band")
         .join(summarise(interactions, "customer_id", **funnel.STAGES), "customer_id", "left")
-        .join(observed, "customer_id", "left")
-        .fillna({"offers": 0})
+        .join(observed_uplift(panel, _week_count(settings)), "customer_id", "left")
+        .fillna({"evidence": 0, "impressions": 0})
     )
-    judged = traits.where("offers > 0")
-    expected = with_expectation(judged, traits, _FEATURES, "observed_uplift", "offers", "expected_uplift")
-    own_weight = f"offers / (offers + {prior_offers})"
+    judged = traits.where("evidence > 0")
+    expected = with_expectation(judged, traits, _FEATURES, "observed_uplift", "evidence", "expected_uplift")
+    own_weight = f"evidence / (evidence + {prior_offers})"
     return expected.selectExpr(
         "customer_id",
-        "offers",
+        "impressions AS offers",
         "observed_uplift",
         "expected_uplift",
         f"expected_uplift + {own_weight} * coalesce(observed_uplift - expected_uplift, 0) AS uplift",

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from spendlens.operators import segmentation
 from spendlens.plans.tables import CleanedTables
 from spendlens.queries import estimates
 from spendlens.settings import DEFAULTS
-from tests.sample_data import customer, interaction, transaction
+from tests.sample_data import campaign, customer, interaction, merchant, transaction
 from tests.support import by_key, frame_of, rows, sql_result, tables_of
 
 
@@ -152,6 +153,17 @@ def test_no_row_is_classified_by_its_own_label_however_few_there_are(spark, labe
     assert [predicted for _, predicted in rows(classified, "key", "predicted")] == expected
 
 
+def test_any_number_of_labels_is_learnt_and_all_of_them_serve_the_unlabelled_rows(spark):
+    """Each label has one example, at its own corner of a cube, so no fold's model could name them all."""
+    corners = [[number >> axis & 1 for axis in range(7)] for number in range(101)]
+    values = [
+        (f"{kind}{n}", f"grade {n}" if kind == "a" else None, at) for kind in "ab" for n, at in enumerate(corners)
+    ]
+    table = frame_of(spark, "key string, grade string, corner array<int>", values)
+    classified = learning.cross_fitted_classes(table, "key", "grade", [f"corner[{axis}]" for axis in range(7)], seed=1)
+    assert by_key(classified.where("grade IS NULL"), "key", "predicted") == {f"b{n}": f"grade {n}" for n in range(101)}
+
+
 def test_churn_risk_ranks_well_and_is_calibrated(spark, supplied):
     found = as_pandas(estimates.churn_risk(spark, supplied), "customer_id")
     days = stated(supplied, "purchases").groupby("customer_id").day
@@ -214,24 +226,47 @@ def test_recommendations_are_the_exact_best_even_when_lists_run_out(large_spark)
     assert best == [row for row in everything if row[1] <= 4]
 
 
-def test_uplift_finds_a_planted_effect_and_not_a_season_or_a_habit(spark):
-    """Offers go to big spenders in the busy half of the year, and add 60 only to those who click on them."""
+@pytest.mark.parametrize("effect", [60, 0])
+def test_uplift_finds_a_planted_effect_and_not_a_season_or_a_habit(spark, effect):
+    """Offers go to big spenders in their category's busy half year, and add only to those who click on them."""
     draw, purchases, offers = random.Random(5), [], []
-    for number in range(300):
-        who, gets_offers, clicks = f"C{number}", number < 200, int(number < 100)
-        offer_weeks = draw.sample(range(26, 50, 2), 4) if gets_offers else []
+    busy_weeks = {"Dining": range(26, 52), "Fuel": range(26)}
+    for number, (category, busy) in product(range(300), busy_weeks.items()):
+        gets_offers, clicks = number < 200, int(number < 100)
+        offer_weeks = draw.sample(busy[::2], 4) if gets_offers else []
         for week in range(52):
             day = (DEFAULTS.start + timedelta(weeks=week)).isoformat()
-            usual = (300 if gets_offers else 100) * (2 if week >= 26 else 1) * draw.uniform(0.9, 1.1)
-            extra = 60 * clicks * (week in offer_weeks)
-            purchases.append(transaction(len(purchases), day, usual + extra, customer_id=who))
+            parties = {"customer_id": f"C{number}", "campaign_id": category if week in offer_weeks else None}
+            usual = (300 if gets_offers else 100) * (2 if week in busy else 1) * draw.uniform(0.9, 1.1)
+            extra = effect * clicks * (week in offer_weeks)
+            purchases.append(transaction(len(purchases), day, usual + extra, merchant_id=category, **parties))
             if week in offer_weeks:
-                offers.append(interaction(len(offers), (1, clicks, 0, 0), day, customer_id=who))
-    people = [customer(f"C{number}", number) for number in range(300)]
-    tables = tables_of(spark, customers=people, transactions=purchases, campaign_interactions=offers)
+                offers.append(interaction(len(offers), (1, clicks, 0, 0), day, **parties))
+    tables = tables_of(
+        spark,
+        customers=[customer(f"C{number}", number) for number in range(300)],
+        merchants=[merchant(category, category) for category in busy_weeks],
+        campaigns=[campaign(category, campaign_category=category) for category in busy_weeks],
+        transactions=purchases,
+        campaign_interactions=offers,
+    )
     estimated = uplift.customer_uplift(tables.customers, tables.campaigns, tables.purchases, tables.interactions)
     found = by_key(estimated, "customer_id", "uplift")
     persuaded, unmoved = (np.mean([found[f"C{number}"] for number in range(first, first + 100)]) for first in (0, 100))
-    assert (persuaded, unmoved) == pytest.approx((60, 0), abs=10)
+    assert (persuaded, unmoved) == pytest.approx((effect, 0), abs=10)
     assert len(found) == 300
     assert all(math.isfinite(value) for value in found.values())
+
+
+def test_every_offer_counts_however_often_a_customer_is_targeted(spark):
+    weeks = {"often": range(0, 52, 2), "always": range(53), "never": []}
+    days = [(who, (DEFAULTS.start + timedelta(weeks=week)).isoformat()) for who, own in weeks.items() for week in own]
+    tables = tables_of(
+        spark,
+        customers=[customer(who, seq) for seq, who in enumerate(weeks)],
+        transactions=[transaction(seq, day, customer_id="never") for seq, (_, day) in enumerate(days)],
+        campaign_interactions=[interaction(seq, day=day, customer_id=who) for seq, (who, day) in enumerate(days)],
+    )
+    estimated = uplift.customer_uplift(tables.customers, tables.campaigns, tables.purchases, tables.interactions)
+    found = rows(estimated, "customer_id", "offers", "observed_uplift")
+    assert found == [("always", 53, None), ("never", 0, None), ("often", 26, 0.0)]
