@@ -5,22 +5,25 @@ baskets of bounded size. Customers with larger ones, such as pooled company card
 still count in full, in two ways that do not list their pairs:
 
 * A pair that shares an ordinary buyer is already known, and its heavy buyers are looked up.
-* A pair that shares only heavy buyers has a similarity that depends just on how many it shares and on
-  the two merchants' sizes. Merchants with the same heavy buyers form a class. Among all partners that
-  share a given number of them with a class, only the smallest few can reach any member's list.
+* A pair that shares only heavy buyers is found through one of them. That buyer's merchants are cut into tiles
+  by size, and a merchant keeps its best few partners in each tile before anything is shuffled or stored. Most
+  tiles are passed over, because their sizes show that they cannot beat the partners already known.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.operators.frames import first_per_group, stack, summarise
 from spendlens.operators.joins import lookup
+from spendlens.operators.ranking import numbered
 from spendlens.operators.sizing import task_count
 from spendlens.sources.scratch import materialize
 
 _PAIR = ("merchant_id", "buyers", "other_merchant_id", "other_buyers")
-_CLASSES_PER_TILE = 200
+_BEST_FIRST = "similarity DESC, other_merchant_id"
+_PARTNERS_PER_TILE = 1024
+_SEEKERS_PER_TILE = 1024
+_BITMAP_BUYERS = 64
 
 
 def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3, max_basket: int = 200) -> DataFrame:
@@ -43,13 +46,18 @@ def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3,
         classes = materialize(_classes(heavy_visits))
         known = materialize(_basket_pairs(lookup(visits, heavy, "customer_id", "left_anti", **balance), tasks))
         pairs = _both_ways(_add_heavy_buyers(known, heavy_visits, classes, min_shared))
-        if heavy_count >= min_shared:
-            candidates = stack([pairs, _heavy_only_pairs(heavy_visits, classes, count, min_shared)])
-            pairs = summarise(candidates, *_PAIR, shared_buyers="max(shared_buyers)")
+    best = _best(pairs, count)
+    if heavy_count >= max(1, min_shared):
+        best = materialize(best)
+        floors = best.where(f"rnk = {count}").selectExpr("merchant_id", "similarity AS floor")
+        candidates = stack([best, _heavy_only_pairs(heavy_visits, classes, floors, count, min_shared)])
+        best = _best(summarise(candidates, *_PAIR, shared_buyers="max(shared_buyers)"), count)
+    return best.select("merchant_id", "rnk", "other_merchant_id", "shared_buyers", "similarity")
+
 
+def _best(pairs: DataFrame, count: int) -> DataFrame:
     scored = pairs.selectExpr("*", "shared_buyers / (buyers + other_buyers - shared_buyers) AS similarity")
-    best = first_per_group(scored, ["merchant_id"], "similarity DESC, other_merchant_id", count, rank="rnk")
-    return best.select("merchant_id", "rnk", "other_merchant_id", "shared_buyers", "similarity")
+    return first_per_group(scored, ["merchant_id"], _BEST_FIRST, count, rank="rnk")
 
 
 def _basket_pairs(visits: DataFrame, tasks: int) -> DataFrame:
@@ -94,52 +102,75 @@ def _add_heavy_buyers(pairs: DataFrame, heavy_visits: DataFrame, classes: DataFr
     )
     at_other = heavy_visits.selectExpr("merchant_id AS more", "customer_id")
     confirmed = lookup(tried, at_other, ["more", "customer_id"], "left_semi", spread_by="fewer")
-    return _add_confirmed(pairs, confirmed, _PAIR, min_shared)
-
-
-def _heavy_only_pairs(heavy_visits: DataFrame, classes: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each merchant, every partner that could reach its list on shared heavy buyers alone."""
-    members = classes.where(f"heavy >= {min_shared}").drop("heavy")
-    # One more than the list is long, since a merchant can be among the smallest partners of its own class.
-    smallest = materialize(first_per_group(members, ["class"], "buyers, merchant_id", count + 1, rank="place"))
-    delegates = smallest.where("place = 1").select("merchant_id", "class")
-    class_buyers = lookup(heavy_visits, delegates, "merchant_id", "inner", spread_by="customer_id")
-    overlaps = materialize(_class_overlaps(materialize(class_buyers.select("customer_id", "class")), min_shared))
-
-    as_others = smallest.selectExpr(*(f"{column} AS other_{column}" for column in ("class", "merchant_id", "buyers")))
-    partners = lookup(overlaps, as_others, "other_class", "inner", spread_by="class")
-    nearest = first_per_group(partners, ["class", "shared_buyers"], "other_buyers, other_merchant_id", count + 1)
-    pairs = lookup(members, materialize(nearest), "class", "inner", spread_by="merchant_id")
-    return pairs.where("merchant_id != other_merchant_id").select(*_PAIR, "shared_buyers")
-
+    counts = stack([pairs, confirmed.selectExpr(*_PAIR, "1L AS shared_buyers")])
+    return summarise(counts, *_PAIR, shared_buyers="sum(shared_buyers)").where(f"shared_buyers >= {min_shared}")
+
+
+def _heavy_only_pairs(
+    heavy_visits: DataFrame, classes: DataFrame, floors: DataFrame, count: int, min_shared: int
+) -> DataFrame:
+    """Each merchant's ``count`` best partners by shared heavy buyers alone, as far as they reach its ``floor``."""
+    members = classes.where(f"heavy >= {min_shared}")
+    reach = materialize(summarise(heavy_visits, "customer_id", reach="count(*)"))
+    widest = reach.orderBy(F.desc("reach"), "customer_id").limit(_BITMAP_BUYERS)
+    bits = widest.selectExpr("customer_id", "row_number() OVER (ORDER BY reach DESC, customer_id) - 1 AS bit")
+    reached = lookup(heavy_visits.drop("buyers"), reach, "customer_id", spread_by="merchant_id")
+    visits = materialize(reached.join(F.broadcast(bits), "customer_id", "left"))
+    # The most widespread buyers of a merchant are a bitmap, and the rest of its heavy buyers a list.
+    held = summarise(
+        visits,
+        "merchant_id",
+        bits="coalesce(bit_or(shiftleft(1L, bit)), 0)",
+        rest="collect_list(customer_id) FILTER (WHERE bit IS NULL)",
+    )
+    profiles = materialize(members.drop("class").join(held, "merchant_id").join(floors, "merchant_id", "left"))
+
+    # A pair with enough shared buyers still meets if one merchant sets its most widespread few aside.
+    aside = first_per_group(visits, ["merchant_id"], "reach DESC, customer_id", min_shared - 1)
+    seeking = visits.join(aside, ["merchant_id", "customer_id"], "left_anti")
+    seekers = materialize(lookup(seeking, profiles, "merchant_id", "inner", spread_by="customer_id"))
+
+    # Of merchants with the same heavy buyers, only the smallest can be anyone's best. One may be the seeker itself.
+    smallest = first_per_group(members, ["class"], "buyers, merchant_id", count + 1)
+    partners = materialize(profiles.join(smallest, "merchant_id", "left_semi"))
+    sought = lookup(
+        visits, seekers.select("customer_id").distinct(), "customer_id", "left_semi", spread_by="merchant_id"
+    )
+    tiles = _tiles(lookup(sought, partners, "merchant_id", "inner", spread_by="customer_id", sample_from=visits))
+    return _best_in_tiles(seekers, tiles, count, min_shared)
+
+
+def _tiles(partners: DataFrame) -> DataFrame:
+    """Each heavy buyer's merchants in bounded lists of similar size, with the bounds that hold for each list."""
+    by_size = numbered(partners, ["customer_id"], [F.asc("buyers"), F.asc("merchant_id")], "place")
+    return summarise(
+        by_size,
+        "customer_id",
+        "reach",
+        f"place div {_PARTNERS_PER_TILE} AS tile",
+        partners="collect_list(struct(merchant_id, buyers, bits, rest))",
+        fewest_buyers="min(buyers)",
+        most_heavy="max(heavy)",
+    )
 
-def _class_overlaps(class_buyers: DataFrame, min_shared: int) -> DataFrame:
-    """The pairs of classes that share at least ``min_shared`` heavy buyers, with that number.
 
-    Such a pair still meets if one of its classes sets aside its ``min_shared - 1`` most widespread buyers.
-    Those never form pairs, and are only tried on the pairs that the others have formed.
-    """
-    reach = materialize(summarise(class_buyers, "customer_id", reach="count(*)"))
-    buyers = materialize(lookup(class_buyers, reach, "customer_id", spread_by="class"))
-    aside = first_per_group(buyers, ["class"], "reach DESC, customer_id", min_shared - 1).drop("reach")
-
-    # A buyer's classes are cut into tiles, which meet the other classes in different tasks.
-    tiles = f"ceil(reach / {_CLASSES_PER_TILE})"
-    seekers = buyers.join(aside, ["class", "customer_id"], "left_anti")
-    left = seekers.selectExpr("customer_id", f"pmod(xxhash64(class), {tiles}) AS tile", "class")
-    sought = lookup(buyers, seekers.select("customer_id").distinct(), "customer_id", "left_semi", spread_by="class")
-    right = sought.selectExpr("customer_id", f"explode(sequence(0L, {tiles} - 1)) AS tile", "class AS other_class")
-    spread = left.repartition(task_count(buyers), "customer_id", "tile")
-    meetings = spread.hint("merge").join(right, ["customer_id", "tile"])
-    met = materialize(summarise(meetings, "class", "other_class", shared_buyers="count(*)"))
-
-    tried = lookup(met, aside, "class", "inner", spread_by="other_class")
-    at_other = buyers.selectExpr("class AS other_class", "customer_id")
-    confirmed = lookup(tried, at_other, ["other_class", "customer_id"], "left_semi", spread_by="class")
-    return _add_confirmed(met, confirmed, ["class", "other_class"], min_shared)
-
-
-def _add_confirmed(pairs: DataFrame, confirmed: DataFrame, keys: Sequence[str], min_shared: int) -> DataFrame:
-    """Count one more shared buyer for each row of ``confirmed``, and keep the pairs that then have enough."""
-    counts = stack([pairs, confirmed.selectExpr(*keys, "1L AS shared_buyers")])
-    return summarise(counts, *keys, shared_buyers="sum(shared_buyers)").where(f"shared_buyers >= {min_shared}")
+def _best_in_tiles(seekers: DataFrame, tiles: DataFrame, count: int, min_shared: int) -> DataFrame:
+    """Score each seeker against the tiles of its buyer, within one row per tile, and keep its best partners."""
+    slices, keys = f"ceil(reach / {_SEEKERS_PER_TILE})", ["customer_id", "slice"]
+    left = seekers.selectExpr("*", f"pmod(xxhash64(merchant_id), {slices}) AS slice")
+    right = tiles.selectExpr("* EXCEPT (reach)", f"explode(sequence(0L, {slices} - 1)) AS slice")
+    most = "least(heavy, most_heavy)"
+    promising = f"{most} / (buyers + greatest(fewest_buyers, {most}) - {most}) >= coalesce(floor, 0)"
+    met = left.repartition(task_count(seekers), *keys).join(right.hint("merge"), keys).where(promising)
+
+    # A pair is scored under the least widespread buyer that it shares, not under each of them.
+    rarest = "bit IS NULL OR shiftrightunsigned(bits & other.bits, bit) = 1"
+    due = f"filter(partners, other -> ({rarest}) AND other.merchant_id != merchant_id)"
+    shared = "bigint(bit_count(bits & other.bits) + size(array_intersect(rest, other.rest)))"
+    counted = f"transform({due}, other -> struct(other.merchant_id AS id, other.buyers AS size, {shared} AS shared))"
+    ranking = "struct(-pair.shared / (buyers + pair.size - pair.shared), pair.id, pair.size, pair.shared)"
+    ranked = f"sort_array(transform(filter({counted}, pair -> pair.shared >= {min_shared}), pair -> {ranking}))"
+    columns = "lack, other_merchant_id, other_buyers, shared_buyers"
+    found = met.selectExpr("merchant_id", "buyers", f"inline(slice({ranked}, 1, {count})) AS ({columns})")
+    place = "dense_rank() OVER (PARTITION BY merchant_id ORDER BY lack, other_merchant_id)"
+    return found.selectExpr("*", f"{place} AS place").where(f"place <= {count}").select(*_PAIR, "shared_buyers")

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -19,7 +20,7 @@ from spendlens.operators import (
 )
 from spendlens.plans.tables import CleanedTables
 from spendlens.queries import reporting
-from tests.sample_data import campaign, customer, interaction, merchant, transaction
+from tests.sample_data import campaign, customer, interaction, merchant, transaction, with_parties, write_folder
 from tests.support import assert_matches_sql, by_key, frame_of, rows, sql_result, tables_of
 
 
@@ -222,6 +223,47 @@ def test_a_customer_who_buys_everywhere_does_not_pair_up_all_classes(spark):
     assert rows(twins.groupBy(*twins.columns).count()) == [(True, 3, 60_000)]
 
 
+@pytest.mark.parametrize(("heavy_buyers", "sizes"), [(20, (300, 600)), (70, (40, 80))], ids=["bitmap", "beyond it"])
+def test_overlapping_heavy_buyers_are_exact_and_what_is_stored_grows_linearly(spark, monkeypatch, heavy_buyers, sizes):
+    stored, store = [], affinity.materialize
+    monkeypatch.setattr(affinity, "materialize", lambda frame: stored.append(store(frame)) or stored[-1])
+    monkeypatch.setattr(affinity, "_PARTNERS_PER_TILE", 32)
+    largest = []
+    for size in sizes:
+        draw = np.random.default_rng(size)
+        heavy, light = draw.random((heavy_buyers, size)) < 0.75, draw.random((size // 3, size)) < 4 / size
+        bought = np.vstack([heavy, light]).astype(int)
+        shared = bought.T @ bought
+        similarity = shared / (shared.diagonal()[:, None] + shared.diagonal() - shared) - np.eye(size)
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :5]
+        expected = [(one, rnk + 1, other, shared[one, other]) for (one, rnk), other in np.ndenumerate(best)]
+        visits = frame_of(spark, "customer_id int, merchant_id int", np.argwhere(bought).tolist())
+        found = affinity.similar_merchants(visits, max_basket=15)
+        assert sorted(rows(found.drop("similarity"))) == expected
+        largest.append(max(table.count() for table in stored))
+    assert largest[1] < 2.2 * largest[0]
+
+
+def test_the_briefing_puts_every_figure_of_the_record_into_words(spark, tmp_path):
+    records = [transaction(seq, customer_id=f"C{seq % 2}") for seq in range(8)]
+    records.append(transaction(8, "2026-02-05", 9000.0, campaign_id="K1"))
+    contacts = [interaction(seq, (1, 1, 1, int(seq % 4 == 0)), campaign_id=f"K{1 + (seq > 1)}") for seq in range(32)]
+    campaigns = [campaign("K1", campaign_name="Winter"), campaign("K2")]
+    tables = with_parties(transactions=records, campaign_interactions=contacts, campaigns=campaigns)
+    assert [line[1:] for line in sorted(rows(reporting.business_briefing(spark, write_folder(tmp_path, tables))))] == [
+        ("Revenue", "INR 9,800.00 up to 2026-02"),
+        ("Purchases", "9, worth INR 1,088.89 each"),
+        ("Buyers", "2, of whom 100.0% came back"),
+        ("Growth", "1,025.00% in 2026-02"),
+        ("Leading category", "Dining, with INR 9,800.00"),
+        ("Leading segment", "High Value, with INR 9,400.00"),
+        ("Redemption", "25.00% of engagements"),
+        ("Leading campaign", "K1 Winter, redeemed at 50.00%, with INR 9,000.00"),
+        ("Least redeemed campaign", "K2, redeemed at 23.33%"),
+        ("Flags to review", "1"),
+    ]
+
+
 def test_absent_results_leave_gaps_in_the_record_and_the_briefing(spark):
     records = [transaction(1, "2026-01-05", 1000.0), transaction(2, "2026-03-05", 1250.5)]
     tables = tables_of(spark, transactions=records)
