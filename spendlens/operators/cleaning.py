@@ -12,9 +12,8 @@ from spendlens.functions.dates import parse_day
 from spendlens.functions.literals import literal
 from spendlens.functions.numbers import to_cents
 from spendlens.functions.text import normalise
-from spendlens.operators.frames import first_per_group, stack, summarise
-from spendlens.operators.joins import SaltedRows, lookup
-from spendlens.operators.sizing import fits_broadcast
+from spendlens.operators.frames import first_per_group, summarise
+from spendlens.operators.joins import lookup, lookup_where
 from spendlens.settings import DEFAULTS, UNKNOWN, Settings
 
 TRANSACTION_COLUMNS = tuple(schemas.COLUMNS[schemas.TRANSACTIONS])
@@ -59,11 +58,10 @@ def flag_orphans(
     rows: DataFrame, merchants: DataFrame, campaigns: DataFrame, *, spread_by: str, sample_from: DataFrame
 ) -> DataFrame:
     """Add the clean merchant's ``category``, and ``is_orphan`` for an unknown merchant or campaign."""
-    for table in (
-        campaigns.selectExpr("campaign_id", "true AS _known_campaign"),
-        merchants.select("merchant_id", "category"),
-    ):
-        rows = lookup(rows, table, table.columns[0], spread_by=spread_by, sample_from=sample_from)
+    balance = {"spread_by": spread_by, "sample_from": sample_from}
+    known = campaigns.selectExpr("campaign_id", "true AS _known_campaign")
+    rows = lookup_where(rows, "campaign_id IS NOT NULL", known, "campaign_id", **balance)
+    rows = lookup(rows, merchants.select("merchant_id", "category"), "merchant_id", **balance)
     orphan = F.expr("category IS NULL OR (campaign_id IS NOT NULL AND _known_campaign IS NULL)")
     return rows.withColumn("is_orphan", orphan).drop("_known_campaign")
 
@@ -126,13 +124,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 def backfill_city(rows: DataFrame, customers: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Give a purchase without a city its customer's home city, else ``Unknown``."""
     homes = customers.selectExpr("customer_id", "city AS _home")
-    if fits_broadcast(homes):
-        joined = rows.join(F.broadcast(homes), "customer_id", "left")
-    else:
-        # Few purchases lack a city, and only those are worth a shuffle.
-        sample = (rows if sample_from is None else sample_from).where("city IS NULL")
-        lacking = SaltedRows(rows.where("city IS NULL"), ["customer_id"], "transaction_id", sample)
-        joined = stack([rows.where("city IS NOT NULL"), lacking.join(homes)])
+    balance = {"spread_by": "transaction_id", "sample_from": sample_from}
+    joined = lookup_where(rows, "city IS NULL", homes, "customer_id", **balance)
     return joined.withColumn("city", F.expr(f"coalesce(city, _home, {literal(UNKNOWN)})")).drop("_home")
 
 

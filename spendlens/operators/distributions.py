@@ -4,9 +4,9 @@ import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.functions.literals import literal
-from spendlens.operators.customers import spend_per_buyer
 from spendlens.operators.frames import stack, summarise
 from spendlens.operators.ranking import exact_quantiles
 from spendlens.sources.scratch import materialize
@@ -14,18 +14,21 @@ from spendlens.sources.scratch import materialize
 _TRIM_AT = Fraction(99, 100)
 
 
-def fixed_width_bins(rows: DataFrame, column: str, width: int) -> DataFrame:
-    """The ``row_count`` of each occupied bin of a non-negative column; a bin is named by its ``bin_start``."""
-    return summarise(rows, f"({column} div {width}) * {width} AS bin_start", row_count="count(*)")
-
-
 def spend_bins(purchases: DataFrame, width: int = 500) -> DataFrame:
-    """Bins of single amounts (measure ``transaction_amount``) and of buyers' totals (``monetary``)."""
-    measures = {
-        "transaction_amount": fixed_width_bins(purchases, "transaction_amount", width),
-        "monetary": fixed_width_bins(spend_per_buyer(purchases), "revenue", width),
-    }
-    return stack(bins.selectExpr(f"'{name}' AS measure", "*") for name, bins in measures.items())
+    """Occupied bins of single amounts (measure ``transaction_amount``) and of buyers' totals (``monetary``).
+
+    One pass over the purchases groups them both by their own bin and by buyer.
+    """
+    binned = purchases.selectExpr("customer_id", "transaction_amount", f"transaction_amount div {width} AS own_bin")
+    groups = binned.groupingSets([["own_bin"], ["customer_id"]], "own_bin", "customer_id").agg(
+        F.expr("count(*) AS purchases"), F.expr("sum(transaction_amount) AS spend")
+    )
+    return summarise(
+        groups,
+        "if(own_bin IS NULL, 'monetary', 'transaction_amount') AS measure",
+        f"coalesce(own_bin, spend div {width}) * {width} AS bin_start",
+        row_count="sum(if(own_bin IS NULL, 1, purchases))",
+    )
 
 
 def amount_histograms(purchases: DataFrame, bins: int = 50) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.frames import stack
 from spendlens.operators.sizing import fits_broadcast, never_broadcast, shuffle_partitions
 from spendlens.sources.scratch import checkpoint
 
@@ -82,3 +83,14 @@ def lookup(
     ``table`` is broadcast if its measured size allows. Otherwise both sides are shuffled as in ``SaltedRows``.
     """
     return prepare_lookups(rows, table, on, spread_by=spread_by, sample_from=sample_from).join(table, how)
+
+
+def lookup_where(
+    rows: DataFrame, condition: str, table: DataFrame, on: str, *, spread_by: str, sample_from: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` whose columns matter only where ``condition`` holds. The other rows are never shuffled."""
+    if fits_broadcast(table):
+        return BroadcastRows(rows, [on]).join(table)
+    sample = (rows if sample_from is None else sample_from).where(condition)
+    concerned = SaltedRows(rows.where(condition), [on], spread_by, sample)
+    return stack([rows.where(f"({condition}) IS NOT TRUE"), concerned.join(table)])

@@ -1,5 +1,6 @@
 """Building small DataFrames and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
@@ -83,3 +84,17 @@ def assert_matches_sql(frame: DataFrame, data_dir: str | Path, name: str) -> Non
     types = [_SPARK_TYPES.get(kind, kind) for kind in (str(kind).lower() for kind in expected.types)]
     assert frame.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(frame.collect(), expected.fetchall())
+
+
+def plain_csv(folder: Path) -> list[dict[str, str]]:
+    """The records that a reader who knows nothing of this library finds in and below a folder, in name order."""
+    records = []
+    for path in sorted(folder.rglob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan of ``frame``: the final one if it has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

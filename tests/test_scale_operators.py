@@ -11,9 +11,9 @@ from spendlens.operators.joins import BroadcastRows, SaltedRows, lookup, prepare
 from spendlens.operators.ranking import exact_quantiles, numbered, order_statistics
 from spendlens.operators.sizing import fits_broadcast, measured_bytes
 from spendlens.plans.tables import CleanedTables
-from spendlens.queries import sales
+from spendlens.queries import reporting, sales
 from spendlens.sources.scratch import materialize
-from tests.support import frame_of, rows
+from tests.support import frame_of, plan_of, rows
 
 
 def skewed(spark, size):
@@ -48,7 +48,7 @@ def test_long_names_that_compress_well_are_not_broadcast(spark):
     joined = lookup(skewed(spark, 10**7), chains, "key", spread_by="id")
     assert not fits_broadcast(chains)
     assert fits_broadcast(chains.select("key"))
-    assert "SortMergeJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan_of(joined)
 
 
 def test_nested_values_count_towards_the_measured_size(spark):
@@ -94,9 +94,21 @@ def test_segments_are_scored_without_a_window_or_a_shuffle(spark, rough_dir):
     assert "Exchange" not in plan
 
 
-def test_purchases_with_and_without_a_city_share_one_deduplication(large_spark, rough_dir):
+def test_purchases_with_and_without_a_city_or_campaign_share_one_deduplication(large_spark, rough_dir):
     transactions = CleanedTables.from_folder(large_spark, rough_dir).transactions
     transactions.collect()
-    final_plan = transactions._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-    shuffles = [line for line in final_plan.splitlines() if "Exchange hashpartitioning(transaction_id" in line]
-    assert sorted("ReusedExchange" in line for line in shuffles) == [False, True]
+    shuffles = [
+        line for line in plan_of(transactions).splitlines() if "Exchange hashpartitioning(transaction_id" in line
+    ]
+    assert len(shuffles) > 1
+    assert sum("ReusedExchange" not in line for line in shuffles) == 1
+
+
+def test_purchases_without_a_campaign_skip_the_shuffle_by_campaign(large_spark, rough_dir):
+    plan = plan_of(sales.revenue_totals(large_spark, rough_dir))
+    below_the_shuffle = plan.split("Exchange hashpartitioning(campaign_id")[1].split("Window")[0]
+    assert "isnotnull(campaign_id" in below_the_shuffle
+
+
+def test_spend_bins_read_the_purchases_once(spark, rough_dir):
+    assert plan_of(reporting.spend_bins(spark, rough_dir)).count("Exchange hashpartitioning(transaction_id") == 1
