@@ -10,7 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.plans import ingestion, refresh
+from spendlens.plans import analysis, ingestion, merging, refresh
 from spendlens.plans.tables import CleanedTables, Warehouse
 from spendlens.queries import catalogue
 from spendlens.session import build_session
@@ -19,7 +19,7 @@ from spendlens.sources.raw import RawFolder
 from spendlens.sources.store import MissingTableError, Store
 from spendlens.streaming import feeds, jobs
 
-EXIT_OK, EXIT_MISSING_TABLE, EXIT_REFUSED = 0, 1, 3
+EXIT_OK, EXIT_MISSING_TABLE, EXIT_USAGE, EXIT_REFUSED = 0, 1, 2, 3
 
 _STREAMS = {job.name: job for job in jobs.ALL}
 _log = logging.getLogger("spendlens")
@@ -46,14 +46,19 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Answer one question straight from the raw tables. With --output, also publish the whole answer as CSV."""
+    """Answer one question from raw tables or a loaded warehouse. With --output, also publish the answer as CSV."""
     query = catalogue()[args.name]
     accepted = inspect.signature(query).parameters
+    if args.warehouse and "source" not in accepted:
+        _log.error("%s reads the raw tables; give it --input", args.name)
+        return EXIT_USAGE
     options = {name: getattr(args, name) for name in ("settings", "output") if name in accepted}
-    answer = query(spark, args.input, **options)
+    answer = query(spark, Store(spark, args.warehouse) if args.warehouse else args.input, **options)
     if args.output:
-        with Store(spark, args.output).publish() as out:
-            answer = out.replace(f"answers/{args.name}", answer, "csv")
+        store, name = Store(spark, args.output), analysis.answer_name(args.name)
+        with store.publish() as out:
+            out.replace(name, answer, "csv")
+        answer = store.read(name)
     return _show(answer, args)
 
 
@@ -64,6 +69,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> int:
     return _show(files, args)
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Merge the CSV files in DELIVERY into the clean tables of INPUT that OUTPUT stores."""
+    tables = CleanedTables.from_folder(spark, args.input, args.settings)
+    lines = ingestion.delivered_lines(spark, args.delivery)
+    return _show(merging.merge_delivery(lines, tables, Store(spark, args.output)), args)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Update a live result from the feed files in LANDING; INPUT gives customers, merchants and campaigns."""
     static, store = CleanedTables.from_folder(spark, args.input, args.settings), Store(spark, args.output)
@@ -108,7 +120,10 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         if reads:
-            options.add_argument("--input", required=True, help="folder to read from")
+            source = options.add_mutually_exclusive_group(required=True)
+            source.add_argument("--input", help="folder to read from")
+            if run is _query:
+                source.add_argument("--warehouse", help="output folder in which a warehouse has been loaded")
             options.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="TOML file of parameters")
         options.add_argument("--output", required=needs_output, help="folder of the published tables")
         options.add_argument("--rows", type=int, default=20, help="rows to print (default: %(default)s)")
@@ -118,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_job).add_argument("name", choices=refresh.JOBS)
     command(_query, needs_output=False).add_argument("name", choices=catalogue(), metavar="NAME", help="%(choices)s")
     command(_ingest).add_argument("--load-date", type=date.fromisoformat, help="default: the end of the window")
+    command(_merge).add_argument("--delivery", required=True, help="folder of CSV files, named as for ingest")
     stream = command(_stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--landing", required=True, help="folder with a subfolder of Parquet files for each feed")
@@ -138,3 +154,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except MissingTableError as error:
         _log.error("%s", error)
         return EXIT_MISSING_TABLE
+    except analysis.UnknownCustomerError as error:
+        _log.error("%s", error)
+        return EXIT_REFUSED

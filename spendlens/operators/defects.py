@@ -18,13 +18,10 @@ from spendlens.functions.literals import literal, literal_list
 from spendlens.operators.frames import side_by_side, summarise
 from spendlens.operators.ranking import order_statistics
 from spendlens.schemas import CUSTOMERS, MERCHANTS, TRANSACTIONS
+from spendlens.settings import DEFAULTS, Settings
 
 WHOLE_ROW = "(all)"
-
-# The values that get planted: malformed categories, the range of extreme amounts, and an impossible day.
-BAD_CATEGORIES = ("Diningg", "TRAVEL", " fuel", "shoping", "Electronic")
 EXTREME_AMOUNTS = range(50_000, 150_000)
-IMPOSSIBLE_DATE = "2030-13-40"
 
 
 @dataclass(frozen=True)
@@ -34,7 +31,7 @@ class Defect:
     Attributes:
         defect_type: Its name in the defect log.
         column: The column that it spoils, or ``WHOLE_ROW`` for an appended copy of the record.
-        records: How many records it hits: a number, or a share that is rounded down to at least one.
+        records: How many records it hits: a number, or a share that is rounded down, but not to none.
         value: SQL for the spoilt value, in which ``ticket`` is a random number of the record.
     """
 
@@ -45,30 +42,40 @@ class Defect:
 
     def count(self, available: int) -> int:
         """The number of records hit in a table of ``available`` records."""
-        wanted = self.records if isinstance(self.records, int) else max(1, math.floor(self.records * available))
-        return min(wanted, available)
+        wanted = math.floor(self.records * available) if isinstance(self.records, Fraction) else self.records
+        return min(max(wanted, int(self.records > 0)), available)
+
+
+def misspellings(categories: Sequence[str]) -> list[str]:
+    """Each category with a slip of case, spacing or typing. None of them is itself a category."""
+    slips = (text for name in categories for text in (name.swapcase(), f"{name} ", name[:-1], name[:1] + name))
+    return sorted(set(slips) - set(categories))
 
 
-def standard_defects(merchants: DataFrame, campaigns: DataFrame) -> dict[str, list[Defect]]:
-    """A light mix of every defect that the audit looks for, by dataset."""
+def standard_defects(
+    merchants: DataFrame, campaigns: DataFrame, settings: Settings = DEFAULTS
+) -> dict[str, list[Defect]]:
+    """Every defect that the audit looks for, by dataset, at the rates of ``settings.defects``."""
     # Text that sorts after every id on file cannot be one of them.
     unknown = side_by_side(
         summarise(merchants, merchant_id="concat_ws('-', max(merchant_id), 'unknown')"),
         summarise(campaigns, campaign_id="concat_ws('-', max(campaign_id), 'unknown')"),
     ).first()
-    bad_category = f"array({literal_list(BAD_CATEGORIES)})[int(pmod(ticket, {len(BAD_CATEGORIES)}))]"
+    rates, spellings = settings.defects, misspellings(settings.categories)
+    bad_category = f"array({literal_list(spellings)})[int(pmod(ticket, {len(spellings)}))]"
     extreme_amount = f"{EXTREME_AMOUNTS.start} + int(pmod(ticket, {len(EXTREME_AMOUNTS)}))"
+    amount = "transaction_amount"
     return {
-        CUSTOMERS: [Defect("missing_value", "income_band", Fraction("0.025"))],
-        MERCHANTS: [Defect("invalid_category", "category", 20, bad_category)],
+        CUSTOMERS: [Defect("missing_value", "income_band", Fraction(str(rates.missing_income_share)))],
+        MERCHANTS: [Defect("invalid_category", "category", rates.invalid_categories, bad_category)],
         TRANSACTIONS: [
-            Defect("missing_value", "city", Fraction("0.02")),
-            Defect("duplicate_row", WHOLE_ROW, 100),
-            Defect("orphan_fk", "merchant_id", 60, literal(unknown.merchant_id)),
-            Defect("orphan_fk", "campaign_id", 60, literal(unknown.campaign_id)),
-            Defect("negative_amount", "transaction_amount", 15, "-greatest(transaction_amount, 0.01)"),
-            Defect("extreme_value", "transaction_amount", 25, extreme_amount),
-            Defect("bad_date", "transaction_date", 10, literal(IMPOSSIBLE_DATE)),
+            Defect("missing_value", "city", Fraction(str(rates.missing_city_share))),
+            Defect("duplicate_row", WHOLE_ROW, rates.duplicate_rows),
+            Defect("orphan_fk", "merchant_id", rates.orphan_merchants, literal(unknown.merchant_id)),
+            Defect("orphan_fk", "campaign_id", rates.orphan_campaigns, literal(unknown.campaign_id)),
+            Defect("negative_amount", amount, rates.negative_amounts, f"-greatest({amount}, 0.01)"),
+            Defect("extreme_value", amount, rates.extreme_amounts, extreme_amount),
+            Defect("bad_date", "transaction_date", rates.bad_dates, literal(f"{settings.end.year}-02-30")),
         ],
     }
 
@@ -78,7 +85,7 @@ def _mark_hits(table: DataFrame, key: str, defects: Sequence[Defect], seed: int)
 
     def run_ends(available: int) -> list[int]:
         ends, taken = [], 0
-        for defect in defects:
+        for defect in (defect for defect in defects if defect.records):
             taken = min(taken + defect.count(available), available)
             ends += [taken - defect.count(available) + 1, taken]
         return ends
@@ -86,8 +93,8 @@ def _mark_hits(table: DataFrame, key: str, defects: Sequence[Defect], seed: int)
     drawn = table.selectExpr("*", f"xxhash64({seed}L, 'defects', {key}) AS ticket")
     found = sorted(order_statistics(drawn, ["ticket", key], run_ends).collect())
     ends = [f"(bigint({row.ticket}), {literal(row[key])})" for row in found]
-    hits = [f"(ticket, {key}) BETWEEN {first} AND {last}" for first, last in zip(ends[::2], ends[1::2], strict=True)]
-    conditions = hits or ["false"] * len(defects)
+    hits = (f"(ticket, {key}) BETWEEN {first} AND {last}" for first, last in zip(ends[::2], ends[1::2], strict=True))
+    conditions = [next(hits, "false") if defect.records else "false" for defect in defects]
     return drawn.selectExpr("*", *(f"{condition} AS hit_{index}" for index, condition in enumerate(conditions)))
 
 

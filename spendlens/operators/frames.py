@@ -10,6 +10,8 @@ from spendlens.functions.dates import month_of
 from spendlens.functions.literals import literal
 from spendlens.functions.numbers import MONEY, nan_to_null
 
+CONTROL_TOTALS = "column_name string, row_count bigint, filled bigint, control_total double"
+
 
 def summarise(rows: DataFrame, *keys: str, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute each named SQL aggregate. Without keys there is always one row."""
@@ -52,6 +54,14 @@ def row_counts(tables: Mapping[str, DataFrame], label: str, count: str) -> DataF
     )
 
 
+def control_totals(table: DataFrame) -> DataFrame:
+    """For each integer and floating-point column, its ``filled`` cells and the exact sum of their decimal forms."""
+    numeric = [name for name, kind in table.dtypes if kind in ("int", "bigint", "double")]
+    measures = (f"'{name}', count(*), count({name}), double(sum(CAST({name} AS decimal(38,12))))" for name in numeric)
+    totals = table.selectExpr(f"stack({len(numeric)}, {', '.join(measures)})")
+    return totals.toDF("column_name", "row_count", "filled", "control_total")
+
+
 def without_nan(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
     return rows.withColumns({name: nan_to_null(name) for name, kind in rows.dtypes if kind == "double"})

@@ -7,11 +7,15 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.concurrency import concurrently
 from spendlens.operators import anomalies, campaigns, marts, merchants, metrics, recommendations, revenue, segmentation
 from spendlens.operators.frames import stack
+from spendlens.operators.ranking import numbered
 from spendlens.plans.tables import SEGMENTS, Tables, Warehouse
+from spendlens.schemas import CUSTOMERS
+from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Draft, Snapshot
 
 STORED_SEGMENTS = Warehouse.name(SEGMENTS)
@@ -22,6 +26,13 @@ ANOMALIES = "reports/anomalies"
 RECOMMENDATIONS = "reports/recommendations"
 METRICS = "reports/metrics"
 
+# The reports of an edition, each with its table and the columns that identify and measure its records.
+EDITION = {
+    "campaign_performance": (CAMPAIGN_PERFORMANCE, "campaign_id", "campaign_revenue"),
+    "merchant_performance": (MERCHANT_PERFORMANCE, "merchant_id", "revenue"),
+    "anomaly_report": (ANOMALIES, "entity", "current_value", "metric", "period"),
+}
+
 # Every mart, with the column whose sum serves as its control total.
 MARTS = {
     "fact_transactions": "transaction_amount",
@@ -38,32 +49,48 @@ MARTS = {
 }
 
 
+class UnknownCustomerError(ValueError):
+    """A segment belongs to a customer whom the warehouse does not have."""
+
+
 def mart_name(mart: str) -> str:
     """The name under which the store holds a mart."""
     return f"marts/{mart}"
 
 
+def answer_name(question: str) -> str:
+    """The name under which the store holds the answer to a question."""
+    return f"answers/{question}"
+
+
 def run_together(tables: Tables, out: Draft, *jobs: Callable[[Tables, Draft], DataFrame]) -> None:
     """Run jobs that do not read each other's results at the same time."""
     concurrently(out.spark, (partial(job, tables, out) for job in jobs))
 
 
 def segment(tables: Tables, out: Draft) -> DataFrame:
-    """Score all buyers, and write the segments to the warehouse and as a report."""
+    """Score all buyers, and write the segments to the warehouse and as a report.
+
+    A loaded warehouse refuses them if it lacks one of the buyers.
+    """
     stored = out.replace(STORED_SEGMENTS, segmentation.segments(tables.purchases, tables.settings))
+    if (customers := out.read_optional(Warehouse.name(CUSTOMERS))) is not None:
+        if stranger := stored.select("customer_id").join(customers, "customer_id", "left_anti").first():
+            raise UnknownCustomerError(f"The segments are refused: the warehouse has no customer {stranger[0]!r}")
     out.replace(SEGMENT_REPORT, stored, "csv")
     return stored
 
 
 def measure_campaigns(tables: Tables, out: Draft) -> DataFrame:
-    """Write the funnel, revenue and return of every campaign."""
+    """Write the funnel, revenue and return of every campaign, the highest revenue first."""
     performance = campaigns.performance(tables.campaigns, tables.purchases, tables.interactions, tables.settings)
-    return out.replace(CAMPAIGN_PERFORMANCE, performance, "csv")
+    return out.replace(CAMPAIGN_PERFORMANCE, performance.orderBy(F.desc("campaign_revenue"), "campaign_id"), "csv")
 
 
 def measure_merchants(tables: Tables, out: Draft) -> DataFrame:
-    """Write the revenue, reach and repeat business of every merchant."""
-    return out.replace(MERCHANT_PERFORMANCE, merchants.performance(tables.purchases, tables.merchants), "csv")
+    """Write the revenue, reach and repeat business of every merchant, the highest revenue first."""
+    performance = merchants.performance(tables.purchases, tables.merchants)
+    return out.replace(MERCHANT_PERFORMANCE, performance.orderBy(F.desc("revenue"), "merchant_id"), "csv")
 
 
 def report_campaigns(tables: Tables, out: Draft) -> DataFrame:
@@ -85,8 +112,13 @@ def report_campaigns(tables: Tables, out: Draft) -> DataFrame:
 
 
 def flag_anomalies(tables: Tables, out: Draft) -> DataFrame:
-    """Write the anomaly flags, even if there are none, and their counts."""
-    flags = out.replace(ANOMALIES, anomalies.all_flags(tables.purchases, tables.interactions, tables.settings), "csv")
+    """Write the anomaly flags, even if there are none, and their counts.
+
+    Purchases come first, from the largest down, and then each monthly metric in order of time.
+    """
+    amount = F.expr("if(metric = 'transaction_amount', current_value, NULL)")
+    found = anomalies.all_flags(tables.purchases, tables.interactions, tables.settings)
+    flags = out.replace(ANOMALIES, found.orderBy(amount.desc_nulls_last(), "metric", "entity", "period"), "csv")
     out.replace("reports/anomaly_counts", anomalies.flag_counts(flags), "csv")
     return flags
 
@@ -107,6 +139,29 @@ def record_metrics(tables: Tables, out: Draft) -> DataFrame:
     return out.replace(METRICS, record, "json")
 
 
+def publish_edition(tables: Tables, out: Draft) -> None:
+    """Write the reports in ``EDITION`` and the metrics record that sums them up."""
+    run_together(tables, out, segment, measure_campaigns, measure_merchants, flag_anomalies)
+    record_metrics(tables, out)
+
+
+def edition_listing(store: Snapshot) -> DataFrame:
+    """The records of the published reports, each with the ``position`` at which a reader of the files finds it."""
+    records = stack(
+        store.read(table).selectExpr(
+            f"'{report}' AS report",
+            "_metadata.file_name",
+            "monotonically_increasing_id() AS place",
+            f"{key} AS record_key",
+            f"double({value}) AS record_value",
+            *further,
+        )
+        for report, (table, key, value, *further) in EDITION.items()
+    )
+    in_order = numbered(materialize(records), ["report"], [F.asc("file_name"), F.asc("place")], "position")
+    return in_order.select("report", "position", "record_key", "record_value", "metric", "period")
+
+
 def export_marts(tables: Tables, out: Draft) -> None:
     """Replace the whole export: the star schema, its helper tables and the stored results that exist."""
     out.withdraw(*map(mart_name, MARTS))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import schemas
@@ -31,14 +31,19 @@ _COUNTS = ("records", "malformed", "empty_lines", "null_cells")
 _DIGEST = "sha2(file_name, 256) AS digest"
 
 
+def delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of a folder with one record per row, numbered within each dataset by file name and line."""
+    counted = numbered(read_lines(spark, folder), ["dataset"], [F.asc("file_name"), F.asc("line_no")], "place")
+    lines = materialize(counted.selectExpr("dataset", "file_name", "place AS line_no", "line_text"))
+    return ingest.rejoin_records(lines)
+
+
 def ingest_folder(folder: str, load_date: date, out: Draft) -> DataFrame:
     """Ingest a folder of CSV files, so that the output folder can serve as the input of all other jobs.
 
     Records get their ``row_seq`` in order of file name and then of line, and all arrive on ``load_date``.
     """
-    counted = numbered(read_lines(out.spark, folder), ["dataset"], [F.asc("file_name"), F.asc("line_no")], "place")
-    lines = materialize(counted.selectExpr("dataset", "file_name", "place AS line_no", "line_text"))
-    lines = ingest.rejoin_records(lines)
+    lines = delivered_lines(out.spark, folder)
     headers = materialize(ingest.file_headers(lines))
 
     def arrived(dataset: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import cached_property
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +16,9 @@ from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Snapshot
 
+# What a question is asked of: a folder of raw tables, or a store that holds a loaded warehouse.
+Source = str | Snapshot
+
 SEGMENTS = "rfm_segments"
 PURCHASES = "purchases"
 
@@ -33,7 +35,7 @@ PURCHASE_FACTS = (
 )
 
 
-class Tables(Protocol):
+class Tables:
     """The five clean tables, and the views of them that most analyses start from.
 
     Attributes:
@@ -52,8 +54,17 @@ class Tables(Protocol):
     purchases: DataFrame
     segments: DataFrame
 
+    def keep(self, table: str, *columns: str) -> DataFrame:
+        """One of the tables, or some of its ``columns``, in a form that several steps can read cheaply."""
+        return getattr(self, table).select(*columns or "*")
 
-class CleanedTables:
+    @cached_property
+    def performance(self) -> DataFrame:
+        """The funnel, revenue and return of every campaign."""
+        return campaigns.performance(self.campaigns, self.purchases, self.interactions, self.settings)
+
+
+class CleanedTables(Tables):
     """``Tables`` as plans over the raw tables, so that a query reads only the tables and columns it needs."""
 
     def __init__(self, raw: Mapping[str, DataFrame], settings: Settings = DEFAULTS):
@@ -70,7 +81,7 @@ class CleanedTables:
 
         The stored copy takes the table's place from here on. Given ``columns``, it has only those.
         """
-        kept = materialize(getattr(self, table).select(*columns or "*"))
+        kept = materialize(super().keep(table, *columns))
         setattr(self, table, kept)
         return kept
 
@@ -141,18 +152,13 @@ class CleanedTables:
     def segments(self) -> DataFrame:
         return segmentation.segments(self.purchases, self.settings)
 
-    @cached_property
-    def performance(self) -> DataFrame:
-        """The funnel, revenue and return of every campaign."""
-        return campaigns.performance(self.campaigns, self.purchases, self.interactions, self.settings)
-
     def by_dataset(self) -> dict[str, DataFrame]:
         """The five clean tables under the names of their datasets."""
         tables = (self.customers, self.merchants, self.campaigns, self.transactions, self.interactions)
         return dict(zip(schemas.DATASETS, tables, strict=True))
 
 
-class Warehouse:
+class Warehouse(Tables):
     """``Tables`` as the last accepted load stored them."""
 
     def __init__(self, store: Snapshot, settings: Settings = DEFAULTS):
@@ -163,7 +169,6 @@ class Warehouse:
         self.campaigns = store.read(self.name(CAMPAIGNS))
         self.transactions = store.read(self.name(TRANSACTIONS))
         self.interactions = store.read(self.name(INTERACTIONS))
-        self.segments = store.read(self.name(SEGMENTS))
         self.customer_ids = self.customers.select("customer_id")
 
     @staticmethod
@@ -179,7 +184,20 @@ class Warehouse:
         categories = self.merchants.select("merchant_id", "category")
         return lookup(self.transactions, categories, "merchant_id", spread_by="transaction_id")
 
+    @cached_property
+    def segments(self) -> DataFrame:
+        # A load empties the stored segments. Until the job that fills them has run, they are worked out here.
+        stored = self._store.read(self.name(SEGMENTS))
+        return segmentation.segments(self.purchases, self.settings) if stored.isEmpty() else stored
+
     def register_views(self) -> None:
         """Let ``spark.sql`` query the five tables and ``rfm_segments`` by name."""
         for table in (*schemas.DATASETS, SEGMENTS):
             self._store.read(self.name(table)).createOrReplaceTempView(table)
+
+
+def open_tables(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Tables:
+    """The warehouse of a store, or else the raw tables of a folder, cleaned on the fly."""
+    if isinstance(source, Snapshot):
+        return Warehouse(source, settings)
+    return CleanedTables.from_folder(spark, source, settings)

@@ -1,8 +1,10 @@
 """Every job and question as a function of a session and a folder of raw tables, grouped by subject.
 
-All take ``(spark, data_dir)``, and ``settings`` if any apply. Those that write also take ``output``, the
-folder to publish in; without one they use a new folder under ``spark.checkpoint.dir``. Where plain SQL can
-state a result, a ``.sql`` file of the same name beside the function does so, and the tests compare the two.
+All take a session and that folder, and ``settings`` if any apply. Where the folder's parameter is called
+``source``, a ``Store`` with a loaded warehouse may take its place, and nothing is cleaned again. Those that write
+also take ``output``, the folder to publish in; without one they use a new folder under ``spark.checkpoint.dir``.
+Where plain SQL can state a result, a ``.sql`` file of the same name beside the function does so, and the tests
+compare the two.
 """
 
 import inspect
@@ -10,9 +12,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from spendlens.queries import campaigns, estimates, live, preparation, reporting, sales, segments
+from spendlens.queries import campaigns, estimates, live, preparation, publishing, reporting, sales, segments
 
-SUBJECTS = (preparation, sales, segments, campaigns, reporting, live, estimates)
+SUBJECTS = (preparation, sales, segments, campaigns, reporting, publishing, live, estimates)
 
 
 def catalogue() -> dict[str, Callable[..., DataFrame]]:

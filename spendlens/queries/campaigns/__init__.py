@@ -2,125 +2,135 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import attribution, campaigns, funnel
+from spendlens.operators import attribution, campaigns, funnel, trials
 from spendlens.operators.frames import as_report
 from spendlens.plans import analysis
-from spendlens.plans.tables import PURCHASE_FACTS, CleanedTables
+from spendlens.plans.tables import PURCHASE_FACTS, CleanedTables, Source, open_tables
 from spendlens.settings import DEFAULTS, Settings
+from spendlens.sources.raw import RawFolder
 from spendlens.sources.store import Store
 
 
 def campaign_performance(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish every campaign's funnel, revenue and return on its discount, along with the breakdowns."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
-    tables.keep("purchases", *PURCHASE_FACTS)
-    with Store.open(spark, output).publish() as out:
-        return as_report(analysis.report_campaigns(tables, out))
+    tables = open_tables(spark, source, settings)
+    tables.keep("purchases", *(name for name in PURCHASE_FACTS if name not in ("transaction_id", "category")))
+    store = Store.open(spark, output).run(analysis.report_campaigns, tables)
+    return as_report(store.read(analysis.CAMPAIGN_PERFORMANCE))
 
 
-def campaigns_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaigns_by_category(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue and pooled redemption of the campaigns in each category."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(campaigns.by_category(tables.performance))
 
 
-def campaigns_by_channel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaigns_by_channel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Funnel and revenue of the campaigns planned for each channel."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(campaigns.by_channel(tables.performance))
 
 
-def campaigns_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaigns_by_month(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Campaign purchases, their revenue and their discount cost in each month."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(campaigns.by_month(tables.purchases))
 
 
-def campaigns_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaigns_by_segment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Which customer segments the revenue of campaigns comes from."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     purchases = tables.keep("purchases", "customer_id", "campaign_id", "transaction_date", "transaction_amount")
     return as_report(campaigns.by_segment(purchases, tables.segments))
 
 
-def campaign_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_revenue(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue that each campaign drove and the discount that it cost."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(campaigns.revenue(tables.campaigns, tables.purchases))
 
 
-def top_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_campaigns(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten campaigns with the highest revenue, with their redemption and return."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     names = ("campaign_id", "campaign_name", "campaign_category")
     figures = ("redeemed", "engaged", "redemption_rate", "campaign_revenue", "discount_cost", "roi")
     return as_report(campaigns.highest_revenue(tables.performance).select(*names, *figures))
 
 
-def underperforming_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def underperforming_campaigns(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The eight least redeemed campaigns among those with enough engagement to judge."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     weakest = campaigns.lowest_redemption(tables.performance, settings)
     return weakest.select("campaign_id", "campaign_category", "engaged", "redeemed", "redemption_rate", "roi")
 
 
-def redemption_vs_roi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def redemption_vs_roi(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each campaign's redemption beside its return, to expose popular campaigns that lose money."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(campaigns.redemption_vs_roi(tables.performance))
 
 
-def campaign_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The headline figures over all campaigns in one row."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(campaigns.scorecard(tables.performance))
 
 
-def campaign_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_funnel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The funnel totals, click-through rate and redemption rate of each campaign that reached anyone."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return funnel.by_campaign(tables.interactions)
 
 
-def strong_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def strong_campaigns(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The campaigns with both a high redemption rate and real volume."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return funnel.strong_campaigns(tables.interactions, settings)
 
 
-def funnel_by_channel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def funnel_by_channel(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The funnel of each channel through which offers reached customers."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return funnel.by_channel(tables.interactions)
 
 
-def redemption_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def redemption_change(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The fifteen campaign months that sort lowest by change in redemption rate, first months included."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return funnel.lowest_changes(tables.interactions)
 
 
-def redemption_declines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def redemption_declines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every month in which a campaign's redemption rate fell below that of its previous active month."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return funnel.declines(tables.interactions)
 
 
-def attribute_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def attribute_campaigns(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every purchase with its own campaign, or else one that was live in its category on its day."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return attribution.attribute(tables.purchases, tables.campaigns, settings)
 
 
-def apply_discounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def apply_discounts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The discount due on each campaign purchase under the campaign's terms, beside the one recorded."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return attribution.due_discounts(tables.purchases, tables.campaigns)
 
 
-def campaign_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_lift(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What those who saw a campaign spent in its category while it ran, against everybody else."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return attribution.lift(tables.campaigns, tables.customer_ids, tables.purchases, tables.interactions, settings)
+
+
+def holdout_trial_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The spend that each campaign's offer caused in its two-week holdout trials, and whether that paid for it."""
+    raw = RawFolder(spark, data_dir)
+    tables = CleanedTables(raw, settings)
+    taking_part = trials.participations(raw.side_table("trial_assignments"), tables.customer_ids, tables.campaigns)
+    daily = trials.daily_spend(raw.side_table("trial_purchases"))
+    return trials.readout(trials.with_outcomes(taking_part, daily, days=14), settings)

@@ -6,48 +6,48 @@ from spendlens.functions.literals import literal
 from spendlens.models import classifiers, clustering, engagement, forecasts, peers, uplift
 from spendlens.operators import segmentation, sketches
 from spendlens.operators.frames import as_report
-from spendlens.plans.tables import CleanedTables
+from spendlens.plans.tables import CleanedTables, Source, open_tables
 from spendlens.settings import DEFAULTS, Settings
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.store import Store
 
 
 def approx_active_customers(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Store a sketch of the buyers per month and category, and estimate every roll-up from the sketches alone."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     with Store.open(spark, output).publish() as out:
         return sketches.active_customers(out.replace("sketches/buyers", sketches.buyer_sketches(tables.purchases)))
 
 
-def approx_amount_fences(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_amount_fences(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimated amount quantiles and outlier fences for each category, in a single pass."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return sketches.amount_fences(tables.purchases, settings)
 
 
-def approx_rfm_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_rfm_segments(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every buyer's segment from estimated quartiles, for a customer base too large to sort."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(segmentation.approximate_segments(tables.purchases, settings))
 
 
-def rfm_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_clusters(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every buyer's k-means cluster beside their rule-based segment, to see where the two disagree."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return clustering.rfm_clusters(tables.segments)
 
 
-def engagement_mixture(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def engagement_mixture(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How likely each customer is engaged, normal or dormant, learnt from the funnel without labels."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return engagement.persona_mixture(tables.interactions)
 
 
-def audience_adjusted_redemption(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audience_adjusted_redemption(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each campaign's own quality, apart from the eagerness of the customers that it happened to reach."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return engagement.audience_adjusted_redemption(tables.interactions)
 
 
@@ -65,27 +65,27 @@ def campaign_quality_classifier(spark: SparkSession, data_dir: str, settings: Se
     return classifiers.campaign_quality(tables.performance, labels, settings)
 
 
-def churn_risk(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def churn_risk(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each earlier buyer's risk of buying nothing in the recent period, beside what happened."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return forecasts.churn_risk(tables.purchases, settings.recent_from, settings)
 
 
-def redemption_propensity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def redemption_propensity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance that each offer of the last two months is redeemed, beside what happened."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     cutoff = settings.start_of_last(months=2)
     return forecasts.redemption_propensity(tables.interactions, tables.purchases, cutoff, settings)
 
 
-def merchant_recommender(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merchant_recommender(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Ten new merchants for each buyer, from what their peers bought before the recent period."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return peers.recommend_merchants(tables.purchases.where(f"transaction_date < {literal(settings.recent_from)}"))
 
 
-def campaign_uplift_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_uplift_model(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The extra spend that an offer draws from each customer, to target those whom offers really persuade."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     customers, interactions = tables.keep("customers", "customer_id", "income_band"), tables.keep("interactions")
     return uplift.customer_uplift(customers, tables.campaigns, tables.purchases, interactions, settings)

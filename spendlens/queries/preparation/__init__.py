@@ -4,12 +4,13 @@ import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import cleaning, constraints, ingest, quality
-from spendlens.operators.frames import stack
-from spendlens.plans import ingestion, preparation, refresh
+from spendlens.operators import cleaning, constraints, defects, ingest, quality
+from spendlens.operators.frames import as_report, stack
+from spendlens.plans import drill, ingestion, merging, preparation, refresh
 from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import CAMPAIGNS, MERCHANTS, TRANSACTIONS
 from spendlens.settings import DEFAULTS, Settings
+from spendlens.sources import formats
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
@@ -42,22 +43,33 @@ def read_transaction_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.records(lines, materialize(ingest.file_headers(lines)), TRANSACTIONS).drop("line_no")
 
 
+def merge_delivered_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Merge the archived CSV deliveries into the stored clean tables, and account for every record."""
+    raw, store = RawFolder(spark, data_dir), Store.open(spark, output)
+    return as_report(merging.merge_delivery(raw.side_table("csv_lines"), CleanedTables(raw, settings), store))
+
+
 def quality_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Audit the five raw tables, and publish the count of each issue with an example and what to do about it."""
-    with Store.open(spark, output).publish() as out:
-        return preparation.audit(RawFolder(spark, data_dir), out, settings)
+    store = Store.open(spark, output).run(preparation.audit, RawFolder(spark, data_dir), settings=settings)
+    return store.read(preparation.QUALITY_REPORT)
 
 
 def quality_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Set the audit's counts against the list of known defects, type by type. Without such a list, no rows."""
-    raw = RawFolder(spark, data_dir)
-    with Store.open(spark, output).publish() as out:
+    raw, store = RawFolder(spark, data_dir), Store.open(spark, output)
+    with store.publish() as out:
         preparation.audit(raw, out, settings)
-        return preparation.reconcile(raw.optional_side_table("defect_log"), out)
+        preparation.reconcile(raw.optional_side_table("defect_log"), out)
+    if preparation.RECONCILIATION not in store:
+        return formats.empty(spark, quality.RECONCILIATION_SCHEMA)
+    return store.read(preparation.RECONCILIATION)
 
 
 def defect_detection_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,7 +91,15 @@ def inject_defects(
     """Publish copies of the clean tables with planted defects, to test the audit on, and list those defects."""
     tables = CleanedTables.from_folder(spark, data_dir, settings)
     with Store.open(spark, output).publish() as out:
-        return preparation.plant_defects(tables, out)
+        return drill.plant_defects(tables, defects.standard_defects(tables.merchants, tables.campaigns, settings), out)
+
+
+def quality_drill(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Plant defects, audit and clean the damaged copies, and count per kind what was caught and what survived."""
+    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    return Store.open(spark, output).run(drill.rehearse, tables).read(drill.OUTCOME)
 
 
 def clean_tables(
@@ -87,8 +107,7 @@ def clean_tables(
 ) -> DataFrame:
     """Publish the five clean tables, and count what was fixed or dropped in each."""
     tables = CleanedTables.from_folder(spark, data_dir, settings)
-    with Store.open(spark, output).publish() as out:
-        return preparation.clean(tables, out)
+    return Store.open(spark, output).run(preparation.clean, tables).read(preparation.CLEANING_COUNTS)
 
 
 def clean_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

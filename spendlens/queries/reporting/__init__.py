@@ -7,88 +7,90 @@ from spendlens.operators import anomalies, dashboard, distributions, marts, metr
 from spendlens.operators.cleaning import TRANSACTION_COLUMNS, backfill_city
 from spendlens.operators.frames import as_report
 from spendlens.plans import analysis
-from spendlens.plans.tables import PURCHASE_FACTS, CleanedTables
+from spendlens.plans.tables import PURCHASE_FACTS, Source, open_tables
 from spendlens.settings import DEFAULTS, Settings
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
 
 
 def anomaly_report(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish flags for implausibly large purchases and sudden drops in campaign revenue or redemption."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     tables.keep("purchases", *anomalies.PURCHASE_COLUMNS)
-    with Store.open(spark, output).publish() as out:
-        return analysis.flag_anomalies(tables, out)
+    return Store.open(spark, output).run(analysis.flag_anomalies, tables).read(analysis.ANOMALIES)
 
 
-def amount_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def amount_outliers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Only the flags for implausibly large purchases, which need no interactions."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return anomalies.amount_outliers(tables.keep("purchases", *anomalies.PURCHASE_COLUMNS), settings)
 
 
-def campaign_revenue_drops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_revenue_drops(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Only the flags for months in which the revenue of all campaigns fell sharply."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return anomalies.campaign_revenue_drops(tables.purchases, settings)
 
 
-def redemption_drops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def redemption_drops(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Only the flags for months in which the pooled redemption rate fell sharply."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return anomalies.redemption_drops(tables.interactions, settings)
 
 
-def anomaly_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def anomaly_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The number of flags of each metric and severity."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     purchases = tables.keep("purchases", *anomalies.PURCHASE_COLUMNS)
     return anomalies.flag_counts(anomalies.all_flags(purchases, tables.interactions, settings))
 
 
-def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def kpi_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue, purchases, buyers, repeat rate and redemption rate in one row."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(metrics.kpi_summary(tables.purchases, tables.interactions))
 
 
-def customer_scorecard(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_scorecard(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers, buyers, repeat rate and mean value per buyer in one row."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return metrics.customer_scorecard(tables.customer_ids, tables.segments)
 
 
-def _published_metrics(spark: SparkSession, data_dir: str, settings: Settings, output: str | None) -> DataFrame:
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+def _published_metrics(spark: SparkSession, source: Source, settings: Settings, output: str | None) -> DataFrame:
+    tables = open_tables(spark, source, settings)
     concurrently(spark, [lambda: tables.keep("purchases", *PURCHASE_FACTS), lambda: tables.keep("interactions")])
-    with Store.open(spark, output).publish() as out:
+    store = Store.open(spark, output)
+    with store.publish() as out:
         analysis.run_together(tables, out, analysis.segment, analysis.measure_campaigns, analysis.flag_anomalies)
-        return analysis.record_metrics(tables, out)
+        analysis.record_metrics(tables, out)
+    return store.read(analysis.METRICS)
 
 
 def metrics_record(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the one verified JSON record of headline metrics, and return it as read back and flattened."""
-    return metrics.flatten(_published_metrics(spark, data_dir, settings, output))
+    return metrics.flatten(_published_metrics(spark, source, settings, output))
 
 
 def business_briefing(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the metrics record and put it into words, one line per topic, without any new figure."""
-    return metrics.briefing(_published_metrics(spark, data_dir, settings, output))
+    return metrics.briefing(_published_metrics(spark, source, settings, output))
 
 
 def export_marts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish the star schema and its helper tables as CSV, and give each mart's size and control total."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     concurrently(spark, [lambda: tables.keep("purchases"), lambda: tables.keep("interactions")])
-    with Store.open(spark, output).publish() as out:
+    store = Store.open(spark, output)
+    with store.publish() as out:
         analysis.run_together(
             tables,
             out,
@@ -99,68 +101,68 @@ def export_marts(
             analysis.recommend,
         )
         analysis.export_marts(tables, out)
-        return analysis.export_summary(out)
+    return analysis.export_summary(store)
 
 
-def fact_transactions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fact_transactions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every purchase with its month and the attributes of its merchant, customer and segment."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     tables.keep("purchases", *TRANSACTION_COLUMNS)
     return marts.fact_transactions(tables.transactions, tables.customers, tables.merchants, tables.segments)
 
 
-def fact_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fact_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The counts, total and mean that a loaded copy of the fact table must show."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(revenue.control_totals(tables.purchases))
 
 
-def dim_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dim_customers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every customer with their segment and measures, which are null for those who never bought."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(marts.dim_customers(tables.customers, tables.segments))
 
 
-def transaction_sample(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def transaction_sample(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable random sample of 500 rows of the fact table, small enough for a workbook."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     drawn = marts.seeded_sample(tables.keep("purchases", *TRANSACTION_COLUMNS), "transaction_id", 500, settings.seed)
     transactions = backfill_city(materialize(drawn), tables.customers)
     facts = marts.fact_transactions(transactions, tables.customers, tables.merchants, tables.segments)
     return facts.select(*marts.SAMPLE_COLUMNS).orderBy("transaction_date", "transaction_id")
 
 
-def category_month_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_month_pivot(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue with a row per category and a column per month, and row totals."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(dashboard.category_month_pivot(tables.purchases, settings))
 
 
-def segment_category_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_category_matrix(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue with a row per segment and a column per category, to show what each segment prefers."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(dashboard.segment_category_matrix(dashboard.segmented_sales(tables.purchases, settings), settings))
 
 
-def sliced_measures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def sliced_measures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The dashboard's measures under every combination of its income band, category and segment filters."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(dashboard.sliced_measures(dashboard.segmented_sales(tables.purchases, settings), tables.customers))
 
 
-def category_seasonality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def category_seasonality(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each category's monthly purchases on the scale of all purchases, to reveal its seasons."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return dashboard.category_seasonality(tables.purchases, settings)
 
 
-def spend_bins(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_bins(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How purchase amounts and buyers' totals are distributed, in bins 500 wide."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return distributions.spend_bins(tables.purchases)
 
 
-def amount_histograms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def amount_histograms(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchase amounts in two histograms of 50 bins: without the top percent, and on a log scale."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return distributions.amount_histograms(tables.purchases)

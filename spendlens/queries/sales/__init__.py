@@ -4,98 +4,98 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.operators import affinity, anomalies, customers, merchants, revenue
 from spendlens.operators.frames import as_report
-from spendlens.plans.tables import CleanedTables
+from spendlens.plans.tables import CleanedTables, Source, open_tables
 from spendlens.schemas import INTERACTIONS
 from spendlens.settings import DEFAULTS, Settings
 
 
-def revenue_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The number, total and mean value of all purchases."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(revenue.totals(tables.purchases))
 
 
-def revenue_by_month(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_by_month(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and revenue by the month of purchase, however late the record arrived."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(revenue.by_month(tables.purchases)).orderBy("month")
 
 
-def revenue_growth(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_growth(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each month's change in revenue from the nearest earlier month with purchases."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(revenue.growth(revenue.by_month(tables.purchases)))
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_by_category(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and revenue of each spending category, with its place in the league table."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(revenue.league_table(revenue.by_category(tables.purchases)))
 
 
-def campaign_vs_organic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def campaign_vs_organic(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases, revenue and mean value with and without a campaign."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(revenue.campaign_vs_organic(tables.purchases))
 
 
-def top_merchants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_merchants(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten merchants with the highest revenue."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(merchants.top_by_revenue(tables.purchases, tables.merchants))
 
 
-def top_merchants_per_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_merchants_per_category(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The three merchant names with the highest revenue in each category."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(merchants.top_names_per_category(tables.purchases, tables.merchants))
 
 
-def merchant_campaign_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merchant_campaign_share(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten merchants who earn most from campaigns, and how much of their revenue that is."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(merchants.top_by_campaign_revenue(tables.purchases, tables.merchants))
 
 
-def merchant_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merchant_performance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each merchant's revenue, buyers, dependence on campaigns and repeat business."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(merchants.performance(tables.purchases, tables.merchants))
 
 
-def merchant_revenue_drops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merchant_revenue_drops(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The months in which a merchant's revenue fell sharply from its previous active month."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return anomalies.merchant_revenue_drops(tables.purchases, settings)
 
 
-def merchant_affinity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merchant_affinity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For each merchant the five whose buyers overlap most with its own, as partners for joint offers."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return affinity.similar_merchants(tables.purchases)
 
 
-def top_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_customers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The fifteen highest-spending customers, with their rank among all buyers."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(customers.top_spenders(tables.purchases))
 
 
-def repeat_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repeat_customers(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many buyers came back and how many bought only once."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return customers.repeat_buyers(tables.purchases)
 
 
-def revenue_by_income_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_by_income_band(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers, revenue and mean purchase value of each income band."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(customers.by_income_band(tables.customers, tables.purchases))
 
 
-def spend_by_income(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def spend_by_income(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The typical purchase of each income band that has any, in whole currency units."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return customers.typical_purchase(customers.by_income_band(tables.customers, tables.purchases))
 
 

@@ -5,93 +5,91 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import recommendations, segmentation
 from spendlens.operators.frames import as_report
 from spendlens.plans import analysis
-from spendlens.plans.tables import CleanedTables
+from spendlens.plans.tables import Source, open_tables
 from spendlens.settings import DEFAULTS, Settings
 from spendlens.sources.store import Store
 
 
-def rfm_measures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_measures(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each buyer's last purchase, recency, frequency and total spend, before any scoring."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(segmentation.measures(tables.purchases, settings))
 
 
 def rfm_segments(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Score every buyer by the quartiles of the three measures, and publish their segment."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
-    with Store.open(spark, output).publish() as out:
-        return as_report(analysis.segment(tables, out))
+    tables = open_tables(spark, source, settings)
+    return as_report(Store.open(spark, output).run(analysis.segment, tables).read(analysis.STORED_SEGMENTS))
 
 
-def segment_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_profile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The size of each segment and its mean recency, frequency and spend."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return segmentation.profile(tables.segments)
 
 
-def rfm_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_summary(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Buyers, revenue, purchases and revenue per buyer of each segment."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(segmentation.summary(tables.segments))
 
 
-def revenue_by_segment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_by_segment(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The revenue of each segment in whole currency units, and its buyers."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     summary = segmentation.summary(tables.segments)
     return summary.selectExpr("rfm_segment", "double(round(revenue)) AS revenue", "customers")
 
 
-def segment_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_value(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Revenue and value per customer of each segment, over all customers on file, buyers or not."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(segmentation.customer_value(tables.customer_ids, tables.segments))
 
 
-def segment_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def segment_activity(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases, revenue and campaign use of each segment, with a grand total."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return as_report(segmentation.activity(tables.purchases, settings))
 
 
-def rfm_migration(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rfm_migration(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How buyers moved between segments from each month end to the next, to see who is slipping away."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return segmentation.migration(segmentation.month_end_segments(tables.purchases, settings))
 
 
-def favourite_category(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def favourite_category(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The category in which each buyer buys most often, with that count and their total."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     counts = recommendations.category_counts(tables.purchases, settings)
     return recommendations.favourites(counts, transactions="sum(purchases)")
 
 
-def engaged_categories(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def engaged_categories(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The categories of the campaigns that each customer has engaged with."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return recommendations.engaged_categories(tables.interactions, tables.campaigns)
 
 
 def category_recommendations(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Publish one category to offer each customer, with its basis and a readable reason."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
-    with Store.open(spark, output).publish() as out:
-        return analysis.recommend(tables, out)
+    tables = open_tables(spark, source, settings)
+    return Store.open(spark, output).run(analysis.recommend, tables).read(analysis.RECOMMENDATIONS)
 
 
-def recommendation_basis_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recommendation_basis_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many customers get their recommendation from recent purchases, older ones or none."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     counts = recommendations.category_counts(tables.purchases, settings)
     return recommendations.basis_counts(recommendations.picks(tables.customer_ids, counts))
 
 
-def recommendation_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recommendation_backtest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How the recommendations would have fared over the last three months, against the most popular category."""
-    tables = CleanedTables.from_folder(spark, data_dir, settings)
+    tables = open_tables(spark, source, settings)
     return recommendations.backtest(tables.customer_ids, tables.purchases, settings.start_of_last(months=3), settings)

@@ -98,6 +98,10 @@ SIDE_TABLES = {
     "defect_log": "dataset string, defect_type string, record_key string, detail string",
     "customer_labels": "customer_id string, persona string",
     "campaign_labels": "campaign_id string, latent_quality string",
+    "trial_assignments": "assignment_id bigint, customer_id string, campaign_id string, start_date date, arm string",
+    "trial_purchases": (
+        "purchase_id bigint, customer_id string, purchase_date date, amount double, discount_amount double"
+    ),
 }
 
 

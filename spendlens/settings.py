@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from datetime import date, timedelta
 from typing import Any
 
@@ -30,6 +30,25 @@ def month_label(day: date) -> str:
     return f"{day.year:04d}-{day.month:02d}"
 
 
+@dataclass(frozen=True)
+class DefectRates:
+    """How much damage a quality drill plants: a share of the records for missing values, else a number of them."""
+
+    missing_income_share: float = 0.025
+    missing_city_share: float = 0.02
+    invalid_categories: int = 20
+    duplicate_rows: int = 100
+    orphan_merchants: int = 60
+    orphan_campaigns: int = 60
+    negative_amounts: int = 15
+    extreme_amounts: int = 25
+    bad_dates: int = 10
+
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 0:
+            raise ValueError("A defect rate cannot be negative")
+
+
 @dataclass(frozen=True)
 class Settings:
     """Reporting window, vocabulary and thresholds. No job reads the clock; ``end`` is "today".
@@ -51,6 +70,7 @@ class Settings:
         strong_min_rate: The redemption rate that a strong campaign reaches.
         strict_funnel: Whether a missing impression also cancels engagement and redemption.
         drop_unknown_buyers: Whether cleaning rejects purchases by customers who are not on file.
+        defects: What a quality drill plants.
         seed: Decides every pseudo-random choice.
     """
 
@@ -70,6 +90,7 @@ class Settings:
     strong_min_rate: float = 0.5
     strict_funnel: bool = False
     drop_unknown_buyers: bool = False
+    defects: DefectRates = DefectRates()
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -87,6 +108,7 @@ class Settings:
                 typed[name] = date.fromisoformat(typed[name])
         if "categories" in typed:
             typed["categories"] = tuple(typed["categories"])
+        typed["defects"] = DefectRates(**typed.get("defects", {}))
         return cls(**typed)
 
     @property

@@ -41,11 +41,17 @@ class Folder:
 
     def create(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._system.create(self._hadoop_path(self / draft), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self.has(name) or not self._system.rename(draft, self._hadoop_path(self / name)):
-            raise FileExistsError(self / name)
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name in this folder. An existing one of that name is an error."""
+        target = self._hadoop_path(self / new_name)
+        self._system.mkdirs(target.getParent())
+        if self.has(new_name) or not self._system.rename(self._hadoop_path(self / name), target):
+            raise FileExistsError(self / new_name)

@@ -3,6 +3,9 @@
 Spark's overwrite mode deletes a table before it writes the next one, and covers one table only. Here
 each write goes to a new folder, and a numbered JSON manifest then names the folders that are current.
 A job that stops before its manifest leaves the earlier tables in force. Nothing is ever deleted.
+
+CSV and JSON tables are for tools that cannot read a manifest. Once it is written, each of them moves to the
+folder of its own name, which then holds that edition and nothing else; the edition before it is archived.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 import copy
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -21,7 +24,10 @@ from spendlens.sources import formats, scratch
 from spendlens.sources.files import Folder
 
 _MANIFESTS = "_manifests"
+_UNRELEASED = "_unreleased"
+_ARCHIVE = "_archive"
 _PARTITION = "part"
+_TIER_BITS = 3
 
 
 class MissingTableError(LookupError):
@@ -45,7 +51,12 @@ class Snapshot:
 
     def locations(self, name: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold a table, or some of its partitions."""
-        return [self.folder / path for path in self._folders(name, partitions)]
+        return [self.folder / (name if self._is_released(path) else path) for path in self.folders(name, partitions)]
+
+    def folders(self, name: str, partitions: Collection[str] | None = None) -> dict[str, str | None]:
+        """The folders to which a table was written, each with its partition. Every write changes them."""
+        folders = self._entry(name)["folders"] if name in self else {}
+        return {path: part for path, part in folders.items() if partitions is None or part in partitions}
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or some of its partitions, with the schema that it was written with."""
@@ -68,40 +79,51 @@ class Snapshot:
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
-    def _folders(self, name: str, partitions: Collection[str] | None = None) -> dict[str, str | None]:
-        """The folders of a table, each with the partition that it belongs to."""
-        folders = self._entry(name)["folders"] if name in self else {}
-        return {path: part for path, part in folders.items() if partitions is None or part in partitions}
+    def _is_released(self, path: str) -> bool:
+        return path.startswith(_UNRELEASED) and not self.folder.has(path)
 
 
 class Draft(Snapshot):
     """Changes that are not yet published. Different tables may be written from different threads."""
 
     def replace(self, name: str, frame: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Make ``frame`` the whole table, and return it as read back from its files."""
-        path = self._new_path(name)
+        """Make ``frame`` the whole table, and return it as read back. Read CSV and JSON anew after publishing."""
+        path = self._new_path(name if file_format == "parquet" else f"{_UNRELEASED}/{name}")
         formats.writer(frame, file_format).save(self.folder / path)
         self._record(name, frame.schema, file_format, {path: None})
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame) -> None:
-        """Add rows to a Parquet table."""
+    def append(self, name: str, frame: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Add rows to a Parquet table, whose list of folders stays logarithmic in its size.
+
+        Folders fall into tiers by their rows, and eight of one tier are merged into one, so a row is rewritten
+        only a few times. ``resolve`` reduces the rows of a merge, in a table whose readers combine versions of a key.
+        """
         path = self._new_path(name)
         formats.writer(frame, "parquet").save(self.folder / path)
-        self._record(name, frame.schema, "parquet", self._folders(name) | {path: None})
-
-    def write_partitions(self, name: str, frame: DataFrame, partition: Column, replacing: Collection[str] = ()) -> None:
+        rows = formats.read(self.spark, [self.folder / path], "parquet", frame.schema).count()
+        tier = f"tier {(rows.bit_length() - 1) // _TIER_BITS}"
+        self._record(name, frame.schema, "parquet", self.folders(name) | ({path: tier} if rows else {}))
+        if len(self.folders(name, [tier])) >= 2**_TIER_BITS:
+            peers = self.read(name, [tier])
+            others = {folder: part for folder, part in self.folders(name).items() if part != tier}
+            self._record(name, frame.schema, "parquet", others)
+            self.append(name, resolve(peers) if resolve else peers.hint("rebalance"), resolve)
+
+    def write_partitions(
+        self, name: str, frame: DataFrame, partition: Column, replacing: Collection[str] = (), order: Sequence[str] = ()
+    ) -> None:
         """Add rows to a partitioned Parquet table, after emptying the partitions in ``replacing``.
 
-        ``partition`` must give plain labels, such as months or numbers.
+        ``partition`` must give plain labels, such as months or numbers. Each file is sorted by ``order``.
         """
         path = self._new_path(name)
-        labelled = frame.withColumn(_PARTITION, partition)
+        labelled = frame.withColumn(_PARTITION, partition).sortWithinPartitions(_PARTITION, *order)
         formats.writer(labelled, "parquet").partitionBy(_PARTITION).save(self.folder / path)
         prefix = f"{_PARTITION}="
         children = self.folder.names(f"{path}/{prefix}*")
         written = {f"{path}/{child}": child.removeprefix(prefix) for child in children}
-        kept = {folder: part for folder, part in self._folders(name).items() if part not in replacing}
+        kept = {folder: part for folder, part in self.folders(name).items() if part not in replacing}
         self._record(name, frame.schema, "parquet", kept | written)
 
     def adopt(
@@ -109,7 +131,7 @@ class Draft(Snapshot):
     ) -> None:
         """Add the Parquet table ``source``, or some of its partitions and columns, to a table by sharing its files."""
         schema = StructType([field for field in self._schema(source) if columns is None or field.name in columns])
-        self._record(name, schema, "parquet", self._folders(name) | self._folders(source, partitions))
+        self._record(name, schema, "parquet", self.folders(name) | self.folders(source, partitions))
 
     def withdraw(self, *names: str) -> None:
         """Stop listing those of the tables that are listed. Their files stay."""
@@ -151,3 +173,19 @@ class Store(Snapshot):
         self.folder.create_text(f"{_MANIFESTS}/{self.version + 1:010d}.json", json.dumps(draft.manifest))
         self.manifest = draft.manifest
         self.version += 1
+        self.release()
+
+    def run(self, job: Callable[..., Any], *inputs: Any, **options: Any) -> Store:
+        """Publish what ``job`` writes to the draft that it takes after its ``inputs``, and return this store."""
+        with self.publish() as out:
+            job(*inputs, out, **options)
+        return self
+
+    def release(self) -> None:
+        """Move each CSV and JSON table that is not yet there to its fixed path. This can be stopped and repeated."""
+        for name in self.names():
+            for path in self.folders(name):
+                if path.startswith(_UNRELEASED) and self.folder.has(path):
+                    if self.folder.has(name):
+                        self.folder.move(name, f"{_ARCHIVE}/{name}/before-{self.version:010d}")
+                    self.folder.move(path, name)

@@ -155,14 +155,34 @@ def rough_tables(seed: int = 7) -> dict[str, list[dict]]:
         draw.shuffle(feed)
 
     types = ("missing_value", "duplicate_row", "bad_date", "wrong_channel")
+    defect_log = [
+        {"dataset": "transactions", "defect_type": draw.choice(types), "record_key": f"T{draw.randrange(200)}"}
+        for _ in range(300)
+    ]
+
+    def in_trial(day: str) -> dict:
+        someone = mostly(skewed(customer_ids), "Stranger", None)
+        return {"customer_id": someone, day: mostly(date(1969, 12, 1) + timedelta(days=draw.randrange(60)), None)}
+
+    assignments = [
+        {"assignment_id": number, **in_trial("start_date")}
+        | {"campaign_id": mostly(skewed(campaign_ids[: 14 - min(number // 4, 11)]), "K99", None)}
+        | {"arm": mostly(draw.choice(("Offer", "Control")), "offer", None)}
+        for number in range(400)
+    ]
+    trial_purchases = [
+        {"purchase_id": number, **in_trial("purchase_date")}
+        | {"amount": mostly(round(draw.uniform(0, 900), 3), 0.0, -0.001, math.nan, None, 1e16, 1.005, share=0.2)}
+        | {"discount_amount": mostly(draw.choice((0.0, 12.345)), -1.0, math.nan, None, math.inf, share=0.2)}
+        for number in range(500)
+    ]
     return {
         "customers": customers,
         "merchants": merchants,
         "campaigns": campaigns,
         "transactions": transactions,
         "campaign_interactions": interactions,
-        "defect_log": [
-            {"dataset": "transactions", "defect_type": draw.choice(types), "record_key": f"T{draw.randrange(200)}"}
-            for _ in range(300)
-        ],
+        "defect_log": defect_log,
+        "trial_assignments": assignments,
+        "trial_purchases": trial_purchases + trial_purchases[:40],
     }

@@ -6,9 +6,10 @@ Small queries spend their time being planned on one thread, so each group of che
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from spendlens.queries import catalogue, plain_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = catalogue()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
@@ -22,19 +23,38 @@ JOINING = [
     "category_recommendations",
     "apply_discounts",
     "campaign_lift",
+    "holdout_trial_report",
 ]
 ON_SUPPLIED_DATA = ["quality_report", "clean_tables", "rfm_segments", "campaign_performance", "metrics_record"]
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+def check_plan(frame) -> None:
+    plan = plan_of(frame)
+    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def written_plans_are_checked_too():
+    """A job that stores its result ends in a mere file scan, so the plan of whatever gets written is checked."""
+    create = DataFrameWriter.__init__
+
+    def checked(writer, frame) -> None:
+        check_plan(frame)
+        create(writer, frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
 def check(spark, data_dir, name) -> None:
     result = QUERIES[name](spark, str(data_dir))
     if name in STATED:
         assert_matches_sql(result, data_dir, name)
     else:
         result.collect()
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in FORBIDDEN_OPERATORS if operator in plan]
+    check_plan(result)
 
 
 @pytest.fixture(scope="module")

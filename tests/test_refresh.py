@@ -6,14 +6,14 @@ from pathlib import Path
 import pytest
 
 from spendlens import cli
+from spendlens.operators.frames import as_report
 from spendlens.plans import analysis, preparation, refresh
-from spendlens.plans.tables import Warehouse
 from spendlens.queries.preparation import full_refresh, full_refresh_known_buyers, load_warehouse
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.store import Store
 from tests import sample_data
 from tests.sample_data import interaction, transaction, with_parties, write_folder
-from tests.support import assert_matches_sql, by_key, rows, sql_result
+from tests.support import assert_matches_sql, by_key, plain_csv, rows, sql_result
 
 
 def test_a_stopped_refresh_resumes_and_a_finished_one_changes_nothing(spark, rough_dir, tmp_path, monkeypatch):
@@ -61,13 +61,29 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_changes_nothing(spark, rou
     (folder,) = finished.locations(analysis.METRICS)
     (record,) = [json.loads(line) for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
     assert set(record["top_campaign"]) == {"campaign_id", "campaign_name", "revenue", "redemption_rate"}
+    assert {mart: len(plain_csv(tmp_path / "out" / "marts" / mart)) for mart in marts} == marts
+    side_outputs = {name: name for name in ("rfm_segments", "merchant_performance", "anomaly_counts")}
+    side_outputs |= {f"campaigns_by_{by}": f"campaigns_by_{by}" for by in ("category", "channel", "month", "segment")}
+    for report, query in (side_outputs | {"recommendation_counts": "recommendation_basis_counts"}).items():
+        assert_matches_sql(as_report(finished.read(f"reports/{report}")), equivalent, query)
+
+
+def test_a_refresh_redoes_the_jobs_whose_outputs_were_replaced_meanwhile(spark, tmp_path):
+    data_dir, output = write_folder(tmp_path / "in", with_parties(transactions=[transaction(1)])), tmp_path / "out"
+    summary = rows(full_refresh(spark, data_dir, output=str(output)))
+    audit = Store(spark, str(output)).folders(preparation.QUALITY_REPORT)
+    load_warehouse(spark, data_dir, output=str(output))
+    assert rows(full_refresh(spark, data_dir, output=str(output))) == summary
+    assert (5, "rfm_segments", "done", 1) in summary
+    assert Store(spark, str(output)).folders(preparation.QUALITY_REPORT) == audit
+    assert len(plain_csv(output / "marts" / "fact_transactions")) == 1
 
 
 def test_a_refused_load_ends_the_run_and_a_missing_defect_log_does_not(spark, tmp_path):
     tables = with_parties(transactions=[transaction(1, customer_id="Stranger")])
     data_dir, output = write_folder(tmp_path / "in", tables, side_tables=False), str(tmp_path / "out")
     summary = sorted(full_refresh(spark, data_dir, output=output).collect())
-    assert [row.status for row in summary] == ["done", "skipped", "done", "refused", *["skipped"] * 6]
+    assert [row.status for row in summary] == ["done", "done", "done", "refused", *["skipped"] * 6]
     assert [row.stored_rows for row in summary[1:]] == [0, 4, *[0] * 7]
     violations = Store(spark, output).read(preparation.REFERENCE_VIOLATIONS)
     assert rows(violations) == [("transactions", "customer_id", "Stranger", 1)]
@@ -110,7 +126,7 @@ def test_loads_are_all_or_nothing_and_jobs_run_alone_on_the_warehouse(spark, rou
     cli.main(["sql", statement, "--output", output])
     assert "|T1            |Low Engagement|" in capsys.readouterr().out
 
-    assert Warehouse(run("load_warehouse")).segments.isEmpty()
+    assert run("load_warehouse").read(analysis.STORED_SEGMENTS).isEmpty()
     exported = run("export_marts")
     assert len(rows(analysis.export_summary(exported))) == 6
     assert rows(exported.read("marts/fact_transactions"), "rfm_segment") == [("Unsegmented",)]

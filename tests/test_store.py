@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens.sources import scratch
+from spendlens.sources.files import Folder
 from spendlens.sources.store import MissingTableError, Store
 from tests.sample_data import ROUGH_TEXTS
-from tests.support import frame_of, rows
+from tests.support import frame_of, plain_csv, rows
 
 
 @pytest.fixture
@@ -58,6 +59,45 @@ def test_a_job_that_stops_publishes_nothing(spark, store):
         store.read("new")
 
 
+@pytest.mark.parametrize("moves_done", [0, 1, 2, 3], ids=["unlisted", "listed", "one archived", "one released"])
+def test_a_fixed_path_holds_one_whole_edition_also_after_a_stop(spark, store, tmp_path, monkeypatch, moves_done):
+    def publish(target, size):
+        with target.publish() as out:
+            for name in ("marts/a", "marts/b"):
+                out.replace(name, spark.range(size), "csv")
+
+    def sizes():
+        return [len(plain_csv(tmp_path / "marts" / name)) for name in "ab"]
+
+    def stop(*arguments):
+        if not next(allowed, False):
+            raise InterruptedError
+        move(*arguments)
+
+    publish(store, 2)
+    publish(store, 30)
+    assert sizes() == [30, 30]
+    move, allowed = Folder.move, iter([True] * moves_done)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stop)
+        publish(store, 400)
+    assert set(sizes()) <= {0, 30, 400}
+    current = 400 if moves_done else 30
+    assert reopened(store).read("marts/b").count() == current
+    reopened(store).release()
+    assert sizes() == [current, current]
+    publish(reopened(store), 5)
+    assert len(plain_csv(tmp_path / "marts")) == 10
+
+
+def test_the_list_of_folders_stays_short_after_many_appends(spark, store):
+    for number in range(27):
+        with store.publish() as out:
+            out.append("log", spark.range(number, number + (number % 3 > 0), numPartitions=1))
+    assert sorted(rows(store.read("log"))) == [(number,) for number in range(27) if number % 3]
+    assert sorted(store.folders("log").values()) == ["tier 0", "tier 0", "tier 1", "tier 1"]
+
+
 def test_the_latest_of_many_manifests_is_in_force(store):
     for number in range(12):
         with store.publish() as out:
