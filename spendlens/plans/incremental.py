@@ -3,7 +3,8 @@
 The ledger holds the winning record of every id, the one with the lowest ``row_seq`` so far. Purchases are
 partitioned by month; rejected winners lie in a partition of their own, where they keep out later copies.
 A delivery only adds files, unless one of its records displaces a stored one; then just the months that
-lose a record are rewritten. Deliveries may come in any order.
+lose a record are rewritten. Deliveries may come in any order. Files are sorted by id, so that a delivery reads
+only the row groups that can hold its ids.
 
 The changes table lists what each delivery added, and what that displaced. It shares the ledger's files.
 """
@@ -18,7 +19,7 @@ from spendlens.functions.literals import literal, literal_list
 from spendlens.operators import cleaning, segmentation
 from spendlens.operators.frames import stack, summarise
 from spendlens.operators.joins import lookup
-from spendlens.operators.sizing import fits_broadcast
+from spendlens.operators.sizing import fits_broadcast, never_broadcast
 from spendlens.plans.analysis import STORED_SEGMENTS
 from spendlens.plans.tables import CleanedTables
 from spendlens.settings import DEFAULTS, Settings, month_label
@@ -33,8 +34,12 @@ BUYERS = "ledger/buyers"
 _LATEST_CHANGES = "ledger/latest_changes"
 _PREVIOUS_SEGMENTS = "ledger/previous_segments"
 _MERGED = "merged_deliveries"
+_DIGESTS = "delivery_digests"
 _SCORED = "scored_deliveries"
 _REJECTED = "rejected"
+# Ids are grouped into ranges by what remains without so many of their last characters.
+_ID_CUTS = (2, 4, 6, 2**20)
+_MAX_ID_RANGES = 64
 _RESTATEMENT_SCHEMA = (
     "delivery string, month string, transactions bigint, revenue decimal(38,2), "
     "added_transactions bigint, added_revenue decimal(38,2)"
@@ -50,44 +55,62 @@ def monthly_deliveries(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 def load_delivery(
     store: Store, label: str, records: DataFrame, tables: CleanedTables, fill_cities: bool = True
 ) -> None:
-    """Clean a delivery against ``tables`` and merge it, unless one with that label has been merged.
+    """Clean a delivery against ``tables`` and merge it, unless the same records have been merged under that label.
 
-    Without ``fill_cities``, cities stay as delivered and the customers are not needed.
+    A delivery may come again with more records. Without ``fill_cities``, cities stay as delivered and the
+    customers are not needed.
     """
-    merged = store.note(_MERGED, [])
-    if label in merged:
+    merged, digests = store.note(_MERGED, []), store.note(_DIGESTS, {})
+    # Rows with one row_seq are copies of each other, so the numbers stand for the whole content.
+    digest = records.selectExpr("concat_ws(':', count(*), sum(CAST(xxhash64(row_seq) AS decimal(28,0))))").first()[0]
+    if digests.get(label) == digest:
         return
     judged = cleaning.with_clean_values(tables.judge(records))
     if fill_cities:
         judged = cleaning.backfill_city(judged, tables.customers, records)
     month = F.when(F.expr("reason IS NULL"), month_of("transaction_date")).otherwise(_REJECTED)
     arrivals = judged.withColumn("month", month).selectExpr(
-        *cleaning.TRANSACTION_COLUMNS, "row_seq", "month", f"{literal(label)} AS delivery"
+        *cleaning.TRANSACTION_COLUMNS, "row_seq", "month", f"{literal(label)} AS delivery", f"{len(merged)} AS merge_no"
     )
     with store.publish() as out:
         _add_to_ledger(out, _winners(out, arrivals, records.select("transaction_id")))
         out.set_note(_MERGED, [*merged, label])
+        out.set_note(_DIGESTS, digests | {label: digest})
+
+
+def id_ranges(ids: DataFrame) -> str:
+    """A SQL condition of a few ranges that covers every ``transaction_id``, and that a Parquet scan can skip by."""
+    cuts = ids.selectExpr("transaction_id AS id", f"explode(array({literal_list(_ID_CUTS)})) AS cut")
+    groups = summarise(cuts, "cut", "left(id, length(id) - cut) AS stem", low="min(id)", high="max(id)")
+    coarse_first = groups.orderBy(F.desc("cut")).take(_MAX_ID_RANGES + 1)
+    unfinished = coarse_first[-1].cut if len(coarse_first) > _MAX_ID_RANGES else None
+    finest = min({group.cut for group in coarse_first} - {unfinished}, default=None)
+    ranges = [(group.low, group.high) for group in coarse_first if group.cut == finest]
+    return " OR ".join(
+        ["false", *(f"transaction_id BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges)]
+    )
 
 
 def _winners(store: Snapshot, arrivals: DataFrame, delivered_ids: DataFrame) -> DataFrame:
     """The arrivals that are new or precede their id's stored record, which they carry as ``displaced``."""
-    stored = store.read(LEDGER) if LEDGER in store else arrivals.limit(0)
+    stored = store.read(LEDGER).where(id_ranges(delivered_ids)) if LEDGER in store else arrivals.limit(0)
     if fits_broadcast(delivered_ids):
         # A small delivery must not cost a shuffle of the whole ledger.
         stored = stored.join(F.broadcast(delivered_ids), "transaction_id", "left_semi")
     rivals = stored.selectExpr(
         "transaction_id", "struct(row_seq, month, customer_id, transaction_amount AS amount) AS displaced"
     )
-    return arrivals.join(rivals, "transaction_id", "left").where("displaced IS NULL OR row_seq < displaced.row_seq")
+    met = arrivals.join(never_broadcast(rivals), "transaction_id", "left")
+    return met.where("displaced IS NULL OR row_seq < displaced.row_seq")
 
 
 def _add_to_ledger(out: Draft, winners: DataFrame) -> None:
     out.withdraw(_LATEST_CHANGES)
-    out.write_partitions(_LATEST_CHANGES, winners, F.expr("month"))
+    out.write_partitions(_LATEST_CHANGES, winners, F.expr("month"), order=["transaction_id"])
     displacing = _displacing(out.read(_LATEST_CHANGES))
     if months := [month for (month,) in displacing.select("displaced.month").distinct().collect()]:
         remaining = out.read(LEDGER, months).join(displacing.select("transaction_id"), "transaction_id", "left_anti")
-        out.write_partitions(LEDGER, remaining, F.expr("month"), replacing=months)
+        out.write_partitions(LEDGER, remaining, F.expr("month"), replacing=months, order=["transaction_id"])
     out.adopt(LEDGER, _LATEST_CHANGES)
     out.adopt(CHANGES, _LATEST_CHANGES)
 
@@ -126,12 +149,14 @@ def restatements(store: Snapshot) -> DataFrame:
 
 
 def refresh_segments(store: Store, settings: Settings = DEFAULTS) -> None:
-    """Add the deliveries merged since the last refresh to the buyers' histories, and score everybody anew."""
-    merged = store.note(_MERGED, [])
-    pending = merged[store.note(_SCORED, 0) :]
-    if not pending:
+    """Add the deliveries merged since the last refresh to the buyers' histories, and score everybody anew.
+
+    If they only complete the delivery that was scored last, changes go on being measured from before that one.
+    """
+    merged, scored = store.note(_MERGED, []), store.note(_SCORED, 0)
+    if scored == len(merged):
         return
-    changes = store.read(CHANGES).where(f"delivery IN ({literal_list(pending)})")
+    changes = store.read(CHANGES).where(f"merge_no >= {scored}")
     buyers = segmentation.histories(_purchases(changes))
     if BUYERS in store:
         buyers = summarise(stack([store.read(BUYERS), buyers]), "customer_id", **segmentation.COMBINED_HISTORY)
@@ -139,8 +164,8 @@ def refresh_segments(store: Store, settings: Settings = DEFAULTS) -> None:
         buyers = _recount_losers(buyers, changes, stored_purchases(store))
 
     with store.publish() as out:
-        out.withdraw(_PREVIOUS_SEGMENTS)
-        if STORED_SEGMENTS in out:
+        if STORED_SEGMENTS in out and not (scored and set(merged[scored:]) == {merged[scored - 1]}):
+            out.withdraw(_PREVIOUS_SEGMENTS)
             out.adopt(_PREVIOUS_SEGMENTS, STORED_SEGMENTS)
         measures = segmentation.with_recency(out.replace(BUYERS, buyers), settings.end)
         out.replace(STORED_SEGMENTS, segmentation.score(measures).select(*segmentation.COLUMNS))

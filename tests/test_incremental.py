@@ -93,3 +93,26 @@ def test_refreshed_segments_equal_those_scored_from_scratch(spark, arrived_by, t
         assert_same_rows(live.incremental_rfm_refresh(spark, everything, output=str(tmp_path)).collect(), expected)
     stored = Store(spark, str(tmp_path)).read(analysis.STORED_SEGMENTS)
     assert_matches_sql(as_report(stored), everything, "rfm_segments")
+
+
+@pytest.mark.parametrize("query", [live.incremental_transaction_load, live.incremental_rfm_refresh])
+def test_a_second_run_takes_in_the_rest_of_a_partly_loaded_month(spark, tmp_path, query):
+    records = [
+        transaction(seq, f"2026-0{1 + seq % 5}-01", 10.0 * seq, customer_id=f"C{seq % 7}", load_date=day)
+        for seq, day in enumerate([date(2026, 6, 5)] * 9 + [date(2026, 7, 5)] * 9 + [date(2026, 7, 20)] * 9, 1)
+    ]
+    records.append(transaction(0, transaction_id="T12", load_date=date(2026, 7, 21)))
+    part, whole = (write_folder(tmp_path / str(n), with_parties(transactions=records[:n])) for n in (18, 28))
+    query(spark, part, output=str(tmp_path / "out"))
+    assert rows(query(spark, whole, output=str(tmp_path / "out"))) == rows(query(spark, whole))
+    assert incremental.stored_purchases(Store(spark, str(tmp_path / "out"))).count() == 27
+
+
+@pytest.mark.parametrize("numbers", [[], [17, 40_000, *range(99_000, 99_300)], range(0, 100_000, 700)])
+def test_id_ranges_cover_a_delivery_and_little_else(spark, numbers):
+    ledger = spark.range(100_000).selectExpr("id", "format_string('T%07d', id) AS transaction_id")
+    covered = {
+        number for (number,) in rows(ledger.where(incremental.id_ranges(ledger.where(ledger.id.isin(*numbers)))), "id")
+    }
+    assert covered >= set(numbers)
+    assert isinstance(numbers, range) or covered == set(numbers)
