@@ -41,14 +41,17 @@ class Batch(CleanedTables):
     """The clean tables of one micro-batch, in which an id from an earlier batch has no first record."""
 
     def __init__(self, rows: DataFrame, feeds: Sequence[str], static: CleanedTables):
-        arrived = rows.where("known_id IS NULL")
+        arrived = rows.where("repeated_id IS NULL")
         records = {feed: arrived.where(f"feed = '{feed}'").select(*schemas.raw_columns(feed)) for feed in feeds}
         super().__init__(ChainMap(records, static.raw), static.settings)
         self._rows = rows
 
     def _known_ids(self, feed: str) -> DataFrame:
-        known = self._rows.where(f"feed = '{feed}' AND known_id IS NOT NULL")
-        return known.selectExpr(f"known_id AS {schemas.PRIMARY_KEYS[feed]}")
+        """The ids that the stream has seen more often than this batch holds them."""
+        key = schemas.PRIMARY_KEYS[feed]
+        rows = self._rows.where(f"feed = '{feed}'")
+        earlier = summarise(rows, f"coalesce(repeated_id, {key}) AS {key}", sightings="sum(coalesce(sightings, -1))")
+        return earlier.where("sightings > 0").select(key)
 
     def first_records(self, dataset: str, records: DataFrame) -> DataFrame:
         firsts = super().first_records(dataset, records)
@@ -100,7 +103,7 @@ def start(
     """
     with _stream_options(store.spark, partitions):
         return (
-            _records_and_known_ids(store.spark, landing, job.feeds)
+            _records_and_repeated_ids(store.spark, landing, job.feeds)
             .writeStream.outputMode("update")
             .foreachBatch(partial(_apply_batch, job, static, store))
             .option("checkpointLocation", store.folder / f"_streams/{job.name}")
@@ -109,18 +112,16 @@ def start(
         )
 
 
-def _records_and_known_ids(spark: SparkSession, landing: str, feeds: Sequence[str]) -> DataFrame:
-    """All records of the feeds, and a row with a ``known_id`` for each id that an earlier batch also had."""
+def _records_and_repeated_ids(spark: SparkSession, landing: str, feeds: Sequence[str]) -> DataFrame:
+    """All records of the feeds, and for each ``repeated_id`` of a batch a row with its ``sightings`` so far."""
     records = stack(
         spark.readStream.schema(schemas.raw_schema(feed))
         .parquet(feed_folder(landing, feed), recursiveFileLookup=True)
         .selectExpr("*", f"'{feed}' AS feed", f"{schemas.PRIMARY_KEYS[feed]} AS id")
         for feed in feeds
     )
-    # In a stream, the current timestamp is that of the batch, and a replayed batch keeps its own.
-    stamped = records.selectExpr("feed", "id", "current_timestamp() AS batch_time")
-    sightings = summarise(stamped, "feed", "id", earliest="min(batch_time)", latest="max(batch_time)")
-    return stack([records.drop("id"), sightings.where("earliest != latest").selectExpr("feed", "id AS known_id")])
+    repeated = summarise(records, "feed", "id AS repeated_id", sightings="count(*)").where("sightings > 1")
+    return stack([records.drop("id"), repeated])
 
 
 def _apply_batch(job: FeedJob, static: CleanedTables, store: Store, rows: DataFrame, batch_id: int) -> None:

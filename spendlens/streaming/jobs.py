@@ -1,33 +1,25 @@
 """The streaming jobs. Late records count on their own date however late they are, and copies never count."""
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spendlens.concurrency import concurrently
-from spendlens.functions.dates import month_of
 from spendlens.functions.literals import literal
 from spendlens.operators import anomalies, attribution, campaigns, recommendations, segmentation
-from spendlens.operators.frames import stack, summarise
+from spendlens.operators.frames import first_per_group, stack, summarise
+from spendlens.operators.joins import lookup
 from spendlens.operators.revenue import SALES
-from spendlens.operators.sizing import shuffle_partitions
 from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import INTERACTIONS, TRANSACTIONS
-from spendlens.settings import Settings, month_label
-from spendlens.sources.scratch import materialize, materialize_all
+from spendlens.sources.scratch import materialize_all
 from spendlens.sources.store import Draft, Snapshot, Store
 from spendlens.streaming.feeds import Batch, FeedJob
 
 
-def _with_stored(out: Draft, table: str, new: DataFrame, partitions: list[str] | None = None) -> DataFrame:
-    """The rows of a stored table, or of some of its partitions, together with ``new`` ones."""
-    return stack([out.read(table, partitions).select(*new.columns), new]) if table in out else new
-
-
-def _labels(rows: DataFrame, partition: Column) -> list[str]:
-    """The partitions that ``rows`` fall into."""
-    return [str(label) for (label,) in rows.select(partition).distinct().collect()]
+def _with_stored(out: Draft, table: str, new: DataFrame) -> DataFrame:
+    """The rows of a stored table together with ``new`` ones."""
+    return stack([out.read(table).select(*new.columns), new]) if table in out else new
 
 
 class CleanTransactions(FeedJob):
@@ -74,27 +66,23 @@ class CampaignPerformance(FeedJob):
 
 
 class CustomerActivity(FeedJob):
-    """Keeps each buyer's history per category, in hash buckets of which a batch rewrites those it touches."""
+    """Keeps each buyer's history per category. A batch writes only what it adds, and readers total that up."""
 
     name = "customer_activity"
-    _BUCKETS = "customer_activity_buckets"
+    _KEYS = ("customer_id", "category")
 
     def update(self, batch: Batch, out: Draft) -> None:
-        buckets = out.note(self._BUCKETS, shuffle_partitions(batch.purchases.sparkSession))
-        out.set_note(self._BUCKETS, buckets)
-        bucket = F.expr(f"pmod(hash(customer_id), {buckets})")
-        keys = ("customer_id", "category")
-
-        new = materialize(summarise(batch.purchases, *keys, **segmentation.HISTORY))
-        touched = _labels(new, bucket)
-        # Shuffling by the bucket's own hash gives each task one bucket, and so one file, to write.
-        rows = _with_stored(out, self.table, new, touched).repartition(buckets, "customer_id")
-        out.write_partitions(self.table, summarise(rows, *keys, **segmentation.COMBINED_HISTORY), bucket, touched)
+        out.append(
+            self.table, self._totals(summarise(batch.purchases, *self._KEYS, **segmentation.HISTORY)), self._totals
+        )
 
     def result(self, store: Snapshot) -> DataFrame:
-        counts = store.read(self.table).selectExpr("*", "frequency AS purchases")
+        counts = self._totals(store.read(self.table)).selectExpr("*", "frequency AS purchases")
         return recommendations.favourites(counts, **segmentation.COMBINED_HISTORY)
 
+    def _totals(self, histories: DataFrame) -> DataFrame:
+        return summarise(histories, *self._KEYS, **segmentation.COMBINED_HISTORY)
+
 
 class AmountAlerts(FeedJob):
     """Appends an alert for each purchase from ``live_from`` on that lies above a fence set from earlier ones."""
@@ -123,7 +111,7 @@ class AmountAlerts(FeedJob):
 class RedemptionMatches(FeedJob):
     """Keeps the purchase that followed each redemption, and revises a match when a better one arrives.
 
-    Matches and campaign purchases are stored by month, and a batch rematches only the months that it can affect.
+    A batch writes only its own redemptions and the matches that its purchases offer, and readers take the best.
     """
 
     name = "redemption_matches"
@@ -133,38 +121,39 @@ class RedemptionMatches(FeedJob):
     def __init__(self, within_days: int = 7):
         self._within_days = within_days
 
-    def _month(self, day: str, settings: Settings) -> Column:
-        """The partition for a day. Days that no purchase can follow share those at the window's two ends."""
-        earliest = settings.start - timedelta(days=self._within_days)
-        return month_of(f"least(greatest({day}, {literal(earliest)}), {literal(settings.end)})")
-
     def update(self, batch: Batch, out: Draft) -> None:
         redeemed = batch.interactions.where("redeemed = 1 AND interaction_date IS NOT NULL")
         bought = batch.purchases.where("campaign_id IS NOT NULL")
         redemptions, purchases = materialize_all(
             redeemed.select(*attribution.REDEMPTION_COLUMNS), bought.select(*attribution.MATCH_COLUMNS)
         )
-        out.write_partitions(self._PURCHASES, purchases, month_of("transaction_date"))
-
-        reach = f"explode(sequence(transaction_date - {self._within_days}, transaction_date)) AS interaction_date"
-        month = self._month("interaction_date", batch.settings)
-        touched = _labels(stack([redemptions.select("interaction_date"), purchases.selectExpr(reach)]), month)
-        candidates = out.read(self._PURCHASES, self._months_after(touched, batch.settings))
-        affected = _with_stored(out, self.table, redemptions, touched)
-        matches = attribution.match_redemptions(affected, candidates, self._within_days)
-        out.write_partitions(self.table, matches, month, replacing=touched)
-
-    def _months_after(self, redemption_months: list[str], settings: Settings) -> list[str]:
-        """The months whose purchases can match a redemption from one of the given months."""
-
-        def can_match(month: str) -> bool:
-            earliest = date.fromisoformat(f"{month}-01") - timedelta(days=self._within_days)
-            return any(month_label(earliest) <= redeemed <= month for redeemed in redemption_months)
-
-        return [month for month in settings.months if can_match(month)]
+        out.append(self._PURCHASES, purchases)
+        days = self._within_days
+        sales = _related(out.read(self._PURCHASES), "transaction_date", redemptions, "interaction_date", (0, days))
+        matches = [attribution.match_redemptions(redemptions, sales, days)]
+        if self.table in out:
+            earlier = _related(out.read(self.table), "interaction_date", purchases, "transaction_date", (-days, 0))
+            offered = attribution.match_redemptions(earlier.select(*redemptions.columns).distinct(), purchases, days)
+            matches.append(offered.where("transaction_id IS NOT NULL"))
+        out.append(self.table, stack(matches), self._best)
 
     def result(self, store: Snapshot) -> DataFrame:
-        return store.read(self.table).drop("interaction_date")
+        return self._best(store.read(self.table)).drop("interaction_date")
+
+    @staticmethod
+    def _best(matches: DataFrame) -> DataFrame:
+        return first_per_group(matches, ["interaction_id"], "days_to_purchase NULLS LAST, transaction_id")
+
+
+def _related(stored: DataFrame, stored_day: str, new: DataFrame, new_day: str, reach: tuple[int, int]) -> DataFrame:
+    """The stored rows of the customers and campaigns in ``new``, from the days within ``reach`` of its days."""
+    number = f"unix_date({new_day})"
+    first, last = summarise(new, first=f"min({number}) + {reach[0]}", last=f"max({number}) + {reach[1]}").first()
+    if first is None:
+        return stored.limit(0)
+    in_time = stored.where(f"{stored_day} BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})")
+    keys = ["customer_id", "campaign_id"]
+    return lookup(in_time, new.select(*keys).distinct(), keys, "left_semi", spread_by=stored.columns[0])
 
 
 ALL = (CleanTransactions, DailyRevenue, CampaignPerformance, CustomerActivity, AmountAlerts, RedemptionMatches)

@@ -1,50 +1,63 @@
 """Backfilling a streaming job from stored raw tables, through the same code that handles live arrivals."""
 
+import uuid
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from spendlens.concurrency import concurrently
 from spendlens.functions.literals import literal_list
 from spendlens.operators.frames import summarise
+from spendlens.operators.joins import lookup
 from spendlens.operators.sizing import task_count
 from spendlens.plans.tables import CleanedTables
+from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
 from spendlens.streaming import feeds
 
 _CUT_ACCURACY = 100
-_GREATEST_SEQ = 2**63 - 1
 
 
 def replay(job: feeds.FeedJob, tables: CleanedTables, store: Store, batches: int = 3) -> DataFrame:
     """Deliver the raw feeds of ``tables`` to ``job`` in ``batches`` of rising ``row_seq``, and return its result.
 
     The job stops after each delivery and restarts from its checkpoint for the next, as it does on a schedule.
-    The deliveries are kept in ``store``, so a replay that is run again goes on where it stopped.
+    The deliveries are kept in ``store``, so a replay that is run again delivers just the records that they lack,
+    whether it had stopped or the raw tables have grown.
     """
-    landing, plan = f"_landing/{job.name}", f"replay/{job.name}"
-    if store.note(plan) is None:
-        ends = concurrently(store.spark, (partial(_batch_ends, tables.raw[feed], batches) for feed in job.feeds))
-        with store.publish() as out:
-            out.set_note(plan, [dict(zip(job.feeds, batch, strict=True)) for batch in zip(*ends, strict=True)])
-    batch_ends = store.note(plan)
+    landing = f"_landing/{job.name}"
     partitions = max(task_count(tables.raw[feed]) for feed in job.feeds)
 
-    def deliver(feed: str, number: int) -> None:
-        folder = f"{feeds.feed_folder(landing, feed)}/{number}"
-        if not store.folder.has(f"{folder}/_SUCCESS"):
-            records = tables.raw[feed].where(f"row_seq <= {batch_ends[number][feed]}")
-            fresh = records.where(f"row_seq > {batch_ends[number - 1][feed]}") if number else records
-            fresh.write.mode("append").parquet(store.folder / folder)
-
-    for number in range(len(batch_ends)):
-        concurrently(store.spark, (partial(deliver, feed, number) for feed in job.feeds))
+    def catch_up() -> None:
         feeds.start(job, store.folder / landing, tables, store, partitions).awaitTermination()
+
+    def plan(feed: str) -> list[DataFrame]:
+        records, folder = tables.raw[feed], feeds.feed_folder(landing, feed)
+        if not store.folder.has(f"{folder}/0"):
+            return _in_batches(records, batches) or [records]
+        landed = store.spark.read.schema("row_seq bigint").parquet(store.folder / folder, recursiveFileLookup=True)
+        lacking = lookup(records, landed.distinct(), "row_seq", "left_anti", spread_by="spark_partition_id()")
+        return _in_batches(materialize(lacking), batches)
+
+    def deliver(feed: str, records: DataFrame) -> None:
+        arriving, folder = f"{landing}/_arriving/{uuid.uuid4().hex}", feeds.feed_folder(landing, feed)
+        records.write.parquet(store.folder / arriving)
+        store.folder.move(arriving, f"{folder}/{sum(1 for _ in store.folder.names(f'{folder}/*'))}")
+
+    plans = concurrently(store.spark, (partial(plan, feed) for feed in job.feeds))
+    for number in range(max(1, *map(len, plans))):
+        due = [(feed, own[number]) for feed, own in zip(job.feeds, plans, strict=True) if number < len(own)]
+        concurrently(store.spark, (partial(deliver, *delivery) for delivery in due))
+        catch_up()
     return job.result(store)
 
 
-def _batch_ends(records: DataFrame, batches: int) -> list[int]:
-    """The last ``row_seq`` of each of ``batches`` ranges of about equal size."""
+def _in_batches(records: DataFrame, batches: int) -> list[DataFrame]:
+    """``records`` in ranges of ``row_seq`` of about equal size, or in none if there are no records."""
     fractions = literal_list(number / batches for number in range(1, batches + 1))
     ends = summarise(records, ends=f"percentile_approx(row_seq, array({fractions}), {_CUT_ACCURACY})").first().ends
-    return [*(ends or [0] * batches)[:-1], _GREATEST_SEQ]
+    if ends is None:
+        return []
+    up_to = ["false", *(f"row_seq <= {end}" for end in ends[:-1]), "true"]
+    return [records.where(f"NOT {earlier} AND {this}") for earlier, this in pairwise(up_to)]

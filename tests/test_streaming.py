@@ -118,3 +118,23 @@ def test_a_stream_that_keeps_running_can_be_continued_from_the_command_line(spar
         ("C1", date(2026, 3, 1), 2),
         ("C2", date(2026, 1, 10), 1),
     ]
+
+
+def test_a_replay_that_is_run_again_delivers_the_records_that_came_since(spark, tmp_path):
+    records = [transaction(2), transaction(4), transaction(3), transaction(9, transaction_id="T2"), transaction(10)]
+    for arrived, expected in ((2, 2), (5, 4)):
+        tables = tables_of(spark, transactions=records[:arrived])
+        result = replay(jobs.DailyRevenue(), tables, Store(spark, str(tmp_path)), batches=2)
+        assert rows(result, "transactions") == [(expected,)]
+
+
+@pytest.mark.parametrize("job", [jobs.CustomerActivity(), jobs.RedemptionMatches()], ids=lambda job: job.name)
+def test_a_small_batch_writes_little_however_much_is_stored(spark, deliver, job):
+    history = {
+        "transactions": [transaction(seq, customer_id=f"C{seq}", campaign_id="K1") for seq in range(2, 500)],
+        "campaign_interactions": [interaction(seq, day="2026-01-20" if seq else "2026-01-09") for seq in range(500)],
+    }
+    before = deliver(job, **history).locations(job.table)
+    after = deliver(job, transactions=[transaction(500, campaign_id="K1")]).locations(job.table)
+    assert after[:-1] == before
+    assert spark.read.parquet(after[-1]).count() == 1
