@@ -4,12 +4,16 @@ A line is indexed by ``max_edits + 1`` segments, each under its number and the l
 hold one of them unedited at nearly the same place, so every line probes a handful of substrings for each length
 that a partner could have. Keys travel as packed hashes, and text is fetched only for the lines that meet a
 different line under some key. Those are verified in tiles of bounded size.
+
+Lines made from one template crowd under the keys of its fixed parts. Such a bucket is partitioned once more, by
+what remains of its lines without their common beginning and end, which has no bearing on their distances.
 """
 
 from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,9 @@ from spendlens.llm.core.blocks import Block, Question, ShardedTable
 from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity
 from spendlens.llm.core.staging import Staging, keep
-from spendlens.llm.core.tasks import Columns, map_tasks, slices
+from spendlens.llm.core.tasks import Columns, map_slices, map_tasks, slices
 from spendlens.llm.edit_distance import probes, within_edits
-from spendlens.operators.frames import first_per_group, summarise
+from spendlens.operators.frames import first_per_group, stack, summarise
 from spendlens.operators.joins import lookup
 
 _BLOCK_BYTES = 16 * 2**20
@@ -39,7 +43,7 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-@cache
+@lru_cache(maxsize=3)
 def _powers(bits: int) -> tuple[np.ndarray, np.uint64]:
     """The first ``2 ** bits`` powers of the hash's base, and the inverse of the last of them."""
     powers = np.cumprod(np.full(2**bits, GOLDEN))
@@ -54,10 +58,8 @@ def _substring_hashes(text: str, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return (sums[ends] - sums[starts]) * powers[-1 - starts] * inverse
 
 
-def _keys(
-    lines: Sequence[str], line_ids: Sequence[bytes], max_edits: int, min_length: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each line, first that of the whole line and then its probes, and how many each line has."""
+def _probe_keys(lines: Sequence[str], max_edits: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A row for each line with the key of each of ``probes``, and one with whether that partner is long enough."""
     shorter, segment, shift = np.array(probes(max_edits)).T
     lengths = np.array([len(line) for line in lines], np.int64)
     partner_lengths = lengths[:, None] - shorter
@@ -65,14 +67,17 @@ def _keys(
     origins = offsets_of(lengths)[:-1, None] + shift
     starts, ends = ((origins + (segment + side) * partner_lengths // (max_edits + 1)) * usable for side in (0, 1))
     labels = (partner_lengths * (max_edits + 1) + segment).view(np.uint64)
-    segments = mix(_substring_hashes("".join(lines), starts, ends) ^ labels * GOLDEN)
-    whole = np.frombuffer(b"".join(line_ids), np.uint64)[::2]
-    return np.column_stack([whole, segments])[np.insert(usable, 0, True, axis=1)], 1 + usable.sum(axis=1)
+    return mix(_substring_hashes("".join(lines), starts, ends) ^ labels * GOLDEN), usable
+
+
+def _own_segments(max_edits: int) -> list[bool]:
+    """Whether each of ``probes`` is one of the line's own segments, under which it is indexed."""
+    return [probe.shorter == probe.shift == 0 for probe in probes(max_edits)]
 
 
 def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int) -> Block:
-    """The lines of some documents that are not blank, with their keys."""
-    counts, numbers, line_ids, keys = [], [], [], []
+    """The lines of some documents that are not blank, each with a key for the whole of it and then its probes."""
+    counts, numbers, line_ids, keys, key_counts = [], [], [], [], []
     for part in slices([docs]):
         lines = []
         for text in part["text"].cast(pa.large_binary()).fill_null(b"").to_pylist():
@@ -80,23 +85,23 @@ def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int) -> Block:
             counts.append(len(filled))
             numbers.extend(filled)
             lines.extend(filled.values())
-        digests = list(map(xxhash.xxh3_128_digest, lines))
-        line_ids.append(b"".join(digests))
-        keys.append(_keys([line.decode(errors="replace") for line in lines], digests, max_edits, min_length))
+        line_ids.append(b"".join(map(xxhash.xxh3_128_digest, lines)))
+        probing, usable = _probe_keys([line.decode(errors="replace") for line in lines], max_edits, min_length)
+        whole = np.frombuffer(line_ids[-1], np.uint64)[::2]
+        keys.append(np.column_stack([whole, probing])[np.insert(usable, 0, True, axis=1)])
+        key_counts.append(1 + usable.sum(axis=1))
     return {
         "documents_bytes": blocks.freeze(docs.select(["identity"])),
         "lines": np.array(counts, np.int64),
         "line_no": np.array(numbers, np.int64),
         "line_id_bytes": np.frombuffer(b"".join(line_ids), np.uint8),
-        "key_hash": np.concatenate([hashes for hashes, _ in keys]),
-        "keys": np.concatenate([per_line for _, per_line in keys]),
+        "key_hash": np.concatenate(keys),
+        "keys": np.concatenate(key_counts),
     }
 
 
 def _is_segment(block: Block, max_edits: int) -> np.ndarray:
-    """Whether each key is one of its line's own segments, under which the line is indexed."""
-    own = [False, *(probe.shorter == probe.shift == 0 for probe in probes(max_edits))]
-    return np.array(own)[places(block["keys"])]
+    return np.array([False, *_own_segments(max_edits)])[places(block["keys"])]
 
 
 def _met_lines(_: int, block: Block, answers: list[Block], max_edits: int) -> Columns:
@@ -160,24 +165,75 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator
     links = set()
     for _, tile in groupby(rows, itemgetter(0, 1)):
         _, _, line_ids, lines, indexed = zip(*tile, strict=True)
-        texts = [line.strip().decode(errors="replace") for line in lines]
-        links.update((line_ids[a], line_ids[b]) for a, b in spanning_links(texts, indexed, max_edits))
+        if len(lines) > 1 and any(indexed):
+            links.update((line_ids[a], line_ids[b]) for a, b in spanning_links(lines, indexed, max_edits))
     yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
 
-def _links(staging: Staging, texts: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
-    """Links ``a`` and ``b`` that connect all similar ones of the distinct ``lines``."""
-    wanted = summarise(
-        lines.where("size(keys) > 0"), "first.identity", lines="collect_list(struct(first.line_no, line_id, keys))"
-    )
+def _entries(staging: Staging, texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each ``key`` of each of the distinct ``lines``, with the trimmed ``line`` fetched from its first document."""
+    entry = "struct(first.line_no, line_id, keys)"
+    wanted = summarise(lines.where("size(keys) > 0"), "first.identity", lines=f"collect_list({entry})")
     holders = first_per_group(texts.join(wanted.hint("merge"), "identity"), ["identity"], "identity")
-    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)").selectExpr(
-        "line_id", "keys", "binary(parts[line_no]) AS line"
+    line = r"make_valid_utf8(btrim(parts[line_no], ' \t\r\u000B\u000C')) AS line"
+    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)").selectExpr("line_id", "keys", line)
+    return staging.stage(fetched).selectExpr("line_id", "line", "inline(keys)")
+
+
+def _crowded(staging: Staging, entries: DataFrame) -> DataFrame:
+    """The keys whose lines fill several ``chunks``."""
+    sizes = summarise(entries, "key", chunks=f"ceil(count(*) / {_LINES_PER_CHUNK})")
+    return staging.stage(sizes.where("chunks > 1"))
+
+
+def _margins(buckets: pa.RecordBatch, max_edits: int) -> Columns:
+    """How much all lines of a bucket have in common at each end, as far as that leaves a character per segment."""
+    spare = buckets["shortest"].to_numpy() - max_edits - 1
+    heads, tails = (
+        [len(commonprefix(pair)) for pair in buckets[side].to_pylist()] for side in ("forwards", "backwards")
+    )
+    heads = np.minimum(heads, spare)
+    return {"key": buckets["key"], "head": heads, "tail": np.minimum(tails, spare - heads)}
+
+
+def _inner_keys(entries: pa.RecordBatch, max_edits: int) -> Columns:
+    keys, usable = _probe_keys(entries["line"].to_pylist(), max_edits, max_edits + 1)
+    rows, probe = np.nonzero(usable)
+    return {
+        "line_id": entries["line_id"].take(rows),
+        "line": entries["line"].take(rows),
+        "key": keys[usable].view(np.int64) ^ mix(entries["key"].to_numpy().view(np.uint64))[rows].view(np.int64),
+        "indexed": entries["indexed"].to_numpy(zero_copy_only=False)[rows] & np.array(_own_segments(max_edits))[probe],
+    }
+
+
+def _partitioned_again(staging: Staging, entries: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
+    """``entries`` in which those of ``crowded`` keys have given way to the probes of their lines' varying parts."""
+    inside, outside = (lookup(entries, crowded, "key", how, spread_by="line_id") for how in ("left_semi", "left_anti"))
+    # What the first and the last line in sorted order have in common, all lines have.
+    extremes = summarise(
+        inside,
+        "key",
+        forwards="array(min(line), max(line))",
+        backwards="array(min(reverse(line)), max(reverse(line)))",
+        shortest="min(length(line))",
+    )
+    margins = staging.stage(
+        map_slices(extremes, partial(_margins, max_edits=max_edits), "key bigint, head int, tail int")
     )
-    entries = staging.stage(fetched).selectExpr("line_id", "line", "inline(keys)")
-    sizes = staging.stage(summarise(entries, "key", chunks=f"ceil(count(*) / {_LINES_PER_CHUNK})").where("chunks > 1"))
-    # A large bucket is cut into chunks, and each pair of chunks is a tile of its own.
-    chunked = lookup(entries, sizes, "key", spread_by="line_id").selectExpr(
+    varying = F.expr("substring(line, head + 1, length(line) - head - tail)")
+    stripped = lookup(entries, margins, "key", "inner", spread_by="line_id").withColumn("line", varying)
+    schema = "line_id binary, line string, key bigint, indexed boolean"
+    return stack([outside, staging.stage(map_slices(stripped, partial(_inner_keys, max_edits=max_edits), schema))])
+
+
+def _links(staging: Staging, entries: DataFrame, max_edits: int) -> DataFrame:
+    """Links ``a`` and ``b`` that connect all similar lines that meet under some key."""
+    if not (crowded := _crowded(staging, entries)).isEmpty():
+        entries = _partitioned_again(staging, entries, crowded, max_edits)
+        crowded = _crowded(staging, entries)
+    # A bucket that is still crowded is cut into chunks, and each pair of chunks is a tile of its own.
+    chunked = lookup(entries, crowded, "key", spread_by="line_id").selectExpr(
         "*",
         "pmod(xxhash64(line_id), coalesce(chunks, 1)) AS own",
         "explode(sequence(0, coalesce(chunks, 2) - 1)) AS other",
@@ -209,7 +265,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16)
             "place", F.struct("identity", "line_no")
         )
         lines = staging.stage(summarise(occurrences, "line_id", first="min(place)", keys="first(keys)"))
-        labels = connected_components(staging, _links(staging, texts, lines, max_edits))
+        labels = connected_components(staging, _links(staging, _entries(staging, texts, lines), max_edits))
         labelled = lines.join(labels.withColumnRenamed("node", "line_id").hint("merge"), "line_id", "left")
         classes = staging.stage(labelled.select("line_id", "first", "component"))
         firsts = staging.stage(summarise(classes.where("component IS NOT NULL"), "component", kept="min(first)"))

@@ -1,6 +1,7 @@
 """The segment join against the edit distance of every pair of lines."""
 
 import random
+import string
 from itertools import combinations
 
 import pytest
@@ -75,6 +76,22 @@ def test_edits_at_both_ends_of_a_very_long_line_and_a_line_in_every_document(spa
     assert rows(found.where("n_removed = 0"), "doc_id") == [(1,), (3,), (4,)]
 
 
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    draw, crowded, find = random.Random(2), [], line_dedup._crowded
+    names = ["".join(draw.choices(string.ascii_lowercase, k=12)) for _ in range(5000)]
+    names += [f"{names[7][1:]}é", names[8][:5] + names[8][6:]]
+    values = [(n, f"This page was last changed by {name}; write to us if it is wrong.") for n, name in enumerate(names)]
+
+    def counting(*arguments):
+        crowded.append((keys := find(*arguments)).count())
+        return keys
+
+    monkeypatch.setattr(line_dedup, "_crowded", counting)
+    found = line_dedup.deduplicate_lines(documents(spark, values)).where("n_removed > 0")
+    assert rows(found, "doc_id", "removed.kept_doc_id") == [(5000, [7]), (5001, [8])]
+    assert crowded[0] > crowded[1] == 0
+
+
 @pytest.mark.parametrize("values", [[], [(1, " \n")]], ids=["no rows", "no lines"])
 def test_nothing_to_compare(spark, values):
     assert rows(line_dedup.deduplicate_lines(documents(spark, values)), "doc_id", "text") == values
