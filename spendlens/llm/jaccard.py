@@ -1,19 +1,17 @@
 """An exact Jaccard self-join on word shingles, by a grouped prefix join.
 
-With all shingles in one order, two similar sets must share a token within a short prefix of each. Documents
-with the same prefix and the same size behave alike in every filter, so they are collapsed into one group. Pairs
-of groups that share a prefix token are filtered by size and position; only then are they expanded into their
-members, whose full sets are fetched and compared.
+With all shingles in one order, two similar sets must share some tokens within a short prefix of each. Documents
+with the same prefix and the same size behave alike in every filter, so they are collapsed into one group. Groups
+that share too few prefix tokens with all others drop out, and pairs of the rest are filtered by size and position.
+Only then are they expanded into their members, whose full sets are fetched and compared.
 
 Shingles are compared by 64-bit hash and whole sets by 128-bit hash. Words lie between ASCII white space, with A
 to Z lower-cased. A text with fewer words than a shingle has one shingle; one with none links with nothing.
 """
 
-from __future__ import annotations
-
 import math
 from fractions import Fraction
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,31 +20,39 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.core.arrays import HashIndex, lists
+from spendlens.llm.core.arrays import lists
 from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity, repeat_documents
 from spendlens.llm.core.staging import Staging, keep
 from spendlens.llm.core.tasks import Columns, map_slices
-from spendlens.llm.shingles import frequent_shingles, shingle_sets
+from spendlens.llm.shingles import Shingles, estimate_order
 from spendlens.operators.frames import first_per_group, stack, summarise
 from spendlens.operators.joins import lookup
 
-_FREQUENT_SHINGLES = 2**19
 _GROUPS_PER_SLICE = 256
-
-
-@lru_cache(maxsize=1)
-def _order(frequent: Broadcast) -> HashIndex:
-    return HashIndex(frequent.value)
+_SETS_PER_GROUP = 256
+_OVERLAP_PER_WITNESS = 32
 
 
 def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return lists(np.concatenate(arrays), np.array([len(array) for array in arrays]))
 
 
-def _signatures(docs: pa.RecordBatch, width: int, threshold: Fraction, frequent: Broadcast) -> Columns:
-    sets = shingle_sets(docs["text"], width, _order(frequent))
-    prefixes = [tokens[: len(tokens) - math.ceil(threshold * len(tokens)) + 1] for tokens in sets]
+def _witnesses(size: int, threshold: Fraction) -> int:
+    """How many tokens a set's prefix must share with that of a similar set that is no smaller.
+
+    One would do, but a long text shares one with some other by chance. Each further one costs one token of prefix.
+    """
+    return 1 + math.ceil(threshold * size) // _OVERLAP_PER_WITNESS
+
+
+def _prefix(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return tokens[: len(tokens) - math.ceil(threshold * len(tokens)) + _witnesses(len(tokens), threshold)]
+
+
+def _signatures(docs: pa.RecordBatch, width: int, threshold: Fraction, order: Broadcast) -> Columns:
+    sets = Shingles(docs["text"], width).sets(order.value)
+    prefixes = [_prefix(tokens, threshold) for tokens in sets]
     groups = [xxhash.xxh3_64_intdigest(prefix, seed=len(tokens)) for prefix, tokens in zip(prefixes, sets, strict=True)]
     return {
         "identity": docs["identity"],
@@ -54,6 +60,7 @@ def _signatures(docs: pa.RecordBatch, width: int, threshold: Fraction, frequent:
         "size": list(map(len, sets)),
         "group_id": np.array(groups, np.uint64).view(np.int64),
         "prefix": _as_lists(prefixes),
+        "needed": [_witnesses(math.ceil(threshold * len(tokens)), threshold) for tokens in sets],
     }
 
 
@@ -61,7 +68,7 @@ def _full_sets(docs: pa.RecordBatch, width: int) -> Columns:
     return {
         "set_id": docs["set_id"],
         "group_id": docs["group_id"],
-        "tokens": _as_lists(shingle_sets(docs["text"], width)),
+        "tokens": _as_lists(Shingles(docs["text"], width).sets()),
     }
 
 
@@ -84,12 +91,12 @@ class _PrefixJoin:
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must lie above 0 and not above 1")
         self._staging, self._threshold = staging, Fraction(str(threshold))
-        frequent = staging.spark.sparkContext.broadcast(frequent_shingles(docs, width, _FREQUENT_SHINGLES))
+        order = staging.spark.sparkContext.broadcast(estimate_order(docs, width))
         texts = docs.select(identity("text"), "text")
-        sign = partial(_signatures, width=width, threshold=self._threshold, frequent=frequent)
-        schema = f"{IDENTITY}, set_id binary, size bigint, group_id bigint, prefix array<bigint>"
+        sign = partial(_signatures, width=width, threshold=self._threshold, order=order)
+        schema = f"{IDENTITY}, set_id binary, size bigint, group_id bigint, prefix array<bigint>, needed int"
         signatures = staging.stage(map_slices(texts, sign, schema))
-        filled = signatures.where("size > 0")
+        filled = self._in_bounded_groups(signatures.where("size > 0"))
 
         self.documents = keep(signatures.select("identity", "set_id", "size"))
         self.sets = staging.stage(summarise(filled, "group_id", "set_id", first="min(identity)", documents="count(*)"))
@@ -102,18 +109,27 @@ class _PrefixJoin:
         once = first_per_group(fetched, ["identity"], "identity").drop("identity")
         self.members = staging.stage(map_slices(once, partial(_full_sets, width=width), schema))
 
+    def _in_bounded_groups(self, signatures: DataFrame) -> DataFrame:
+        """Split each group of very many distinct sets, so that no task has to expand it whole."""
+        sizes = summarise(signatures, "group_id", parts=f"ceil(count(DISTINCT set_id) / {_SETS_PER_GROUP})")
+        marked = lookup(signatures, self._staging.stage(sizes.where("parts > 1")), "group_id", spread_by="identity")
+        return marked.withColumn("group_id", F.expr("xxhash64(group_id, pmod(xxhash64(set_id), parts))"))
+
     def _shared_postings(self, signatures: DataFrame) -> DataFrame:
+        """The postings of the groups that share as many prefix tokens as their smallest partner would need."""
         with Staging(self._staging.spark) as steps:
-            groups = steps.stage(summarise(signatures, "group_id", "size", "prefix", mixed="min(set_id) < max(set_id)"))
-            postings = groups.selectExpr("group_id", "size", "mixed", "posexplode(prefix) AS (position, token)")
-            shared = summarise(postings, "token", sets="sum(1 + int(mixed))").where("sets > 1")
-            ways = steps.stage(shared.selectExpr("token", f"ceil(sets / {_GROUPS_PER_SLICE}) AS ways"))
-            return self._staging.stage(lookup(postings, ways, "token", "inner", spread_by="group_id"))
-
-    def _suffices(self, overlap: str, size_a: str = "size_a", size_b: str = "size_b") -> str:
+            groups = summarise(signatures, "group_id", "size", "needed", "prefix", mixed="min(set_id) < max(set_id)")
+            postings = steps.stage(groups).selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
+            tokens = summarise(postings, "token", sets="sum(1 + int(mixed))").where("sets > 1")
+            ways = steps.stage(tokens.selectExpr("token", f"ceil(sets / {_GROUPS_PER_SLICE}) AS ways"))
+            shared = lookup(postings, ways, "token", "inner", spread_by="group_id")
+            counted = shared.selectExpr("*", "count(*) OVER (PARTITION BY group_id) AS found")
+            return self._staging.stage(counted.where("found >= needed").drop("found", "needed"))
+
+    def _suffices(self, overlap: str) -> str:
         """The condition, in whole numbers, that sets with this overlap reach the threshold."""
         numerator, denominator = self._threshold.as_integer_ratio()
-        return f"{overlap} * {numerator + denominator}L >= ({size_a} + {size_b}) * {numerator}L"
+        return f"{overlap} * {numerator + denominator}L >= (size_a + size_b) * {numerator}L"
 
     @property
     def _within_reach(self) -> str:
@@ -127,19 +143,18 @@ class _PrefixJoin:
         chained = self._staging.stage(postings.withColumn("previous", previous))
         left = chained.where(probes).withColumn("slice", F.expr("explode(sequence(0, ways - 1))"))
         right = chained.withColumn("slice", F.expr("pmod(xxhash64(token, cell), ways)"))
-        met = _suffixed(left, "a", "token", "slice").join(
-            _suffixed(right, "b", "token", "slice").hint("merge"), ["token", "slice"]
-        )
+        keys = ["token", "slice"]
+        met = _suffixed(left, "a", *keys).join(_suffixed(right, "b", *keys).hint("merge"), keys)
         first_meeting = "(previous_a IS NULL OR NOT previous_a <=> previous_b)"
         return met.where(f"{wanted} AND {first_meeting} AND {self._within_reach}").select("cell_a", "cell_b").distinct()
 
     def _verified(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Expand pairs of cells into pairs ``a`` and ``b`` of their sets, and keep those that reach the threshold."""
+        expanded = pairs = self._staging.stage(pairs)
         for side, members in (("a", left), ("b", right)):
-            pairs = pairs.join(
-                _suffixed(members.select("cell", "set_id", "tokens"), side).hint("merge"), f"cell_{side}"
-            )
-        measured = pairs.where("set_id_a != set_id_b").selectExpr(
+            sets = _suffixed(members.select("cell", "set_id", "tokens"), side)
+            expanded = lookup(expanded, sets, f"cell_{side}", "inner", spread_by="cell_a, cell_b", sample_from=pairs)
+        measured = expanded.where("set_id_a != set_id_b").selectExpr(
             "set_id_a AS a",
             "set_id_b AS b",
             "size(tokens_a) AS size_a",
@@ -233,9 +248,8 @@ def _classified(docs: DataFrame, shingle_words: int, threshold: float) -> DataFr
         grouped = labelled.where("component IS NOT NULL OR documents > 1")
         sets = staging.stage(grouped.withColumn("component", F.coalesce("component", "set_id")))
         totals = staging.stage(summarise(sets, "component", first="min(first)", documents="sum(documents)"))
-        classes = keep(
-            lookup(sets.select("set_id", "component"), totals, "component", spread_by="set_id").drop("component")
-        )
+        classes = lookup(sets.select("set_id", "component"), totals, "component", spread_by="set_id")
+        classes = keep(classes.drop("component"))
     rows = lookup(join.documents, classes, "set_id", spread_by="identity")
     return rows.selectExpr(
         "identity", "size", "coalesce(first, identity) AS first", "coalesce(documents, 1) AS documents"

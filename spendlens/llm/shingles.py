@@ -1,6 +1,14 @@
-"""Sets of word shingles, as 64-bit tokens in one order that puts the corpus's frequent shingles last."""
+"""Sets of word shingles, as 64-bit tokens in one order that runs from the rare shingles to the common ones.
+
+Counting every shingle would shuffle the whole corpus. The order affects only the cost of a prefix join, never its
+result, so two tables of fixed size stand in for the counts. A shingle is taken to be as rare as its words are,
+unless it is among those that recur most, as the shingles of boilerplate do.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property, partial
 from itertools import batched, pairwise
 
 import numpy as np
@@ -13,54 +21,103 @@ from spendlens.llm.core.tasks import Columns, map_tasks, slices
 from spendlens.llm.core.words import split_words
 from spendlens.operators.frames import summarise
 
-_SIGN = np.uint64(2**63)
+_WORD_SLOT_BITS = 16
+_LEVEL_BITS = 7
+_RECURRING_SHINGLES = 2**19
 _SLICES_PER_TALLY = 24
+_SIGN = np.uint64(2**63)
 
 
-def shingle_sets(texts: pa.Array, width: int, frequent: HashIndex | None = None) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, in ascending order. Fewer words, but not none, make one run.
+class Shingles:
+    """Every run of ``width`` words in a batch of texts. A text with fewer words, but not none, is one run.
 
-    With ``frequent``, a shingle that it knows is replaced by its place there, and all others come before those.
+    Attributes:
+        word_slots: A short hash of each word.
+        hashes: A hash of each run.
     """
-    words = split_words(texts)
-    counts = np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width - 1), 0)
-    windows = np.zeros(len(padded) - width + 1, np.uint64)
-    for step in range(width):
-        windows = windows * GOLDEN + padded[step : step + len(windows)]
-    firsts = words.offsets[:-1] + np.arange(len(counts)) * (width - 1)
-    tokens = mix(windows[np.repeat(firsts, counts) + places(counts)])
-    if frequent is not None:
-        at, ranks = frequent.find(tokens)
-        tokens |= _SIGN
-        tokens[at] = ranks
-    ordered = (np.sort(tokens[first:end].view(np.int64)) for first, end in pairwise(offsets_of(counts).tolist()))
-    return [shingles[changes(shingles)] for shingles in ordered]
+
+    def __init__(self, texts: pa.Array, width: int):
+        self._words, self._width = split_words(texts), width
+        self._counts = np.minimum(self._words.counts, np.maximum(self._words.counts - width + 1, 1))
+        firsts = self._words.offsets[:-1] + np.arange(len(texts)) * (width - 1)
+        self._starts = np.repeat(firsts, self._counts) + places(self._counts)
+        word_hashes = self._words.hashes()
+        self.word_slots = (word_hashes >> (64 - _WORD_SLOT_BITS)).view(np.int64)
+        self.hashes = mix(self.fold(word_hashes, GOLDEN))
+
+    def fold(self, values: np.ndarray, base: int) -> np.ndarray:
+        """For each run, the polynomial in ``base`` whose coefficients are its words' ``values``."""
+        padded = np.insert(values, np.repeat(self._words.offsets[1:], self._width - 1), 0)
+        windows = np.zeros(len(padded) - self._width + 1, values.dtype)
+        for step in range(self._width):
+            windows = windows * base + padded[step : step + len(windows)]
+        return windows[self._starts]
+
+    def sets(self, order: ShingleOrder | None = None) -> list[np.ndarray]:
+        """Each text's distinct tokens, ascending. Without an order, a shingle's token is its hash."""
+        tokens = (order.tokens(self) if order else self.hashes).view(np.int64)
+        ordered = (np.sort(tokens[first:end]) for first, end in pairwise(offsets_of(self._counts).tolist()))
+        return [own[changes(own)] for own in ordered]
 
 
-def frequent_shingles(docs: DataFrame, width: int, limit: int) -> np.ndarray:
-    """At most ``limit`` of the shingles that most texts have, from the rarer to the commoner.
+class ShingleOrder:
+    """Turns shingles into tokens that sort by their estimated frequency.
 
-    All texts are read, but a task reports only what recurs within some tens of megabytes of them. The counts are
-    thus lower bounds. That is enough, since the order of the shingles affects only the cost of a prefix join.
+    Args:
+        width: The words of a shingle.
+        word_counts: How many of the corpus's words fall into each slot.
+        recurring: The hashes of the shingles that recur most, from the rarer to the commoner.
     """
 
-    def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sets = (np.concatenate(shingle_sets(part["text"].unique(), width)) for part in slices(batches))
-        for parts in batched(sets, _SLICES_PER_TALLY):
-            tokens = np.concatenate(parts)
-            tokens.sort()
-            repeats = tokens[~changes(tokens)]
-            starts, lengths = runs(repeats)
-            yield {"token": repeats[starts], "texts": lengths + 1}
+    def __init__(self, width: int, word_counts: np.ndarray, recurring: np.ndarray):
+        doublings = np.log2(np.maximum(word_counts / max(1, word_counts.mean()), 1))
+        self._word_levels = (doublings / _WORD_SLOT_BITS * (2**_LEVEL_BITS - 1) / width).astype(np.uint8)
+        self._recurring = recurring
+
+    @cached_property
+    def _index(self) -> HashIndex:
+        return HashIndex(self._recurring)
+
+    def tokens(self, shingles: Shingles) -> np.ndarray:
+        """A recurring shingle's token is its rank. The others' are negative, and start with their words' level."""
+        levels = shingles.fold(self._word_levels[shingles.word_slots], 1).astype(np.uint64)
+        tokens = _SIGN | levels << (63 - _LEVEL_BITS) | shingles.hashes >> (1 + _LEVEL_BITS)
+        at, ranks = self._index.find(shingles.hashes)
+        tokens[at] = ranks
+        return tokens
+
+
+def _tallies(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    """A task's words by slot, and the shingles that recur within some tens of megabytes of its texts."""
+    word_counts = np.zeros(2**_WORD_SLOT_BITS, np.int64)
+
+    def distinct_shingles(part: pa.RecordBatch) -> np.ndarray:
+        shingles = Shingles(part["text"].unique(), width)
+        np.add.at(word_counts, shingles.word_slots, 1)
+        return np.concatenate(shingles.sets())
+
+    for parts in batched(map(distinct_shingles, slices(batches)), _SLICES_PER_TALLY):
+        hashes = np.concatenate(parts)
+        hashes.sort()
+        repeats = hashes[~changes(hashes)]
+        starts, lengths = runs(repeats)
+        yield {"is_word": np.zeros(len(starts), bool), "key": repeats[starts], "total": lengths + 1}
+    slots = np.flatnonzero(word_counts)
+    yield {"is_word": np.ones(len(slots), bool), "key": slots, "total": word_counts[slots]}
+
 
+def estimate_order(docs: DataFrame, width: int) -> ShingleOrder:
+    """The order for the shingles of all ``docs``."""
     with Staging(docs.sparkSession) as staging:
-        tallies = map_tasks(docs.select("text"), recurring, "token bigint, texts bigint")
-        counts = staging.stage(summarise(tallies, "token", texts="sum(texts)"))
+        schema = "is_word boolean, key bigint, total bigint"
+        tallies = map_tasks(docs.select("text"), partial(_tallies, width=width), schema)
+        totals = staging.stage(summarise(tallies, "is_word", "key", total="sum(total)"))
+        words, shingles = totals.where("is_word").toArrow(), totals.where("NOT is_word")
         floor, admitted = 0, 0
-        for texts, tokens in sorted(summarise(counts, "texts", tokens="count(*)").collect(), reverse=True):
-            if (admitted := admitted + tokens) > limit:
-                floor = texts
+        for total, keys in sorted(summarise(shingles, "total", keys="count(*)").collect(), reverse=True):
+            if (admitted := admitted + keys) > _RECURRING_SHINGLES:
+                floor = total
                 break
-        table = counts.where(f"texts > {floor}").toArrow()
-    return table.sort_by([("texts", "ascending"), ("token", "ascending")])["token"].to_numpy().view(np.uint64)
+        recurring = shingles.where(f"total > {floor}").toArrow().sort_by([("total", "ascending"), ("key", "ascending")])
+    word_counts = np.bincount(words["key"].to_numpy(), words["total"].to_numpy(), 2**_WORD_SLOT_BITS)
+    return ShingleOrder(width, word_counts, recurring["key"].to_numpy().view(np.uint64))

@@ -27,7 +27,7 @@ def similarities(sets, threshold):
 def drifting_copies(seed, vocabulary):
     """Copies of copies with a few words changed, so that many pairs lie near any threshold and chains form."""
     draw = random.Random(seed)
-    texts = [prose(draw, draw.randrange(1, 90), vocabulary).split() for _ in range(14)]
+    texts = [prose(draw, draw.choice([3, 20, 45, 80, 130]), vocabulary).split() for _ in range(14)]
     for _ in range(330):
         words = list(draw.choice(texts))
         for _ in range(draw.randrange(4)):
@@ -40,6 +40,7 @@ def drifting_copies(seed, vocabulary):
 @pytest.mark.parametrize(("width", "threshold", "vocabulary", "slice_size"), [(4, 0.85, 5000, 256), (1, 0.8, 25, 4)])
 def test_components_equal_brute_force(large_spark, monkeypatch, width, threshold, vocabulary, slice_size):
     monkeypatch.setattr(jaccard, "_GROUPS_PER_SLICE", slice_size)
+    monkeypatch.setattr(jaccard, "_SETS_PER_GROUP", slice_size // 4)
     values = [*drifting_copies(width, vocabulary), *odd_documents()]
     sets = [shingles(text, width) for _, text in values]
     expected = []
