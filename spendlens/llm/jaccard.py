@@ -2,8 +2,8 @@
 
 With all shingles in one order, two similar sets must share some tokens within a short prefix of each. Documents
 with the same prefix and the same size behave alike in every filter, so they are collapsed into one group. Groups
-that share too few prefix tokens with all others drop out, and pairs of the rest are filtered by size and position.
-Only then are they expanded into their members, whose full sets are fetched and compared.
+that share too few prefix tokens with all others drop out, and pairs of the rest are filtered by size, position and
+a bitmap of their tokens. Only then are they expanded into their members, whose full sets are compared.
 
 Shingles are compared by 64-bit hash and whole sets by 128-bit hash. Words lie between ASCII white space, with A
 to Z lower-cased. A text with fewer words than a shingle has one shingle; one with none links with nothing.
@@ -32,6 +32,7 @@ from spendlens.operators.joins import lookup
 _GROUPS_PER_SLICE = 256
 _SETS_PER_GROUP = 256
 _OVERLAP_PER_WITNESS = 32
+_BITMAP_WORDS = 8
 
 
 def _as_lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -64,12 +65,16 @@ def _signatures(docs: pa.RecordBatch, width: int, threshold: Fraction, order: Br
     }
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """Each token flips one bit, so two bitmaps differ in no more bits than their sets do in tokens."""
+    bits = 64 * _BITMAP_WORDS
+    return np.packbits(np.bincount(tokens % bits, minlength=bits) % 2).view(np.int64)
+
+
 def _full_sets(docs: pa.RecordBatch, width: int) -> Columns:
-    return {
-        "set_id": docs["set_id"],
-        "group_id": docs["group_id"],
-        "tokens": _as_lists(Shingles(docs["text"], width).sets()),
-    }
+    sets = Shingles(docs["text"], width).sets()
+    contents = {"tokens": _as_lists(sets), "bitmap": _as_lists(list(map(_bitmap, sets)))}
+    return {"set_id": docs["set_id"], "group_id": docs["group_id"], **contents}
 
 
 def _suffixed(rows: DataFrame, suffix: str, *shared: str) -> DataFrame:
@@ -84,7 +89,7 @@ class _PrefixJoin:
         sets: Each distinct set that is not empty, with its ``group_id``, ``first`` identity and ``documents``.
         postings: Each ``token`` of a group's prefix that another set has in its prefix too, with the number of
             ``ways`` in which that token's postings are split so that no slice is large.
-        members: The ``tokens`` of each set of the groups that have such postings.
+        members: The ``tokens`` and the ``bitmap`` of each set of the groups that have such postings.
     """
 
     def __init__(self, staging: Staging, docs: DataFrame, width: int, threshold: float):
@@ -105,7 +110,7 @@ class _PrefixJoin:
 
         wanted = self.sets.join(self.postings.select("group_id").distinct().hint("merge"), "group_id")
         fetched = texts.join(wanted.selectExpr("first AS identity", "set_id", "group_id").hint("merge"), "identity")
-        schema = "set_id binary, group_id bigint, tokens array<bigint>"
+        schema = "set_id binary, group_id bigint, tokens array<bigint>, bitmap array<bigint>"
         once = first_per_group(fetched, ["identity"], "identity").drop("identity")
         self.members = staging.stage(map_slices(once, partial(_full_sets, width=width), schema))
 
@@ -136,17 +141,22 @@ class _PrefixJoin:
         """From their first common token on, two sets can share no more than the shorter of their remainders."""
         return self._suffices("least(size_a - position_a, size_b - position_b)")
 
-    def _filtered_pairs(self, postings: DataFrame, probes: str, wanted: str) -> DataFrame:
-        """The pairs of cells that share a token and are within reach and ``wanted``; the first must be a probe."""
+    def _filtered_pairs(self, postings: DataFrame, members: DataFrame, probes: str, wanted: str) -> DataFrame:
+        """The pairs of cells that share a token, pass all filters and are ``wanted``; the first must be a probe."""
+        bitmaps = summarise(members, "cell", bitmap="if(count(*) = 1, first(bitmap), NULL)")
         # Where the tokens before are equal too, this is not the first common one, and the pair is found there.
         previous = F.expr("lag(token) OVER (PARTITION BY cell ORDER BY position)")
-        chained = self._staging.stage(postings.withColumn("previous", previous))
+        chained = self._staging.stage(postings.join(bitmaps.hint("merge"), "cell").withColumn("previous", previous))
         left = chained.where(probes).withColumn("slice", F.expr("explode(sequence(0, ways - 1))"))
         right = chained.withColumn("slice", F.expr("pmod(xxhash64(token, cell), ways)"))
         keys = ["token", "slice"]
         met = _suffixed(left, "a", *keys).join(_suffixed(right, "b", *keys).hint("merge"), keys)
+
+        differing = " + ".join(f"bit_count(bitmap_a[{word}] ^ bitmap_b[{word}])" for word in range(_BITMAP_WORDS))
+        alike = self._suffices(f"((size_a + size_b - coalesce({differing}, 0)) div 2)")
         first_meeting = "(previous_a IS NULL OR NOT previous_a <=> previous_b)"
-        return met.where(f"{wanted} AND {first_meeting} AND {self._within_reach}").select("cell_a", "cell_b").distinct()
+        passed = met.where(" AND ".join([self._within_reach, first_meeting, wanted, alike]))
+        return passed.select("cell_a", "cell_b").distinct()
 
     def _verified(self, pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
         """Expand pairs of cells into pairs ``a`` and ``b`` of their sets, and keep those that reach the threshold."""
@@ -165,9 +175,8 @@ class _PrefixJoin:
 
     def all_links(self) -> DataFrame:
         """Every pair of distinct sets that reaches the threshold, at least once."""
-        pairs = self._filtered_pairs(self.postings.withColumnRenamed("group_id", "cell"), "true", "cell_a <= cell_b")
-        members = self.members.withColumnRenamed("group_id", "cell")
-        return self._verified(pairs, members, members)
+        postings, members = (table.withColumnRenamed("group_id", "cell") for table in (self.postings, self.members))
+        return self._verified(self._filtered_pairs(postings, members, "true", "cell_a <= cell_b"), members, members)
 
     def components(self) -> DataFrame:
         """The ``component`` of every ``set_id`` that has a link, without listing the links among near copies.
@@ -211,6 +220,7 @@ class _PrefixJoin:
         # Only the cells outside a token's largest component probe, so that component never meets itself.
         pairs = self._filtered_pairs(
             lookup(postings, contested, "token", "inner", spread_by="cell"),
+            members,
             probes="component != largest",
             wanted="(component_b = largest_b OR component_a < component_b)",
         )
