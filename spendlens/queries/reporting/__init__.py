@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.concurrency import concurrently
 from spendlens.operators import anomalies, dashboard, distributions, marts, metrics, revenue
-from spendlens.operators.cleaning import TRANSACTION_COLUMNS, backfill_city
+from spendlens.operators.cleaning import TRANSACTION_COLUMNS
 from spendlens.operators.frames import as_report
 from spendlens.plans import analysis
 from spendlens.plans.tables import PURCHASE_FACTS, Source, open_tables
@@ -126,8 +126,11 @@ def dim_customers(spark: SparkSession, source: Source, settings: Settings = DEFA
 def transaction_sample(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable random sample of 500 rows of the fact table, small enough for a workbook."""
     tables = open_tables(spark, source, settings)
-    drawn = marts.seeded_sample(tables.keep("purchases", *TRANSACTION_COLUMNS), "transaction_id", 500, settings.seed)
-    transactions = backfill_city(materialize(drawn), tables.customers)
+    everything = tables.transactions
+    purchases = tables.keep("purchases", "transaction_id", "customer_id", "transaction_date", "transaction_amount")
+    drawn = marts.seeded_sample(purchases, "transaction_id", 500, settings.seed).collect()
+    # The filter reaches the scan, so the other columns are cleaned for the drawn purchases only.
+    transactions = materialize(everything.where(everything.transaction_id.isin([row.transaction_id for row in drawn])))
     facts = marts.fact_transactions(transactions, tables.customers, tables.merchants, tables.segments)
     return facts.select(*marts.SAMPLE_COLUMNS).orderBy("transaction_date", "transaction_id")
 
