@@ -174,7 +174,8 @@ def load_warehouse(
     with store.publish() as out:
         preparation.store_clean(tables, out)
         accepted = preparation.load(out)
-    first = preparation.load_summary(store, preparation.stored_clean(store), accepted)
+    # The second attempt replaces the reports that this summary reads.
+    first = materialize(preparation.load_summary(store, preparation.stored_clean(store), accepted))
     with store.publish() as out:
         accepted = preparation.load(out, tables.raw)
     second = preparation.load_summary(store, tables.raw, accepted)
