@@ -133,9 +133,8 @@ def _heavy_only_pairs(
     # Of merchants with the same heavy buyers, only the smallest can be anyone's best. One may be the seeker itself.
     smallest = first_per_group(members, ["class"], "buyers, merchant_id", count + 1)
     partners = materialize(profiles.join(smallest, "merchant_id", "left_semi"))
-    sought = lookup(
-        visits, seekers.select("customer_id").distinct(), "customer_id", "left_semi", spread_by="merchant_id"
-    )
+    sought_buyers = seekers.select("customer_id").distinct()
+    sought = lookup(visits, sought_buyers, "customer_id", "left_semi", spread_by="merchant_id")
     tiles = _tiles(lookup(sought, partners, "merchant_id", "inner", spread_by="customer_id", sample_from=visits))
     return _best_in_tiles(seekers, tiles, count, min_shared)
 

@@ -85,10 +85,8 @@ def id_ranges(ids: DataFrame) -> str:
     coarse_first = groups.orderBy(F.desc("cut")).take(_MAX_ID_RANGES + 1)
     unfinished = coarse_first[-1].cut if len(coarse_first) > _MAX_ID_RANGES else None
     finest = min({group.cut for group in coarse_first} - {unfinished}, default=None)
-    ranges = [(group.low, group.high) for group in coarse_first if group.cut == finest]
-    return " OR ".join(
-        ["false", *(f"transaction_id BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges)]
-    )
+    ranges = (f"{literal(group.low)} AND {literal(group.high)}" for group in coarse_first if group.cut == finest)
+    return " OR ".join(["false", *(f"transaction_id BETWEEN {ends}" for ends in ranges)])
 
 
 def _winners(store: Snapshot, arrivals: DataFrame, delivered_ids: DataFrame) -> DataFrame:

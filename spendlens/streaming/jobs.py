@@ -72,9 +72,8 @@ class CustomerActivity(FeedJob):
     _KEYS = ("customer_id", "category")
 
     def update(self, batch: Batch, out: Draft) -> None:
-        out.append(
-            self.table, self._totals(summarise(batch.purchases, *self._KEYS, **segmentation.HISTORY)), self._totals
-        )
+        new = summarise(batch.purchases, *self._KEYS, **segmentation.HISTORY)
+        out.append(self.table, self._totals(new), self._totals)
 
     def result(self, store: Snapshot) -> DataFrame:
         counts = self._totals(store.read(self.table)).selectExpr("*", "frequency AS purchases")
