@@ -16,23 +16,13 @@ MAX_DEPTH = 100
 # Elements by their part in a page: those that never hold its main text, other layout elements, and paragraphs.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
 _WIDGET_TAGS = {"audio", "button", "canvas", "label", "object", "select", "svg", "video"}
-_CONTAINER_TAGS = _FURNITURE_TAGS | {
-    "article",
-    "center",
-    "details",
-    "div",
-    "fieldset",
-    "main",
-    "section",
-    "td",
-    "th",
-    "tr",
-}
-_PARAGRAPH_TAGS = {
-    *("address", "blockquote", "caption", "dd", "dl", "dt", "figcaption", "figure"),
-    *("h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "summary", "table", "ul"),
-}
+_LAYOUT_TAGS = {"article", "center", "details", "div", "fieldset", "main", "section", "td", "th", "tr"}
+_CONTAINER_TAGS = _FURNITURE_TAGS | _LAYOUT_TAGS
+_PARAGRAPH_TAGS = set(
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary table ul".split()
+)
 _VOID_TAGS = {"area", "base", "col", "embed", "img", "input", "link", "meta", "source", "track", "wbr"}
+# The open elements that a start tag closes.
 _IMPLIED_ENDS = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -42,14 +32,16 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark an element as surrounding the main text.
-_FURNITURE_WORDS = {
-    *("ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs"),
-    *("comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "dialog", "disqus"),
-    *("footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice"),
-    *("pager", "pagination", "popup", "promo", "related", "replies", "reply", "share", "sidebar", "social"),
-    *("sponsor", "sponsored", "subscribe", "toolbar", "widget"),
-}
+# Words in a class, id or role that mark an element as surrounding the main text, and words that only place it.
+_FURNITURE_WORDS = set(
+    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
+    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget
+    """.split()
+)
+_PLACING_WORDS = set(
+    "area bar bottom box container left links list main page posts right section site slot top".split()
+)
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -63,6 +55,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Python refuses to read thousands of digits as a number. Eight are already beyond every character.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes such as "has-sidebar" or "tag-cookies" describe an element without saying what it is.
+_DESCRIPTIVE_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -106,19 +100,23 @@ class Container:
         return [part for inner in self.descendants() for part in inner.parts if isinstance(part, Block)]
 
 
+def _words(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
+
+
 @lru_cache(maxsize=4096)
 def _traits(tag: str, attribute_text: str) -> Traits:
     attributes = {name.lower(): "".join(values) for name, *values in _ATTRIBUTE.findall(attribute_text)}
-    classes, role = attributes.get("class", ""), attributes.get("role", "")
-    words = {word.lower() for word in _NAME_WORD.findall(f"{classes} {attributes.get('id', '')} {role}")}
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(
-        attributes.get("style", "")
-    )
+    classes, identifier, role, style = (attributes.get(name, "") for name in ("class", "id", "role", "style"))
+    names = _words(" ".join([role, *(name for name in classes.split() if not _DESCRIPTIVE_CLASS.search(name))]))
+    # An id may be made of a heading, like "social-history", so it counts only if it has no other words.
+    if _words(identifier) <= _FURNITURE_WORDS | _PLACING_WORDS:
+        names |= _words(identifier)
     return Traits(
         role if role in ("article", "main") else tag,
         ".".join([tag, *_NAME_WORD.findall(classes)]),
-        tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS),
-        bool(hidden) or tag in _WIDGET_TAGS,
+        tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS),
+        tag in _WIDGET_TAGS or "hidden" in attributes or bool(_INVISIBLE.search(style)),
     )
 
 
@@ -131,7 +129,7 @@ class _Builder:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked, self._in_link = 0, False
-        self._muted_tag, self._muted_depth = "", 0
+        self._muted_tag, self._muted_depth, self._muted_within = "", 0, 0
 
     def text(self, text: str) -> None:
         """Add text to the current block, unless it lies in an inline element that is left out."""
@@ -158,13 +156,13 @@ class _Builder:
             self._muted_depth += tag == self._muted_tag
         elif tag not in _VOID_TAGS and tag not in ("html", "body") and not attributes.endswith("/"):
             if (traits := _traits(tag, attributes)).hidden or (traits.furniture and not self._open_tags["pre"]):
-                self._muted_tag, self._muted_depth = tag, 1
+                self._muted_tag, self._muted_depth, self._muted_within = tag, 1, len(self._open)
 
     def end(self, tag: str) -> None:
         """Close the innermost open element of a tag, and all inside it."""
         if self._open_tags[tag]:
             self.end_block()
-            self._muted_depth, self._in_link = 0, False
+            self._in_link = False
             while self._close() != tag:
                 continue
         elif tag in ("p", "br"):
@@ -185,6 +183,8 @@ class _Builder:
     def _close(self) -> str:
         tag = self._open.pop()[0]
         self._open_tags[tag] -= 1
+        if len(self._open) < self._muted_within:
+            self._muted_depth = 0
         return tag
 
 

@@ -22,10 +22,12 @@ def _titles(container: Container) -> list[Block]:
 
 
 def _wraps_content(container: Container, page_weight: int) -> bool:
-    """Whether an element that is marked as furniture, such as a form or a ``has-sidebar`` layout, holds the page."""
-    holds_main = _titles(container) or any(inner.traits.tag == "main" for inner in container.descendants())
-    may_wrap = container.traits.tag not in ("aside", "footer", "header", "nav")
-    return bool(holds_main) and may_wrap and 2 * _weight(container.blocks()) > page_weight
+    """Whether an element that is marked as furniture, such as a form around everything, holds the main text."""
+    if container.traits.tag in ("aside", "footer", "header", "nav"):
+        return False
+    tags = {inner.traits.tag for inner in container.descendants()}
+    is_most = container.traits.tag == "article" or 2 * _weight(container.blocks()) > page_weight
+    return "main" in tags or (is_most and bool(_titles(container)))
 
 
 def _strip_furniture(container: Container, page_weight: int, in_content: bool = False) -> None:
@@ -63,9 +65,8 @@ class Page:
         least = _TEASER_SHARE * _weight(self.root.blocks())
         articles = [inner for inner in self.root.descendants() if inner.traits.tag == "article"]
         merits = {article: (bool(_titles(article)), _weight(article.blocks())) for article in articles}
-        self.article = max(
-            (article for article in articles if merits[article] > (False, least)), key=merits.get, default=None
-        )
+        candidates = (article for article in articles if merits[article] > (False, least))
+        self.article = max(candidates, key=merits.get, default=None)
 
     def slots(self, skeleton: Tree) -> list[dict]:
         """The blocks in page order, each with its ``slot`` and the ``path`` of containers that leads to it.
@@ -84,9 +85,8 @@ class Page:
                 number, child = next(children)
                 partner = partners.get(number)
                 inner_model = Tree(child.label) if partner is None else model.children[partner]
-                yield from self._place(
-                    part, child, inner_model, [*path, _name(path, f"{partner} {child.label}")], in_article
-                )
+                inner_path = [*path, _name(path, f"{partner} {child.label}")]
+                yield from self._place(part, child, inner_model, inner_path, in_article)
             elif in_article or part.traits.tag in _PROSE_TAGS or 2 * part.linked <= len(part.text):
                 yield {
                     "text": part.text,

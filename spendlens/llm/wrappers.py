@@ -71,9 +71,7 @@ def _slot_texts(staging: Staging, aligned: DataFrame, constant_share: float) ->
     witnesses = f"if(varies OR in_article, {_WITNESSES_AMID_CONTENT}, {_WITNESSES})"
     constant = f"pages >= greatest({witnesses}, {exact(constant_share)} * slot_pages) AS constant"
     judged = lookup(texts, staging.stage(slots), ["host", "slot"], spread_by="node")
-    return staging.stage(
-        judged.selectExpr("host", "node", "path", "in_article", "pages", "slot_pages", "weight", constant)
-    )
+    return staging.stage(judged.selectExpr("* EXCEPT (slot, varies)", constant))
 
 
 def _templates(staging: Staging, texts: DataFrame) -> DataFrame:

@@ -65,9 +65,11 @@ def blocks_of(markup):
         ("<p>one <span class=ad>buy <span>it</span> now</span>two<button>x</button></div></p>", ["one two"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><p hidden>no<div style='display: none'>no</div>", ["a", "b", "c"]),
         ("<div class='has-sidebar'><h1>Title</h1><p class=headline>text</div>", ["Title", "text"]),
+        ("<section id=social-history><p class=tag-cookies>text</section><div id=top-ad-2>no</div>", ["text"]),
+        ("<p>one<span class=ad>no<p>two</p><button><div>no</div>no</button>", ["one", "two"]),
         ("<div>" * 5000 + "deep" + "<a " * 50_000, ["deep"]),
     ],
-    ids=["references", "brackets", "inline furniture", "lists and hidden", "misleading class", "deep and unclosed"],
+    ids=["references", "brackets", "inline", "lists", "misleading class", "misleading id", "open inline", "deep"],
 )
 def test_parsing(markup, expected):
     assert blocks_of(markup) == expected
@@ -95,9 +97,8 @@ def site_pages():
                 "notice": "Tell a friend",
                 "optional": "<div>Sale</div>" * (number % 3 == 0),
             }
-            yield f"https://{host}.example/{number}", layout.format(
-                title=lines[0], body=body, terms=terms, **parts
-            ), lines
+            markup = layout.format(title=lines[0], body=body, terms=terms, **parts)
+            yield f"https://{host}.example/{number}", markup, lines
 
     story = [prose(draw, 40) for _ in range(4)]
     for number in range(6):
