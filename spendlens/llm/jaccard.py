@@ -87,8 +87,8 @@ class _PrefixJoin:
     Attributes:
         documents: Each row's ``identity``, with the ``set_id`` and ``size`` of its shingle set.
         sets: Each distinct set that is not empty, with its ``group_id``, ``first`` identity and ``documents``.
-        postings: Each ``token`` of a group's prefix that another set has in its prefix too, with the number of
-            ``ways`` in which that token's postings are split so that no slice is large.
+        postings: Each ``token`` of a group's prefix at which it can first meet another set, with that token's
+            ``leaders`` and the number of ``ways`` in which its postings are split so that no slice is large.
         members: The ``tokens`` and the ``bitmap`` of each set of the groups that have such postings.
     """
 
@@ -105,7 +105,7 @@ class _PrefixJoin:
 
         self.documents = keep(signatures.select("identity", "set_id", "size"))
         self.sets = staging.stage(summarise(filled, "group_id", "set_id", first="min(identity)", documents="count(*)"))
-        self.postings = self._shared_postings(filled)
+        self.postings = self._decisive(self._shared_postings(filled))
         staging.release(signatures)
 
         wanted = self.sets.join(self.postings.select("group_id").distinct().hint("merge"), "group_id")
@@ -126,11 +126,23 @@ class _PrefixJoin:
             groups = summarise(signatures, "group_id", "size", "needed", "prefix", mixed="min(set_id) < max(set_id)")
             postings = steps.stage(groups).selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
             tokens = summarise(postings, "token", sets="sum(1 + int(mixed))").where("sets > 1")
-            ways = steps.stage(tokens.selectExpr("token", f"ceil(sets / {_GROUPS_PER_SLICE}) AS ways"))
-            shared = lookup(postings, ways, "token", "inner", spread_by="group_id")
+            shared = lookup(postings, steps.stage(tokens.select("token")), "token", "left_semi", spread_by="group_id")
             counted = shared.selectExpr("*", "count(*) OVER (PARTITION BY group_id) AS found")
             return self._staging.stage(counted.where("found >= needed").drop("found", "needed"))
 
+    def _decisive(self, shared: DataFrame) -> DataFrame:
+        """Keep only the first of the tokens that the very same groups share. Near copies share dozens of those."""
+        holders = "struct(min(group_id), max(group_id), bit_xor(xxhash64(group_id)))"
+        # One leader has the token earliest, and so is nearest to all others. In case it is an outlier, one is drawn.
+        posting = "struct(position, size, group_id)"
+        leaders = f"array(min({posting}), min_by({posting}, xxhash64(token, group_id)))"
+        buckets = summarise(shared, "token", holders=holders, leaders=leaders, sets="sum(1 + int(mixed))")
+        firsts = first_per_group(buckets.where("sets > 1"), ["holders"], "token")
+        ways = self._staging.stage(firsts.selectExpr("token", "leaders", f"ceil(sets / {_GROUPS_PER_SLICE}) AS ways"))
+        postings = self._staging.stage(lookup(shared, ways, "token", "inner", spread_by="group_id"))
+        self._staging.release(shared, ways)
+        return postings
+
     def _suffices(self, overlap: str) -> str:
         """The condition, in whole numbers, that sets with this overlap reach the threshold."""
         numerator, denominator = self._threshold.as_integer_ratio()
@@ -181,7 +193,7 @@ class _PrefixJoin:
     def components(self) -> DataFrame:
         """The ``component`` of every ``set_id`` that has a link, without listing the links among near copies.
 
-        Each group is first tried against one leader for each of its tokens, which takes linear work and connects
+        Each group is first tried against the leaders of each of its tokens, which takes linear work and connects
         nearly all that belong together. The full join then runs only between sets that are still apart.
         """
         labels = connected_components(self._staging, self._staging.stage(self._links_to_leaders()))
@@ -192,15 +204,11 @@ class _PrefixJoin:
         return labels.withColumnRenamed("node", "set_id")
 
     def _links_to_leaders(self) -> DataFrame:
-        # The group that has a token earliest has the fewest rare shingles, and so is nearest to all the others.
-        among = "OVER (PARTITION BY token, pmod(xxhash64(token, group_id), ways) ORDER BY position, size, group_id)"
-        columns = {"cell": "group_id", "size": "size", "position": "position"}
-        led = self.postings.selectExpr(
-            *(f"{column} AS {name}_a" for name, column in columns.items()),
-            *(f"first({column}) {among} AS {name}_b" for name, column in columns.items()),
-        )
-        inside = self.postings.where("mixed AND position = 0").selectExpr("group_id AS cell_a", "group_id AS cell_b")
-        pairs = stack([led.where(f"cell_a != cell_b AND {self._within_reach}").select(*inside.columns), inside])
+        own = "group_id AS cell_a", "size AS size_a", "position AS position_a"
+        led = self.postings.selectExpr(*own, "inline(leaders) AS (position_b, size_b, cell_b)")
+        near = led.where(f"cell_a != cell_b AND {self._within_reach}")
+        inside = self.postings.where("mixed").selectExpr("group_id AS cell_a", "group_id AS cell_b")
+        pairs = inside.union(near.selectExpr("least(cell_a, cell_b)", "greatest(cell_a, cell_b)"))
         members = self.members.withColumnRenamed("group_id", "cell")
         return self._verified(pairs.distinct(), members, first_per_group(members, ["cell"], "set_id")).select("a", "b")
 
@@ -213,7 +221,7 @@ class _PrefixJoin:
             .withColumn("cell", F.xxhash64("group_id", "component"))
         )
         cells = members.select("group_id", "component", "cell").distinct()
-        postings = stage(self.postings.join(cells.hint("merge"), "group_id"))
+        postings = stage(self.postings.drop("leaders").join(cells.hint("merge"), "group_id"))
         shares = summarise(postings, "token", "component", cells="count(*)")
         tokens = summarise(shares, "token", largest="max(struct(cells, component)).component", components="count(*)")
         contested = stage(tokens.where("components > 1").drop("components"))
