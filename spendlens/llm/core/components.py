@@ -47,9 +47,8 @@ def _contract(staging: Staging, links: DataFrame, seed: int) -> tuple[DataFrame,
     for end, other in ("ab", "ba"):
         moved = lookup(links, leaders.withColumnRenamed("node", end), end, "inner", spread_by=other)
         links = staging.stage(moved.selectExpr(f"leader AS {end}", other).distinct())
-    return leaders, staging.stage(
-        links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    )
+    between = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return leaders, staging.stage(between.distinct())
 
 
 def connected_components(staging: Staging, links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:

@@ -218,9 +218,8 @@ def _partitioned_again(staging: Staging, entries: DataFrame, crowded: DataFrame,
         backwards="array(min(reverse(line)), max(reverse(line)))",
         shortest="min(length(line))",
     )
-    margins = staging.stage(
-        map_slices(extremes, partial(_margins, max_edits=max_edits), "key bigint, head int, tail int")
-    )
+    measure = partial(_margins, max_edits=max_edits)
+    margins = staging.stage(map_slices(extremes, measure, "key bigint, head int, tail int"))
     varying = F.expr("substring(line, head + 1, length(line) - head - tail)")
     stripped = lookup(entries, margins, "key", "inner", spread_by="line_id").withColumn("line", varying)
     schema = "line_id binary, line string, key bigint, indexed boolean"
@@ -244,6 +243,17 @@ def _links(staging: Staging, entries: DataFrame, max_edits: int) -> DataFrame:
     return staging.stage(map_tasks(dealt, partial(_verify_tiles, max_edits=max_edits), "a binary, b binary").distinct())
 
 
+def _removals(staging: Staging, occurrences: DataFrame, lines: DataFrame, labels: DataFrame) -> DataFrame:
+    """For each document that has any, the list of its lines that are not the first of their class."""
+    classes = staging.stage(lines.join(labels.withColumnRenamed("node", "line_id").hint("merge"), "line_id", "left"))
+    firsts = staging.stage(summarise(classes.where("component IS NOT NULL"), "component", kept="min(first)"))
+    led = lookup(classes, firsts, "component", spread_by="line_id")
+    keepers = staging.stage(led.selectExpr("line_id", "coalesce(kept, first) AS kept"))
+    repeats = lookup(occurrences, keepers, "line_id", spread_by="place").where("place != kept")
+    entry = "struct(line_no, kept.identity.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)"
+    return summarise(repeats, "identity", removed=f"sort_array(collect_set({entry}))")
+
+
 def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16) -> DataFrame:
     """Keep, of every class of equal and similar lines in the corpus, only the first by ``doc_id`` and place.
 
@@ -261,22 +271,11 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16)
         raise ValueError("min_length must exceed max_edits, or some segments would be empty")
     texts = docs.select(identity("text"), "text")
     with Staging(docs.sparkSession) as staging:
-        occurrences = _occurrences(staging, texts, max_edits, min_length).withColumn(
-            "place", F.struct("identity", "line_no")
-        )
-        lines = staging.stage(summarise(occurrences, "line_id", first="min(place)", keys="first(keys)"))
+        occurrences = _occurrences(staging, texts, max_edits, min_length)
+        placed = occurrences.withColumn("place", F.struct("identity", "line_no"))
+        lines = staging.stage(summarise(placed, "line_id", first="min(place)", keys="first(keys)"))
         labels = connected_components(staging, _links(staging, _entries(staging, texts, lines), max_edits))
-        labelled = lines.join(labels.withColumnRenamed("node", "line_id").hint("merge"), "line_id", "left")
-        classes = staging.stage(labelled.select("line_id", "first", "component"))
-        firsts = staging.stage(summarise(classes.where("component IS NOT NULL"), "component", kept="min(first)"))
-        keepers = lookup(
-            classes, firsts, "component", spread_by="line_id"
-        ).selectExpr("line_id", "coalesce(kept, first) AS kept")
-        repeats = lookup(
-            occurrences.drop("keys"), staging.stage(keepers), "line_id", spread_by="place"
-        ).where("place != kept")
-        entry = "struct(line_no, kept.identity.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)"
-        removals = keep(summarise(repeats, "identity", removed=f"sort_array(collect_set({entry}))"))
+        removals = keep(_removals(staging, placed.drop("keys"), lines.drop("keys"), labels))
 
     joined = texts.join(removals.hint("merge"), "identity", "left").selectExpr(
         "identity.doc_id", "text", f"{_LINES} AS parts", "coalesce(removed, array()) AS removed"

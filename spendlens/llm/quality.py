@@ -33,6 +33,7 @@ _BATCH = 32
 _MIN_STEPS = 100
 _WEIGHT_RATE, _FACTOR_RATE = 0.3, 0.03
 _DECAY = 1e-3
+_EXAMPLES = "ticket bigint, label double, slots binary, values binary"
 
 
 class FactorisationMachine(NamedTuple):
@@ -145,9 +146,7 @@ def train_quality_model(
     texts = docs.select("doc_id", "text", _metadata_hashes(docs, metadata)).join(F.broadcast(chosen), "doc_id")
     ticketed = texts.withColumn("ticket", F.xxhash64("doc_id", "text", "metadata"))
     with Staging(spark) as staging:
-        examples = staging.stage(
-            map_slices(ticketed, _examples, "ticket bigint, label double, slots binary, values binary")
-        )
+        examples = staging.stage(map_slices(ticketed, _examples, _EXAMPLES))
         if not (shards := math.ceil(examples.select("ticket").distinct().count() / _EXAMPLES_PER_SHARD)):
             return model
         dealt = examples.withColumn("shard", F.expr(f"int(pmod(ticket, {shards}))")).repartitionById(shards, "shard")

@@ -57,9 +57,7 @@ def odd_documents(first_id: int = 9000) -> list[Document]:
 
 def documents(spark: SparkSession, values: Iterable[Sequence], schema: str = "doc_id bigint, text string") -> DataFrame:
     """A table over several partitions, with further columns that are named like the operators' own."""
-    return frame_of(spark, schema, values).repartition(3).withColumns(
-        {name: F.lit("mine") for name in CLASHING_COLUMNS}
-    )
+    return frame_of(spark, schema, values).repartition(3).withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("mine")))
 
 
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
