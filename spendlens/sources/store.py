@@ -26,6 +26,7 @@ from spendlens.sources.files import Folder
 _MANIFESTS = "_manifests"
 _UNRELEASED = "_unreleased"
 _ARCHIVE = "_archive"
+_FIXED_PATHS = "fixed_paths"
 _PARTITION = "part"
 _TIER_BITS = 3
 
@@ -170,6 +171,8 @@ class Store(Snapshot):
         """Collect changes, and publish them all at once if the block ends without an error."""
         draft = Draft(self.spark, self.folder, copy.deepcopy(self.manifest))
         yield draft
+        exported = (name for name, entry in draft.manifest["tables"].items() if entry["format"] != "parquet")
+        draft.set_note(_FIXED_PATHS, sorted({*exported, *draft.note(_FIXED_PATHS, [])}))
         self.folder.create_text(f"{_MANIFESTS}/{self.version + 1:010d}.json", json.dumps(draft.manifest))
         self.manifest = draft.manifest
         self.version += 1
@@ -182,10 +185,10 @@ class Store(Snapshot):
         return self
 
     def release(self) -> None:
-        """Move each CSV and JSON table that is not yet there to its fixed path. This can be stopped and repeated."""
-        for name in self.names():
-            for path in self.folders(name):
-                if path.startswith(_UNRELEASED) and self.folder.has(path):
-                    if self.folder.has(name):
-                        self.folder.move(name, f"{_ARCHIVE}/{name}/before-{self.version:010d}")
-                    self.folder.move(path, name)
+        """Bring the fixed paths in line with the manifest. This can be stopped and repeated."""
+        for name in self.note(_FIXED_PATHS, []):
+            waiting = [path for path in self.folders(name) if path.startswith(_UNRELEASED) and self.folder.has(path)]
+            if (waiting or name not in self) and self.folder.has(name):
+                self.folder.move(name, f"{_ARCHIVE}/{name}/before-{self.version:010d}")
+            for path in waiting:
+                self.folder.move(path, name)

@@ -88,6 +88,9 @@ def test_a_fixed_path_holds_one_whole_edition_also_after_a_stop(spark, store, tm
     assert sizes() == [current, current]
     publish(reopened(store), 5)
     assert len(plain_csv(tmp_path / "marts")) == 10
+    with reopened(store).publish() as out:
+        out.withdraw("marts/a")
+    assert sizes() == [0, 5]
 
 
 def test_the_list_of_folders_stays_short_after_many_appends(spark, store):
