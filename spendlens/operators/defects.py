@@ -80,18 +80,25 @@ def standard_defects(
     }
 
 
+def _first_tickets(drawn: DataFrame, needed: int, available: int) -> DataFrame:
+    """At least the ``needed`` lowest tickets. They are uniform, so a bound spares sorting nearly all the others."""
+    share = (needed + 6 * math.sqrt(needed) + 20) / max(available, 1)
+    if share >= 1:
+        return drawn
+    lowest = drawn.where(f"ticket <= {int(share * 2**64) - 2**63}")
+    return lowest if lowest.count() >= needed else drawn
+
+
 def _mark_hits(table: DataFrame, key: str, defects: Sequence[Defect], seed: int) -> DataFrame:
     """Add ``ticket``, and for the i-th defect the column ``hit_i``."""
-
-    def run_ends(available: int) -> list[int]:
-        ends, taken = [], 0
-        for defect in (defect for defect in defects if defect.records):
-            taken = min(taken + defect.count(available), available)
-            ends += [taken - defect.count(available) + 1, taken]
-        return ends
+    available, run_ends, taken = table.count(), [], 0
+    for defect in (defect for defect in defects if defect.records):
+        taken = min(taken + defect.count(available), available)
+        run_ends += [taken - defect.count(available) + 1, taken]
 
     drawn = table.selectExpr("*", f"xxhash64({seed}L, 'defects', {key}) AS ticket")
-    found = sorted(order_statistics(drawn, ["ticket", key], run_ends).collect())
+    lowest = _first_tickets(drawn, taken, available)
+    found = sorted(order_statistics(lowest, ["ticket", key], lambda _: run_ends).collect())
     ends = [f"(bigint({row.ticket}), {literal(row[key])})" for row in found]
     hits = (f"(ticket, {key}) BETWEEN {first} AND {last}" for first, last in zip(ends[::2], ends[1::2], strict=True))
     conditions = [next(hits, "false") if defect.records else "false" for defect in defects]
