@@ -231,14 +231,14 @@ def _links(staging: Staging, entries: DataFrame, max_edits: int) -> DataFrame:
     if not (crowded := _crowded(staging, entries)).isEmpty():
         entries = _partitioned_again(staging, entries, crowded, max_edits)
         crowded = _crowded(staging, entries)
-    # A bucket that is still crowded is cut into chunks, and each pair of chunks is a tile of its own.
-    chunked = lookup(entries, crowded, "key", spread_by="line_id").selectExpr(
-        "*",
-        "pmod(xxhash64(line_id), coalesce(chunks, 1)) AS own",
-        "explode(sequence(0, coalesce(chunks, 2) - 1)) AS other",
+    # Each pair of chunks of a bucket is a tile. Only a bucket that is still crowded has more than two chunks.
+    sized = lookup(entries, crowded, "key", spread_by="line_id").fillna({"chunks": 2})
+    chunked = sized.selectExpr(
+        "*", "pmod(xxhash64(line_id), chunks) AS own", "explode(sequence(1, chunks - 1)) AS step"
     )
-    tile = "shiftleft(least(own, other), 32) + greatest(own, other) AS tile"
-    tiles = chunked.where("own != other").selectExpr("key", tile, "line_id", "line", "indexed")
+    other = "(own + step) % chunks"
+    tile = f"shiftleft(least(own, {other}), 32) + greatest(own, {other}) AS tile"
+    tiles = chunked.selectExpr("key", tile, "line_id", "line", "indexed")
     dealt = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile")
     return staging.stage(map_tasks(dealt, partial(_verify_tiles, max_edits=max_edits), "a binary, b binary").distinct())
 
