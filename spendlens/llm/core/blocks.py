@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.core.arrays import binaries, bytes_of, changes, hash_rows, offsets_of, runs
+from spendlens.llm.core.arrays import binaries, bytes_of, changes, hash_order, hash_rows, offsets_of, runs
 from spendlens.llm.core.staging import Staging
 from spendlens.llm.core.tasks import Columns, arrow_schema, batch_of, map_groups, map_tasks, slices
 from spendlens.operators.frames import stack
@@ -120,7 +120,7 @@ class Distinct:
 
     def __init__(self, columns: Sequence[np.ndarray]):
         hashes = hash_rows(*columns)
-        self._sort(columns, hashes, np.argsort(hashes))
+        self._sort(columns, hashes, hash_order(hashes))
         if not changes(self.hashes).all():
             self._sort(columns, hashes, np.lexsort([*columns, hashes]))
 
