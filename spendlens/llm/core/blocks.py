@@ -1,8 +1,9 @@
 """Aggregations and joins over one key per word of a corpus, with many keys packed into each Spark row.
 
 A row per token costs Spark some tens of bytes and about a microsecond in every shuffle. Here a row is a block
-of NumPy arrays. A block first reduces its keys to the distinct ones, so no key is ever hot, and then sends one
-row to each shard of the key space. Spark groups those rows by shard, and the answers by block.
+of NumPy arrays. A block first reduces its keys to the distinct ones, so even the commonest key is sent only once
+per block, and then sends one row to each shard of the key space. Spark groups those rows by shard, and the answers
+by block.
 
 An array's name tells its type, as ``_FIXED_WIDTH`` lists. All others hold integers that are not negative, which
 take one byte for every seven bits.
@@ -207,15 +208,15 @@ class Question(NamedTuple):
 
 
 def _cogroup(
-    left: DataFrame, right: DataFrame, function: Callable[[pa.Table, pa.Table], Columns], schema: str
+    left: DataFrame, right: DataFrame, by: Sequence[str], function: Callable[[pa.Table, pa.Table], Columns], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to the rows of both sides for each block number that ``left`` has."""
+    """Apply ``function`` to the rows of both sides for each group that ``left`` has."""
     fields = arrow_schema(schema)
 
     def apply(own: pa.Table, others: pa.Table) -> pa.Table:
         return pa.table(batch_of(function(own, others), fields)) if own.num_rows else fields.empty_table()
 
-    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(apply, schema)
+    return left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(apply, schema)
 
 
 def _positions(stored: Sequence[np.ndarray], asked: Sequence[np.ndarray]) -> np.ndarray:
@@ -232,9 +233,11 @@ def _positions(stored: Sequence[np.ndarray], asked: Sequence[np.ndarray]) -> np.
     return found
 
 
-def _replies(blocks: DataFrame, question: Question) -> DataFrame:
+def _replies(blocks: DataFrame, question: Question, total_keys: int) -> DataFrame:
     """For each block and shard, the values of the block's distinct keys in that shard."""
     ask, keys, values, shards = question.ask, question.table.keys, question.table.values, question.table.shards
+    # If a table is asked far more than it holds, the blocks ask in lanes, each of which gets its own copy of it.
+    lanes = max(1, round(total_keys / (shards * _KEYS_PER_SHARD)))
 
     def request(number: int, block: Block) -> Columns:
         distinct = Distinct(ask(block))
@@ -242,14 +245,16 @@ def _replies(blocks: DataFrame, question: Question) -> DataFrame:
         return parts | {"sender": np.full(len(parts["block"]), number)}
 
     def reply(requests: pa.Table, shard: pa.Table) -> Columns:
-        stored, asked = _arrays(shard), _arrays(requests, keys)
+        stored, asked = _arrays(shard, [*keys, *values]), _arrays(requests, keys)
         found = _positions([stored[name] for name in keys], list(asked.values()))
         offsets = offsets_of(requests["size"].to_numpy())
         answers = {name: pack(name, np.pad(stored[name], (0, 1))[found], offsets) for name in values}
         return {"block": requests["sender"], "shard": requests["block"], **answers}
 
     requests = map_blocks(blocks, request, f"{block_schema(keys)}, size bigint, sender bigint")
-    return _cogroup(requests, question.table.blocks, reply, f"{block_schema(values)}, shard bigint")
+    in_lanes = requests.withColumn("lane", F.expr(f"pmod(xxhash64(sender), {lanes})"))
+    copies = question.table.blocks.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+    return _cogroup(in_lanes, copies, ["block", "lane"], reply, f"{block_schema(values)}, shard bigint")
 
 
 def look_up(
@@ -258,14 +263,16 @@ def look_up(
     questions: Sequence[Question],
     finish: Callable[[int, Block, list[Block]], Columns],
     schema: str,
+    total_keys: int = 0,
 ) -> DataFrame:
     """The rows that ``finish`` makes of each staged block, given its number, its arrays and the answers.
 
     An answer has the table's value arrays in the order in which the keys were asked, with 0 for absent keys.
+    ``total_keys`` must bound the keys of a question if they can outnumber those that its table was sharded for.
     """
     wanted = [(question.ask, question.table.values) for question in questions]
     replies = stack(
-        staging.stage(_replies(blocks, question)).withColumn("question", F.lit(number))
+        staging.stage(_replies(blocks, question, total_keys)).withColumn("question", F.lit(number))
         for number, question in enumerate(questions)
     )
 
@@ -277,4 +284,4 @@ def look_up(
             answers.append({name: distinct.spread(unpack(name, parts[name])) for name in values})
         return finish(row["block"][0].as_py(), block, answers)
 
-    return _cogroup(blocks, replies, gather, schema)
+    return _cogroup(blocks, replies, ["block"], gather, schema)

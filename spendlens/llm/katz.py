@@ -11,7 +11,7 @@ one end token for each document. No n-gram is pruned, and no table is ever broad
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -82,9 +82,8 @@ class Summary(NamedTuple):
             return np.where(counts[-1] > 0, kept, spare) / total
         total = contexts[-1]["total"]
         weight = np.where(total > 0, contexts[-1]["backoff_weight"], 1)
-        return np.where(
-            counts[-1] > 0, kept / np.maximum(total, 1), weight * self.probability(counts[:-1], contexts[:-1])
-        )
+        backed_off = weight * self.probability(counts[:-1], contexts[:-1])
+        return np.where(counts[-1] > 0, kept / np.maximum(total, 1), backed_off)
 
 
 def _with_spare(total: np.ndarray | int, freed: np.ndarray | float) -> tuple:
@@ -149,12 +148,16 @@ def _tokenise(docs: pa.RecordBatch) -> Block:
     }
 
 
-def _token_blocks(docs: DataFrame) -> DataFrame:
+def _token_blocks(staging: Staging, docs: DataFrame) -> tuple[DataFrame, int]:
+    """The staged blocks of all documents, and the number of their tokens."""
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     names = ["ids_bytes", "length", "token", "word_hash", "count"]
-    return blocks.make_blocks(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), _tokenise, names, _BLOCK_BYTES)
+    tokens = staging.stage(blocks.make_blocks(texts, _tokenise, names, _BLOCK_BYTES))
+    sizes = blocks.map_blocks(tokens.select("block", "length"), lambda _, block: block, "length bigint")
+    return tokens, sizes.selectExpr("coalesce(sum(length), 0)").first()[0]
 
 
-def _with_vocabulary(staging: Staging, tokens: DataFrame, model: KatzModel) -> DataFrame:
+def _with_vocabulary(staging: Staging, tokens: DataFrame, size: int, model: KatzModel) -> DataFrame:
     """Replace staged token blocks by ones that have the ``id`` and training ``count`` of their distinct words."""
     with Staging(staging.spark) as replies:
         question = Question(model.vocabulary(), lambda block: [block["word_hash"]])
@@ -163,7 +166,7 @@ def _with_vocabulary(staging: Staging, tokens: DataFrame, model: KatzModel) -> D
         def attach(number: int, block: Block, answers: list[Block]) -> Columns:
             return blocks.block_row(number, {**block, **answers[0]})
 
-        coded = staging.stage(blocks.look_up(replies, tokens, [question], attach, blocks.block_schema(names)))
+        coded = staging.stage(blocks.look_up(replies, tokens, [question], attach, blocks.block_schema(names), size))
     staging.release(tokens)
     return coded
 
@@ -179,7 +182,7 @@ def _table_ngrams(block: Block, order: int) -> list[np.ndarray]:
     return [block[name] for name in _word_names(len(block) - 1)[-order:]]
 
 
-def _questions(model: KatzModel, order: int, ngrams) -> list[Question]:
+def _questions(model: KatzModel, order: int, ngrams: Callable[[Block, int], list[np.ndarray]]) -> list[Question]:
     """What the recursion needs above the unigrams: the n-grams of each order up to ``order``, then their contexts."""
     orders = range(2, order + 1)
     return [
@@ -212,12 +215,8 @@ def _count_statistics(table: DataFrame, cutoff: int) -> tuple[list[int], int, in
     return [types.get(level, 0) for level in range(1, cutoff + 2)], sum(types.values()), sum(row.tokens for row in rows)
 
 
-def _train_unigrams(tokens: DataFrame, path: str, cutoff: int) -> KatzModel:
-    spark = tokens.sparkSession
-    sizes = blocks.map_blocks(
-        tokens.select("block", "length"), lambda _, b: {"size": [b["length"].sum()]}, "size bigint"
-    )
-    shards = blocks.shard_count(spark, sizes.selectExpr("coalesce(sum(size), 0)").first()[0])
+def _train_unigrams(tokens: DataFrame, shards: int, path: str, cutoff: int) -> KatzModel:
+    """Store the vocabulary and the unigrams, and return the model of order 1."""
 
     def number(shard: int, words: Block) -> Block:
         # Shards are alike, so ranks within them give common words small ids without a global sort.
@@ -227,15 +226,13 @@ def _train_unigrams(tokens: DataFrame, path: str, cutoff: int) -> KatzModel:
     counted = tokens.select("block", "word_hash", "count")
     words = blocks.sum_by_key(counted, dict, ["word_hash"], ["count"], shards, number, ["count", "id"])
     vocabulary = write_table(words, f"{path}/{_VOCABULARY}")
-    by_id = blocks.sum_by_key(
-        vocabulary.selectExpr("block", "id AS word1", "count"), dict, ["word1"], ["count"], shards
-    )
-    write_table(by_id, f"{path}/ngrams_1")
+    by_id = vocabulary.selectExpr("block", "id AS word1", "count")
+    write_table(blocks.sum_by_key(by_id, dict, ["word1"], ["count"], shards), f"{path}/ngrams_1")
 
     rare, types, total = _count_statistics(vocabulary, cutoff)
     discounts = good_turing_discounts(rare)
     freed = sum((1 - share) * count * rare[count - 1] for count, share in enumerate(discounts, 1))
-    return KatzModel(spark, path, Summary(shards, total, types, freed, [discounts]))
+    return KatzModel(tokens.sparkSession, path, Summary(shards, total, types, freed, [discounts]))
 
 
 def _count_ngrams(coded: DataFrame, model: KatzModel, cutoff: int) -> KatzModel:
@@ -260,9 +257,8 @@ def _weigh_contexts(model: KatzModel) -> None:
     def masses(number: int, ngrams: Block, answers: list[Block]) -> Columns:
         count, contexts = ngrams["count"], blocks.Distinct([ngrams[name] for name in keys])
         parts = count, count - summary.discounted(order, count), _evaluate(summary, answers[0]["count"], answers[1:])
-        return blocks.block_row(
-            number, dict(zip(keys + sums, [*contexts.keys, *map(contexts.sums, parts)], strict=True))
-        )
+        arrays = [*contexts.keys, *map(contexts.sums, parts)]
+        return blocks.block_row(number, dict(zip(keys + sums, arrays, strict=True)))
 
     def weigh(_: int, contexts: Block) -> Block:
         total, spare = _with_spare(contexts["total"], contexts["freed_weight"])
@@ -273,12 +269,9 @@ def _weigh_contexts(model: KatzModel) -> None:
         *_questions(model, order - 1, _table_ngrams),
     ]
     with Staging(model.spark) as staging:
-        partial_sums = blocks.look_up(
-            staging, model.ngrams(order).blocks, questions, masses, blocks.block_schema(keys + sums)
-        )
-        weights = blocks.sum_by_key(
-            staging.stage(partial_sums), dict, keys, sums, summary.shards, weigh, ["total", "backoff_weight"]
-        )
+        schema = blocks.block_schema(keys + sums)
+        by_shard = staging.stage(blocks.look_up(staging, model.ngrams(order).blocks, questions, masses, schema))
+        weights = blocks.sum_by_key(by_shard, dict, keys, sums, summary.shards, weigh, ["total", "backoff_weight"])
         write_table(weights, f"{model.path}/contexts_{order}")
 
 
@@ -297,9 +290,9 @@ def train_katz(docs: DataFrame, path: str | None = None, order: int = 2, cutoff:
     spark = docs.sparkSession
     path = path or new_folder(spark, "katz")
     with Staging(spark) as staging:
-        tokens = staging.stage(_token_blocks(docs))
-        model = _train_unigrams(tokens, path, cutoff)
-        coded = _with_vocabulary(staging, tokens, model)
+        tokens, size = _token_blocks(staging, docs)
+        model = _train_unigrams(tokens, blocks.shard_count(spark, size), path, cutoff)
+        coded = _with_vocabulary(staging, tokens, size, model)
         while model.order < order:
             model = _count_ngrams(coded, model, cutoff)
             _weigh_contexts(model)
@@ -329,7 +322,8 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
         }
 
     with Staging(docs.sparkSession) as staging:
-        coded = _with_vocabulary(staging, staging.stage(_token_blocks(docs)), model)
+        tokens, size = _token_blocks(staging, docs)
+        coded = _with_vocabulary(staging, tokens, size, model)
         if not questions:
             return keep(blocks.map_blocks(coded, scores, _SCORES))
-        return keep(blocks.look_up(staging, coded, questions, scores, _SCORES))
+        return keep(blocks.look_up(staging, coded, questions, scores, _SCORES, size))

@@ -8,6 +8,7 @@ from functools import cache
 import pytest
 
 from spendlens.llm import katz
+from spendlens.llm.core import blocks
 from tests.llm.corpus import documents, nulls_last, odd_documents, prose, words_of
 
 START, END, UNKNOWN = "< s>", "< /s>", "< unknown>"
@@ -96,6 +97,14 @@ def test_a_stored_model_scores_like_the_plain_one(spark, tmp_path, order):
     assert_scores(spark, katz.KatzModel.load(spark, path), PlainKatz(texts, order), values)
 
 
+def test_a_small_model_scores_a_much_larger_corpus_in_lanes(spark, monkeypatch):
+    texts = training_texts()
+    model = katz.train_katz(documents(spark, enumerate(texts[:20])))
+    monkeypatch.setattr(katz, "_BLOCK_BYTES", 2000)
+    monkeypatch.setattr(blocks, "_KEYS_PER_SHARD", 300)
+    assert_scores(spark, model, PlainKatz(texts[:20], 2), list(enumerate(texts)))
+
+
 def test_empty_tables(spark):
     model = katz.train_katz(documents(spark, []))
     assert katz.score_katz(documents(spark, []), model).collect() == []
