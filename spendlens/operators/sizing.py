@@ -4,6 +4,9 @@ Spark's statistics are free to ask for, but they go by compressed file bytes and
 low. They may therefore size tasks or rule a broadcast out; only a measurement allows one.
 """
 
+from dataclasses import dataclass
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -41,6 +44,19 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"coalesce(sum({row}), 0)").collect()[0][0]
 
 
+@dataclass
+class _Measurement:
+    """The size of a table, once it is known."""
+
+    size: int | None = None
+
+
+@lru_cache(maxsize=256)
+def _measurement(_plan_hash: int, _file_bytes: int) -> _Measurement:
+    """One record for each plan and size of its files, so that a dimension is measured once and not in every job."""
+    return _Measurement()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions with which the session starts a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,8 +64,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows of ``table`` are really within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
-    return _estimated_bytes(table) <= limit and measured_bytes(table.coalesce(1)) <= limit
+    limit, estimate = _broadcast_limit(table.sparkSession), _estimated_bytes(table)
+    if estimate > limit:
+        return False
+    known = _measurement(table.semanticHash(), estimate)
+    if known.size is None:
+        known.size = measured_bytes(table.coalesce(1))
+    return known.size <= limit
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:

@@ -51,6 +51,14 @@ def test_long_names_that_compress_well_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan_of(joined)
 
 
+def test_a_table_that_has_grown_is_measured_again(spark, tmp_path):
+    verdicts = []
+    for size in (10, 20_000):
+        spark.range(size).selectExpr("repeat('x', 4000) AS name").write.mode("append").parquet(str(tmp_path))
+        verdicts.append(fits_broadcast(spark.read.parquet(str(tmp_path))))
+    assert verdicts == [True, False]
+
+
 def test_nested_values_count_towards_the_measured_size(spark):
     text = "repeat('x', 1000)"
     nested = spark.range(2).selectExpr(f"array(struct({text} AS a), null) AS items", f"map(1, {text}) AS pairs")
