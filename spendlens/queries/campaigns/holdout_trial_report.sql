@@ -3,7 +3,7 @@ WITH bought AS (
     SELECT DISTINCT purchase_id, customer_id, purchase_date, try_cast(amount::VARCHAR AS DECIMAL(18, 2)) AS price,
            CASE WHEN discount_amount >= 0 THEN try_cast(discount_amount::VARCHAR AS DECIMAL(18, 2)) END AS discount
     FROM trial_purchases
-    WHERE amount >= 0 AND amount < 1e16
+    WHERE amount >= 0 AND price IS NOT NULL
 ), outcomes AS (
     SELECT a.assignment_id, a.campaign_id, a.arm = 'Offer' AS got_offer,
            coalesce(sum(price), 0) AS spend, coalesce(sum(discount), 0) AS discount
