@@ -13,7 +13,7 @@ from spendlens.functions.literals import literal
 from spendlens.functions.numbers import to_cents
 from spendlens.functions.text import normalise
 from spendlens.operators.frames import first_per_group, summarise
-from spendlens.operators.joins import lookup, lookup_where
+from spendlens.operators.joins import keep_known, lookup, lookup_where, mark_known
 from spendlens.settings import DEFAULTS, UNKNOWN, Settings
 
 TRANSACTION_COLUMNS = tuple(schemas.COLUMNS[schemas.TRANSACTIONS])
@@ -55,15 +55,14 @@ def clean_campaigns(raw: DataFrame) -> DataFrame:
 
 
 def flag_orphans(
-    rows: DataFrame, merchants: DataFrame, campaigns: DataFrame, *, spread_by: str, sample_from: DataFrame
+    rows: DataFrame, merchants: DataFrame, campaigns: DataFrame, *, spread_by: str, keys_from: DataFrame
 ) -> DataFrame:
     """Add the clean merchant's ``category``, and ``is_orphan`` for an unknown merchant or campaign."""
-    balance = {"spread_by": spread_by, "sample_from": sample_from}
-    known = campaigns.selectExpr("campaign_id", "true AS _known_campaign")
-    rows = lookup_where(rows, "campaign_id IS NOT NULL", known, "campaign_id", **balance)
-    rows = lookup(rows, merchants.select("merchant_id", "category"), "merchant_id", **balance)
-    orphan = F.expr("category IS NULL OR (campaign_id IS NOT NULL AND _known_campaign IS NULL)")
-    return rows.withColumn("is_orphan", orphan).drop("_known_campaign")
+    balance = {"spread_by": spread_by, "keys_from": keys_from}
+    rows = mark_known(rows, campaigns.select("campaign_id"), "campaign_id", "_known_campaign", sparse=True, **balance)
+    rows = mark_known(rows, merchants.select("merchant_id", "category"), "merchant_id", "_known_merchant", **balance)
+    orphan = F.expr("NOT _known_merchant OR (campaign_id IS NOT NULL AND NOT _known_campaign)")
+    return rows.withColumn("is_orphan", orphan).drop("_known_campaign", "_known_merchant")
 
 
 def parse_transactions(raw: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def judge_transactions(
     settings: Settings = DEFAULTS,
     *,
     known_buyers: DataFrame | None = None,
-    sample_from: DataFrame | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``reason``, the first rule that a record fails or null, and its merchant's ``category``.
 
@@ -88,13 +87,13 @@ def judge_transactions(
         campaigns: The campaigns.
         settings: Gives the reporting window.
         known_buyers: If given, a purchase by anyone but these distinct customer ids is an orphan too.
-        sample_from: The raw table, in which hot keys are cheaper to find than in ``firsts``.
+        records: The raw records that ``firsts`` are from, in which hot and unknown keys are cheaper to find.
     """
-    balance = {"spread_by": "transaction_id", "sample_from": firsts if sample_from is None else sample_from}
+    balance = {"spread_by": "transaction_id", "keys_from": firsts if records is None else records}
     rows = flag_orphans(firsts, merchants, campaigns, **balance)
     if known_buyers is not None:
-        rows = lookup(rows, known_buyers.selectExpr("customer_id", "true AS _known"), "customer_id", **balance)
-        rows = rows.withColumn("is_orphan", F.expr("is_orphan OR _known IS NULL")).drop("_known")
+        rows = mark_known(rows, known_buyers, "customer_id", "_known", **balance)
+        rows = rows.withColumn("is_orphan", F.expr("is_orphan OR NOT _known")).drop("_known")
     reason = f"""CASE
         WHEN {outside_window("day", settings)} THEN 'bad_date'
         WHEN transaction_amount < 0 THEN 'negative_amount'
@@ -174,12 +173,12 @@ def clean_interactions(
     campaigns: DataFrame,
     settings: Settings = DEFAULTS,
     *,
-    sample_from: DataFrame | None = None,
+    records: DataFrame | None = None,
 ) -> DataFrame:
-    """Of each id's first record, those with a known customer and campaign, with date and funnel repaired."""
-    balance = {"spread_by": "interaction_id", "sample_from": firsts if sample_from is None else sample_from}
-    rows = lookup(firsts, campaigns.select("campaign_id"), "campaign_id", "left_semi", **balance)
-    rows = lookup(rows, customer_ids, "customer_id", "left_semi", **balance)
+    """Of each id's first among ``records``, those with a known customer and campaign, with date and funnel repaired."""
+    balance = {"spread_by": "interaction_id", "keys_from": firsts if records is None else records}
+    rows = keep_known(firsts, campaigns.select("campaign_id"), "campaign_id", **balance)
+    rows = keep_known(rows, customer_ids, "customer_id", **balance)
     dated = rows.withColumn("interaction_date", parse_day("interaction_date"))
     return repair_funnel(dated, settings.strict_funnel).select(*schemas.COLUMNS[schemas.INTERACTIONS])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators.frames import stack
 from spendlens.operators.sizing import fits_broadcast, never_broadcast, shuffle_partitions
-from spendlens.sources.scratch import checkpoint
+from spendlens.sources.scratch import checkpoint, materialize
 
 _SAMPLE_FRACTION = 0.01
 _MIN_SLICES = 256
@@ -45,8 +45,17 @@ class SaltedRows:
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """Join ``table``, of which only the rows with a hot key are copied, once for each slice."""
+        return self._join_copies(self._copies(table), how)
+
+    def attach(self, table: DataFrame) -> DataFrame:
+        """A left join to one row per key, which Spark leaves out of a plan that reads no column of ``table``."""
+        return self._join_copies(self._copies(table).dropDuplicates([*self._keys, "_salt"]), "left")
+
+    def _copies(self, table: DataFrame) -> DataFrame:
         salts = F.expr("explode(sequence(0, coalesce(_ways, 1) - 1))")
-        copies = table.join(self._hot, self._keys, "left").withColumn("_salt", salts).drop("_ways")
+        return table.join(self._hot, self._keys, "left").withColumn("_salt", salts).drop("_ways")
+
+    def _join_copies(self, copies: DataFrame, how: str) -> DataFrame:
         return self.rows.join(never_broadcast(copies), [*self._keys, "_salt"], how).drop("_salt")
 
 
@@ -94,3 +103,42 @@ def lookup_where(
     sample = (rows if sample_from is None else sample_from).where(condition)
     concerned = SaltedRows(rows.where(condition), [on], spread_by, sample)
     return stack([rows.where(f"({condition}) IS NOT TRUE"), concerned.join(table)])
+
+
+def _few_unknown_keys(table: DataFrame, on: str, keys_from: DataFrame) -> DataFrame | None:
+    """The keys of ``keys_from`` that ``table`` lacks, if they can be broadcast and the table itself cannot."""
+    if fits_broadcast(table):
+        return None
+    used = keys_from.select(on).dropna().distinct()
+    unknown = materialize(used.join(never_broadcast(table.select(on)), on, "left_anti"))
+    return unknown if fits_broadcast(unknown) else None
+
+
+def keep_known(rows: DataFrame, table: DataFrame, on: str, *, spread_by: str, keys_from: DataFrame) -> DataFrame:
+    """The rows whose key is in ``table``. They are shuffled only if both it and the keys that it lacks are many.
+
+    ``keys_from`` is a table that is cheaper to scan than ``rows`` and has all their keys, about as often.
+    """
+    if (unknown := _few_unknown_keys(table, on, keys_from)) is None:
+        return lookup(rows, table, on, "left_semi", spread_by=spread_by, sample_from=keys_from)
+    return BroadcastRows(rows.where(f"{on} IS NOT NULL"), [on]).join(unknown, "left_anti")
+
+
+def mark_known(
+    rows: DataFrame, table: DataFrame, on: str, flag: str, *, spread_by: str, keys_from: DataFrame, sparse: bool = False
+) -> DataFrame:
+    """A left ``lookup`` in a table with one row per key, and in the column ``flag`` whether the key was found.
+
+    As in ``keep_known``, the flag of a large table comes from the few keys that it lacks. The rows are then
+    shuffled only for a query that goes on to read the table's columns. ``sparse`` says that most keys are null.
+    """
+    marked = table.withColumn(flag, F.lit(True))
+    if (unknown := _few_unknown_keys(marked, on, keys_from)) is not None:
+        missed = BroadcastRows(rows, [on]).join(unknown.withColumn(flag, F.lit(False)))
+        flagged = missed.withColumn(flag, F.expr(f"coalesce({flag}, {on} IS NOT NULL)"))
+        return flagged if table.columns == [on] else SaltedRows(flagged, [on], spread_by, keys_from).attach(table)
+    if sparse:
+        joined = lookup_where(rows, f"{on} IS NOT NULL", marked, on, spread_by=spread_by, sample_from=keys_from)
+    else:
+        joined = lookup(rows, marked, on, spread_by=spread_by, sample_from=keys_from)
+    return joined.withColumn(flag, F.expr(f"{flag} IS NOT NULL"))

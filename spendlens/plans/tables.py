@@ -113,7 +113,7 @@ class CleanedTables(Tables):
             self.raw[CAMPAIGNS],
             self.settings,
             known_buyers=self.customer_ids if self.settings.drop_unknown_buyers else None,
-            sample_from=records,
+            records=records,
         )
 
     @cached_property
@@ -145,7 +145,7 @@ class CleanedTables(Tables):
         records = self.raw[INTERACTIONS]
         firsts = self.first_records(INTERACTIONS, records)
         return cleaning.clean_interactions(
-            firsts, self.customer_ids, self.raw[CAMPAIGNS], self.settings, sample_from=records
+            firsts, self.customer_ids, self.raw[CAMPAIGNS], self.settings, records=records
         )
 
     @cached_property

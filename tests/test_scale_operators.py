@@ -7,11 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendlens import schemas
+from spendlens.operators import quality, revenue
+from spendlens.operators.frames import without_nan
 from spendlens.operators.joins import BroadcastRows, SaltedRows, lookup, prepare_lookups
 from spendlens.operators.ranking import exact_quantiles, numbered, order_statistics
 from spendlens.operators.sizing import fits_broadcast, measured_bytes
 from spendlens.plans.tables import CleanedTables
 from spendlens.queries import reporting, sales
+from spendlens.settings import Settings
+from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
 from tests.support import frame_of, plan_of, rows
 
@@ -120,3 +125,36 @@ def test_purchases_without_a_campaign_skip_the_shuffle_by_campaign(large_spark,
 
 def test_spend_bins_read_the_purchases_once(spark, rough_dir):
     assert plan_of(reporting.spend_bins(spark, rough_dir)).count("Exchange hashpartitioning(transaction_id") == 1
+
+
+@pytest.fixture(scope="module")
+def crowded(spark, rough_dir):
+    """The rough tables, with so many idle customers, merchants and campaigns that none of them can be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    raw = {dataset: RawFolder(session, rough_dir)[dataset] for dataset in schemas.DATASETS}
+    for dataset in (schemas.CUSTOMERS, schemas.MERCHANTS, schemas.CAMPAIGNS):
+        idle = session.range(20_000).selectExpr(f"'idle' || id AS {schemas.PRIMARY_KEYS[dataset]}")
+        raw[dataset] = materialize(raw[dataset].unionByName(idle, allowMissingColumns=True))
+    return raw
+
+
+@pytest.mark.parametrize("table", ["purchases", "rejected", "interactions"])
+def test_cleaning_by_the_unknown_keys_gives_the_same_rows(spark, rough_dir, crowded, table):
+    settings = Settings(drop_unknown_buyers=True)
+    small, large = CleanedTables.from_folder(spark, rough_dir, settings), CleanedTables(crowded, settings)
+    expected, found = (without_nan(getattr(tables, table)) for tables in (small, large))
+    assert rows(found, *expected.columns) == rows(expected)
+
+
+def test_large_dimensions_shuffle_the_facts_again_only_for_a_category(crowded):
+    tables = CleanedTables(crowded)
+    assert plan_of(revenue.totals(tables.purchases)).count("Exchange hashpartitioning") == 1
+    assert plan_of(tables.interactions).count("Exchange hashpartitioning") == 1
+    assert plan_of(revenue.by_category(tables.purchases)).count("SortMergeJoin") == 1
+
+
+def test_orphans_among_large_dimensions_are_reported_without_a_shuffled_join(spark, rough_dir, crowded):
+    findings = quality.value_findings(schemas.TRANSACTIONS, crowded)
+    assert "SortMergeJoin" not in plan_of(findings)
+    assert rows(findings) == rows(quality.value_findings(schemas.TRANSACTIONS, RawFolder(spark, rough_dir)))
