@@ -1,7 +1,7 @@
 """What each campaign earned and cost, and the breakdowns of that.
 
 Return on investment sets the margin on a campaign's purchases against the discount paid for them. The
-budget is only a plan, and plays no part.
+budget is only a plan, and plays no part in it.
 """
 
 from pyspark.sql import DataFrame
@@ -82,6 +82,24 @@ def revenue(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def budget_use(campaigns: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The share of its budget that each campaign has paid out in discounts, and the day on which it went over.
+
+    ``exceeded_on`` is null for a campaign that has stayed within its budget or has none.
+    """
+    # A campaign has at most one row per day here, however much it sells.
+    daily = summarise(_under_campaign(purchases), "campaign_id", "transaction_date", paid=_SALES["discount_cost"])
+    days = campaigns.select("campaign_id", "campaign_budget").join(daily, "campaign_id", "left")
+    used = summarise(
+        days.selectExpr("*", "sum(paid) OVER (PARTITION BY campaign_id ORDER BY transaction_date) AS so_far"),
+        "campaign_id",
+        "campaign_budget",
+        discount_cost="coalesce(sum(paid), 0)",
+        exceeded_on="min(if(so_far > campaign_budget, transaction_date, NULL))",
+    )
+    return used.withColumn("budget_share", ratio("discount_cost", "campaign_budget"))
+
+
 def by_category(results: DataFrame) -> DataFrame:
     """The rows of ``performance`` pooled by campaign category, highest revenue first."""
     pooled = summarise(

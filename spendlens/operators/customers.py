@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from spendlens.functions.numbers import rounded_ratio
-from spendlens.operators.frames import summarise
+from spendlens.functions.numbers import ratio, rounded_ratio
+from spendlens.operators.frames import summarise, summarise_monthly
 from spendlens.operators.revenue import SALES
 
 
@@ -32,6 +32,25 @@ def repeat_buyers(purchases: DataFrame) -> DataFrame:
     return counts.withColumn("repeat_rate_pct", share)
 
 
+def cohort_retention(purchases: DataFrame) -> DataFrame:
+    """Group buyers by the month of their first purchase, and follow each such ``cohort`` through the later months.
+
+    ``retention`` is the share of a cohort that bought in a month. A month in which none of it did has no row.
+    """
+    # A customer has at most one row per month here, however much they buy.
+    monthly = summarise_monthly(purchases, "transaction_date", "customer_id", revenue="sum(transaction_amount)")
+    placed = monthly.selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort")
+    cells = summarise(placed, "cohort", "month", buyers="count(*)", revenue="sum(revenue)").selectExpr(
+        "cohort",
+        "month",
+        "int(months_between(date(month), date(cohort))) AS months_since_first",
+        "max(buyers) OVER (PARTITION BY cohort) AS cohort_buyers",
+        "buyers",
+        "revenue",
+    )
+    return cells.withColumn("retention", ratio("buyers", "cohort_buyers")).orderBy("cohort", "month")
+
+
 def by_income_band(customers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Customers, buyers or not, and their purchases for each income band, highest mean value first."""
     bands = summarise(

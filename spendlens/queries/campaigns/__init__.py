@@ -52,6 +52,12 @@ def campaign_revenue(spark: SparkSession, source: Source, settings: Settings = D
     return as_report(campaigns.revenue(tables.campaigns, tables.purchases))
 
 
+def campaign_budget_use(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of its budget each campaign has paid out in discounts, and when it went over."""
+    tables = open_tables(spark, source, settings)
+    return as_report(campaigns.budget_use(tables.campaigns, tables.purchases))
+
+
 def top_campaigns(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ten campaigns with the highest revenue, with their redemption and return."""
     tables = open_tables(spark, source, settings)

@@ -87,6 +87,12 @@ def repeat_customers(spark: SparkSession, source: Source, settings: Settings = D
     return customers.repeat_buyers(tables.purchases)
 
 
+def cohort_retention(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Of those who first bought in each month of the window, how many came back in each later month."""
+    tables = open_tables(spark, source, settings)
+    return as_report(customers.cohort_retention(tables.purchases))
+
+
 def revenue_by_income_band(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Customers, revenue and mean purchase value of each income band."""
     tables = open_tables(spark, source, settings)
