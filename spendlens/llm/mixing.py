@@ -5,12 +5,12 @@ each exact length matters. Most of that rest is drawn evenly across the lengths,
 and a bounded knapsack then fits what remains to the word. Seeded hashes decide which documents of a length go in.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.literals import literal, literal_list
@@ -19,26 +19,32 @@ from spendlens.llm.core.staging import Staging, keep
 from spendlens.llm.core.tasks import Columns, map_groups, map_slices
 from spendlens.llm.core.words import split_words
 from spendlens.operators.frames import summarise
+from spendlens.operators.ranking import numbered
 from spendlens.operators.sizing import shuffle_partitions
 
+# Adds the column ``weight`` to a table with one row per ``source`` and its ``source_size``.
+Weights = Callable[[DataFrame], DataFrame]
+
 # The even draw leaves the knapsack this many words, or this many of the longest documents if that is more.
 _KNAPSACK_WORDS = 2**14
 _KNAPSACK_DOCUMENTS = 2
 _SPARE_LOT_BITS = 3
+# Weights are summed as decimals, so that the targets do not depend on the order of the sum.
+_WEIGHT_TYPE = "decimal(33,15)"
 
 
-def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
+def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weights:
     """Weights by the name of the source, in which None stands for the documents without one."""
     weight = F.lit(float(default))
     for source, value in weights.items():
         weight = F.when(F.col("source").eqNullSafe(source), float(value)).otherwise(weight)
-    return weight
+    return lambda sources: sources.withColumn("weight", weight)
 
 
-def cycling_weights(weights: Sequence[float]) -> Column:
+def cycling_weights(weights: Sequence[float]) -> Weights:
     """Weights dealt in turn to the sources in code point order, with the null source last."""
-    turn = f"(row_number() OVER (ORDER BY source NULLS LAST) - 1) % {len(weights)}"
-    return F.expr(f"array({literal_list(map(float, weights))})[{turn}]")
+    weight = F.expr(f"array({literal_list(map(float, weights))})[(turn - 1) % {len(weights)}]")
+    return lambda sources: numbered(sources, [], [F.asc_nulls_last("source")], "turn").withColumn("weight", weight)
 
 
 def closest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int, draw: np.random.Generator) -> np.ndarray:
@@ -95,30 +101,44 @@ def _quotas(histogram: pa.Table, seed: int) -> Columns:
     }
 
 
-def _targets(sizes: DataFrame, weight: Column, share: float, max_passes: int) -> DataFrame:
-    """Each source's size and target, in one row per source.
+def _words_per_weight(sources: DataFrame, share: float) -> float:
+    """The level at which resharing ends: what each source below its ceiling gives for one unit of weight.
 
-    Resharing the excess ends where every source below its ceiling has the same words per weight. That level is
-    the highest of those that result from taking the first sources, by ceiling per weight, as full.
+    Each step shares out what the full sources leave, which can only raise the level and fill further sources.
     """
-    sources = summarise(sizes, "origin", source_size="sum(size)").withColumn("source", F.col("origin.source"))
-    weighted = sources.withColumns(
-        {"weight": F.greatest(weight, F.lit(0.0)), "ceiling": F.expr(f"{max_passes} * source_size")}
-    )
-    order = "OVER (ORDER BY try_divide(ceiling, weight) NULLS LAST, origin ROWS BETWEEN"
-    budget = f"{literal(float(share))} * sum(source_size) {order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    full = f"coalesce(sum(ceiling) {order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
-    level = f"try_divide({budget} - {full}, sum(weight) {order} CURRENT ROW AND UNBOUNDED FOLLOWING))"
-    return weighted.selectExpr("*", f"{level} AS level").selectExpr(
-        "origin", "source_size", "least(double(ceiling), weight * coalesce(max(level) OVER (), 0)) AS target"
+    level = 0.0
+    while True:
+        full = f"ceiling <= weight * {literal(level)}"
+        words, given, open_weight = summarise(
+            sources,
+            words="sum(source_size)",
+            given=f"sum(if({full}, ceiling, 0))",
+            open_weight=f"double(sum(if({full}, 0, weight)))",
+        ).first()
+        if not open_weight or (raised := (share * words - given) / open_weight) <= level:
+            return level
+        level = raised
+
+
+def _targets(staging: Staging, lots: DataFrame, weights: Weights, share: float, max_passes: int) -> DataFrame:
+    """Each source's size and target, in one row per source. There may be as many sources as documents."""
+    sizes = summarise(lots, "origin", source_size="sum(size * documents)").withColumn("source", F.col("origin.source"))
+    weighted = weights(staging.stage(sizes)).selectExpr(
+        "origin",
+        "source_size",
+        f"CAST(greatest(weight, 0) AS {_WEIGHT_TYPE}) AS weight",
+        f"{max_passes} * source_size AS ceiling",
     )
+    sources = staging.stage(weighted)
+    target = f"least(double(ceiling), weight * {literal(_words_per_weight(sources, share))}) AS target"
+    return sources.selectExpr("origin", "source_size", target)
 
 
 def _sizes(docs: pa.RecordBatch) -> Columns:
     return {"identity": docs["identity"], "origin": docs["origin"], "size": split_words(docs["text"]).counts}
 
 
-def _plan(docs: DataFrame, weight: Column, share: float, max_passes: int, seed: int) -> DataFrame:
+def _plan(docs: DataFrame, weights: Weights, share: float, max_passes: int, seed: int) -> DataFrame:
     spark, origin = docs.sparkSession, "origin struct<source: string>"
     # A struct equals another with the same null inside, so the null source joins like any other.
     texts = docs.select(identity("text", "source"), F.expr("struct(string(source) AS source) AS origin"), "text")
@@ -131,7 +151,7 @@ def _plan(docs: DataFrame, weight: Column, share: float, max_passes: int, seed:
     )
     with Staging(spark) as staging:
         lots = staging.stage(summarise(sizes, "origin", "size", "lot", documents="count(*)"))
-        targets = staging.stage(_targets(sizes, weight, share, max_passes)).hint("merge")
+        targets = _targets(staging, lots, weights, share, max_passes).hint("merge")
         histogram = staging.stage(summarise(lots, "origin", "size", documents="sum(documents)").join(targets, "origin"))
         schema = f"{origin}, size bigint, passes bigint, extra bigint"
         quotas = map_groups(histogram.where("size > 0"), ["origin"], partial(_quotas, seed=seed), schema)
@@ -144,7 +164,7 @@ def _plan(docs: DataFrame, weight: Column, share: float, max_passes: int, seed:
     return placed.withColumn("copies", F.expr(f"coalesce(passes + int({place} <= extra), 0)"))
 
 
-def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_passes: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(docs: DataFrame, weights: Weights, share: float = 1.0, max_passes: int = 3, seed: int = 0) -> DataFrame:
     """Decide how often the mix takes each document. Sizes are counts of words between ASCII white space.
 
     Documents without a ``source`` form a source of their own. Those without words are never taken, nor are those
@@ -153,8 +173,7 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_passes: in
 
     Args:
         docs: Documents with a ``source``.
-        weight: A source's weight, over a table with one row per ``source`` and its ``source_size``; see
-            ``named_weights`` and ``cycling_weights``.
+        weights: Gives each source its weight, to 15 decimal places; see ``named_weights`` and ``cycling_weights``.
         share: The words of the mix, as a multiple of those of all documents.
         max_passes: No document is taken more often. What a source cannot give goes to the others by weight.
         seed: Varies which documents are taken.
@@ -163,12 +182,14 @@ def plan_mix(docs: DataFrame, weight: Column, share: float = 1.0, max_passes: in
         For each row, ``doc_id``, ``size``, its source's ``source_size`` and ``target``, the words ``taken``,
         its ``source`` and its ``copies``.
     """
-    return _plan(docs, weight, share, max_passes, seed).selectExpr(
+    return _plan(docs, weights, share, max_passes, seed).selectExpr(
         "identity.doc_id", "size", "source_size", "target", "size * copies AS taken", "origin.source", "copies"
     )
 
 
-def mix_documents(docs: DataFrame, weight: Column, share: float = 1.0, max_passes: int = 3, seed: int = 0) -> DataFrame:
+def mix_documents(
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_passes: int = 3, seed: int = 0
+) -> DataFrame:
     """The mix that ``plan_mix`` describes: every document, with all its columns, once for each of its copies."""
-    counts = summarise(_plan(docs, weight, share, max_passes, seed), "identity", copies="sum(copies)")
+    counts = summarise(_plan(docs, weights, share, max_passes, seed), "identity", copies="sum(copies)")
     return repeat_documents(docs, identity("text", "source"), counts)

@@ -69,6 +69,21 @@ def test_every_source_meets_its_target(spark):
     assert taken == {source: round(target) for source, target in targets.items()}
 
 
+def test_targets_when_nearly_every_document_is_a_source_of_its_own(large_spark):
+    values = [(n, "w " * (1 + n * n % 7) ** 2, f"host {n % 20_000}") for n in range(21_000)]
+    sizes = Counter()
+    for _, text, source in values:
+        sizes[source] += len(words_of(text))
+    plan = mixing.plan_mix(documents(large_spark, values, SCHEMA), mixing.cycling_weights(WEIGHTS))
+    assert dict(rows(plan, "source", "target")) == pytest.approx(reshared_targets(sizes))
+
+
+def test_a_mix_that_asks_for_too_much_takes_all_that_the_weighted_sources_can_give(spark):
+    docs = documents(spark, [(1, "a b", "x"), (2, "a b c", "y"), (3, "a", "z")], SCHEMA)
+    plan = mixing.plan_mix(docs, mixing.named_weights({"x": 1, "y": 1000, "z": -1}), share=10, max_passes=2)
+    assert rows(plan, "doc_id", "target", "taken") == [(1, 4.0, 4), (2, 6.0, 6), (3, 0.0, 0)]
+
+
 def test_the_mix_follows_the_plan_however_the_rows_lie(spark, large_spark):
     values, weight = corpus(), mixing.named_weights({"hot": 20, None: 1, "a": 0}, default=0.1)
     plan = mixing.plan_mix(documents(spark, values, SCHEMA), weight, share=0.9)
