@@ -1,6 +1,9 @@
 """One page as blocks of text in slots, which are named alike on all pages of a host."""
 
+from __future__ import annotations
+
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import xxhash
 
@@ -51,6 +54,24 @@ def shape(container: Container) -> Tree:
     return Tree(container.traits.label, tuple(map(shape, container.children)))
 
 
+class _Place(NamedTuple):
+    """Where a container lies: its name, those of the containers down to it, and whether it is in the article."""
+
+    name: int
+    path: list[int]
+    in_article: bool = False
+    path_ended: bool = False
+
+    def name_of(self, step: str) -> int:
+        """The name of a part of this container."""
+        return xxhash.xxh3_64_intdigest(step.encode(), seed=self.name) >> 1
+
+    def inside(self, step: str) -> _Place:
+        """The place of a container in this one."""
+        name = self.name_of(step)
+        return self._replace(name=name, path=self.path if self.path_ended else [*self.path, name])
+
+
 class Page:
     """A page without its declared furniture.
 
@@ -67,17 +88,24 @@ class Page:
         merits = {article: (bool(_titles(article)), _weight(article.blocks())) for article in articles}
         candidates = (article for article in articles if merits[article] > (False, least))
         self.article = max(candidates, key=merits.get, default=None)
+        self._is_titled = self.article is not None and merits[self.article][0]
+        if self.article:
+            # It must align with the main article of other pages, and not with a teaser beside that.
+            self.article.traits = self.article.traits._replace(label=f"{self.article.traits.label} main")
 
     def slots(self, skeleton: Tree) -> list[dict]:
         """The blocks in page order, each with its ``slot`` and the ``path`` of containers that leads to it.
 
-        A container is named after the node of ``skeleton`` that it matches, or else after its label.
+        A container is named after the node of ``skeleton`` that it matches, or else after its label. Paths and
+        weights are the evidence for a host's content region. So a path ends at the page's article, which a region
+        must not cut, and what lies beside an article with a title has no ``weight``.
         """
-        return list(self._place(self.root, shape(self.root), skeleton, [0], False))
+        return list(self._place(self.root, shape(self.root), skeleton, _Place(0, [0])))
 
-    def _place(self, container: Container, own: Tree, model: Tree, path: list[int], in_article: bool) -> Iterator[dict]:
+    def _place(self, container: Container, own: Tree, model: Tree, place: _Place) -> Iterator[dict]:
         if container.traits.tag == "article":
-            in_article = container is self.article
+            is_main = container is self.article
+            place = place._replace(in_article=is_main, path_ended=place.path_ended or is_main)
         partners = {mine: theirs for theirs, mine in match(model, own).pairs}
         children = enumerate(own.children)
         for part in container.parts:
@@ -85,18 +113,13 @@ class Page:
                 number, child = next(children)
                 partner = partners.get(number)
                 inner_model = Tree(child.label) if partner is None else model.children[partner]
-                inner_path = [*path, _name(path, f"{partner} {child.label}")]
-                yield from self._place(part, child, inner_model, inner_path, in_article)
-            elif in_article or part.traits.tag in _PROSE_TAGS or 2 * part.linked <= len(part.text):
+                yield from self._place(part, child, inner_model, place.inside(f"{partner} {child.label}"))
+            elif place.in_article or part.traits.tag in _PROSE_TAGS or 2 * part.linked <= len(part.text):
                 yield {
                     "text": part.text,
-                    "slot": _name(path, part.traits.label),
-                    "path": path,
-                    "weight": len(part.text) - part.linked,
-                    "in_article": in_article,
+                    "slot": place.name_of(part.traits.label),
+                    "path": place.path,
+                    "weight": len(part.text) - part.linked if place.in_article or not self._is_titled else 0,
+                    "in_article": place.in_article,
                     "is_title": part.traits.tag == "h1",
                 }
-
-
-def _name(path: list[int], step: str) -> int:
-    return xxhash.xxh3_64_intdigest(step.encode(), seed=path[-1]) >> 1

@@ -6,7 +6,7 @@ all pages, what each slot holds. A text that nearly all pages have in one slot i
 content, and the innermost container that holds most of their text is the host's content region.
 
 Menus, adverts and comments vary from page to page too, so what tags, classes and roles declare to be such is
-removed first, and a declared article takes the place of the region.
+removed first. The region then decides on every page that has it, and a declared article can only narrow it.
 """
 
 import json
@@ -18,6 +18,7 @@ from operator import itemgetter
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendlens.functions.literals import exact
 from spendlens.llm.core.staging import Staging, keep
@@ -98,6 +99,12 @@ def _regions(texts: DataFrame, region_share: float) -> DataFrame:
     return summarise(chain, "host", region="max_by(container, depth)")
 
 
+def _narrowed(pages: DataFrame, condition: str, also: str = "false") -> DataFrame:
+    """On each page where some ``block`` meets ``condition``, keep only such blocks and those that meet ``also``."""
+    chosen = f"filter(blocks, block -> {condition} OR {also})"
+    return pages.withColumn("blocks", F.expr(f"if(exists(blocks, block -> {condition}), {chosen}, blocks)"))
+
+
 def extract_main_text(
     pages: DataFrame, seed_pages: int = 5, constant_share: float = 0.8, region_share: float = 0.7
 ) -> DataFrame:
@@ -130,13 +137,9 @@ def extract_main_text(
         texts = _slot_texts(staging, aligned, constant_share)
         wrappers = keep(_regions(texts, region_share).join(_templates(staging, texts).hint("merge"), "host", "full"))
 
-    area = """CASE
-        WHEN exists(blocks, block -> block.in_article) THEN filter(blocks, block -> block.in_article)
-        WHEN exists(blocks, block -> array_contains(block.path, region))
-            THEN filter(blocks, block -> block.is_title OR array_contains(block.path, region))
-        ELSE blocks
-    END"""
-    content = f"filter({area}, block -> array_contains(template, xxhash64(block.slot, block.text)) IS NOT TRUE)"
     wrapped = lookup(aligned, wrappers, "host", spread_by="page_id")
-    extracted = wrapped.selectExpr("page_id", "url", rf"array_join({content}.text, '\n') AS text")
+    regional = _narrowed(wrapped, "array_contains(block.path, region)", also="block.is_title")
+    content = "filter(blocks, block -> array_contains(template, xxhash64(block.slot, block.text)) IS NOT TRUE)"
+    text = rf"array_join({content}.text, '\n') AS text"
+    extracted = _narrowed(regional, "block.in_article").selectExpr("page_id", "url", text)
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")

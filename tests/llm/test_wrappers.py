@@ -121,5 +121,25 @@ def test_articles_are_extracted_exactly(request, session):
     assert_same_rows(found.collect(), [(n, url, "\n".join(lines), len("\n".join(lines))) for n, url, _, lines in pages])
 
 
+def test_the_induced_region_decides_where_article_tags_mislead(spark):
+    draw, pages, expected = random.Random(3), [], []
+    layouts = {
+        # The only article is a teaser, which on one short page outweighs the story.
+        "teaser": "<div><p>{lead}<p>{story}</div><div><article><p>{teaser}</article></div>",
+        "comments": "<article><h1>{lead}</h1><p>{story}</article><div><p>{comments}</div>",
+        "inner-body": "<article><p>{lead}</p><div><p>{story}</div></article>",
+        "now-and-then": "{rare}<article><h1>{lead}</h1><p>{story}</article>",
+    }
+    for host, layout in layouts.items():
+        for number in range(12):
+            lead, story = prose(draw, 5), prose(draw, 300 if number else 10)
+            others = {"teaser": prose(draw, 30), "comments": prose(draw, 2000)}
+            rare = f"<article><p>{others['teaser']}</article>" * (number == 7)
+            markup = layout.format(lead=lead, story=story, rare=rare, **others)
+            pages.append((len(pages), f"https://{host}.example/{number}", markup))
+            expected.append((len(expected), f"{lead}\n{story}"))
+    assert_same_rows(extract_main_text(documents(spark, pages, SCHEMA)).select("page_id", "text").collect(), expected)
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).collect() == []
