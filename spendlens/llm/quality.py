@@ -16,12 +16,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from spendlens.llm.core.arrays import binaries, bytes_of, owners, runs
-from spendlens.llm.core.staging import Staging
+from spendlens.llm.core.staging import Staging, write_table
 from spendlens.llm.core.tasks import Columns, annotate, map_groups, map_slices
 from spendlens.llm.quality_features import FEATURE_COUNT, Features, featurise
 from spendlens.operators.frames import summarise
@@ -49,6 +49,21 @@ class FactorisationMachine(NamedTuple):
     parameters: np.ndarray
     metadata: tuple[str, ...]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``, as a Parquet table of one row."""
+        row = {
+            "bias": [self.bias],
+            "parameters": [self.parameters.astype("<f4").tobytes()],
+            "metadata": pa.array([self.metadata], pa.list_(pa.string())),
+        }
+        write_table(spark.createDataFrame(pa.table(row)), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FactorisationMachine:
+        """The model that ``save`` wrote to ``path``."""
+        bias, parameters, metadata = spark.read.parquet(path).first()
+        return cls(bias, np.frombuffer(parameters, "<f4").reshape(FEATURE_COUNT, -1), tuple(metadata))
+
     def forward(self, features: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each row's probability of being good, each cell's scaled parameters, and their sums by row."""
         terms = self.parameters.take(features.slots, axis=0) * features.values[:, None]

@@ -12,7 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from spendlens.llm import queries
+from spendlens.llm import cli, quality, queries
+from spendlens.llm.token_files import read_token_files
 from tests.llm.corpus import terms_of, words_of
 from tests.support import assert_same_rows, by_key, rows, run_sql
 
@@ -27,7 +28,7 @@ def column_by_id(data_dir, table, column):
     return dict(sorted(zip(values[0].to_pylist(), values[column].to_pylist(), strict=True)))
 
 
-@pytest.mark.parametrize("query", [queries.exact_copies, queries.contamination])
+@pytest.mark.parametrize("query", [queries.exact_copies, queries.contamination, queries.near_copies])
 def test_results_equal_plain_sql(spark, data_dir, query):
     found, expected = query(spark, data_dir), run_sql(data_dir, queries.statement(query.__name__))
     assert found.columns == expected.columns
@@ -51,6 +52,14 @@ def test_quality_is_predicted_on_held_out_labels(spark, data_dir):
     assert np.mean([predicted[doc_id] == labels[doc_id] for doc_id in held_out]) >= 0.98
 
 
+def test_a_stored_quality_model_gives_the_same_scores(spark, data_root, tmp_path):
+    folder, path = str(data_root / "sf0.001"), str(tmp_path / "model")
+    model, docs = queries.quality_model(spark, folder), queries.read_table(spark, folder, "documents")
+    model.save(spark, path)
+    loaded = quality.FactorisationMachine.load(spark, path)
+    assert rows(quality.score_quality(docs, loaded)) == rows(quality.score_quality(docs, model))
+
+
 def test_the_language_model_learns_from_six_sevenths_and_beats_its_base(spark, data_dir):
     sizes = {n: len(words_of(text)) + 1 for n, text in column_by_id(data_dir, "documents", "text").items()}
     scores = queries.language_model_scores(spark, data_dir).collect()
@@ -87,3 +96,12 @@ def test_scans_read_two_columns_once_and_shuffle_nothing(spark, data_dir, query)
     assert "Exchange" not in plan
     assert plan.count("ArrowEvalPython") == 1
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_writes_results_and_token_files(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    for job in ("contamination", "token_files"):
+        cli.main([job, "--input", folder, "--output", str(tmp_path / job)])
+    assert rows(spark.read.parquet(str(tmp_path / "contamination"))) == rows(queries.contamination(spark, folder))
+    written = read_token_files(spark, str(tmp_path / "token_files"))
+    assert rows(written, "doc_id") == rows(queries.read_table(spark, folder, "documents"), "doc_id")
