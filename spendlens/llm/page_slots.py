@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -98,7 +99,8 @@ class Page:
 
         A container is named after the node of ``skeleton`` that it matches, or else after its label. Paths and
         weights are the evidence for a host's content region. So a path ends at the page's article, which a region
-        must not cut, and what lies beside an article with a title has no ``weight``.
+        must not cut, and what lies beside an article with a title has no ``weight``. A path also ends above an
+        unmatched container whose label a sibling has too: that name stands for part of a run, not for one container.
         """
         return list(self._place(self.root, shape(self.root), skeleton, _Place(0, [0])))
 
@@ -107,13 +109,14 @@ class Page:
             is_main = container is self.article
             place = place._replace(in_article=is_main, path_ended=place.path_ended or is_main)
         partners = {mine: theirs for theirs, mine in match(model, own).pairs}
-        children = enumerate(own.children)
+        children, labels = enumerate(own.children), Counter(child.label for child in own.children)
         for part in container.parts:
             if isinstance(part, Container):
                 number, child = next(children)
                 partner = partners.get(number)
                 inner_model = Tree(child.label) if partner is None else model.children[partner]
-                yield from self._place(part, child, inner_model, place.inside(f"{partner} {child.label}"))
+                outer = place._replace(path_ended=True) if partner is None and labels[child.label] > 1 else place
+                yield from self._place(part, child, inner_model, outer.inside(f"{partner} {child.label}"))
             elif place.in_article or part.traits.tag in _PROSE_TAGS or 2 * part.linked <= len(part.text):
                 yield {
                     "text": part.text,

@@ -66,8 +66,9 @@ def _slot_texts(staging: Staging, aligned: DataFrame, constant_share: float) ->
     blocks = aligned.selectExpr("host", "digest", "inline(blocks)").selectExpr("*", "xxhash64(slot, text) AS node")
     nodes = staging.stage(blocks.drop("text", "is_title").distinct())
     slots = summarise(nodes, "host", "slot", slot_pages="count(DISTINCT digest)", varies="min(node) < max(node)")
+    # A slot's path is shorter on pages where it lies in a run of siblings, which must not split its count.
     texts = staging.stage(
-        summarise(nodes, "host", "slot", "node", "path", "in_article", pages="count(*)", weight="sum(weight)")
+        summarise(nodes, "host", "slot", "node", "in_article", path="min(path)", pages="count(*)", weight="sum(weight)")
     )
     witnesses = f"if(varies OR in_article, {_WITNESSES_AMID_CONTENT}, {_WITNESSES})"
     constant = f"pages >= greatest({witnesses}, {exact(constant_share)} * slot_pages) AS constant"

@@ -141,5 +141,31 @@ def test_the_induced_region_decides_where_article_tags_mislead(spark):
     assert_same_rows(extract_main_text(documents(spark, pages, SCHEMA)).select("page_id", "text").collect(), expected)
 
 
+def test_long_runs_of_sibling_paragraphs_keep_their_beginning(spark):
+    draw, pages, expected = random.Random(4), [], []
+    for host, paragraph in {"div": "<div>{}</div>", "section": "<section><p>{}</section>", "tr": "<tr><td>{}"}.items():
+        for number in range(6):
+            lines = [prose(draw, 12) for _ in range(200)]
+            body = "".join(map(paragraph.format, lines))
+            pages.append((len(pages), f"https://{host}.example/{number}", f"<div>{prose(draw, 6)}</div><div>{body}"))
+            expected.append(lines)
+    found = [row.text.split("\n") for row in sorted(extract_main_text(documents(spark, pages, SCHEMA)).collect())]
+    assert set(map(len, found)) == {200}
+    assert found == expected
+
+
+def test_a_page_far_longer_than_the_seeds_stays_whole(spark):
+    draw = random.Random(5)
+    # Each host has its long page at another id, so that most of them are not seeds.
+    stories = [[prose(draw, 12) for _ in range(3 if number % 31 else 1000)] for number in range(120)]
+    pages = [
+        (number, f"https://host{number // 30}.example/{number}", "".join(f"<div>{line}</div>" for line in lines))
+        for number, lines in enumerate(stories)
+    ]
+    found = [row.text.split("\n") for row in sorted(extract_main_text(documents(spark, pages, SCHEMA)).collect())]
+    assert set(map(len, found)) == {3, 1000}
+    assert found == stories
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).collect() == []
