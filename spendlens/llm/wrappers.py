@@ -34,8 +34,9 @@ _SKELETON_WIDTH = 32
 _HOSTS_PER_BATCH = 1024
 # Pages that must agree on a text: more where it stands among varying text, and might recur by chance.
 _WITNESSES, _WITNESSES_AMID_CONTENT = 2, 4
-# A template's slots occur on this share of a host's pages, which bounds a wrapper by the size of a mean page.
-_TEMPLATE_REACH = 0.01
+# A host's wrapper lists the template of the slots on this share of its pages, which bounds it by the size of a mean
+# page. The template of rarer slots reaches its pages by a join.
+_COMMON_SLOT_SHARE = 0.01
 _BLOCK = "text: string, slot: bigint, path: array<bigint>, weight: bigint, in_article: boolean, is_title: boolean"
 
 
@@ -61,10 +62,14 @@ def _align(pages: pa.RecordBatch) -> Columns:
     return {name: pages[name] for name in ("page_id", "url", "host")} | {"digest": digests, "blocks": blocks}
 
 
-def _slot_texts(staging: Staging, aligned: DataFrame, constant_share: float) -> DataFrame:
-    """Each text of each slot, with the distinct ``pages`` that have it there and whether it is ``constant``."""
+def _nodes(aligned: DataFrame) -> DataFrame:
+    """The blocks of the distinct pages, each with a ``node`` that stands for its slot and text."""
     blocks = aligned.selectExpr("host", "digest", "inline(blocks)").selectExpr("*", "xxhash64(slot, text) AS node")
-    nodes = staging.stage(blocks.drop("text", "is_title").distinct())
+    return blocks.drop("text", "is_title").distinct()
+
+
+def _slot_texts(staging: Staging, nodes: DataFrame, constant_share: float) -> DataFrame:
+    """Each text of each slot, with the distinct ``pages`` that have it there and whether it is ``constant``."""
     slots = summarise(nodes, "host", "slot", slot_pages="count(DISTINCT digest)", varies="min(node) < max(node)")
     # A slot's path is shorter on pages where it lies in a run of siblings, which must not split its count.
     texts = staging.stage(
@@ -76,8 +81,11 @@ def _slot_texts(staging: Staging, aligned: DataFrame, constant_share: float) ->
     return staging.stage(judged.selectExpr("* EXCEPT (slot, varies)", constant))
 
 
-def _templates(staging: Staging, texts: DataFrame) -> DataFrame:
-    """Each host's constant nodes. If they make up most of its articles, those are near copies and stay whole."""
+def _templates(staging: Staging, nodes: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The constant nodes: those of common slots for each host, and all others for each distinct page that has any.
+
+    If they make up most of a host's articles, those are near copies and stay whole.
+    """
     hosts = summarise(
         texts,
         "host",
@@ -85,8 +93,14 @@ def _templates(staging: Staging, texts: DataFrame) -> DataFrame:
         copied="2 * sum(weight * int(in_article AND constant)) > sum(weight * int(in_article))",
     )
     constants = lookup(texts.where("constant"), staging.stage(hosts), "host", spread_by="node")
-    template = constants.where(f"slot_pages >= {_TEMPLATE_REACH} * host_pages AND NOT (copied AND in_article)")
-    return summarise(template, "host", template="collect_set(node)")
+    template = constants.where("NOT (copied AND in_article)")
+    common = F.expr(f"slot_pages >= {_COMMON_SLOT_SHARE} * host_pages")
+    rare = staging.stage(template.where(~common).select("host", "node"))
+    on_pages = lookup(nodes.select("host", "digest", "node"), rare, ["host", "node"], "left_semi", spread_by="digest")
+    return (
+        summarise(template.where(common), "host", template="collect_set(node)"),
+        summarise(on_pages, "host", "digest", rare_template="collect_set(node)"),
+    )
 
 
 def _regions(texts: DataFrame, region_share: float) -> DataFrame:
@@ -135,12 +149,17 @@ def extract_main_text(
         skeletons = staging.stage(map_tasks(in_turn, _skeletons, "host string, skeleton string"))
         schema = f"{hosted.drop('html').schema.toDDL()}, digest bigint, blocks array<struct<{_BLOCK}>>"
         aligned = keep(map_slices(lookup(hosted, skeletons, "host", spread_by="page_id"), _align, schema))
-        texts = _slot_texts(staging, aligned, constant_share)
-        wrappers = keep(_regions(texts, region_share).join(_templates(staging, texts).hint("merge"), "host", "full"))
-
-    wrapped = lookup(aligned, wrappers, "host", spread_by="page_id")
+        nodes = staging.stage(_nodes(aligned))
+        texts = _slot_texts(staging, nodes, constant_share)
+        by_host, by_page = _templates(staging, nodes, texts)
+        wrappers = keep(_regions(texts, region_share).join(by_host.hint("merge"), "host", "full"))
+        rare_templates = keep(by_page)
+
+    wrapped = lookup(aligned, rare_templates, ["host", "digest"], spread_by="page_id")
+    wrapped = lookup(wrapped, wrappers, "host", spread_by="page_id", sample_from=aligned)
     regional = _narrowed(wrapped, "array_contains(block.path, region)", also="block.is_title")
-    content = "filter(blocks, block -> array_contains(template, xxhash64(block.slot, block.text)) IS NOT TRUE)"
+    outside = "array_contains({}, xxhash64(block.slot, block.text)) IS NOT TRUE".format
+    content = f"filter(blocks, block -> {outside('template')} AND {outside('rare_template')})"
     text = rf"array_join({content}.text, '\n') AS text"
     extracted = _narrowed(regional, "block.in_article").selectExpr("page_id", "url", text)
     return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")

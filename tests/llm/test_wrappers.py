@@ -167,5 +167,19 @@ def test_a_page_far_longer_than_the_seeds_stays_whole(spark):
     assert found == stories
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_the_template_of_a_rare_layout_is_removed(request, session):
+    draw, notice = random.Random(6), "<p class=disclaimer>Prices may change."
+    stories = [prose(draw, 30) for _ in range(1000)]
+    pages = [
+        (number, f"https://large.example/{number}", f"<article><p>{story}{notice * (number < 5)}</article>")
+        for number, story in enumerate(stories)
+    ]
+    pages += [pages[0], (1000, "https://other.example", pages[0][2])]
+    found = sorted(extract_main_text(documents(request.getfixturevalue(session), pages, SCHEMA)).collect())
+    assert [row.page_id for row in found if "Prices may change." in row.text] == [1000]
+    assert [row.text for row in found[:-1]] == [stories[0], *stories]
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(documents(spark, [], SCHEMA)).collect() == []
