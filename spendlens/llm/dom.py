@@ -10,8 +10,10 @@ from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
-# Deeper containers are flattened into their ancestor, as browsers do. Their text is kept.
+# Deeper plain layout elements are flattened into their ancestor, as browsers do. Their text is kept.
 MAX_DEPTH = 100
+# Elements that say what is main text and what is not nest further, to this many containers in all.
+MAX_NESTING = 2 * MAX_DEPTH
 
 # Elements by their part in a page: those that never hold its main text, other layout elements, and paragraphs.
 _FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
@@ -83,6 +85,7 @@ class Container:
 
     traits: Traits
     parts: list[Block | Container] = field(default_factory=list)
+    depth: int = 1
 
     @property
     def children(self) -> list[Container]:
@@ -143,10 +146,8 @@ class _Builder:
             self.end_block()
             while self._open[-1][0] == "p" or self._open[-1][0] in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
-            traits, container = _traits(tag, attributes), self._open[-1][2]
-            if (tag in _CONTAINER_TAGS or traits.furniture or traits.hidden) and len(self._open) < MAX_DEPTH:
-                container.parts.append(container := Container(traits))
-            self._open.append((tag, traits, container))
+            traits = _traits(tag, attributes)
+            self._open.append((tag, traits, self._container_for(tag, traits)))
             self._open_tags[tag] += 1
         elif tag in ("br", "hr"):
             self.end_block()
@@ -180,6 +181,19 @@ class _Builder:
                 container.parts.append(Block(traits, text, min(self._linked, len(text))))
             self._pieces, self._linked = [], 0
 
+    def _container_for(self, tag: str, traits: Traits) -> Container:
+        """Where the text of an element that is being opened goes."""
+        outer = self._open[-1][2]
+        is_layout = tag in _CONTAINER_TAGS and (len(self._open) < MAX_DEPTH or traits.tag in ("article", "main"))
+        if not (is_layout or traits.furniture or traits.hidden):
+            return outer
+        inner = Container(traits, depth=outer.depth + 1)
+        if inner.depth <= MAX_NESTING:
+            outer.parts.append(inner)
+            return inner
+        # A container outside the tree mutes its text. Furniture in furniture may wrap the article, so it is flattened.
+        return inner if traits.hidden or (traits.furniture and not outer.traits.furniture) else outer
+
     def _close(self) -> str:
         tag = self._open.pop()[0]
         self._open_tags[tag] -= 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from spendlens.functions.literals import exact
 from spendlens.llm.core.staging import Staging, keep
 from spendlens.llm.core.tasks import Columns, map_slices, map_tasks, slices
-from spendlens.llm.dom import MAX_DEPTH
+from spendlens.llm.dom import MAX_NESTING
 from spendlens.llm.page_slots import Page, shape
 from spendlens.llm.tree_matching import Tree, merge
 from spendlens.operators.frames import first_per_group, summarise
@@ -108,7 +108,7 @@ def _regions(texts: DataFrame, region_share: float) -> DataFrame:
     enclosing = texts.where("NOT constant").selectExpr("host", "weight", "posexplode(path) AS (depth, container)")
     containers = summarise(enclosing, "host", "depth", "container", weight="sum(weight)")
     # Containers with more than half of the text lie within one another, so they are among the few heaviest.
-    heaviest = first_per_group(containers, ["host"], "weight DESC, depth, container", MAX_DEPTH)
+    heaviest = first_per_group(containers, ["host"], "weight DESC, depth, container", MAX_NESTING)
     weighed = heaviest.selectExpr("*", "max(weight) OVER (PARTITION BY host) AS total")
     chain = weighed.where(f"weight > 0 AND weight >= {exact(region_share)} * total")
     return summarise(chain, "host", region="max_by(container, depth)")

@@ -75,6 +75,22 @@ def test_parsing(markup, expected):
     assert blocks_of(markup) == expected
 
 
+@pytest.mark.parametrize("depth", [120, 1000])
+@pytest.mark.parametrize("unclosed", ["<div>", "<main>"])
+def test_furniture_and_hidden_text_are_left_out_at_any_depth(unclosed, depth):
+    others = "<div class=ad><div>buy</div></div><section id=comments><p>first</section><p hidden>no</p><nav>up</nav>"
+    assert blocks_of(f"<article><h1>Title</h1>{unclosed * depth}one{others}two") == ["Title", "one", "two"]
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ["<div>" * 120 + "<form><main>", "<div>" * 120 + "<form><h1>", "<form>" * 1000 + "<h1>"],
+    ids=["main", "title", "unclosed forms"],
+)
+def test_deep_furniture_that_wraps_the_content_stays(opening):
+    assert blocks_of(f"{opening}text") == ["text"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
