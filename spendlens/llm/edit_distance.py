@@ -1,5 +1,6 @@
 """Edit distance under a small bound: the segments that similar strings must share, and an exact check."""
 
+from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
@@ -31,7 +32,7 @@ def probes(max_edits: int) -> tuple[Probe, ...]:
     )
 
 
-def _common_prefix(first: str, second: str) -> int:
+def _common_prefix(first: Sequence, second: Sequence) -> int:
     low, high = 0, min(len(first), len(second))
     while low < high:
         middle = (low + high + 1) // 2
@@ -39,8 +40,8 @@ def _common_prefix(first: str, second: str) -> int:
     return low
 
 
-def within_edits(first: str, second: str, max_edits: int) -> bool:
-    """Whether at most ``max_edits`` insertions, deletions and substitutions of characters turn one into the other.
+def within_edits(first: Sequence, second: Sequence, max_edits: int) -> bool:
+    """Whether at most ``max_edits`` insertions, deletions and substitutions of items turn one into the other.
 
     This is Myers' bit-parallel algorithm on Hyyrö's diagonal band. The bits of ``rises`` and ``falls`` are the
     vertical differences of the ``2 * max_edits + 1`` cells around the main diagonal, and move down a row with

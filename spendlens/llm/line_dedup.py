@@ -7,9 +7,12 @@ different line under some key. Those are verified in tiles of bounded size.
 
 Lines made from one template crowd under the keys of its fixed parts. Such a bucket is partitioned once more, by
 what remains of its lines without their common beginning and end, which has no bearing on their distances.
+
+Long lines are paragraphs, whose near copies differ by whole words. They also have a budget of word edits that grows
+with their length, and a second partition, into segments of words, whose keys take the same way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.core import blocks
-from spendlens.llm.core.arrays import GOLDEN, list_sums, lists, mix, offsets_of, places
+from spendlens.llm.core.arrays import GOLDEN, changes, list_sums, lists, mix, offsets_of, owners, places
 from spendlens.llm.core.blocks import Block, Question, ShardedTable
 from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity
@@ -34,7 +37,8 @@ from spendlens.operators.joins import lookup
 
 _BLOCK_BYTES = 16 * 2**20
 _LINES_PER_CHUNK = 256
-_CHARACTER_CLASSES = 64
+_SYMBOL_CLASSES = 64
+_FIRST_BAND = 8
 _KEY_COLUMNS = ["key_hash"]
 _LINES = r"split(coalesce(text, ''), '\n', -1)"
 
@@ -75,9 +79,36 @@ def _own_segments(max_edits: int) -> list[bool]:
     return [probe.shorter == probe.shift == 0 for probe in probes(max_edits)]
 
 
-def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int) -> Block:
-    """The lines of some documents that are not blank, each with a key for the whole of it and then its probes."""
-    counts, numbers, line_ids, keys, key_counts = [], [], [], [], []
+def _phrase_keys(lines: Sequence[bytes], words_per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ascending numbers of lines, and hashes of their phrases of which any two lines within the word budget share one.
+
+    A line has one segment more than edits, and its keys are all its hashes up to the lowest bound that admits one
+    from each segment. Of two similar lines, that with the lower bound has an unedited segment, whose key both have.
+    """
+    split = {number: words for number, line in enumerate(lines) if len(words := line.split()) >= words_per_edit}
+    if not split:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    # Segments have at least half of words_per_edit words. Phrases a little shorter leave a choice in each.
+    width, sizes = max(1, 2 * words_per_edit // 5), np.array([len(words) for words in split.values()])
+    text = b" ".join(map(b" ".join, split.values())) + b" "
+    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1
+    phrase_ends = np.pad(ends[width - 1 :], (0, width - 1), "edge")
+    hashes = mix(_substring_hashes(text.decode("latin-1"), np.pad(ends[:-1], (1, 0)), phrase_ends))
+
+    parts = sizes // words_per_edit + 1
+    lengths = (sizes[owners(parts)] + places(parts)) // parts[owners(parts)]
+    inside = np.where(places(lengths) + width <= np.repeat(lengths, lengths), hashes, ~np.uint64(0))
+    bounds = np.maximum.reduceat(np.minimum.reduceat(inside, offsets_of(lengths)[:-1]), offsets_of(parts)[:-1])
+    line = owners(sizes)
+    chosen = np.flatnonzero((places(sizes) + width <= sizes[line]) & (hashes <= bounds[line]))
+    chosen = chosen[np.lexsort([hashes[chosen], line[chosen]])]
+    chosen = chosen[changes(line[chosen], hashes[chosen])]
+    return np.array(list(split))[line[chosen]], hashes[chosen]
+
+
+def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int, words_per_edit: int) -> Block:
+    """The lines of some documents that are not blank, each with keys for the whole of it, its probes and phrases."""
+    counts, numbers, line_ids, keys, key_counts, phrase_counts = [], [], [], [], [], []
     for part in slices([docs]):
         lines = []
         for text in part["text"].cast(pa.large_binary()).fill_null(b"").to_pylist():
@@ -88,8 +119,11 @@ def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int) -> Block:
         line_ids.append(b"".join(map(xxhash.xxh3_128_digest, lines)))
         probing, usable = _probe_keys([line.decode(errors="replace") for line in lines], max_edits, min_length)
         whole = np.frombuffer(line_ids[-1], np.uint64)[::2]
-        keys.append(np.column_stack([whole, probing])[np.insert(usable, 0, True, axis=1)])
-        key_counts.append(1 + usable.sum(axis=1))
+        probed, sizes = np.column_stack([whole, probing])[np.insert(usable, 0, True, axis=1)], 1 + usable.sum(axis=1)
+        holders, phrases = _phrase_keys(lines, words_per_edit)
+        keys.append(np.insert(probed, np.cumsum(sizes)[holders], phrases))
+        phrase_counts.append(np.bincount(holders, minlength=len(lines)))
+        key_counts.append(sizes + phrase_counts[-1])
     return {
         "documents_bytes": blocks.freeze(docs.select(["identity"])),
         "lines": np.array(counts, np.int64),
@@ -97,20 +131,26 @@ def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int) -> Block:
         "line_id_bytes": np.frombuffer(b"".join(line_ids), np.uint8),
         "key_hash": np.concatenate(keys),
         "keys": np.concatenate(key_counts),
+        "phrases": np.concatenate(phrase_counts),
     }
 
 
+def _is_phrase(block: Block) -> np.ndarray:
+    return places(block["keys"]) >= np.repeat(block["keys"] - block["phrases"], block["keys"])
+
+
 def _is_segment(block: Block, max_edits: int) -> np.ndarray:
-    return np.array([False, *_own_segments(max_edits)])[places(block["keys"])]
+    return np.array([False, *_own_segments(max_edits)])[np.where(_is_phrase(block), 0, places(block["keys"]))]
 
 
 def _met_lines(_: int, block: Block, answers: list[Block], max_edits: int) -> Columns:
-    """The lines that recur, or that have ``keys`` under which they meet a different line and one is indexed."""
+    """The lines that recur, share ``phrases`` with a different line, or meet one under ``keys`` of a segment."""
     holders, offsets = answers[0]["holders"], offsets_of(block["keys"])
     copies = np.maximum(holders[offsets[:-1]], 1)
-    meets = (holders > np.repeat(copies, block["keys"])) & (answers[0]["indexed"] > 0)
-    meetings = list_sums(meets, offsets)
-    chosen = np.flatnonzero((copies > 1) | (meetings > 0))
+    shared = holders > np.repeat(copies, block["keys"])
+    meets, quotes = shared & (answers[0]["indexed"] > 0), shared & _is_phrase(block)
+    meetings, phrases = list_sums(meets, offsets), list_sums(quotes, offsets)
+    chosen = np.flatnonzero((copies > 1) | (meetings > 0) | (phrases > 0))
     keys = {"key": block["key_hash"][meets].view(np.int64), "indexed": _is_segment(block, max_edits)[meets]}
     documents = np.searchsorted(offsets_of(block["lines"]), chosen, "right") - 1
     return {
@@ -118,10 +158,11 @@ def _met_lines(_: int, block: Block, answers: list[Block], max_edits: int) -> Co
         "line_no": block["line_no"][chosen],
         "line_id": block["line_id_bytes"].view("V16")[chosen].tolist(),
         "keys": lists(pa.record_batch(keys).to_struct_array(), meetings[chosen]),
+        "phrases": lists(block["key_hash"][quotes].view(np.int64), phrases[chosen]),
     }
 
 
-def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length: int) -> DataFrame:
+def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length: int, words_per_edit: int) -> DataFrame:
     """Every occurrence of a line that may have a copy or a similar line."""
 
     def entries(block: Block) -> Block:
@@ -132,52 +173,76 @@ def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length:
         return {name: values[totals["holders"] > 1] for name, values in totals.items()}
 
     with Staging(staging.spark) as steps:
-        build = partial(_line_block, max_edits=max_edits, min_length=min_length)
-        names = ["documents_bytes", "lines", "line_no", "line_id_bytes", "key_hash", "keys"]
+        build = partial(_line_block, max_edits=max_edits, min_length=min_length, words_per_edit=words_per_edit)
+        names = ["documents_bytes", "lines", "line_no", "line_id_bytes", "key_hash", "keys", "phrases"]
         lines = steps.stage(blocks.make_blocks(texts, build, names, _BLOCK_BYTES))
         shards = blocks.shard_count(staging.spark, lines.selectExpr("sum(length(key_hash)) div 8").first()[0] or 0)
-        keys = lines.select("block", "key_hash", "keys")
+        keys = lines.select("block", "key_hash", "keys", "phrases")
         totals = blocks.sum_by_key(keys, entries, _KEY_COLUMNS, ["holders", "indexed"], shards, shared_only)
         question = Question(ShardedTable(steps.stage(totals), _KEY_COLUMNS, shards), lambda block: [block["key_hash"]])
-        schema = f"{IDENTITY}, line_no int, line_id binary, keys array<struct<key: bigint, indexed: boolean>>"
+        meetings = "keys array<struct<key: bigint, indexed: boolean>>, phrases array<bigint>"
+        schema = f"{IDENTITY}, line_no int, line_id binary, {meetings}"
         return staging.stage(blocks.look_up(steps, lines, [question], partial(_met_lines, max_edits=max_edits), schema))
 
 
-def spanning_links(lines: Sequence[str], indexed: Sequence[bool], max_edits: int) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs of a line and an indexed line to connect all that such pairs connect.
+def _within_budget(first: Sequence, second: Sequence, budget: int) -> bool:
+    """``within_edits`` in widening bands, so that long near copies cost by their distance and not by their budget."""
+    band = _FIRST_BAND
+    while not (found := within_edits(first, second, min(band, budget))) and band < budget:
+        band *= 4
+    return found
+
 
-    An edit changes at most two character counts, which rules out most pairs before the exact check.
+def _spanning(
+    lines: Sequence[Sequence], symbols: Sequence[np.ndarray], indexed: Sequence[bool], budgets: np.ndarray
+) -> Iterator[tuple[int, int]]:
+    """Enough pairs of a line and an indexed line, within the budgets of both, to connect all that such pairs connect.
+
+    An edit changes at most two counts of symbols, which rules out most pairs before the exact check.
     """
-    counts = np.array(
-        [np.bincount(_code_points(line) % _CHARACTER_CLASSES, minlength=_CHARACTER_CLASSES) for line in lines]
-    )
+    counts = np.array([np.bincount(own % _SYMBOL_CLASSES, minlength=_SYMBOL_CLASSES) for own in symbols])
     partners, classes = np.flatnonzero(indexed), np.arange(len(lines))
     for line, text in enumerate(lines):
-        apart = partners[classes[partners] != classes[line]]
-        for other in apart[np.abs(counts[apart] - counts[line]).sum(axis=1) <= 2 * max_edits].tolist():
-            if classes[other] != classes[line] and within_edits(text, lines[other], max_edits):
+        apart, allowed = partners[classes[partners] != classes[line]], np.minimum(budgets, budgets[line])
+        for other in apart[np.abs(counts[apart] - counts[line]).sum(axis=1) <= 2 * allowed[apart]].tolist():
+            if classes[other] != classes[line] and _within_budget(text, lines[other], int(allowed[other])):
                 classes[classes == classes[other]] = classes[line]
                 yield line, other
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], max_edits: int) -> Iterator[Columns]:
+def spanning_links(lines: Sequence[str], indexed: Sequence[bool], max_edits: int) -> Iterator[tuple[int, int]]:
+    """Pairs that connect each line with all indexed lines within ``max_edits`` edits of characters."""
+    return _spanning(lines, [_code_points(line) for line in lines], indexed, np.full(len(lines), max_edits))
+
+
+def spanning_word_links(
+    lines: Sequence[str], indexed: Sequence[bool], words_per_edit: int
+) -> Iterator[tuple[int, int]]:
+    """Pairs that connect each line with all indexed lines within one edit of a word per ``words_per_edit`` words."""
+    ids: dict[bytes, int] = {}
+    words = [[ids.setdefault(word, len(ids)) for word in line.encode().split()] for line in lines]
+    budgets = np.array([len(own) // words_per_edit for own in words])
+    return _spanning(words, [np.array(own, np.int64) for own in words], indexed, budgets)
+
+
+def _verify_tiles(batches: Iterator[pa.RecordBatch], link: Callable) -> Iterator[Columns]:
     rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values(), strict=True))
     links = set()
     for _, tile in groupby(rows, itemgetter(0, 1)):
         _, _, line_ids, lines, indexed = zip(*tile, strict=True)
         if len(lines) > 1 and any(indexed):
-            links.update((line_ids[a], line_ids[b]) for a, b in spanning_links(lines, indexed, max_edits))
+            links.update((line_ids[a], line_ids[b]) for a, b in link(lines, indexed))
     yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
 
 
-def _entries(staging: Staging, texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each ``key`` of each of the distinct ``lines``, with the trimmed ``line`` fetched from its first document."""
-    entry = "struct(first.line_no, line_id, keys)"
-    wanted = summarise(lines.where("size(keys) > 0"), "first.identity", lines=f"collect_list({entry})")
+def _candidates(staging: Staging, texts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of the distinct ``lines`` that meet another, with the trimmed ``line`` fetched from its first document."""
+    entry, met = "struct(first.line_no, line_id, keys, phrases)", lines.where("size(keys) + size(phrases) > 0")
+    wanted = summarise(met, "first.identity", lines=f"collect_list({entry})")
     holders = first_per_group(texts.join(wanted.hint("merge"), "identity"), ["identity"], "identity")
     line = r"make_valid_utf8(btrim(parts[line_no], ' \t\r\u000B\u000C')) AS line"
-    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)").selectExpr("line_id", "keys", line)
-    return staging.stage(fetched).selectExpr("line_id", "line", "inline(keys)")
+    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)")
+    return staging.stage(fetched.selectExpr("line_id", "keys", "phrases", line))
 
 
 def _crowded(staging: Staging, entries: DataFrame) -> DataFrame:
@@ -226,11 +291,8 @@ def _partitioned_again(staging: Staging, entries: DataFrame, crowded: DataFrame,
     return stack([outside, staging.stage(map_slices(stripped, partial(_inner_keys, max_edits=max_edits), schema))])
 
 
-def _links(staging: Staging, entries: DataFrame, max_edits: int) -> DataFrame:
-    """Links ``a`` and ``b`` that connect all similar lines that meet under some key."""
-    if not (crowded := _crowded(staging, entries)).isEmpty():
-        entries = _partitioned_again(staging, entries, crowded, max_edits)
-        crowded = _crowded(staging, entries)
+def _links(entries: DataFrame, crowded: DataFrame, link: Callable) -> DataFrame:
+    """Links ``a`` and ``b`` that connect all lines that meet under some key and that ``link`` finds similar."""
     # Each pair of chunks of a bucket is a tile. Only a bucket that is still crowded has more than two chunks.
     sized = lookup(entries, crowded, "key", spread_by="line_id").fillna({"chunks": 2})
     chunked = sized.selectExpr(
@@ -240,7 +302,26 @@ def _links(staging: Staging, entries: DataFrame, max_edits: int) -> DataFrame:
     tile = f"shiftleft(least(own, {other}), 32) + greatest(own, {other}) AS tile"
     tiles = chunked.selectExpr("key", tile, "line_id", "line", "indexed")
     dealt = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile")
-    return staging.stage(map_tasks(dealt, partial(_verify_tiles, max_edits=max_edits), "a binary, b binary").distinct())
+    return map_tasks(dealt, partial(_verify_tiles, link=link), "a binary, b binary")
+
+
+def _character_links(staging: Staging, candidates: DataFrame, max_edits: int) -> DataFrame:
+    entries = candidates.selectExpr("line_id", "line", "inline(keys)")
+    if not (crowded := _crowded(staging, entries)).isEmpty():
+        entries = _partitioned_again(staging, entries, crowded, max_edits)
+        crowded = _crowded(staging, entries)
+    return _links(entries, crowded, partial(spanning_links, max_edits=max_edits))
+
+
+def _word_links(staging: Staging, candidates: DataFrame, words_per_edit: int) -> DataFrame:
+    # Near copies share many phrases. All phrases of the same set of lines become one key before any text travels.
+    phrases = candidates.selectExpr("line_id", "explode(phrases) AS phrase")
+    buckets = staging.stage(summarise(phrases, "phrase", key="bit_xor(xxhash64(line_id))"))
+    keyed = lookup(phrases, buckets, "phrase", "inner", spread_by="line_id")
+    members = summarise(keyed, "line_id", keys="collect_set(key)").hint("merge")
+    lines = staging.stage(candidates.where("size(phrases) > 0").select("line_id", "line").join(members, "line_id"))
+    entries = lines.selectExpr("line_id", "line", "explode(keys) AS key", "true AS indexed")
+    return _links(entries, _crowded(staging, entries), partial(spanning_word_links, words_per_edit=words_per_edit))
 
 
 def _removals(staging: Staging, occurrences: DataFrame, lines: DataFrame, labels: DataFrame) -> DataFrame:
@@ -254,7 +335,7 @@ def _removals(staging: Staging, occurrences: DataFrame, lines: DataFrame, labels
     return summarise(repeats, "identity", removed=f"sort_array(collect_set({entry}))")
 
 
-def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16, words_per_edit: int = 20) -> DataFrame:
     """Keep, of every class of equal and similar lines in the corpus, only the first by ``doc_id`` and place.
 
     Lines end at line feeds and are compared without the ASCII white space around them. Two are similar if at most
@@ -262,6 +343,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16)
     Lines shorter than ``min_length``, which so few edits would change beyond recognition, must be equal. Blank
     lines always stay. Rows without an id come last; rows equal in id and text are one document, with one result.
 
+    Two lines of at least ``words_per_edit`` words, which ASCII white space separates, are also similar if at most
+    one word is changed, added or dropped for every ``words_per_edit`` words of the shorter line.
+
     Returns:
         For each row, ``doc_id``, the remaining ``text``, the ``n_lines`` it had (0 if it was empty), ``n_removed``,
         and the list of ``removed`` lines: each one's ``line_no`` from 0, and the ``kept_doc_id`` and
@@ -269,13 +353,18 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16)
     """
     if min_length <= max_edits:
         raise ValueError("min_length must exceed max_edits, or some segments would be empty")
+    if words_per_edit < 2:
+        raise ValueError("words_per_edit must be at least 2, or some segments would be empty")
     texts = docs.select(identity("text"), "text")
     with Staging(docs.sparkSession) as staging:
-        occurrences = _occurrences(staging, texts, max_edits, min_length)
+        occurrences = _occurrences(staging, texts, max_edits, min_length, words_per_edit)
         placed = occurrences.withColumn("place", F.struct("identity", "line_no"))
-        lines = staging.stage(summarise(placed, "line_id", first="min(place)", keys="first(keys)"))
-        labels = connected_components(staging, _links(staging, _entries(staging, texts, lines), max_edits))
-        removals = keep(_removals(staging, placed.drop("keys"), lines.drop("keys"), labels))
+        meetings = {"keys": "first(keys)", "phrases": "first(phrases)"}
+        lines = staging.stage(summarise(placed, "line_id", first="min(place)", **meetings))
+        candidates = _candidates(staging, texts, lines)
+        links = [_character_links(staging, candidates, max_edits), _word_links(staging, candidates, words_per_edit)]
+        labels = connected_components(staging, staging.stage(stack(links).distinct()))
+        removals = keep(_removals(staging, placed.drop(*meetings), lines.drop(*meetings), labels))
 
     joined = texts.join(removals.hint("merge"), "identity", "left").selectExpr(
         "identity.doc_id", "text", f"{_LINES} AS parts", "coalesce(removed, array()) AS removed"

@@ -76,7 +76,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one exactly or within two edits."""
+    """Every document without the lines that repeat an earlier one within two characters or one word in twenty."""
     return line_dedup.deduplicate_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -92,6 +92,31 @@ def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
     assert crowded[0] > crowded[1] == 0
 
 
+@pytest.mark.parametrize(("session", "chunk"), [("spark", 256), ("large_spark", 2)], ids=["whole", "in tiles"])
+def test_long_lines_may_differ_by_one_word_in_twenty(request, monkeypatch, session, chunk):
+    # Made-up lines of random letters, with whole words changed, added or dropped.
+    monkeypatch.setattr(line_dedup, "_LINES_PER_CHUNK", chunk)
+    draw, texts, near = random.Random(7), [], []
+
+    def words(count):
+        return ["".join(draw.choices(string.ascii_lowercase + "é🙂", k=draw.randrange(8, 25))) for _ in range(count)]
+
+    for size in [19, 20, 21, 39, 40, 41, 60, 97] * 12 + [250]:
+        original = words(size)
+        for edits in (0, max(1, size // 20), size // 20 + 1):
+            texts.append(copy := original.copy())
+            for at in sorted(draw.sample(range(size), edits), reverse=True):
+                dropped, added = draw.choice([(1, 1), (0, 1), (1, 0)])
+                copy[at : at + dropped] = words(added)
+        for a, b in combinations(range(len(texts) - 3, len(texts)), 2):
+            if edit_distance(texts[a], texts[b]) <= min(len(texts[a]), len(texts[b])) // 20:
+                near.append((a, b))
+    expected = [(n, [min(members)]) for n, members in components(range(len(texts)), near).items() if n != min(members)]
+    docs = documents(request.getfixturevalue(session), list(enumerate(map(" ".join, texts))))
+    found = line_dedup.deduplicate_lines(docs).where("n_removed > 0")
+    assert sorted(rows(found, "doc_id", "removed.kept_doc_id")) == sorted(expected)
+
+
 @pytest.mark.parametrize("values", [[], [(1, " \n")]], ids=["no rows", "no lines"])
 def test_nothing_to_compare(spark, values):
     assert rows(line_dedup.deduplicate_lines(documents(spark, values)), "doc_id", "text") == values
