@@ -65,9 +65,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability under a Katz model of six sevenths of the documents."""
+    """Every document's probability under a Katz trigram model of six sevenths of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(_LANGUAGE_MODEL_FOLDS)
-    model = katz.train_katz(docs.where(~held_out))
+    model = katz.train_katz(docs.where(~held_out), order=3)
     train_tokens = F.lit(model.summary.tokens).cast("bigint").alias("train_tokens")
     scores = katz.score_katz(docs, model)
     return scores.select(

@@ -69,6 +69,17 @@ def test_the_language_model_learns_from_six_sevenths_and_beats_its_base(spark, d
     assert sum(row.score - row.base_score for row in scores if row.held_out) > 0
 
 
+def test_the_language_model_uses_two_words_of_context(spark, tmp_path):
+    held_out = [n for n in range(100) if zlib.crc32(str(n).encode()) % 7 == 2]
+    training = [n for n in range(100) if n not in held_out]
+    # Pairs of words cannot tell the two held-out texts apart.
+    values = [*zip(training[:20], ["a b c", "x b y"] * 10, strict=True), (held_out[0], "a b c"), (held_out[1], "a b y")]
+    docs = spark.createDataFrame(values, "doc_id bigint, text string")
+    docs.coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = by_key(queries.language_model_scores(spark, str(tmp_path)), "doc_id", "score")
+    assert scores[held_out[0]] > scores[held_out[1]] + 0.5
+
+
 def test_the_token_index_describes_the_ids_of_the_whole_texts(spark, data_dir):
     texts = column_by_id(data_dir, "documents", "text")
     tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
