@@ -69,7 +69,7 @@ def fits_broadcast(table: DataFrame) -> bool:
         return False
     known = _measurement(table.semanticHash(), estimate)
     if known.size is None:
-        known.size = measured_bytes(table.coalesce(1))
+        known.size = measured_bytes(table)
     return known.size <= limit
 
 
