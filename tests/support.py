@@ -26,6 +26,13 @@ def frame_of(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 
 
+def session_broadcasting(spark: SparkSession, limit: str) -> SparkSession:
+    """A session in which any table above ``limit`` counts as large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    return session
+
+
 def tables_of(spark: SparkSession, settings: Settings = DEFAULTS, **records: Sequence[Mapping]) -> CleanedTables:
     """The clean tables for a few raw records."""
     raw = sample_data.with_parties(**records)
