@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,12 +48,24 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _stored(frame: DataFrame, path: str, reader: SparkSession) -> DataFrame:
+    frame.write.parquet(path)
+    return reader.read.schema(frame.schema).parquet(path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into a Parquet table, whose size is known and whose scans can be pruned."""
-    spark = frame.sparkSession
-    path = new_folder(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _stored(frame, new_folder(frame.sparkSession, "table"), frame.sparkSession)
+
+
+@contextmanager
+def staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table belongs to the session ``reader`` and lasts only as long as the block."""
+    folder = ScratchFolder(reader, "staged")
+    try:
+        yield _stored(frame, folder.path, reader)
+    finally:
+        folder.remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

@@ -21,8 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens import schemas
 from spendlens.operators.frames import stack, summarise
+from spendlens.operators.sizing import fits_broadcast, never_broadcast
 from spendlens.plans.tables import CleanedTables
 from spendlens.schemas import TRANSACTIONS
+from spendlens.sources.scratch import materialize_all, staged
 from spendlens.sources.store import Draft, Snapshot, Store
 
 # The ids outgrow executor memory, so they live in RocksDB, and a batch uploads only what it changed.
@@ -44,22 +46,25 @@ class Batch(CleanedTables):
         arrived = rows.where("repeated_id IS NULL")
         records = {feed: arrived.where(f"feed = '{feed}'").select(*schemas.raw_columns(feed)) for feed in feeds}
         super().__init__(ChainMap(records, static.raw), static.settings)
-        self._rows = rows
+        known = materialize_all(*(self._seen_before(rows, feed) for feed in feeds))
+        self._known_ids = {
+            feed: ids if fits_broadcast(ids) else never_broadcast(ids) for feed, ids in zip(feeds, known, strict=True)
+        }
 
-    def _known_ids(self, feed: str) -> DataFrame:
+    @staticmethod
+    def _seen_before(rows: DataFrame, feed: str) -> DataFrame:
         """The ids that the stream has seen more often than this batch holds them."""
-        key = schemas.PRIMARY_KEYS[feed]
-        rows = self._rows.where(f"feed = '{feed}'")
-        earlier = summarise(rows, f"coalesce(repeated_id, {key}) AS {key}", sightings="sum(coalesce(sightings, -1))")
+        key, own = schemas.PRIMARY_KEYS[feed], rows.where(f"feed = '{feed}'")
+        earlier = summarise(own, f"coalesce(repeated_id, {key}) AS {key}", sightings="sum(coalesce(sightings, -1))")
         return earlier.where("sightings > 0").select(key)
 
     def first_records(self, dataset: str, records: DataFrame) -> DataFrame:
         firsts = super().first_records(dataset, records)
-        return firsts.join(self._known_ids(dataset), schemas.PRIMARY_KEYS[dataset], "left_anti")
+        return firsts.join(self._known_ids[dataset], schemas.PRIMARY_KEYS[dataset], "left_anti")
 
     @cached_property
     def repeated_ids(self) -> DataFrame:
-        known = self._known_ids(TRANSACTIONS)
+        known = self._known_ids[TRANSACTIONS]
         return stack([super().repeated_ids.join(known, "transaction_id", "left_anti"), known])
 
 
@@ -126,16 +131,13 @@ def _records_and_repeated_ids(spark: SparkSession, landing: str, feeds: Sequence
 
 def _apply_batch(job: FeedJob, static: CleanedTables, store: Store, rows: DataFrame, batch_id: int) -> None:
     progress = f"last_batch/{job.name}"
-    rows.persist()
-    try:
-        # The state store must see every batch through, also one whose results are already published.
-        rows.count()
+    # The state store must see every batch through, also one whose results are already published. A cached batch would
+    # keep its plan, and each task that read it would report the metrics of every partition of the state.
+    with staged(rows, store.spark) as stored:
         if batch_id > store.note(progress, -1):
             with store.publish() as out:
-                job.update(Batch(rows, job.feeds, static), out)
+                job.update(Batch(stored, job.feeds, static), out)
                 out.set_note(progress, batch_id)
-    finally:
-        rows.unpersist()
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 import uuid
 from datetime import date
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +15,7 @@ from spendlens.sources.store import Store
 from spendlens.streaming import feeds, jobs
 from spendlens.streaming.replay import replay
 from tests.sample_data import arrow_table, interaction, transaction, with_parties, write_folder
-from tests.support import by_key, rows, tables_of
+from tests.support import by_key, plan_of, rows, tables_of
 
 
 def land(landing, feed, records) -> None:
@@ -138,3 +140,18 @@ def test_a_small_batch_writes_little_however_much_is_stored(spark, deliver, job)
     after = deliver(job, transactions=[transaction(500, campaign_id="K1")]).locations(job.table)
     assert after[:-1] == before
     assert spark.read.parquet(after[-1]).count() == 1
+
+
+def test_a_job_reads_its_batch_from_files_that_are_gone_afterwards(deliver):
+    files = []
+
+    class Listing(jobs.CleanTransactions):
+        def update(self, batch, out):
+            files.extend(Path(urlparse(uri).path) for uri in batch.raw["transactions"].inputFiles())
+            assert "StateStore" not in plan_of(batch.transactions)
+            super().update(batch, out)
+
+    store = deliver(Listing(), transactions=[transaction(1), transaction(1)])
+    assert rows(Listing().result(store), "transaction_id") == [("T1",)]
+    assert files
+    assert not any(file.exists() for file in files)
