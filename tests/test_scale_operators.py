@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import schemas
-from spendlens.operators import quality, revenue
+from spendlens.operators import joins, quality, revenue
 from spendlens.operators.frames import without_nan
 from spendlens.operators.joins import BroadcastRows, SaltedRows, lookup, prepare_lookups
 from spendlens.operators.ranking import exact_quantiles, numbered, order_statistics
@@ -18,7 +18,7 @@ from spendlens.queries import reporting, sales
 from spendlens.settings import Settings
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
-from tests.support import frame_of, plan_of, rows
+from tests.support import frame_of, plan_of, rows, session_broadcasting
 
 
 def skewed(spark, size):
@@ -158,3 +158,15 @@ def test_orphans_among_large_dimensions_are_reported_without_a_shuffled_join(spa
     findings = quality.value_findings(schemas.TRANSACTIONS, crowded)
     assert "SortMergeJoin" not in plan_of(findings)
     assert rows(findings) == rows(quality.value_findings(schemas.TRANSACTIONS, RawFolder(spark, rough_dir)))
+
+
+def test_unknown_keys_are_reduced_before_anything_is_shuffled(spark, monkeypatch):
+    session, plans = session_broadcasting(spark, "100k"), []
+    table = materialize(session.range(0, 900, 2).selectExpr("lpad(id, 400, '0') AS key"))
+    facts = skewed(session, 6000).selectExpr("id", "lpad(key, 400, '0') AS key")
+    monkeypatch.setattr(joins, "materialize", lambda frame: plans.append(plan_of(frame)) or materialize(frame))
+    kept = joins.keep_known(facts, table, "key", spread_by="id", keys_from=facts)
+    assert rows(kept, "id") == rows(facts.join(table, "key"), "id")
+    (plan,) = plans
+    assert "Join" not in plan
+    assert "HashAggregate" in plan.split("Exchange")[-1]
