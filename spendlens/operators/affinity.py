@@ -21,6 +21,7 @@ from spendlens.sources.scratch import materialize
 
 _PAIR = ("merchant_id", "buyers", "other_merchant_id", "other_buyers")
 _BEST_FIRST = "similarity DESC, other_merchant_id"
+_PAIRS_PER_TASK = 500_000
 _PARTNERS_PER_TILE = 1024
 _SEEKERS_PER_TILE = 1024
 _BITMAP_BUYERS = 64
@@ -32,21 +33,29 @@ def similar_merchants(purchases: DataFrame, count: int = 5, min_shared: int = 3,
     ``max_basket`` is the largest basket of an ordinary customer. It changes the work, never the result.
     """
     visited = materialize(purchases.select("customer_id", "merchant_id").distinct())
-    sizes = materialize(summarise(visited, "merchant_id", buyers="count(*)").where(f"buyers >= {min_shared}"))
-    baskets = summarise(visited, "customer_id", basket="count(*)")
-    heavy = materialize(baskets.where(f"basket > {max_basket}").select("customer_id"))
-    visits = lookup(visited, sizes, "merchant_id", "inner", spread_by="customer_id")
-
-    tasks, heavy_count = task_count(visited), heavy.count()
-    if heavy_count == 0:
-        pairs = _both_ways(_basket_pairs(visits, tasks).where(f"shared_buyers >= {min_shared}"))
-    else:
-        balance = {"spread_by": "merchant_id", "sample_from": visited}
-        heavy_visits = materialize(lookup(visits, heavy, "customer_id", "left_semi", **balance))
+    baskets = materialize(summarise(visited, "customer_id", basket="count(*)"))
+    heavy_count, listed = summarise(
+        baskets,
+        heavy=f"count_if(basket > {max_basket})",
+        listed=f"coalesce(sum(if(basket > {max_basket}, 0, basket * (basket - 1) div 2)), 0)",
+    ).first()
+    heavy = materialize(baskets.where(f"basket > {max_basket}").selectExpr("customer_id", "true AS is_heavy"))
+    visits = lookup(visited, heavy, "customer_id", spread_by="merchant_id")
+    totals = summarise(visits, "merchant_id", buyers="count(*)", heavy="count(is_heavy)")
+    sizes = materialize(totals.where(f"buyers >= {min_shared}").withColumn("code", F.monotonically_increasing_id()))
+
+    def sized(condition: str) -> DataFrame:
+        return lookup(visits.where(condition), sizes, "merchant_id", "inner", spread_by="customer_id")
+
+    tasks = max(task_count(visited), listed // _PAIRS_PER_TASK)
+    # Nearly all pairs share a buyer or two. They go as soon as they are counted, unless heavy buyers can lift them.
+    counted = _basket_pairs(sized("is_heavy IS NULL"), tasks)
+    pairs = _named(materialize(counted.where(f"shared_buyers + spare >= {min_shared}")), sizes)
+    if heavy_count:
+        heavy_visits = materialize(sized("is_heavy").select("customer_id", "merchant_id", "buyers"))
         classes = materialize(_classes(heavy_visits))
-        known = materialize(_basket_pairs(lookup(visits, heavy, "customer_id", "left_anti", **balance), tasks))
-        pairs = _both_ways(_add_heavy_buyers(known, heavy_visits, classes, min_shared))
-    best = _best(pairs, count)
+        pairs = _add_heavy_buyers(materialize(pairs), heavy_visits, classes, min_shared)
+    best = _best(_both_ways(pairs), count)
     if heavy_count >= max(1, min_shared):
         best = materialize(best)
         floors = best.where(f"rnk = {count}").selectExpr("merchant_id", "similarity AS floor")
@@ -61,15 +70,27 @@ def _best(pairs: DataFrame, count: int) -> DataFrame:
 
 
 def _basket_pairs(visits: DataFrame, tasks: int) -> DataFrame:
-    """Each pair of merchants once, with the number of the given, bounded baskets that hold both."""
+    """Each pair of merchant codes once, with the number of the given, bounded baskets that hold both.
+
+    ``spare`` is the most that heavy buyers can add to that number.
+    """
     # Baskets are small to shuffle but costly to expand, so Spark must not merge their partitions by size.
     spread = visits.repartition(tasks, "customer_id")
     pairs = (
-        summarise(spread, "customer_id", basket="sort_array(collect_list(struct(merchant_id, buyers)))")
+        summarise(spread, "customer_id", basket="sort_array(collect_list(struct(code, heavy)))")
         .selectExpr("basket", "posexplode(basket) AS (place, one)")
-        .selectExpr("one.*", "inline(slice(basket, place + 2, size(basket))) AS (other_merchant_id, other_buyers)")
+        .selectExpr("one.*", "inline(slice(basket, place + 2, size(basket))) AS (other_code, other_heavy)")
     )
-    return summarise(pairs, *_PAIR, shared_buyers="count(*)")
+    return summarise(pairs, "code", "other_code", "least(heavy, other_heavy) AS spare", shared_buyers="count(*)")
+
+
+def _named(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``pairs`` with each merchant's id and buyers in place of its code."""
+    balance = {"spread_by": "code, other_code", "sample_from": pairs}
+    ones = sizes.select("code", "merchant_id", "buyers")
+    others = ones.toDF(*(f"other_{column}" for column in ones.columns))
+    named = lookup(lookup(pairs, ones, "code", "inner", **balance), others, "other_code", "inner", **balance)
+    return named.select(*_PAIR, "shared_buyers")
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:

@@ -290,3 +290,14 @@ def test_the_sample_is_500_rows_of_the_fact_table(spark, rough_dir):
     sample = set(rows(reporting.transaction_sample(spark, rough_dir)))
     assert len(sample) == 500
     assert sample <= set(sql_result(rough_dir, "fact_transactions").select(*marts.SAMPLE_COLUMNS).fetchall())
+
+
+def test_one_heavy_buyer_does_not_get_every_ordinary_pair_stored(spark, monkeypatch):
+    stored, store = [], affinity.materialize
+    monkeypatch.setattr(affinity, "materialize", lambda frame: stored.append(store(frame)) or stored[-1])
+    # Each basket is a line through a grid of merchants, so two of them share one merchant at most.
+    lines = [(a * 23 + b, x * 23 + (a * x + b) % 23) for a in range(3) for b in range(23) for x in range(23)]
+    visits = [*lines, (100, 0), (100, 23), *((101, merchant) for merchant in range(30))]
+    found = affinity.similar_merchants(frame_of(spark, "customer_id int, merchant_id int", visits), max_basket=25)
+    assert rows(found) == [(0, 1, 23, 3, 3 / 7), (23, 1, 0, 3, 3 / 7)]
+    assert max(table.count() for table in stored) == len(visits)
