@@ -3,17 +3,18 @@
 Peer groups are found by label propagation between customers and merchants, so no pairs of either are
 listed. A merchant's score is the share of the group that bought there, plus a little for its overall
 popularity, which orders the merchants that no peer has tried. Each customer gets the exact best under
-that score: someone who knows k merchants needs only the first k + 10 of their group's list.
+that score: someone who knows k merchants needs only the first k + 10 of their group's list. For most,
+those lie in the head of the list, which reaches them as one array. The others read whole lists, place by place.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.operators.frames import first_per_group, stack, summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import lookup, prepare_lookups
 from spendlens.operators.ranking import numbered
-from spendlens.operators.sizing import task_count
-from spendlens.sources.scratch import materialize
+from spendlens.operators.sizing import never_broadcast, task_count
+from spendlens.sources.scratch import materialize, materialize_all
 
 # Pseudo-counts that keep a tiny merchant or group from looking distinctive by chance.
 _MERCHANT_PRIOR = 50
@@ -21,6 +22,7 @@ _GROUP_PRIOR = 10
 _VOTE_PRIOR = 3
 
 _EVERYBODY = "'everybody'"
+_HEAD_PLACES = 128
 _PLACES_PER_TASK = 10_000
 
 
@@ -35,7 +37,8 @@ def peer_groups(visits: DataFrame, iterations: int = 2) -> DataFrame:
     members = materialize(anchors.selectExpr("customer_id", "concat('around ', merchant_id) AS peer_group"))
     for _ in range(iterations):
         favoured = f"peers / sqrt(group_size + {_GROUP_PRIOR}) DESC, peer_group"
-        homes = first_per_group(_group_buyers(visits, members), ["merchant_id"], favoured)
+        sized = materialize(_with_group_size(members, "count(*)"))
+        homes = first_per_group(_group_buyers(visits, sized), ["merchant_id"], favoured)
         # Whole numbers add up the same in any order, so a rerun breaks ties the same way.
         ballots = homes.selectExpr("merchant_id", "peer_group", f"1000000 * peers div (buyers + {_VOTE_PRIOR}) AS vote")
         cast = lookup(visits, materialize(ballots), "merchant_id", spread_by="customer_id")
@@ -44,18 +47,21 @@ def peer_groups(visits: DataFrame, iterations: int = 2) -> DataFrame:
     return members
 
 
+def _with_group_size(members: DataFrame, size: str) -> DataFrame:
+    """``members`` with the SQL aggregate ``size`` of their group as ``group_size``."""
+    return lookup(members, summarise(members, "peer_group", group_size=size), "peer_group", spread_by="customer_id")
+
+
 def _group_buyers(visits: DataFrame, members: DataFrame) -> DataFrame:
-    """Per group and merchant: the ``peers`` who bought there, the ``group_size`` and the merchant's ``buyers``."""
-    sizes = summarise(members, "peer_group", group_size="count(*)")
+    """Per group and merchant: the ``peers`` who bought there, its ``buyers``, and what ``members`` say of the group."""
     grouped = lookup(visits, members, "customer_id", spread_by="merchant_id")
-    counts = summarise(grouped, "peer_group", "merchant_id", "buyers", peers="count(*)")
-    return lookup(counts, sizes, "peer_group", spread_by="merchant_id")
+    return summarise(grouped, *members.drop("customer_id").columns, "merchant_id", "buyers", peers="count(*)")
 
 
 def recommend_merchants(history: DataFrame, count: int = 10) -> DataFrame:
     """For each customer in the purchases ``history``, the best-scoring merchants in it that are new to them."""
     visited = materialize(summarise(history, "customer_id", "merchant_id", purchases="count(*)"))
-    merchants = summarise(visited, "merchant_id", buyers="count(*)")
+    merchants = materialize(summarise(visited, "merchant_id", buyers="count(*)"))
     visits = materialize(lookup(visited, merchants, "merchant_id", spread_by="customer_id"))
     members = peer_groups(visits)
 
@@ -65,26 +71,62 @@ def recommend_merchants(history: DataFrame, count: int = 10) -> DataFrame:
         _group_buyers(visits, members).selectExpr("peer_group", "merchant_id", f"peers + {popularity} AS merit"),
         merchants.selectExpr(f"{_EVERYBODY} AS peer_group", "merchant_id", f"{popularity} AS merit"),
     ]
-    lists = materialize(numbered(stack(entries), ["peer_group"], [F.desc("merit"), F.asc("merchant_id")], "place"))
+    depths = summarise(visited, "customer_id", depth=f"count(*) + {count}")
+    sized = _with_group_size(members, "count(customer_id)")
+    lists, readers = materialize_all(stack(entries), sized.join(never_broadcast(depths), "customer_id"))
+
+    deep = materialize(readers.where(f"depth > {_HEAD_PLACES}"))
+    by_depth = prepare_lookups(visited, deep, "customer_id", spread_by="merchant_id")
+    best = _best_of_heads(readers, by_depth.join(deep, "left_anti"), lists, count)
+    if deep.isEmpty():
+        return best
+    return stack([best, _best_of_whole_lists(deep, by_depth.join(deep, "left_semi"), lists, count)])
+
+
+def _best_of_heads(readers: DataFrame, visited: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The recommendations for the customers in ``visited``, none of whom reads beyond the head of a list."""
+    firsts = first_per_group(lists, ["peer_group"], "merit DESC, merchant_id", _HEAD_PLACES)
+    in_order = "sort_array(collect_list(struct(-merit AS lack, merchant_id)))"
+    heads = materialize(summarise(firsts, "peer_group", head=in_order))
+    popular = heads.where(f"peer_group = {_EVERYBODY}").selectExpr("peer_group AS fallback", "head AS popular")
+    baskets = summarise(visited, "customer_id", known="collect_list(merchant_id)")
+    buyers = baskets.join(never_broadcast(readers), "customer_id")
+
+    unlisted = "filter(slice(popular, 1, int(depth)), shop -> NOT array_contains(listed, shop.merchant_id))"
+    offered = f"concat(slice(head, 1, int(depth)), coalesce({unlisted}, array()))"
+    untried = f"filter({offered}, shop -> NOT array_contains(known, shop.merchant_id))"
+    scored = f"transform({untried}, shop -> struct(shop.lack / (group_size + 1) AS lack, shop.merchant_id AS id))"
+    return (
+        lookup(buyers, heads, "peer_group", spread_by="customer_id", sample_from=readers)
+        .selectExpr("*", "head.merchant_id AS listed", f"if(size(head) < depth, {_EVERYBODY}, NULL) AS fallback")
+        .join(F.broadcast(popular), "fallback", "left")
+        .selectExpr("customer_id", f"posexplode(slice(sort_array({scored}), 1, {count})) AS (place, shop)")
+        .selectExpr("customer_id", "place + 1 AS rnk", "shop.id AS merchant_id", "-shop.lack AS score")
+    )
+
 
-    places = _places_to_read(visits, members, lists, count)
-    candidates = lookup(places, lists, ["peer_group", "place"], "inner", spread_by="customer_id")
-    untried = candidates.join(visited, ["customer_id", "merchant_id"], "left_anti")
+def _best_of_whole_lists(readers: DataFrame, visited: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+    """The recommendations for ``readers``, however many merchants they know."""
+    groups = readers.selectExpr(f"explode(array(peer_group, {_EVERYBODY})) AS peer_group").distinct()
+    wanted = lookup(lists, groups, "peer_group", "left_semi", spread_by="merchant_id")
+    placed = materialize(numbered(wanted, ["peer_group"], [F.desc("merit"), F.asc("merchant_id")], "place"))
+    places = _places_to_read(readers, placed)
+    candidates = lookup(places, placed, ["peer_group", "place"], "inner", spread_by="customer_id")
+    untried = candidates.join(never_broadcast(visited), ["customer_id", "merchant_id"], "left_anti")
     scores = summarise(untried, "customer_id", "merchant_id", score="max(merit / (group_size + 1))")
     best = first_per_group(scores, ["customer_id"], "score DESC, merchant_id", count, rank="rnk")
     return best.select("customer_id", "rnk", "merchant_id", "score")
 
 
-def _places_to_read(visits: DataFrame, members: DataFrame, lists: DataFrame, count: int) -> DataFrame:
+def _places_to_read(readers: DataFrame, lists: DataFrame) -> DataFrame:
     """For each customer, the places that matter in their group's list and, if that is short, in everybody's."""
-    readers = members.join(summarise(visits, "customer_id", depth=f"count(*) + {count}"), "customer_id")
-    groups = summarise(stack([members, lists]), "peer_group", group_size="count(customer_id)", length="max(place)")
+    groups = summarise(lists, "peer_group", length="max(place)")
     needed_lists = f"explode(if(length < depth, array(peer_group, {_EVERYBODY}), array(peer_group)))"
     places = f"explode(sequence(first, least(first + {_PLACES_PER_TASK - 1}, depth))) AS place"
     return (
-        lookup(readers, groups, "peer_group", spread_by="customer_id", sample_from=members)
+        lookup(readers, groups, "peer_group", spread_by="customer_id")
         .withColumn("peer_group", F.expr(needed_lists))
         .selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_TASK})) AS first")
-        .repartition(task_count(visits), "customer_id", "first")
+        .repartition(task_count(lists), "customer_id", "first")
         .selectExpr("customer_id", "group_size", "peer_group", places)
     )

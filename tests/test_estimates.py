@@ -270,3 +270,16 @@ def test_every_offer_counts_however_often_a_customer_is_targeted(spark):
     estimated = uplift.customer_uplift(tables.customers, tables.campaigns, tables.purchases, tables.interactions)
     found = rows(estimated, "customer_id", "offers", "observed_uplift")
     assert found == [("always", 53, None), ("never", 0, None), ("often", 26, 0.0)]
+
+
+def test_heads_of_lists_give_the_recommendations_of_whole_lists_without_a_row_per_place(spark, monkeypatch):
+    draw = random.Random(4)
+    visits = [(f"C{who}", f"M{shop}") for who in range(60) for shop in draw.sample(range(25), 1 + who % 9)]
+    history = frame_of(spark, "customer_id string, merchant_id string", [*visits, (None, "M1")])
+    with monkeypatch.context() as patch:
+        patch.delattr(peers, "_places_to_read")
+        from_heads = rows(peers.recommend_merchants(history))
+    assert len(from_heads) == 600
+    for places in (0, 14):
+        monkeypatch.setattr(peers, "_HEAD_PLACES", places)
+        assert rows(peers.recommend_merchants(history)) == from_heads
