@@ -4,6 +4,13 @@ from collections.abc import Sequence
 from functools import cache
 from typing import NamedTuple
 
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+_FIRST_BAND = 8
+_WINDOW = 32
+_FEWEST_IN_STEP = 12
+
 
 class Probe(NamedTuple):
     """Where a string may hold segment number ``segment`` of a similar string that is ``shorter`` by so much.
@@ -68,3 +75,48 @@ def within_edits(first: Sequence, second: Sequence, max_edits: int) -> bool:
         falls = (level >> 1) & right_rises
         rises = (right_falls | ~((level >> 1) | right_rises)) & band
     return True
+
+
+def _within_budget(first: Sequence, second: Sequence, budget: int) -> bool:
+    """``within_edits`` in widening bands, so that long near copies cost by their distance and not by their budget."""
+    band = _FIRST_BAND
+    while not (found := within_edits(first, second, min(band, budget))) and band < budget:
+        band *= 4
+    return found
+
+
+def pairs_within_edits(
+    symbols: np.ndarray, offsets: np.ndarray, first: np.ndarray, second: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """``within_edits`` for many pairs of the adjoining lists that make up ``symbols``, each with its own budget.
+
+    All pairs take each column of the band in one step. The last few, and those that need a wider band, go one by one.
+    """
+    lengths = np.diff(offsets)
+    short, long = np.where(lengths[first] <= lengths[second], [first, second], [second, first])
+    reach = int(min(budgets.max(initial=0), _WINDOW // 2 - 1))
+    band, limits, gaps = (1 << (2 * reach + 1)) - 1, np.minimum(budgets, reach), lengths[long] - lengths[short]
+    windows = sliding_window_view(np.pad(symbols, (reach, _WINDOW)), _WINDOW)
+
+    found = lengths[long] == 0
+    pairs = np.flatnonzero((gaps <= limits) & ~found)
+    distance, falls = gaps[pairs], np.full(len(pairs), (1 << reach) - 1)
+    rises, column = band & ~falls, 0
+    while len(pairs) >= _FEWEST_IN_STEP:
+        same = windows[offsets[short[pairs]] + column] == symbols[offsets[long[pairs]] + column, None]
+        equal = np.packbits(same, bitorder="little").view("<u4") & (band & -(1 << max(0, reach - column)))
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
+        distance += ~level >> (reach - gaps[pairs]) & 1
+        right_rises, right_falls = falls | ~(level | rises), level & rises
+        falls = (level >> 1) & right_rises
+        rises = (right_falls | ~((level >> 1) | right_rises)) & band
+        column += 1
+        close, ended = distance <= limits[pairs], lengths[long[pairs]] == column
+        found[pairs[close & ended]] = True
+        going = close & ~ended
+        pairs, distance, falls, rises = pairs[going], distance[going], falls[going], rises[going]
+
+    for pair in np.union1d(pairs, np.flatnonzero(~found & (budgets > reach))):
+        one, other = (symbols[offsets[side[pair]] : offsets[side[pair] + 1]].tolist() for side in (short, long))
+        found[pair] = _within_budget(one, other, int(budgets[pair]))
+    return found

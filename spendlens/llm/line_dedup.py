@@ -14,31 +14,31 @@ with their length, and a second partition, into segments of words, whose keys ta
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import groupby
-from operator import itemgetter
 from os.path import commonprefix
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.core import blocks
-from spendlens.llm.core.arrays import GOLDEN, changes, list_sums, lists, mix, offsets_of, owners, places
+from spendlens.llm.core.arrays import GOLDEN, changes, list_sums, lists, mix, offsets_of, owners, places, runs
 from spendlens.llm.core.blocks import Block, Question, ShardedTable
 from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity
 from spendlens.llm.core.staging import Staging, keep
 from spendlens.llm.core.tasks import Columns, map_slices, map_tasks, slices
-from spendlens.llm.edit_distance import probes, within_edits
+from spendlens.llm.edit_distance import pairs_within_edits, probes
 from spendlens.operators.frames import first_per_group, stack, summarise
 from spendlens.operators.joins import lookup
 
 _BLOCK_BYTES = 16 * 2**20
 _LINES_PER_CHUNK = 256
 _SYMBOL_CLASSES = 64
-_FIRST_BAND = 8
+_VERIFIED_BYTES = 2 * 2**20
 _KEY_COLUMNS = ["key_hash"]
 _LINES = r"split(coalesce(text, ''), '\n', -1)"
 
@@ -185,54 +185,89 @@ def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length:
         return staging.stage(blocks.look_up(steps, lines, [question], partial(_met_lines, max_edits=max_edits), schema))
 
 
-def _within_budget(first: Sequence, second: Sequence, budget: int) -> bool:
-    """``within_edits`` in widening bands, so that long near copies cost by their distance and not by their budget."""
-    band = _FIRST_BAND
-    while not (found := within_edits(first, second, min(band, budget))) and band < budget:
-        band *= 4
-    return found
+class _Spelling(NamedTuple):
+    """Lines as adjoining lists of ``symbols``, with the number of edits that each line allows."""
 
+    symbols: np.ndarray
+    lengths: np.ndarray
+    budgets: np.ndarray
 
-def _spanning(
-    lines: Sequence[Sequence], symbols: Sequence[np.ndarray], indexed: Sequence[bool], budgets: np.ndarray
-) -> Iterator[tuple[int, int]]:
+
+def _in_characters(lines: pa.Array, max_edits: int) -> _Spelling:
+    lengths = pc.utf8_length(lines).to_numpy()
+    return _Spelling(_code_points("".join(lines.to_pylist())), lengths, np.full(len(lines), max_edits))
+
+
+def _in_words(lines: pa.Array, words_per_edit: int) -> _Spelling:
+    words = pc.ascii_split_whitespace(lines)
+    lengths = pc.list_value_length(words).to_numpy()
+    return _Spelling(words.flatten().dictionary_encode().indices.to_numpy(), lengths, lengths // words_per_edit)
+
+
+def _merge(classes: np.ndarray, first: np.ndarray, second: np.ndarray) -> list[int]:
+    """Join the ``classes`` of some pairs of lines in place, and return the pairs that were needed for it."""
+    parents, needed = classes.tolist(), []
+
+    def root(line: int) -> int:
+        while parents[line] != line:
+            parents[line] = line = parents[parents[line]]
+        return line
+
+    for pair, ends in enumerate(zip(first.tolist(), second.tolist(), strict=True)):
+        low, high = sorted(map(root, ends))
+        if low != high:
+            parents[high] = low
+            needed.append(pair)
+    classes[:] = parents
+    while ((above := classes[classes]) != classes).any():
+        classes[:] = above
+    return needed
+
+
+def _spanning(lines: _Spelling, tile_sizes: np.ndarray, indexed: np.ndarray) -> Iterator[np.ndarray]:
     """Enough pairs of a line and an indexed line, within the budgets of both, to connect all that such pairs connect.
 
-    An edit changes at most two counts of symbols, which rules out most pairs before the exact check.
+    All tiles are worked together, from neighbours to ever more distant lines, and lines already connected are passed
+    over. An edit changes at most two counts of symbols, which rules out most pairs before the exact check.
     """
-    counts = np.array([np.bincount(own % _SYMBOL_CLASSES, minlength=_SYMBOL_CLASSES) for own in symbols])
-    partners, classes = np.flatnonzero(indexed), np.arange(len(lines))
-    for line, text in enumerate(lines):
-        apart, allowed = partners[classes[partners] != classes[line]], np.minimum(budgets, budgets[line])
-        for other in apart[np.abs(counts[apart] - counts[line]).sum(axis=1) <= 2 * allowed[apart]].tolist():
-            if classes[other] != classes[line] and _within_budget(text, lines[other], int(allowed[other])):
-                classes[classes == classes[other]] = classes[line]
-                yield line, other
+    size, offsets = len(indexed), offsets_of(lines.lengths)
+    cells = owners(lines.lengths) * _SYMBOL_CLASSES + lines.symbols % _SYMBOL_CLASSES
+    counts = np.bincount(cells, minlength=size * _SYMBOL_CLASSES).astype(np.int32).reshape(size, _SYMBOL_CLASSES)
+    later, classes = np.repeat(tile_sizes, tile_sizes) - places(tile_sizes) - 1, np.arange(size)
+
+    def likely(step: int) -> np.ndarray:
+        pairs = np.flatnonzero(later >= step) + np.array([[0], [step]])
+        pairs = pairs[:, (classes[pairs[0]] != classes[pairs[1]]) & indexed[pairs].any(axis=0)]
+        return pairs[:, np.abs(counts[pairs[0]] - counts[pairs[1]]).sum(axis=1) <= 2 * lines.budgets[pairs].min(axis=0)]
+
+    farthest = int(later.max())
+    for power in range(farthest.bit_length()):
+        pairs = np.hstack([likely(step) for step in range(2**power, min(2 ** (power + 1), farthest + 1))])
+        if pairs.size:
+            similar = pairs[:, pairs_within_edits(lines.symbols, offsets, *pairs, lines.budgets[pairs].min(axis=0))]
+            yield similar[:, _merge(classes, *similar)]
 
 
-def spanning_links(lines: Sequence[str], indexed: Sequence[bool], max_edits: int) -> Iterator[tuple[int, int]]:
-    """Pairs that connect each line with all indexed lines within ``max_edits`` edits of characters."""
-    return _spanning(lines, [_code_points(line) for line in lines], indexed, np.full(len(lines), max_edits))
+def _tile_runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return runs(rows["key"].to_numpy(), rows["tile"].to_numpy())
 
 
-def spanning_word_links(
-    lines: Sequence[str], indexed: Sequence[bool], words_per_edit: int
-) -> Iterator[tuple[int, int]]:
-    """Pairs that connect each line with all indexed lines within one edit of a word per ``words_per_edit`` words."""
-    ids: dict[bytes, int] = {}
-    words = [[ids.setdefault(word, len(ids)) for word in line.encode().split()] for line in lines]
-    budgets = np.array([len(own) // words_per_edit for own in words])
-    return _spanning(words, [np.array(own, np.int64) for own in words], indexed, budgets)
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in slices that end where a tile ends."""
+    unfinished = []
+    for part in slices(batches, _VERIFIED_BYTES):
+        (rows,) = pa.Table.from_batches([*unfinished, part]).combine_chunks().to_batches()
+        if last := _tile_runs(rows)[0][-1]:
+            yield rows.slice(0, last)
+        unfinished = [rows.slice(last)]
+    yield from unfinished
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], link: Callable) -> Iterator[Columns]:
-    rows = (row for part in slices(batches) for row in zip(*part.to_pydict().values(), strict=True))
-    links = set()
-    for _, tile in groupby(rows, itemgetter(0, 1)):
-        _, _, line_ids, lines, indexed = zip(*tile, strict=True)
-        if len(lines) > 1 and any(indexed):
-            links.update((line_ids[a], line_ids[b]) for a, b in link(lines, indexed))
-    yield {"a": [a for a, _ in links], "b": [b for _, b in links]}
+def _verify_tiles(batches: Iterator[pa.RecordBatch], spell: Callable[[pa.Array], _Spelling]) -> Iterator[Columns]:
+    for rows in _whole_tiles(batches):
+        indexed = rows["indexed"].to_numpy(zero_copy_only=False)
+        for first, second in _spanning(spell(rows["line"]), _tile_runs(rows)[1], indexed):
+            yield {"a": rows["line_id"].take(first), "b": rows["line_id"].take(second)}
 
 
 def _candidates(staging: Staging, texts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -291,8 +326,8 @@ def _partitioned_again(staging: Staging, entries: DataFrame, crowded: DataFrame,
     return stack([outside, staging.stage(map_slices(stripped, partial(_inner_keys, max_edits=max_edits), schema))])
 
 
-def _links(entries: DataFrame, crowded: DataFrame, link: Callable) -> DataFrame:
-    """Links ``a`` and ``b`` that connect all lines that meet under some key and that ``link`` finds similar."""
+def _links(entries: DataFrame, crowded: DataFrame, spell: Callable[[pa.Array], _Spelling]) -> DataFrame:
+    """Links ``a`` and ``b`` that connect all lines that meet under some key and are similar as ``spell`` gives them."""
     # Each pair of chunks of a bucket is a tile. Only a bucket that is still crowded has more than two chunks.
     sized = lookup(entries, crowded, "key", spread_by="line_id").fillna({"chunks": 2})
     chunked = sized.selectExpr(
@@ -302,7 +337,7 @@ def _links(entries: DataFrame, crowded: DataFrame, link: Callable) -> DataFrame:
     tile = f"shiftleft(least(own, {other}), 32) + greatest(own, {other}) AS tile"
     tiles = chunked.selectExpr("key", tile, "line_id", "line", "indexed")
     dealt = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile")
-    return map_tasks(dealt, partial(_verify_tiles, link=link), "a binary, b binary")
+    return map_tasks(dealt, partial(_verify_tiles, spell=spell), "a binary, b binary")
 
 
 def _character_links(staging: Staging, candidates: DataFrame, max_edits: int) -> DataFrame:
@@ -310,7 +345,7 @@ def _character_links(staging: Staging, candidates: DataFrame, max_edits: int) ->
     if not (crowded := _crowded(staging, entries)).isEmpty():
         entries = _partitioned_again(staging, entries, crowded, max_edits)
         crowded = _crowded(staging, entries)
-    return _links(entries, crowded, partial(spanning_links, max_edits=max_edits))
+    return _links(entries, crowded, partial(_in_characters, max_edits=max_edits))
 
 
 def _word_links(staging: Staging, candidates: DataFrame, words_per_edit: int) -> DataFrame:
@@ -321,7 +356,7 @@ def _word_links(staging: Staging, candidates: DataFrame, words_per_edit: int) ->
     members = summarise(keyed, "line_id", keys="collect_set(key)").hint("merge")
     lines = staging.stage(candidates.where("size(phrases) > 0").select("line_id", "line").join(members, "line_id"))
     entries = lines.selectExpr("line_id", "line", "explode(keys) AS key", "true AS indexed")
-    return _links(entries, _crowded(staging, entries), partial(spanning_word_links, words_per_edit=words_per_edit))
+    return _links(entries, _crowded(staging, entries), partial(_in_words, words_per_edit=words_per_edit))
 
 
 def _removals(staging: Staging, occurrences: DataFrame, lines: DataFrame, labels: DataFrame) -> DataFrame:

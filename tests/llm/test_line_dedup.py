@@ -2,14 +2,18 @@
 
 import random
 import string
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendlens.llm import line_dedup
-from spendlens.llm.edit_distance import within_edits
+from spendlens.llm.core.arrays import offsets_of
+from spendlens.llm.edit_distance import pairs_within_edits, within_edits
 from tests.llm.corpus import components, documents, nulls_last, odd_documents
 from tests.support import assert_same_rows, rows
 
@@ -120,3 +124,24 @@ def test_long_lines_may_differ_by_one_word_in_twenty(request, monkeypatch, sessi
 @pytest.mark.parametrize("values", [[], [(1, " \n")]], ids=["no rows", "no lines"])
 def test_nothing_to_compare(spark, values):
     assert rows(line_dedup.deduplicate_lines(documents(spark, values)), "doc_id", "text") == values
+
+
+@pytest.mark.parametrize("most_edits", [0, 2, 15, 20])
+def test_pairs_checked_together_equal_the_full_table(most_edits):
+    draw, lines = random.Random(most_edits), []
+    for _ in range(1000):
+        line = "".join(draw.choices("ab\0", k=draw.randrange(45)))
+        lines += [line, edited(draw, line, draw.randrange(2 * most_edits + 2))]
+    first, budgets = np.arange(0, len(lines), 2), np.array(draw.choices(range(most_edits + 1), k=len(lines) // 2))
+    symbols, offsets = np.array(list(map(ord, "".join(lines)))), offsets_of(np.array(list(map(len, lines))))
+    expected = np.array(list(map(edit_distance, lines[::2], lines[1::2]))) <= budgets
+    assert pairs_within_edits(symbols, offsets, first, first + 1, budgets).tolist() == expected.tolist()
+
+
+def test_tiles_that_span_batches_are_connected_without_checking_pairs_one_by_one(monkeypatch):
+    monkeypatch.delattr("spendlens.llm.edit_distance.within_edits")
+    lines = [{"key": n // 50, "tile": 1, "line_id": n, "line": "word " * 19 + str(n)} for n in range(200)]
+    batches = pa.Table.from_pylist([line | {"indexed": True} for line in lines]).to_batches(30)
+    found = line_dedup._verify_tiles(iter(batches), partial(line_dedup._in_words, words_per_edit=20))
+    links = [link for part in found for link in zip(part["a"].to_pylist(), part["b"].to_pylist(), strict=True)]
+    assert links == [(n, n + 1) for n in range(200) if n % 50 != 49]
