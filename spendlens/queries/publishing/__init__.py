@@ -72,6 +72,10 @@ def publish_reports(
     arrived_earlier = f"load_date < {literal(settings.start_of_last(months=1))}"
     for feeds in ({feed: raw[feed].where(arrived_earlier) for feed in (TRANSACTIONS, INTERACTIONS)}, {}):
         tables = CleanedTables(ChainMap(feeds, raw), settings)
-        concurrently(spark, [partial(tables.keep, "purchases", *PURCHASE_FACTS), partial(tables.keep, "interactions")])
+        kept = {
+            "purchases": [name for name in PURCHASE_FACTS if name != "category" or tables.few_merchants],
+            "interactions": ["campaign_id", "interaction_date", "impression", "click", "engaged", "redeemed"],
+        }
+        concurrently(spark, [partial(tables.keep, table, *columns) for table, columns in kept.items()])
         store.run(analysis.publish_edition, tables)
     return analysis.edition_listing(store)
