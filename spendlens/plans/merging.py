@@ -15,7 +15,7 @@ from spendlens.concurrency import concurrently
 from spendlens.functions.literals import literal
 from spendlens.operators import cleaning, ingest
 from spendlens.operators.frames import first_per_group, stack, summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import lookup, sift
 from spendlens.plans import preparation
 from spendlens.plans.preparation import CLEAN, CLEAN_PURCHASES
 from spendlens.plans.tables import CleanedTables
@@ -85,7 +85,7 @@ def _history(dataset: str, tables: CleanedTables, store: Snapshot) -> DataFrame:
 
 def _naming(rows: DataFrame, key: str, holders: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` occurs in ``holders``, or with ``left_anti`` the others."""
-    return lookup(rows, holders.select(key).distinct(), key, how, spread_by=f"{rows.columns[0]}, spark_partition_id()")
+    return sift(rows, holders, key, how, spread_by=f"{rows.columns[0]}, spark_partition_id()")
 
 
 def _arrivals(lines: DataFrame, headers: DataFrame, dataset: str, earlier: DataFrame) -> DataFrame:
@@ -108,7 +108,8 @@ def _affected(dataset: str, earlier: DataFrame, fresh: Mapping[str, DataFrame])
 
 def _store(dataset: str, tables: CleanedTables, out: Draft) -> None:
     """Put the clean rows of a dataset into its stored table, which is rewritten only if they replace some."""
-    key, name = PRIMARY_KEYS[dataset], CLEAN_PURCHASES if dataset == TRANSACTIONS else CLEAN[dataset]
+    categorised = dataset == TRANSACTIONS and CLEAN_PURCHASES in out
+    key, name = PRIMARY_KEYS[dataset], CLEAN_PURCHASES if categorised else CLEAN[dataset]
     stored = out.read(name)
     if dataset == TRANSACTIONS:
         cleaned = cleaning.backfill_city(tables.purchases, tables.customers, tables.raw[dataset])
@@ -119,7 +120,7 @@ def _store(dataset: str, tables: CleanedTables, out: Draft) -> None:
         out.append(name, cleaned)
     else:
         out.replace(name, stack([cleaned, _naming(stored, key, cleaned, "left_anti")]))
-    if dataset == TRANSACTIONS:
+    if categorised:
         out.withdraw(CLEAN[dataset])
         out.adopt(CLEAN[dataset], name, columns=cleaning.TRANSACTION_COLUMNS)
 

@@ -3,10 +3,12 @@
 import pytest
 
 from spendlens import schemas
-from spendlens.operators import metrics, repeats
+from spendlens.operators import joins, metrics, repeats
+from spendlens.plans import preparation
 from spendlens.plans.tables import CleanedTables
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
+from spendlens.sources.store import Store
 from tests.support import plan_of, rows, session_broadcasting
 
 
@@ -38,3 +40,24 @@ def test_a_hot_key_is_known_to_repeat_without_being_counted(spark):
     single, others = repeats.split_repeats(records, "key")
     assert others.where("key IN ('hot', 'pair')").count() == 20_002
     assert single.count() + others.count() == 40_000
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_rows_that_a_long_list_does_not_name_skip_the_shuffle(spark, monkeypatch, how):
+    session, shuffled, salted = session_broadcasting(spark, "10k"), [], joins.SaltedRows
+    stored = session.range(20_000).selectExpr("id", "string(nullif(id, 7)) AS key")
+    listing = session.range(0, 20_000, 20).selectExpr("explode(array(string(id), string(id), NULL)) AS key")
+    monkeypatch.setattr(joins, "SaltedRows", lambda part, *rest: shuffled.append(part.count()) or salted(part, *rest))
+    found = joins.sift(stored, listing, "key", how, spread_by="id")
+    assert rows(found, "id") == rows(stored.join(listing, "key", how), "id")
+    assert 1000 <= sum(shuffled) < 2500
+
+
+@pytest.fixture(scope="module")
+def cleaned(large):
+    return Store.open(large.merchants.sparkSession).run(preparation.store_clean, large)
+
+
+def test_purchases_of_many_merchants_are_stored_without_a_category(small, cleaned):
+    assert preparation.CLEAN_PURCHASES not in cleaned
+    assert rows(cleaned.read(preparation.CLEAN[schemas.TRANSACTIONS])) == rows(small.transactions)
