@@ -3,13 +3,13 @@
 import pytest
 
 from spendlens import schemas
-from spendlens.operators import joins, metrics, repeats
+from spendlens.operators import constraints, joins, metrics, repeats
 from spendlens.plans import preparation
 from spendlens.plans.tables import CleanedTables
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
-from tests.support import plan_of, rows, session_broadcasting
+from tests.support import assert_matches_sql, plan_of, rows, session_broadcasting
 
 
 @pytest.fixture(scope="module")
@@ -61,3 +61,9 @@ def cleaned(large):
 def test_purchases_of_many_merchants_are_stored_without_a_category(small, cleaned):
     assert preparation.CLEAN_PURCHASES not in cleaned
     assert rows(cleaned.read(preparation.CLEAN[schemas.TRANSACTIONS])) == rows(small.transactions)
+
+
+def test_references_are_checked_without_a_join(spark, rough_dir):
+    violations = constraints.foreign_key_violations(RawFolder(spark, rough_dir))
+    assert "Join" not in plan_of(violations)
+    assert_matches_sql(violations, rough_dir, "foreign_key_violations")
