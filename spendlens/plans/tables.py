@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens import schemas
 from spendlens.operators import campaigns, cleaning, segmentation
 from spendlens.operators.frames import summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import SaltedRows, lookup
 from spendlens.operators.sizing import fits_broadcast, never_broadcast
 from spendlens.schemas import CAMPAIGNS, CUSTOMERS, INTERACTIONS, MERCHANTS, TRANSACTIONS
 from spendlens.settings import DEFAULTS, Settings
@@ -198,7 +198,9 @@ class Warehouse(Tables):
         if self.name(PURCHASES) in self._store:
             return self._store.read(self.name(PURCHASES))
         categories = self.merchants.select("merchant_id", "category")
-        return lookup(self.transactions, categories, "merchant_id", spread_by="transaction_id")
+        if self.few_merchants:
+            return lookup(self.transactions, categories, "merchant_id", spread_by="transaction_id")
+        return SaltedRows(self.transactions, ["merchant_id"], "transaction_id").attach(categories)
 
     @cached_property
     def segments(self) -> DataFrame:

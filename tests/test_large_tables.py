@@ -3,9 +3,9 @@
 import pytest
 
 from spendlens import schemas
-from spendlens.operators import constraints, joins, metrics, repeats
+from spendlens.operators import constraints, joins, metrics, repeats, revenue
 from spendlens.plans import preparation
-from spendlens.plans.tables import CleanedTables
+from spendlens.plans.tables import CleanedTables, Warehouse
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
@@ -67,3 +67,12 @@ def test_references_are_checked_without_a_join(spark, rough_dir):
     violations = constraints.foreign_key_violations(RawFolder(spark, rough_dir))
     assert "Join" not in plan_of(violations)
     assert_matches_sql(violations, rough_dir, "foreign_key_violations")
+
+
+def test_only_a_question_about_categories_joins_the_merchants(small, cleaned):
+    with cleaned.publish() as out:
+        for dataset, name in preparation.CLEAN.items():
+            out.adopt(Warehouse.name(dataset), name)
+    purchases = Warehouse(cleaned).purchases
+    assert "SortMergeJoin" not in plan_of(revenue.totals(purchases))
+    assert rows(revenue.by_category(purchases)) == rows(revenue.by_category(small.purchases))
