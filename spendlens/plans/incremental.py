@@ -18,13 +18,13 @@ from spendlens.functions.dates import month_of
 from spendlens.functions.literals import literal, literal_list
 from spendlens.operators import cleaning, segmentation
 from spendlens.operators.frames import stack, summarise
-from spendlens.operators.joins import lookup
+from spendlens.operators.joins import lookup, sift
 from spendlens.operators.sizing import fits_broadcast, never_broadcast
 from spendlens.plans.analysis import STORED_SEGMENTS
 from spendlens.plans.tables import CleanedTables
 from spendlens.settings import DEFAULTS, Settings, month_label
 from spendlens.sources import formats
-from spendlens.sources.scratch import materialize
+from spendlens.sources.scratch import materialize, materialize_by
 from spendlens.sources.store import Draft, Snapshot, Store
 
 LEDGER = "ledger/transactions"
@@ -47,9 +47,13 @@ _RESTATEMENT_SCHEMA = (
 
 
 def monthly_deliveries(raw: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The raw transactions of each month of arrival, in order, with that month as their label."""
-    for (first,) in sorted(raw.selectExpr("trunc(load_date, 'MM')").distinct().collect()):
-        yield month_label(first), raw.where(f"load_date BETWEEN {literal(first)} AND last_day({literal(first)})")
+    """The raw transactions of each month of arrival, in order, with that month as their label.
+
+    Loading reads a delivery several times, so the months are parted once and none is sought in the whole table again.
+    """
+    by_month = materialize_by(raw.selectExpr("*", "trunc(load_date, 'MM') AS arrival"), "arrival")
+    for (first,) in sorted(by_month.select("arrival").distinct().collect()):
+        yield month_label(first), by_month.where(f"arrival = {literal(first)}").drop("arrival")
 
 
 def load_delivery(
@@ -80,8 +84,10 @@ def load_delivery(
 
 def id_ranges(ids: DataFrame) -> str:
     """A SQL condition of a few ranges that covers every ``transaction_id``, and that a Parquet scan can skip by."""
-    cuts = ids.selectExpr("transaction_id AS id", f"explode(array({literal_list(_ID_CUTS)})) AS cut")
-    groups = summarise(cuts, "cut", "left(id, length(id) - cut) AS stem", low="min(id)", high="max(id)")
+    narrowest = f"left(transaction_id, length(transaction_id) - {_ID_CUTS[0]}) AS stem"
+    spans = summarise(ids, narrowest, low="min(transaction_id)", high="max(transaction_id)")
+    cuts = spans.selectExpr("low", "high", f"explode(array({literal_list(_ID_CUTS)})) AS cut")
+    groups = summarise(cuts, "cut", "left(low, length(low) - cut) AS stem", low="min(low)", high="max(high)")
     coarse_first = groups.orderBy(F.desc("cut")).take(_MAX_ID_RANGES + 1)
     unfinished = coarse_first[-1].cut if len(coarse_first) > _MAX_ID_RANGES else None
     finest = min({group.cut for group in coarse_first} - {unfinished}, default=None)
@@ -91,14 +97,15 @@ def id_ranges(ids: DataFrame) -> str:
 
 def _winners(store: Snapshot, arrivals: DataFrame, delivered_ids: DataFrame) -> DataFrame:
     """The arrivals that are new or precede their id's stored record, which they carry as ``displaced``."""
-    stored = store.read(LEDGER).where(id_ranges(delivered_ids)) if LEDGER in store else arrivals.limit(0)
-    if fits_broadcast(delivered_ids):
-        # A small delivery must not cost a shuffle of the whole ledger.
-        stored = stored.join(F.broadcast(delivered_ids), "transaction_id", "left_semi")
-    rivals = stored.selectExpr(
-        "transaction_id", "struct(row_seq, month, customer_id, transaction_amount AS amount) AS displaced"
-    )
-    met = arrivals.join(never_broadcast(rivals), "transaction_id", "left")
+    columns = ("transaction_id", "struct(row_seq, month, customer_id, transaction_amount AS amount) AS displaced")
+    if LEDGER in store:
+        # Few arrivals have a rival. Those are found by id alone, so that the whole records need not be shuffled.
+        stored = store.read(LEDGER).where(id_ranges(delivered_ids))
+        rivals = materialize(sift(stored, delivered_ids, "transaction_id", spread_by="row_seq").selectExpr(*columns))
+        rivals = F.broadcast(rivals) if fits_broadcast(rivals) else never_broadcast(rivals)
+    else:
+        rivals = arrivals.limit(0).selectExpr(*columns)
+    met = arrivals.join(rivals, "transaction_id", "left")
     return met.where("displaced IS NULL OR row_seq < displaced.row_seq")
 
 

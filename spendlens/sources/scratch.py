@@ -59,6 +59,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _stored(frame, new_folder(frame.sparkSession, "table"), frame.sparkSession)
 
 
+def materialize_by(frame: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, with a folder for each of the few values of ``column``. A filter on it reads only those."""
+    path = new_folder(frame.sparkSession, "table")
+    formats.writer(frame, "parquet").partitionBy(column).save(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def staged(frame: DataFrame, reader: SparkSession) -> Iterator[DataFrame]:
     """Like ``materialize``, but the table belongs to the session ``reader`` and lasts only as long as the block."""

@@ -4,7 +4,8 @@ import pytest
 
 from spendlens import schemas
 from spendlens.operators import constraints, joins, metrics, repeats, revenue
-from spendlens.plans import preparation
+from spendlens.operators.frames import stack, without_nan
+from spendlens.plans import incremental, preparation
 from spendlens.plans.tables import CleanedTables, Warehouse
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
@@ -76,3 +77,10 @@ def test_only_a_question_about_categories_joins_the_merchants(small, cleaned):
     purchases = Warehouse(cleaned).purchases
     assert "SortMergeJoin" not in plan_of(revenue.totals(purchases))
     assert rows(revenue.by_category(purchases)) == rows(revenue.by_category(small.purchases))
+
+
+def test_a_monthly_delivery_is_read_from_its_own_files(small):
+    raw = small.raw[schemas.TRANSACTIONS]
+    deliveries = [records for _, records in incremental.monthly_deliveries(raw)]
+    assert all("PartitionFilters: [isnotnull(arrival" in plan_of(records) for records in deliveries)
+    assert rows(without_nan(stack(deliveries))) == rows(without_nan(raw))
