@@ -84,3 +84,13 @@ def test_a_monthly_delivery_is_read_from_its_own_files(small):
     deliveries = [records for _, records in incremental.monthly_deliveries(raw)]
     assert all("PartitionFilters: [isnotnull(arrival" in plan_of(records) for records in deliveries)
     assert rows(without_nan(stack(deliveries))) == rows(without_nan(raw))
+
+
+def test_rows_of_the_commonest_keys_skip_the_shuffle(spark, monkeypatch):
+    session, shuffled, salted = session_broadcasting(spark, "10k"), [], joins.SaltedRows
+    facts = session.range(9000).selectExpr("id", "nullif(if(id % 3 = 0, id, id % 100), 6) AS key")
+    table = session.range(5, 5000).selectExpr("id AS key", "explode(array('a', 'b')) AS label")
+    monkeypatch.setattr(joins, "SaltedRows", lambda part, *rest: shuffled.append(part.count()) or salted(part, *rest))
+    found = joins.lookup_common_first(facts, table, "key", spread_by="id", keys_from=facts)
+    assert rows(found) == rows(facts.join(table, "key", "left"))
+    assert 0 < sum(shuffled) < 3300
