@@ -10,20 +10,24 @@ Offers are not assigned at random. The estimate is causal only as far as their t
 customer's own plans to spend.
 """
 
+import math
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendlens.functions.literals import literal, literal_list
 from spendlens.models.learning import log_odds, with_expectation
 from spendlens.operators import funnel
 from spendlens.operators.frames import stack, summarise
 from spendlens.operators.joins import lookup
+from spendlens.operators.sizing import task_count
 from spendlens.settings import DEFAULTS, Settings
 from spendlens.sources.scratch import checkpoint, materialize
 
 # The income bands from lowest to highest.
 INCOME_BANDS = ("Low", "Lower-Mid", "Mid", "Upper-Mid", "High")
 
+_WEEKS_PER_WORD = 64
+
 # Past spend is left out: it is part of the estimate itself, and would explain its noise.
 _FEATURES = (
     log_odds("clicks", "impressions", 0.3, 5),
@@ -39,22 +43,12 @@ def observed_uplift(weekly: DataFrame, weeks: int, iterations: int = 3) -> DataF
     Levels and seasons are fitted in turn, on the weeks without an offer only. The fewer such weeks, the less is
     known of a habit, so each offer counts as evidence by their share. Without any, nothing can be observed.
     """
-    habits = materialize(
-        summarise(
-            weekly,
-            "customer_id",
-            "category",
-            offers="sum(offers)",
-            exposed_weeks="collect_list(week) FILTER (WHERE exposed)",
-            exposed_spend="sum(if(exposed, spend, 0))",
-            other_spend="sum(if(exposed, 0, spend))",
-        )
-    )
+    habits = materialize(_habits(weekly, weeks))
     # One row per category and week of the window.
     calendar = checkpoint(summarise(weekly.where("NOT exposed"), "category", "week", spend="sum(spend)"))
     fitted = _with_levels(habits, calendar.selectExpr("category", "week", "spend AS season"))
     for _ in range(iterations):
-        fitted = _with_levels(habits, checkpoint(_seasons(fitted, calendar)))
+        fitted = _with_levels(habits, _seasons(fitted, calendar))
     extra = "exposed_spend - level * exposed_season"
     return summarise(
         fitted.where("offers > 0").selectExpr("*", f"1 - size(exposed_weeks) / {weeks} AS unexposed"),
@@ -64,19 +58,54 @@ def observed_uplift(weekly: DataFrame, weeks: int, iterations: int = 3) -> DataF
     )
 
 
+def _habits(weekly: DataFrame, weeks: int) -> DataFrame:
+    """Per customer and category, the ``offers``, the ``exposed_weeks`` and the spend in those and in the others."""
+    # Spark sorts all rows to collect lists. The weeks are gathered as bits instead, which it can do in a hash table.
+    week_bit = f"shiftleft(1L, int(week % {_WEEKS_PER_WORD}))"
+    words = {
+        f"weeks_{word}": f"bit_or(if(exposed AND week div {_WEEKS_PER_WORD} = {word}, {week_bit}, 0L))"
+        for word in range(weeks // _WEEKS_PER_WORD + 1)
+    }
+    totals = {
+        "offers": "sum(offers)",
+        "exposed_spend": "sum(if(exposed, spend, 0))",
+        "other_spend": "sum(if(exposed, 0, spend))",
+    }
+
+    def listed(word: int, name: str) -> str:
+        first = word * _WEEKS_PER_WORD
+        own = range(first, min(weeks + 1, first + _WEEKS_PER_WORD))
+        marks = ", ".join(f"if(getbit({name}, {week - first}) = 1, {week}L, -1L)" for week in own)
+        return f"if({name} = 0, array(), array_remove(array({marks}), -1L))"
+
+    exposed_weeks = f"concat({', '.join(listed(word, name) for word, name in enumerate(words))}) AS exposed_weeks"
+    # A habit has at most one row per week, and these lie far apart, so nothing is gained by summing before the shuffle.
+    together = weekly.repartition(task_count(weekly), "customer_id", "category")
+    habits = summarise(together, "customer_id", "category", **totals, **words)
+    return habits.selectExpr("customer_id", "category", *totals, exposed_weeks)
+
+
 def _week_count(settings: Settings) -> int:
     return (settings.end - settings.start).days // 7 + 1
 
 
 def _with_levels(habits: DataFrame, seasons: DataFrame) -> DataFrame:
     """Add the seasons summed over the exposed weeks and over all, and the ``level`` that fits the other weeks."""
-    by_category = summarise(
-        seasons, "category", by_week="map_from_entries(collect_list(struct(week, season)))", all_seasons="sum(season)"
-    )
-    exposed = "aggregate(exposed_weeks, 0D, (total, week) -> total + coalesce(try_element_at(by_week, week), 0))"
-    return habits.join(F.broadcast(by_category), "category", "left").selectExpr(
+    # The calendar bounds the seasons. As a constant they are looked up in place; a join would copy them to every habit.
+    known = {}
+    for category, week, season in seasons.where("category IS NOT NULL").collect():
+        known.setdefault(category, {})[week] = float(season)
+    weeks = [week for own in known.values() for week in own] or [0]
+    calendar = range(min(weeks), max(weeks) + 1)
+    cells = literal_list(own.get(week, 0.0) for own in [{}, *known.values()] for week in calendar)
+    sums = literal_list([0.0, *(math.fsum(own.values()) for own in known.values())])
+    in_calendar = f"week BETWEEN {calendar[0]} AND {calendar[-1]}"
+    season = f"if({in_calendar}, get(array({cells}), int(category_no * {len(calendar)} + week - {calendar[0]})), 0)"
+    exposed = f"aggregate(exposed_weeks, 0D, (total, week) -> total + {season})"
+    number = f"coalesce(array_position(CAST(array({literal_list(known)}) AS array<string>), category), 0)"
+    return habits.selectExpr("*", f"int({number}) AS category_no").selectExpr(
         *habits.columns,
-        "all_seasons",
+        f"if(category_no > 0, get(array({sums}), category_no), NULL) AS all_seasons",
         f"{exposed} AS exposed_season",
         "coalesce(try_divide(other_spend, all_seasons - exposed_season), 0) AS level",
     )

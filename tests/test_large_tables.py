@@ -3,6 +3,7 @@
 import pytest
 
 from spendlens import schemas
+from spendlens.models import uplift
 from spendlens.operators import constraints, joins, metrics, repeats, revenue
 from spendlens.operators.frames import stack, without_nan
 from spendlens.plans import incremental, preparation
@@ -10,7 +11,7 @@ from spendlens.plans.tables import CleanedTables, Warehouse
 from spendlens.sources.raw import RawFolder
 from spendlens.sources.scratch import materialize
 from spendlens.sources.store import Store
-from tests.support import assert_matches_sql, plan_of, rows, session_broadcasting
+from tests.support import assert_matches_sql, frame_of, plan_of, rows, session_broadcasting
 
 
 @pytest.fixture(scope="module")
@@ -94,3 +95,11 @@ def test_rows_of_the_commonest_keys_skip_the_shuffle(spark, monkeypatch):
     found = joins.lookup_common_first(facts, table, "key", spread_by="id", keys_from=facts)
     assert rows(found) == rows(facts.join(table, "key", "left"))
     assert 0 < sum(shuffled) < 3300
+
+
+def test_exposed_weeks_of_several_years_are_gathered_without_collecting_lists(spark):
+    weeks = [("C1", "Dining", week, 2.0, 1, week != 5) for week in (130, 0, 5, 63, 64)]
+    schema = "customer_id string, category string, week bigint, spend double, offers bigint, exposed boolean"
+    habits = uplift._habits(frame_of(spark, schema, weeks), 131)
+    assert "ObjectHashAggregate" not in plan_of(habits)
+    assert rows(habits, "exposed_weeks", "exposed_spend", "other_spend") == [([0, 63, 64, 130], 8.0, 2.0)]
