@@ -6,6 +6,8 @@ import pyarrow as pa
 # The multipliers of the SplitMix64 finaliser, and the golden ratio as a 64-bit fraction.
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+# So many rows stay in the CPU's cache through all the steps of a hash.
+_CACHED_ROWS = 2**13
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -21,8 +23,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 def hash_rows(*columns: np.ndarray) -> np.ndarray:
     """One hash for each row of some 64-bit integer columns. The order of the columns matters."""
     hashes = np.zeros(columns[0].shape, np.uint64)
-    for column in columns:
-        hashes = mix((hashes + GOLDEN) ^ column.view(np.uint64))
+    for first in range(0, len(hashes), _CACHED_ROWS):
+        part = slice(first, first + _CACHED_ROWS)
+        for column in columns:
+            hashes[part] = mix((hashes[part] + GOLDEN) ^ column[part].view(np.uint64))
     return hashes
 
 

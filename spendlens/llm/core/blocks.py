@@ -10,6 +10,7 @@ take one byte for every seven bits.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.core.arrays import binaries, bytes_of, changes, hash_order, hash_rows, offsets_of, runs
+from spendlens.llm.core.arrays import binaries, bytes_of, changes, hash_order, hash_rows, list_sums, offsets_of, runs
 from spendlens.llm.core.staging import Staging
 from spendlens.llm.core.tasks import Columns, arrow_schema, batch_of, map_groups, map_tasks, slices
 from spendlens.operators.frames import stack
@@ -29,6 +30,8 @@ Block = Mapping[str, np.ndarray]
 _FIXED_WIDTH = {"hash": np.uint64, "weight": np.float64, "bytes": np.uint8}
 _KEYS_PER_SHARD = 2**20
 _BLOCKS_PER_TASK = 2**24
+_MAX_PASSES = 4
+_MIN_SHARDS_PER_PASS = 4
 
 
 def _fixed_type(name: str) -> type | None:
@@ -39,18 +42,19 @@ def pack(name: str, values: np.ndarray, offsets: Sequence[int]) -> pa.Array:
     """The parts of an array between neighbouring ``offsets``, as one binary each."""
     if fixed := _fixed_type(name):
         return binaries(values.astype(fixed, copy=False), offsets)
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    starts = offsets_of(sizes)
-    data = np.empty(starts[-1], np.uint8)
-    at, rest = starts[:-1], values
-    while len(at):
+    top = int(values.max(initial=0))
+    rest, width = values.astype(np.min_scalar_type(top)), -(-top.bit_length() // 7)
+    if width <= 1:
+        return binaries(rest, offsets)
+    digits, used = np.empty((len(values), width), np.uint8), np.empty((len(values), width), bool)
+    sizes, more = np.zeros(len(values), np.uint8), np.ones(len(values), bool)
+    for place in range(width):
+        used[:, place] = more
+        sizes += more.view(np.uint8)
         more = rest > 0x7F
-        data[at] = (rest.astype(np.uint8) & 0x7F) | (more.view(np.uint8) << 7)
-        unfinished = np.flatnonzero(more)
-        at, rest = at[unfinished] + 1, rest[unfinished] >> 7
-    return binaries(data, starts[offsets])
+        digits[:, place] = rest.astype(np.uint8) | more.view(np.uint8) * 0x80
+        rest >>= 7
+    return binaries(digits.ravel().compress(used.ravel()), offsets_of(list_sums(sizes, np.asarray(offsets))))
 
 
 def unpack(name: str, parts: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -58,12 +62,17 @@ def unpack(name: str, parts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     data, _ = bytes_of(parts)
     if fixed := _fixed_type(name):
         return data.copy().view(fixed)
-    lasts = np.flatnonzero(data <= 0x7F)
-    values, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
-    for back in range(1, sizes.max(initial=0)):
-        longer = np.flatnonzero(sizes > back)
-        values[longer] = values[longer] << 7 | data[lasts[longer] - back] & 0x7F
-    return values
+    if data.max(initial=0) <= 0x7F:
+        return data.astype(np.int64)
+    starts = np.flatnonzero(np.concatenate([[True], data[:-1] <= 0x7F]))
+    digits = [data.take(starts)]
+    while (more := digits[-1] > 0x7F).any():
+        digits.append(data[len(digits) :].take(starts, mode="clip") * more.view(np.uint8))
+    values = digits.pop().astype(np.int32 if len(digits) < 4 else np.int64)
+    for digit in reversed(digits):
+        values <<= 7
+        values |= digit & 0x7F
+    return values.astype(np.int64, copy=False)
 
 
 def freeze(rows: pa.RecordBatch) -> np.ndarray:
@@ -117,20 +126,34 @@ def map_blocks(blocks: DataFrame, function: Callable[[int, Block], Columns], sch
 
 
 class Distinct:
-    """The distinct rows of some key columns, in the order of their hashes and so of their shards."""
+    """The distinct rows of some key columns, in the order of their hashes and so of their shards.
 
-    def __init__(self, columns: Sequence[np.ndarray]):
-        hashes = hash_rows(*columns)
-        self._sort(columns, hashes, hash_order(hashes))
-        if not changes(self.hashes).all():
-            self._sort(columns, hashes, np.lexsort([*columns, hashes]))
+    Given ``among``, only the rows whose hashes it accepts count.
+    """
 
-    def _sort(self, columns: Sequence[np.ndarray], hashes: np.ndarray, order: np.ndarray) -> None:
-        ordered = [column[order] for column in columns]
-        self._order = order
-        self._starts, self._lengths = runs(*ordered)
-        self.keys = [column[self._starts] for column in ordered]
-        self.hashes = hashes[order[self._starts]]
+    def __init__(self, columns: Sequence[np.ndarray], among: Callable[[np.ndarray], np.ndarray] | None = None):
+        hashes = hash_rows(*columns)
+        if among:
+            chosen = np.flatnonzero(among(hashes))
+            order = chosen.take(hash_order(hashes.take(chosen)))
+        else:
+            order = hash_order(hashes)
+        ordered = hashes.take(order)
+        is_first = changes(ordered)
+        again = np.flatnonzero(~is_first)
+        later, earlier = order.take(again), order.take(again - 1)
+        if any((column.take(later) != column.take(earlier)).any() for column in columns):
+            order = order[np.lexsort([*(column[order] for column in columns), ordered])]
+            is_first = changes(*(column[order] for column in columns))
+        self._order, self._starts = order, np.flatnonzero(is_first)
+        self._columns = columns
+        self.hashes = ordered.take(self._starts)
+
+    @cached_property
+    def keys(self) -> list[np.ndarray]:
+        """The columns of the distinct rows."""
+        firsts = self._order.take(self._starts)
+        return [column.take(firsts) for column in self._columns]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """The total of the rows' ``values`` for each distinct key."""
@@ -139,7 +162,7 @@ class Distinct:
     def spread(self, values: np.ndarray) -> np.ndarray:
         """For each of the original rows, the value of its distinct key."""
         spread = np.empty(len(self._order), values.dtype)
-        spread[self._order] = np.repeat(values, self._lengths)
+        spread[self._order] = np.repeat(values, np.diff(self._starts, append=len(spread)))
         return spread
 
 
@@ -161,6 +184,29 @@ def shard_count(spark: SparkSession, keys: int) -> int:
     return max(shuffle_partitions(spark), -(-keys // _KEYS_PER_SHARD))
 
 
+def pass_count(keys: int) -> int:
+    """In how many passes to shuffle so many keys. The shuffle files of one pass are gone before the next begins."""
+    return max(1, min(_MAX_PASSES, keys // (_MIN_SHARDS_PER_PASS * _KEYS_PER_SHARD)))
+
+
+class _Pass(NamedTuple):
+    """The shards from ``first`` to ``last`` of all ``shards``."""
+
+    first: int
+    last: int
+    shards: int
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash belongs to one of these shards."""
+        low, high = (-(-(shard << 32) // self.shards) << 32 for shard in (self.first, self.last + 1))
+        return (hashes >= low) & (hashes <= high - 1)
+
+
+def _passes(shards: int, count: int) -> list[_Pass]:
+    count = min(count, shards)
+    return [_Pass(shards * number // count, shards * (number + 1) // count - 1, shards) for number in range(count)]
+
+
 def _by_shard(hashes: np.ndarray, shards: int, arrays: Block) -> dict:
     """Arrays in the order of ``hashes``, cut into one row for each shard."""
     shard = (((hashes >> 32) * shards) >> 32).view(np.int64)
@@ -177,34 +223,40 @@ def sum_by_key(
     shards: int,
     finish: Callable[[int, Block], Block] = lambda _, totals: totals,
     results: Sequence[str] | None = None,
-) -> DataFrame:
+    passes: int = 1,
+) -> list[DataFrame]:
     """The blocks of a ``ShardedTable`` with the totals of ``values`` over all that ``emit`` takes from ``blocks``.
 
-    ``finish`` may turn the totals of a shard, given with its number, into ``results``, and may leave keys out.
+    They come in one part for each pass. ``finish`` may turn the totals of a shard, given with its number, into
+    ``results``, and may leave keys out.
     """
 
-    def totals(rows: Block) -> tuple[np.ndarray, Block]:
-        distinct = Distinct([rows[name] for name in keys])
+    def totals(rows: Block, among: Callable | None = None) -> tuple[np.ndarray, Block]:
+        distinct = Distinct([rows[name] for name in keys], among)
         sums = {name: distinct.sums(rows[name]) for name in values}
         return distinct.hashes, dict(zip(keys, distinct.keys, strict=True)) | sums
 
-    def send(_: int, block: Block) -> Columns:
-        hashes, partial = totals(emit(block))
-        return _by_shard(hashes, shards, partial)
-
     def receive(parts: pa.Table) -> Columns:
         shard = parts["block"][0].as_py()
         return block_row(shard, finish(shard, totals(_arrays(parts))[1]))
 
-    sent = map_blocks(blocks, send, block_schema([*keys, *values]))
-    return map_groups(sent, ["block"], receive, block_schema([*keys, *(results or values)]))
+    def summed(part: _Pass) -> DataFrame:
+        def send(_: int, block: Block) -> Columns:
+            hashes, partial = totals(emit(block), part.holds if passes > 1 else None)
+            return _by_shard(hashes, shards, partial)
+
+        sent = map_blocks(blocks, send, block_schema([*keys, *values]))
+        return map_groups(sent, ["block"], receive, block_schema([*keys, *(results or values)]))
+
+    return [summed(part) for part in _passes(shards, passes)]
 
 
 class Question(NamedTuple):
-    """The values that ``table`` has for the key columns that ``ask`` takes from a block."""
+    """The values that ``table`` has for the key columns that ``ask`` takes from a block, fetched in ``passes``."""
 
     table: ShardedTable
     ask: Callable[[Block], Sequence[np.ndarray]]
+    passes: int = 1
 
 
 def _cogroup(
@@ -233,14 +285,15 @@ def _positions(stored: Sequence[np.ndarray], asked: Sequence[np.ndarray]) -> np.
     return found
 
 
-def _replies(blocks: DataFrame, question: Question, total_keys: int) -> DataFrame:
-    """For each block and shard, the values of the block's distinct keys in that shard."""
+def _replies(blocks: DataFrame, question: Question, total_keys: int, part: _Pass) -> DataFrame:
+    """For each block and each shard of a pass, the values of the block's distinct keys in that shard."""
     ask, keys, values, shards = question.ask, question.table.keys, question.table.values, question.table.shards
     # If a table is asked far more than it holds, the blocks ask in lanes, each of which gets its own copy of it.
     lanes = max(1, round(total_keys / (shards * _KEYS_PER_SHARD)))
+    among = part.holds if question.passes > 1 else None
 
     def request(number: int, block: Block) -> Columns:
-        distinct = Distinct(ask(block))
+        distinct = Distinct(ask(block), among)
         parts = _by_shard(distinct.hashes, shards, dict(zip(keys, distinct.keys, strict=True)))
         return parts | {"sender": np.full(len(parts["block"]), number)}
 
@@ -253,7 +306,8 @@ def _replies(blocks: DataFrame, question: Question, total_keys: int) -> DataFram
 
     requests = map_blocks(blocks, request, f"{block_schema(keys)}, size bigint, sender bigint")
     in_lanes = requests.withColumn("lane", F.expr(f"pmod(xxhash64(sender), {lanes})"))
-    copies = question.table.blocks.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
+    own = question.table.blocks.where(f"block BETWEEN {part.first} AND {part.last}")
+    copies = own.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
     return _cogroup(in_lanes, copies, ["block", "lane"], reply, f"{block_schema(values)}, shard bigint")
 
 
@@ -264,17 +318,21 @@ def look_up(
     finish: Callable[[int, Block, list[Block]], Columns],
     schema: str,
     total_keys: int = 0,
-) -> DataFrame:
+    passes: int = 1,
+) -> list[DataFrame]:
     """The rows that ``finish`` makes of each staged block, given its number, its arrays and the answers.
 
     An answer has the table's value arrays in the order in which the keys were asked, with 0 for absent keys.
     ``total_keys`` must bound the keys of a question if they can outnumber those that its table was sharded for.
+    The rows come in one part for each of ``passes`` shares of the blocks.
     """
     wanted = [(question.ask, question.table.values) for question in questions]
-    replies = stack(
-        staging.stage(_replies(blocks, question, total_keys)).withColumn("question", F.lit(number))
-        for number, question in enumerate(questions)
-    )
+
+    def answered(question: Question) -> DataFrame:
+        parts = _passes(question.table.shards, question.passes)
+        return staging.stage(*(_replies(blocks, question, total_keys, part) for part in parts))
+
+    replies = stack(answered(each).withColumn("question", F.lit(number)) for number, each in enumerate(questions))
 
     def gather(row: pa.Table, received: pa.Table) -> Columns:
         block, answers = _arrays(row), []
@@ -284,4 +342,5 @@ def look_up(
             answers.append({name: distinct.spread(unpack(name, parts[name])) for name in values})
         return finish(row["block"][0].as_py(), block, answers)
 
-    return _cogroup(blocks, replies, ["block"], gather, schema)
+    shares = (f"pmod(xxhash64(block), {passes}) = {number}" for number in range(passes))
+    return [_cogroup(blocks.where(share), replies.where(share), ["block"], gather, schema) for share in shares]

@@ -22,13 +22,18 @@ _PARQUET = {
 }
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write ``frame`` to a new Parquet folder, free the shuffle files behind it, and return it as read back."""
+def write_table(frame: DataFrame, path: str, *further: DataFrame) -> DataFrame:
+    """Write ``frame`` to a new Parquet folder, free the shuffle files behind it, and return it as read back.
+
+    ``further`` parts of the table are added in turn, so that only one part's shuffle files exist at a time.
+    """
     spark = frame.sparkSession
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         frame.write.options(**_PARQUET).parquet(path)
+        for part in further:
+            part.write.options(**_PARQUET).mode("append").parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)
@@ -47,10 +52,10 @@ class Staging:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def stage(self, frame: DataFrame) -> DataFrame:
-        """Compute ``frame`` now, and return it as a table."""
+    def stage(self, frame: DataFrame, *further: DataFrame) -> DataFrame:
+        """Compute ``frame`` now, and then any ``further`` parts, and return them as one table."""
         folder = ScratchFolder(self.spark, "staged")
-        table = write_table(frame, folder.path)
+        table = write_table(frame, folder.path, *further)
         self._folders[table] = folder
         return table
 

@@ -11,7 +11,7 @@ one end token for each document. No n-gram is pruned, and no table is ever broad
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -34,6 +34,7 @@ _END_HASH = 0
 # A word that the vocabulary lacks has the id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
 _VOCABULARY, _SUMMARY = "vocabulary", "model.json"
+_CONTEXT_VALUES = ("total", "spare_weight", "lower_weight")
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -76,14 +77,14 @@ class Summary(NamedTuple):
 
     def probability(self, counts: Sequence[np.ndarray], contexts: Sequence[Block]) -> np.ndarray:
         """The probability of each token, given the counts of its 1-, 2-, ... grams and its contexts from order 2."""
-        kept = self.discounted(len(counts), counts[-1])
-        if not contexts:
-            total, spare = _with_spare(self.tokens, self.freed)
-            return np.where(counts[-1] > 0, kept, spare) / total
-        total = contexts[-1]["total"]
-        weight = np.where(total > 0, contexts[-1]["backoff_weight"], 1)
-        backed_off = weight * self.probability(counts[:-1], contexts[:-1])
-        return np.where(counts[-1] > 0, kept / np.maximum(total, 1), backed_off)
+        total, spare = _with_spare(self.tokens, self.freed)
+        probability = np.where(counts[0] > 0, self.discounted(1, counts[0]), spare) / total
+        for order, (count, context) in enumerate(zip(counts[1:], contexts, strict=True), 2):
+            spare = np.where(context["total"] > 0, context["spare_weight"], 1)
+            backed_off = spare / (1 - context["lower_weight"] / total) * probability
+            total = np.maximum(context["total"], 1)
+            probability = np.where(count > 0, self.discounted(order, count), backed_off) / total
+        return probability
 
 
 def _with_spare(total: np.ndarray | int, freed: np.ndarray | float) -> tuple:
@@ -114,18 +115,27 @@ class KatzModel(NamedTuple):
 
     def vocabulary(self) -> ShardedTable:
         """The ``id`` and ``count`` of each word."""
-        return self._table(_VOCABULARY, ["word_hash"])
+        return self._table(_VOCABULARY, ["word_hash"], ["count", "id"])
 
     def ngrams(self, order: int) -> ShardedTable:
         """The ``count`` of each n-gram of word ids."""
-        return self._table(f"ngrams_{order}", _word_names(order))
+        return self._table(f"ngrams_{order}", _word_names(order), ["count"])
 
-    def contexts(self, order: int) -> ShardedTable:
-        """The ``total`` and the ``backoff_weight`` of each context of the n-grams of ``order``."""
-        return self._table(f"contexts_{order}", _word_names(order - 1))
+    def contexts(self, order: int, values: Sequence[str] = _CONTEXT_VALUES) -> ShardedTable:
+        """For each context of the n-grams of ``order``, its ``total`` and the two terms of its backoff weight.
 
-    def _table(self, name: str, keys: list[str]) -> ShardedTable:
-        return ShardedTable(self.spark.read.parquet(f"{self.path}/{name}"), keys, self.summary.shards)
+        ``spare_weight`` is the count left for unseen words, and ``lower_weight`` the count that the seen ones keep in
+        the shorter context. Unlike the backoff weight, these take few different values, and so compress well.
+        """
+        return self._table(f"contexts_{order}", _word_names(order - 1), values)
+
+    def passes(self, order: int) -> int:
+        """The passes in which to shuffle keys of ``order`` words. Single words are few."""
+        return blocks.pass_count(self.summary.tokens) if order > 1 else 1
+
+    def _table(self, name: str, keys: list[str], values: Sequence[str]) -> ShardedTable:
+        stored = self.spark.read.parquet(f"{self.path}/{name}").select("block", *keys, *values)
+        return ShardedTable(stored, keys, self.summary.shards)
 
 
 def _tokenise(docs: pa.RecordBatch) -> Block:
@@ -166,35 +176,23 @@ def _with_vocabulary(staging: Staging, tokens: DataFrame, size: int, model: Katz
         def attach(number: int, block: Block, answers: list[Block]) -> Columns:
             return blocks.block_row(number, {**block, **answers[0]})
 
-        coded = staging.stage(blocks.look_up(replies, tokens, [question], attach, blocks.block_schema(names), size))
+        schema, passes = blocks.block_schema(names), blocks.pass_count(size)
+        coded = staging.stage(*blocks.look_up(replies, tokens, [question], attach, schema, size, passes))
     staging.release(tokens)
     return coded
 
 
 def _text_ngrams(block: Block, order: int) -> list[np.ndarray]:
     """The ids of the n-gram that ends at each token, with start marks before a document."""
-    ids, place = block["id"][block["token"]], places(block["length"])
-    return [np.where(place >= back, np.roll(ids, back), _START_ID) for back in reversed(range(order))]
-
-
-def _table_ngrams(block: Block, order: int) -> list[np.ndarray]:
-    """The last ``order`` words of each n-gram of a shard."""
-    return [block[name] for name in _word_names(len(block) - 1)[-order:]]
-
-
-def _questions(model: KatzModel, order: int, ngrams: Callable[[Block, int], list[np.ndarray]]) -> list[Question]:
-    """What the recursion needs above the unigrams: the n-grams of each order up to ``order``, then their contexts."""
-    orders = range(2, order + 1)
-    return [
-        *(Question(model.ngrams(n), partial(ngrams, order=n)) for n in orders),
-        *(Question(model.contexts(n), lambda block, n=n: ngrams(block, n)[:-1]) for n in orders),
-    ]
+    columns, firsts = [block["id"].take(block["token"])], offsets_of(block["length"])[:-1]
+    while len(columns) < order:
+        columns.insert(0, np.roll(columns[0], 1))
+        columns[0][firsts] = _START_ID
+    return columns
 
 
-def _evaluate(summary: Summary, unigram_counts: np.ndarray, answers: list[Block]) -> np.ndarray:
-    """The probabilities that follow from the answers to ``_questions``."""
-    levels = len(answers) // 2
-    return summary.probability([unigram_counts, *(answer["count"] for answer in answers[:levels])], answers[levels:])
+def _columns(block: Block, names: Sequence[str]) -> list[np.ndarray]:
+    return [block[name] for name in names]
 
 
 def _count_statistics(table: DataFrame, cutoff: int) -> tuple[list[int], int, int]:
@@ -224,10 +222,11 @@ def _train_unigrams(tokens: DataFrame, shards: int, path: str, cutoff: int) -> K
         return {**words, "id": _FIRST_WORD_ID + rank * shards + shard}
 
     counted = tokens.select("block", "word_hash", "count")
-    words = blocks.sum_by_key(counted, dict, ["word_hash"], ["count"], shards, number, ["count", "id"])
+    (words,) = blocks.sum_by_key(counted, dict, ["word_hash"], ["count"], shards, number, ["count", "id"])
     vocabulary = write_table(words, f"{path}/{_VOCABULARY}")
     by_id = vocabulary.selectExpr("block", "id AS word1", "count")
-    write_table(blocks.sum_by_key(by_id, dict, ["word1"], ["count"], shards), f"{path}/ngrams_1")
+    (unigrams,) = blocks.sum_by_key(by_id, dict, ["word1"], ["count"], shards)
+    write_table(unigrams, f"{path}/ngrams_1")
 
     rare, types, total = _count_statistics(vocabulary, cutoff)
     discounts = good_turing_discounts(rare)
@@ -235,44 +234,46 @@ def _train_unigrams(tokens: DataFrame, shards: int, path: str, cutoff: int) -> K
     return KatzModel(tokens.sparkSession, path, Summary(shards, total, types, freed, [discounts]))
 
 
-def _count_ngrams(coded: DataFrame, model: KatzModel, cutoff: int) -> KatzModel:
-    """Store the n-grams of the next order, and add their discounts to the model."""
-    order = model.order + 1
+def _count_ngrams(staging: Staging, coded: DataFrame, order: int, shards: int) -> DataFrame:
+    """The staged counts of the n-grams of ``order``."""
     keys = _word_names(order)
 
     def occurrences(block: Block) -> Block:
         return dict(zip(keys, _text_ngrams(block, order), strict=True)) | {"count": np.ones_like(block["token"])}
 
-    counts = blocks.sum_by_key(coded, occurrences, keys, ["count"], model.summary.shards)
-    rare, _, _ = _count_statistics(write_table(counts, f"{model.path}/ngrams_{order}"), cutoff)
-    discounts = [*model.summary.discounts, good_turing_discounts(rare)]
-    return model._replace(summary=model.summary._replace(discounts=discounts))
+    return staging.stage(*blocks.sum_by_key(coded, occurrences, keys, ["count"], shards))
+
+
+def _store_ngrams(counts: DataFrame, model: KatzModel) -> DataFrame:
+    """Store the n-grams of the highest order, each also with the ``lower_count`` of itself less its first word."""
+    order, keys = model.order, _word_names(model.order)
+    shorter = Question(model.ngrams(order - 1), partial(_columns, names=keys[1:]))
+    schema = blocks.block_schema([*keys, "count", "lower_count"])
+
+    def attach(number: int, ngrams: Block, answers: list[Block]) -> Columns:
+        return blocks.block_row(number, {**ngrams, "lower_count": answers[0]["count"]})
+
+    with Staging(model.spark) as staging:
+        first, *further = blocks.look_up(staging, counts, [shorter], attach, schema, passes=model.passes(order - 1))
+        return write_table(first, f"{model.path}/ngrams_{order}", *further)
 
 
-def _weigh_contexts(model: KatzModel) -> None:
-    """Store the contexts of the highest order: freed mass over what the shorter context gives the unseen words."""
+def _weigh_contexts(ngrams: DataFrame, model: KatzModel) -> None:
+    """Store the contexts of the highest order, with the mass that each frees and that its words have one order down."""
     summary, order = model.summary, model.order
-    keys, sums = _word_names(order - 1), ["total", "freed_weight", "lower_weight"]
+    keys, passes = _word_names(order - 1), model.passes(order - 1)
 
-    def masses(number: int, ngrams: Block, answers: list[Block]) -> Columns:
-        count, contexts = ngrams["count"], blocks.Distinct([ngrams[name] for name in keys])
-        parts = count, count - summary.discounted(order, count), _evaluate(summary, answers[0]["count"], answers[1:])
-        arrays = [*contexts.keys, *map(contexts.sums, parts)]
-        return blocks.block_row(number, dict(zip(keys + sums, arrays, strict=True)))
+    def masses(shard: Block) -> Block:
+        count, lower = shard["count"], summary.discounted(order - 1, shard["lower_count"])
+        freed = count - summary.discounted(order, count)
+        return {**shard, "total": count, "spare_weight": freed, "lower_weight": lower}
 
     def weigh(_: int, contexts: Block) -> Block:
-        total, spare = _with_spare(contexts["total"], contexts["freed_weight"])
-        return {**contexts, "total": total, "backoff_weight": spare / total / (1 - contexts["lower_weight"])}
+        total, spare = _with_spare(contexts["total"], contexts["spare_weight"])
+        return {**contexts, "total": total, "spare_weight": spare}
 
-    questions = [
-        Question(model.ngrams(1), partial(_table_ngrams, order=1)),
-        *_questions(model, order - 1, _table_ngrams),
-    ]
-    with Staging(model.spark) as staging:
-        schema = blocks.block_schema(keys + sums)
-        by_shard = staging.stage(blocks.look_up(staging, model.ngrams(order).blocks, questions, masses, schema))
-        weights = blocks.sum_by_key(by_shard, dict, keys, sums, summary.shards, weigh, ["total", "backoff_weight"])
-        write_table(weights, f"{model.path}/contexts_{order}")
+    first, *further = blocks.sum_by_key(ngrams, masses, keys, _CONTEXT_VALUES, summary.shards, weigh, passes=passes)
+    write_table(first, f"{model.path}/contexts_{order}", *further)
 
 
 def train_katz(docs: DataFrame, path: str | None = None, order: int = 2, cutoff: int = 5) -> KatzModel:
@@ -293,13 +294,60 @@ def train_katz(docs: DataFrame, path: str | None = None, order: int = 2, cutoff:
         tokens, size = _token_blocks(staging, docs)
         model = _train_unigrams(tokens, blocks.shard_count(spark, size), path, cutoff)
         coded = _with_vocabulary(staging, tokens, size, model)
-        while model.order < order:
-            model = _count_ngrams(coded, model, cutoff)
-            _weigh_contexts(model)
+        counted = [_count_ngrams(staging, coded, n, model.summary.shards) for n in range(2, order + 1)]
+        staging.release(coded)
+        for counts in counted:
+            discounts = [*model.summary.discounts, good_turing_discounts(_count_statistics(counts, cutoff)[0])]
+            model = model._replace(summary=model.summary._replace(discounts=discounts))
+            ngrams = _store_ngrams(counts, model)
+            staging.release(counts)
+            _weigh_contexts(ngrams, model)
     Folder(spark, path).create_text(_SUMMARY, json.dumps(model.summary._asdict()))
     return model
 
 
+def _score_seen(staging: Staging, coded: DataFrame, size: int, model: KatzModel) -> DataFrame:
+    """Replace staged blocks of tokens by the scores so far, and the n-grams that are ``unseen`` at the highest order.
+
+    Only those back off, so only they need backoff weights and the lower orders.
+    """
+    summary, order, keys = model.summary, model.order, _word_names(model.order)
+    names = ["ids_bytes", "length", "known", "base_weight", "seen_weight", "unseen", "count", *keys]
+    questions = []
+    if order > 1:
+        passes = blocks.pass_count(max(size, summary.tokens))
+        questions = [
+            Question(model.ngrams(order), partial(_text_ngrams, order=order), passes),
+            Question(model.contexts(order, ["total"]), lambda block: _text_ngrams(block, order)[:-1], passes),
+        ]
+
+    def settle(number: int, block: Block, answers: Sequence[Block] = ()) -> Columns:
+        counts, offsets = block["count"].take(block["token"]), offsets_of(block["length"])
+        kept = summary.discounted(order, answers[0]["count"]) if answers else np.zeros(len(counts))
+        seen = np.divide(kept, answers[1]["total"] if answers else 1, out=np.ones(len(kept)), where=kept > 0)
+        unseen = np.flatnonzero(kept == 0)
+        arrays = [
+            block["ids_bytes"],
+            block["length"],
+            list_sums(counts > 0, offsets),
+            list_sums(np.log10((counts + 1) / (summary.tokens + summary.types + 1)), offsets),
+            list_sums(np.log10(seen), offsets),
+            list_sums(kept == 0, offsets),
+            *(column.take(unseen) for column in [counts, *_text_ngrams(block, order)]),
+        ]
+        return blocks.block_row(number, dict(zip(names, arrays, strict=True)))
+
+    with Staging(staging.spark) as replies:
+        schema = blocks.block_schema(names)
+        if questions:
+            parts = blocks.look_up(replies, coded, questions, settle, schema, size, blocks.pass_count(size))
+        else:
+            parts = [blocks.map_blocks(coded, settle, schema)]
+        pending = staging.stage(*parts)
+    staging.release(coded)
+    return pending
+
+
 def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     """The probability of each text under ``model``. A text without words is one end token.
 
@@ -309,21 +357,28 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
         For each row, ``doc_id``, ``n_tokens``, the ``n_known`` of them that were seen in training, and two
         logarithms to base 10: ``base_score`` under add-one smoothed unigrams, and ``score`` under the model.
     """
-    summary, questions = model.summary, _questions(model, model.order, _text_ngrams)
+    summary, top, keys = model.summary, model.order, _word_names(model.order)
+    orders = range(2, top + 1)
+    questions = [
+        *(Question(model.contexts(n), partial(_columns, names=keys[-n:-1]), model.passes(n - 1)) for n in orders),
+        *(Question(model.ngrams(n), partial(_columns, names=keys[-n:]), model.passes(n - 1)) for n in orders[:-1]),
+    ]
 
     def scores(_: int, block: Block, answers: Sequence[Block] = ()) -> Columns:
-        counts, offsets = block["count"][block["token"]], offsets_of(block["length"])
+        contexts, lower = answers[: top - 1], answers[top - 1 :]
+        counts = [block["count"], *(answer["count"] for answer in lower), np.zeros_like(block["count"])][:top]
+        backed_off = list_sums(np.log10(summary.probability(counts, contexts)), offsets_of(block["unseen"]))
         return {
             "doc_id": blocks.thaw(block["ids_bytes"])["doc_id"],
             "n_tokens": block["length"],
-            "n_known": list_sums(counts > 0, offsets),
-            "base_score": list_sums(np.log10((counts + 1) / (summary.tokens + summary.types + 1)), offsets),
-            "score": list_sums(np.log10(_evaluate(summary, counts, list(answers))), offsets),
+            "n_known": block["known"],
+            "base_score": block["base_weight"],
+            "score": block["seen_weight"] + backed_off,
         }
 
     with Staging(docs.sparkSession) as staging:
         tokens, size = _token_blocks(staging, docs)
-        coded = _with_vocabulary(staging, tokens, size, model)
+        pending = _score_seen(staging, _with_vocabulary(staging, tokens, size, model), size, model)
         if not questions:
-            return keep(blocks.map_blocks(coded, scores, _SCORES))
-        return keep(blocks.look_up(staging, coded, questions, scores, _SCORES, size))
+            return keep(blocks.map_blocks(pending, scores, _SCORES))
+        return keep(*blocks.look_up(staging, pending, questions, scores, _SCORES, size))

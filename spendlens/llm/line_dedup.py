@@ -179,10 +179,11 @@ def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length:
         shards = blocks.shard_count(staging.spark, lines.selectExpr("sum(length(key_hash)) div 8").first()[0] or 0)
         keys = lines.select("block", "key_hash", "keys", "phrases")
         totals = blocks.sum_by_key(keys, entries, _KEY_COLUMNS, ["holders", "indexed"], shards, shared_only)
-        question = Question(ShardedTable(steps.stage(totals), _KEY_COLUMNS, shards), lambda block: [block["key_hash"]])
+        question = Question(ShardedTable(steps.stage(*totals), _KEY_COLUMNS, shards), lambda block: [block["key_hash"]])
         meetings = "keys array<struct<key: bigint, indexed: boolean>>, phrases array<bigint>"
         schema = f"{IDENTITY}, line_no int, line_id binary, {meetings}"
-        return staging.stage(blocks.look_up(steps, lines, [question], partial(_met_lines, max_edits=max_edits), schema))
+        met = blocks.look_up(steps, lines, [question], partial(_met_lines, max_edits=max_edits), schema)
+        return staging.stage(*met)
 
 
 class _Spelling(NamedTuple):

@@ -105,6 +105,22 @@ def test_a_small_model_scores_a_much_larger_corpus_in_lanes(spark, monkeypatch):
     assert_scores(spark, model, PlainKatz(texts[:20], 2), list(enumerate(texts)))
 
 
+def test_a_large_model_is_shuffled_a_part_at_a_time(spark, monkeypatch):
+    texts, fetched, replies = training_texts(), [], blocks._replies
+
+    def recording(senders, question, total_keys, part):
+        if len(question.table.keys) == 3:
+            fetched.append((part.last - part.first + 1) / part.shards)
+        return replies(senders, question, total_keys, part)
+
+    monkeypatch.setattr(blocks, "_replies", recording)
+    monkeypatch.setattr(blocks, "_KEYS_PER_SHARD", 600)
+    model = katz.train_katz(documents(spark, enumerate(texts[20:])), order=3)
+    assert_scores(spark, model, PlainKatz(texts[20:], 3), list(enumerate(texts)))
+    assert max(fetched) < 0.6
+    assert sum(fetched) == pytest.approx(1)
+
+
 def test_empty_tables(spark):
     model = katz.train_katz(documents(spark, []))
     assert katz.score_katz(documents(spark, []), model).collect() == []
