@@ -87,7 +87,13 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.Array, is_word: Callable[[np.ndarray], np.ndarray] = not_space) -> Words:
     """The longest runs of bytes that ``is_word`` accepts in each lower-cased text. A null text has none."""
-    data, text_offsets = bytes_of(lower_ascii(texts, " "))
+    return find_words(*bytes_of(lower_ascii(texts, " ")), is_word)
+
+
+def find_words(
+    data: np.ndarray, text_offsets: np.ndarray, is_word: Callable[[np.ndarray], np.ndarray] = not_space
+) -> Words:
+    """The words in the adjoining bytes of texts, each of which ends in a space. Nothing is lower-cased."""
     edges = np.flatnonzero(np.diff(is_word(data), prepend=False))
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
     return Words(data, text_offsets, starts, ends, np.searchsorted(starts, text_offsets))

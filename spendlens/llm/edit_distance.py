@@ -1,15 +1,21 @@
 """Edit distance under a small bound: the segments that similar strings must share, and an exact check."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from spendlens.llm.core.arrays import changes, owners, places
+
 _FIRST_BAND = 8
 _WINDOW = 32
 _FEWEST_IN_STEP = 12
+_SORTED_SYMBOLS = 2**18
+_COLUMNS_PER_MASK = 1024
+# How far a substitution, a deletion and an insertion advance in each of two lists.
+_EDITS = np.array([[1, 1], [1, 0], [0, 1]])
 
 
 class Probe(NamedTuple):
@@ -47,6 +53,17 @@ def _common_prefix(first: Sequence, second: Sequence) -> int:
     return low
 
 
+def _band_matches(rows: Sequence, columns: Sequence, width: int) -> Iterator[int]:
+    """For each column, a bit for each of the ``width`` rows from its own number on that holds the same item."""
+    band = (1 << width) - 1
+    for first in range(0, len(columns), _COLUMNS_PER_MASK):
+        masks = {}
+        for bit, item in enumerate(rows[first : first + _COLUMNS_PER_MASK + width]):
+            masks[item] = masks.get(item, 0) | 1 << bit
+        for shift, item in enumerate(columns[first : first + _COLUMNS_PER_MASK]):
+            yield masks.get(item, 0) >> shift & band
+
+
 def within_edits(first: Sequence, second: Sequence, max_edits: int) -> bool:
     """Whether at most ``max_edits`` insertions, deletions and substitutions of items turn one into the other.
 
@@ -66,8 +83,7 @@ def within_edits(first: Sequence, second: Sequence, max_edits: int) -> bool:
     rows = [None] * max_edits + list(short)
     falls = (1 << max_edits) - 1
     rises = band & ~falls
-    for column, character in enumerate(long):
-        equal = sum(1 << bit for bit, other in enumerate(rows[column : column + width]) if other == character)
+    for equal in _band_matches(rows, long, width):
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         if not level & goal and (distance := distance + 1) > max_edits:
             return False
@@ -85,11 +101,70 @@ def _within_budget(first: Sequence, second: Sequence, budget: int) -> bool:
     return found
 
 
+def _matching_runs(windows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """How many symbols agree from each pair of ``starts`` on, before either of its ``ends``."""
+    room = (ends - starts).min(axis=0)
+    runs, going = np.zeros_like(room), np.flatnonzero(room)
+    while len(going):
+        one, other = starts[:, going] + runs[going]
+        same = windows[one] == windows[other]
+        whole = same.all(axis=1)
+        runs[going] += np.where(whole, _WINDOW, same.argmin(axis=1))
+        going = going[whole & (runs[going] < room[going])]
+    return np.minimum(runs, room)
+
+
+def _align_greedily(windows: np.ndarray, starts: np.ndarray, ends: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """Whether a pair's budget suffices if each difference is mended by the edit after which most symbols agree."""
+    found, pairs = np.zeros(len(budgets), bool), np.arange(len(budgets))
+    reached = starts + _matching_runs(windows, starts, ends)
+    while len(pairs):
+        less, more = np.sort(ends - reached, axis=0)
+        found[pairs] = more <= budgets
+        going = (more > budgets) & (budgets > 0) & (more - less <= budgets)
+        pairs, reached, ends, budgets = pairs[going], reached[:, going], ends[:, going], budgets[going] - 1
+        edited = np.hstack([reached + edit[:, None] for edit in _EDITS])
+        runs = _matching_runs(windows, edited, np.tile(ends, len(_EDITS))).reshape(len(_EDITS), -1)
+        reached = reached + _EDITS[runs.argmax(axis=0)].T + runs.max(axis=0)
+    return found
+
+
+def _unmatched_symbols(symbols: np.ndarray, offsets: np.ndarray, pairs: np.ndarray) -> Iterator[np.ndarray]:
+    """For a few pairs at a time, how many symbols of the longer list the other lacks. Each of them takes an edit."""
+    lengths = np.diff(offsets)
+    lots = np.cumsum(lengths[pairs].sum(axis=0)) // _SORTED_SYMBOLS
+    for lot in np.split(pairs, np.flatnonzero(changes(lots))[1:], axis=1):
+        sizes = lengths[lot.T.ravel()]
+        side = owners(sizes)
+        items = symbols[np.repeat(offsets[lot.T.ravel()], sizes) + places(sizes)].astype(np.uint32).astype(np.int64)
+        tagged = np.sort(side >> 1 << 33 | items << 1 | side & 1)
+        starts = np.flatnonzero(changes(tagged >> 1))
+        surplus = np.abs(np.add.reduceat(2 * (tagged & 1) - 1, starts))
+        yield (np.bincount(tagged[starts] >> 33, surplus, lot.shape[1]) + np.abs(sizes[::2] - sizes[1::2])) // 2
+
+
 def pairs_within_edits(
     symbols: np.ndarray, offsets: np.ndarray, first: np.ndarray, second: np.ndarray, budgets: np.ndarray
 ) -> np.ndarray:
     """``within_edits`` for many pairs of the adjoining lists that make up ``symbols``, each with its own budget.
 
+    Near copies mostly have their edits far apart. An alignment that leaps from one to the next then proves them
+    similar at once. Most other pairs have too many symbols without a match. The rest is followed column by column.
+    """
+    pairs, windows = np.array([first, second]), sliding_window_view(np.pad(symbols, (0, _WINDOW)), _WINDOW)
+    found = _align_greedily(windows, offsets[pairs], offsets[pairs + 1], budgets)
+    if len(rest := np.flatnonzero(~found)):
+        rest = rest[np.concatenate(list(_unmatched_symbols(symbols, offsets, pairs[:, rest]))) <= budgets[rest]]
+    if len(rest):
+        found[rest] = _pairs_in_band(symbols, offsets, *pairs[:, rest], budgets[rest])
+    return found
+
+
+def _pairs_in_band(
+    symbols: np.ndarray, offsets: np.ndarray, first: np.ndarray, second: np.ndarray, budgets: np.ndarray
+) -> np.ndarray:
+    """The exact check for ``pairs_within_edits``.
+
     All pairs take each column of the band in one step. The last few, and those that need a wider band, go one by one.
     """
     lengths = np.diff(offsets)

@@ -31,11 +31,13 @@ from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity
 from spendlens.llm.core.staging import Staging, keep
 from spendlens.llm.core.tasks import Columns, map_slices, map_tasks, slices
+from spendlens.llm.core.words import find_words
 from spendlens.llm.edit_distance import pairs_within_edits, probes
 from spendlens.operators.frames import first_per_group, stack, summarise
 from spendlens.operators.joins import lookup
 
 _BLOCK_BYTES = 16 * 2**20
+_HASHED_BYTES = 2**18
 _LINES_PER_CHUNK = 256
 _SYMBOL_CLASSES = 64
 _VERIFIED_BYTES = 2 * 2**20
@@ -54,11 +56,13 @@ def _powers(bits: int) -> tuple[np.ndarray, np.uint64]:
     return powers, np.uint64(pow(int(powers[-1]), -1, 2**64))
 
 
-def _substring_hashes(text: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of any number of substrings, from one running sum."""
-    powers, inverse = _powers(len(text).bit_length())
-    sums = np.zeros(len(text) + 1, np.uint64)
-    np.cumsum(_code_points(text) * powers[: len(text)], out=sums[1:])
+def _substring_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Polynomial hashes of any number of runs of ``symbols``, from one running sum."""
+    powers, inverse = _powers(len(symbols).bit_length())
+    sums = np.empty(len(symbols) + 1, np.uint64)
+    sums[0] = 0
+    np.multiply(symbols, powers[: len(symbols)], out=sums[1:])
+    np.cumsum(sums, out=sums)
     return (sums[ends] - sums[starts]) * powers[-1 - starts] * inverse
 
 
@@ -71,7 +75,7 @@ def _probe_keys(lines: Sequence[str], max_edits: int, min_length: int) -> tuple[
     origins = offsets_of(lengths)[:-1, None] + shift
     starts, ends = ((origins + (segment + side) * partner_lengths // (max_edits + 1)) * usable for side in (0, 1))
     labels = (partner_lengths * (max_edits + 1) + segment).view(np.uint64)
-    return mix(_substring_hashes("".join(lines), starts, ends) ^ labels * GOLDEN), usable
+    return mix(_substring_hashes(_code_points("".join(lines)), starts, ends) ^ labels * GOLDEN), usable
 
 
 def _own_segments(max_edits: int) -> list[bool]:
@@ -85,31 +89,37 @@ def _phrase_keys(lines: Sequence[bytes], words_per_edit: int) -> tuple[np.ndarra
     A line has one segment more than edits, and its keys are all its hashes up to the lowest bound that admits one
     from each segment. Of two similar lines, that with the lower bound has an unedited segment, whose key both have.
     """
-    split = {number: words for number, line in enumerate(lines) if len(words := line.split()) >= words_per_edit}
-    if not split:
+    text_offsets = offsets_of(np.fromiter(map(len, lines), np.int64) + 1)
+    words = find_words(np.frombuffer(b" ".join([*lines, b""]), np.uint8), text_offsets)
+    if not len(numbers := np.flatnonzero(words.counts >= words_per_edit)):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     # Segments have at least half of words_per_edit words. Phrases a little shorter leave a choice in each.
-    width, sizes = max(1, 2 * words_per_edit // 5), np.array([len(words) for words in split.values()])
-    text = b" ".join(map(b" ".join, split.values())) + b" "
-    ends = np.flatnonzero(np.frombuffer(text, np.uint8) == ord(" ")) + 1
-    phrase_ends = np.pad(ends[width - 1 :], (0, width - 1), "edge")
-    hashes = mix(_substring_hashes(text.decode("latin-1"), np.pad(ends[:-1], (1, 0)), phrase_ends))
+    width, sizes = max(1, 2 * words_per_edit // 5), words.counts[numbers]
+    symbols = words.hashes()[np.repeat(words.counts >= words_per_edit, words.counts)]
+    hashes = symbols.copy()
+    for ahead in range(1, width):
+        hashes *= GOLDEN
+        hashes[:-ahead] += symbols[ahead:]
+    hashes = mix(hashes)
 
     parts = sizes // words_per_edit + 1
-    lengths = (sizes[owners(parts)] + places(parts)) // parts[owners(parts)]
-    inside = np.where(places(lengths) + width <= np.repeat(lengths, lengths), hashes, ~np.uint64(0))
-    bounds = np.maximum.reduceat(np.minimum.reduceat(inside, offsets_of(lengths)[:-1]), offsets_of(parts)[:-1])
-    line = owners(sizes)
-    chosen = np.flatnonzero((places(sizes) + width <= sizes[line]) & (hashes <= bounds[line]))
-    chosen = chosen[np.lexsort([hashes[chosen], line[chosen]])]
-    chosen = chosen[changes(line[chosen], hashes[chosen])]
-    return np.array(list(split))[line[chosen]], hashes[chosen]
+    segments = offsets_of((sizes[owners(parts)] + places(parts)) // parts[owners(parts)])
+    inside = hashes.copy()
+    inside[segments[1:, None] - np.arange(1, width)] = ~np.uint64(0)
+    bounds = np.maximum.reduceat(np.minimum.reduceat(inside, segments[:-1]), offsets_of(parts)[:-1])
+    ends, chosen = np.cumsum(sizes), np.flatnonzero(hashes <= np.repeat(bounds, sizes))
+    line = np.searchsorted(ends, chosen, "right")
+    whole = chosen + width <= ends[line]
+    line, keys = line[whole], hashes[chosen[whole]]
+    order = np.lexsort([keys, line])
+    order = order[changes(line[order], keys[order])]
+    return numbers[line[order]], keys[order]
 
 
 def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int, words_per_edit: int) -> Block:
     """The lines of some documents that are not blank, each with keys for the whole of it, its probes and phrases."""
     counts, numbers, line_ids, keys, key_counts, phrase_counts = [], [], [], [], [], []
-    for part in slices([docs]):
+    for part in slices([docs], _HASHED_BYTES):
         lines = []
         for text in part["text"].cast(pa.large_binary()).fill_null(b"").to_pylist():
             filled = {number: line for number, raw in enumerate(text.split(b"\n")) if (line := raw.strip())}
@@ -229,7 +239,7 @@ def _spanning(lines: _Spelling, tile_sizes: np.ndarray, indexed: np.ndarray) ->
     """Enough pairs of a line and an indexed line, within the budgets of both, to connect all that such pairs connect.
 
     All tiles are worked together, from neighbours to ever more distant lines, and lines already connected are passed
-    over. An edit changes at most two counts of symbols, which rules out most pairs before the exact check.
+    over. An edit changes two counts of symbols, or one and the length, which rules out most pairs at little cost.
     """
     size, offsets = len(indexed), offsets_of(lines.lengths)
     cells = owners(lines.lengths) * _SYMBOL_CLASSES + lines.symbols % _SYMBOL_CLASSES
@@ -239,7 +249,9 @@ def _spanning(lines: _Spelling, tile_sizes: np.ndarray, indexed: np.ndarray) ->
     def likely(step: int) -> np.ndarray:
         pairs = np.flatnonzero(later >= step) + np.array([[0], [step]])
         pairs = pairs[:, (classes[pairs[0]] != classes[pairs[1]]) & indexed[pairs].any(axis=0)]
-        return pairs[:, np.abs(counts[pairs[0]] - counts[pairs[1]]).sum(axis=1) <= 2 * lines.budgets[pairs].min(axis=0)]
+        gaps = np.abs(lines.lengths[pairs[0]] - lines.lengths[pairs[1]])
+        changed = np.abs(counts[pairs[0]] - counts[pairs[1]]).sum(axis=1) + gaps
+        return pairs[:, changed <= 2 * lines.budgets[pairs].min(axis=0)]
 
     farthest = int(later.max())
     for power in range(farthest.bit_length()):

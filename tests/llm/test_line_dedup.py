@@ -145,3 +145,17 @@ def test_tiles_that_span_batches_are_connected_without_checking_pairs_one_by_one
     found = line_dedup._verify_tiles(iter(batches), partial(line_dedup._in_words, words_per_edit=20))
     links = [link for part in found for link in zip(part["a"].to_pylist(), part["b"].to_pylist(), strict=True)]
     assert links == [(n, n + 1) for n in range(200) if n % 50 != 49]
+
+
+def test_long_near_copies_with_edits_far_apart_are_not_followed_column_by_column(monkeypatch):
+    monkeypatch.delattr("spendlens.llm.edit_distance.within_edits")
+    line = np.arange(3000)
+    copy = np.concatenate([line[:500], [7], line[501:1500], line[1501:2500], [9], line[2500:]])
+    offsets = offsets_of(np.array([len(line), len(copy)]))
+    assert pairs_within_edits(np.concatenate([line, copy]), offsets, *np.array([[0], [1], [3]])).tolist() == [True]
+
+
+def test_edits_are_counted_exactly_in_very_long_lines():
+    line = list(range(3000))
+    copy = [-1, *line[1:1020], *line[1023:2046], -2, -3, *line[2046:-1], -4]
+    assert [within_edits(line, copy, budget) for budget in (6, 7)] == [False, True]
