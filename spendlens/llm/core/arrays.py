@@ -30,19 +30,6 @@ def hash_rows(*columns: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def hash_order(hashes: np.ndarray) -> np.ndarray:
-    """The order that sorts well-mixed hashes.
-
-    Sorting values is three times as fast as ``argsort``, so each hash gives up its last bits to its place.
-    """
-    bits = len(hashes).bit_length()
-    tagged = hashes >> bits << bits | np.arange(len(hashes), dtype=np.uint64)
-    tagged.sort()
-    order = (tagged & (2**bits - 1)).view(np.int64)
-    nearly_sorted = hashes[order]
-    return order[np.argsort(nearly_sorted, kind="stable")] if (nearly_sorted[1:] < nearly_sorted[:-1]).any() else order
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some adjoining lists starts, and lastly where they all end."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -19,18 +19,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.core.arrays import binaries, bytes_of, changes, hash_order, hash_rows, list_sums, offsets_of, runs
+from spendlens.llm.core.arrays import binaries, bytes_of, changes, hash_rows, list_sums, offsets_of, places, runs
 from spendlens.llm.core.staging import Staging
-from spendlens.llm.core.tasks import Columns, arrow_schema, batch_of, map_groups, map_tasks, slices
+from spendlens.llm.core.tasks import Columns, arrow_schema, batch_of, map_groups, map_tasks, reuse_freed_memory, slices
 from spendlens.operators.frames import stack
 from spendlens.operators.sizing import shuffle_partitions
 
 Block = Mapping[str, np.ndarray]
+Send = Callable[[Block], tuple[np.ndarray, Sequence[np.ndarray]]]
+
+# So many leading bits of a hash decide its shard.
+SHARD_BITS = 24
 
 _FIXED_WIDTH = {"hash": np.uint64, "weight": np.float64, "bytes": np.uint8}
 _KEYS_PER_SHARD = 2**20
 _BLOCKS_PER_TASK = 2**24
-_MAX_PASSES = 4
+_MAX_PASSES = 2
 _MIN_SHARDS_PER_PASS = 4
 
 
@@ -59,7 +63,7 @@ def pack(name: str, values: np.ndarray, offsets: Sequence[int]) -> pa.Array:
 
 def unpack(name: str, parts: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The values of binaries that ``pack`` made, as one array."""
-    data, _ = bytes_of(parts)
+    data, _ = bytes_of(parts.chunk(0) if isinstance(parts, pa.ChunkedArray) and parts.num_chunks == 1 else parts)
     if fixed := _fixed_type(name):
         return data.copy().view(fixed)
     if data.max(initial=0) <= 0x7F:
@@ -98,8 +102,40 @@ def block_row(number: int, block: Block) -> Columns:
     return {"block": [number]} | {name: pack(name, values, [0, len(values)]) for name, values in block.items()}
 
 
-def _arrays(rows: pa.RecordBatch | pa.Table, names: Iterable[str] | None = None) -> Block:
-    return {name: unpack(name, rows[name]) for name in names or rows.schema.names if name != "block"}
+class Packed(dict):
+    """The arrays of a block's row, or of all the rows sent to one place. Each is unpacked when it is first used."""
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table):
+        super().__init__()
+        self.rows = rows
+
+    def __missing__(self, name: str) -> np.ndarray:
+        return self.setdefault(name, unpack(name, self.rows[name]))
+
+    @property
+    def number(self) -> int:
+        """The number of the block or shard."""
+        return self.rows["block"][0].as_py()
+
+    def row_with(self, arrays: Block) -> Columns:
+        """The block's row with further or new ``arrays``. The others stay packed."""
+        return {name: self.rows[name] for name in self.rows.schema.names} | block_row(self.number, arrays)
+
+    def replies(self, arrays: Block, chosen: np.ndarray | None = None) -> Columns:
+        """A row for each sender with its part of ``arrays``, which follow the keys received or those ``chosen``."""
+        offsets = offsets_of(self.rows["size"].to_numpy())
+        offsets = offsets if chosen is None else np.searchsorted(chosen, offsets)
+        parts = {name: pack(name, values, offsets) for name, values in arrays.items()}
+        return {"block": self.rows["sender"], "shard": self.rows["block"], **parts}
+
+    def find(self, keys: Sequence[str], asked: Block, place: Callable[..., np.ndarray] | None = None) -> np.ndarray:
+        """Where each asked key lies among those of a shard; past their end if it is absent."""
+        return _positions([self[name] for name in keys], [asked[name] for name in keys], place)
+
+
+def reply_schema(names: Iterable[str]) -> str:
+    """The schema of replies with the named arrays."""
+    return f"{block_schema(names)}, shard bigint"
 
 
 def make_blocks(
@@ -108,19 +144,21 @@ def make_blocks(
     """One block for every ``size`` bytes of text. Stage the result: only then are the blocks' numbers fixed."""
 
     def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        reuse_freed_memory()
         for number, part in enumerate(slices(batches, size), TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
             yield block_row(number, build(part))
 
     return map_tasks(rows, numbered, block_schema(names))
 
 
-def map_blocks(blocks: DataFrame, function: Callable[[int, Block], Columns], schema: str) -> DataFrame:
-    """The rows that ``function`` makes of each block, given its number and its arrays."""
+def map_blocks(blocks: DataFrame, function: Callable[[Packed], Columns], schema: str) -> DataFrame:
+    """The rows that ``function`` makes of each block."""
 
     def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        reuse_freed_memory()
         for batch in batches:
-            for index, number in enumerate(batch["block"].to_pylist()):
-                yield function(number, _arrays(batch.slice(index, 1)))
+            for index in range(batch.num_rows):
+                yield function(Packed(batch.slice(index, 1)))
 
     return map_tasks(blocks, one_by_one, schema)
 
@@ -129,54 +167,78 @@ class Distinct:
     """The distinct rows of some key columns, in the order of their hashes and so of their shards.
 
     Given ``among``, only the rows whose hashes it accepts count.
+
+    Attributes:
+        hashes: The leading bits of the distinct keys' hashes.
+        sizes: How many rows each key has.
+        rows: The numbers of those rows, key after key.
     """
 
-    def __init__(self, columns: Sequence[np.ndarray], among: Callable[[np.ndarray], np.ndarray] | None = None):
-        hashes = hash_rows(*columns)
-        if among:
-            chosen = np.flatnonzero(among(hashes))
-            order = chosen.take(hash_order(hashes.take(chosen)))
-        else:
-            order = hash_order(hashes)
-        ordered = hashes.take(order)
-        is_first = changes(ordered)
-        again = np.flatnonzero(~is_first)
-        later, earlier = order.take(again), order.take(again - 1)
-        if any((column.take(later) != column.take(earlier)).any() for column in columns):
-            order = order[np.lexsort([*(column[order] for column in columns), ordered])]
-            is_first = changes(*(column[order] for column in columns))
-        self._order, self._starts = order, np.flatnonzero(is_first)
-        self._columns = columns
-        self.hashes = ordered.take(self._starts)
+    def __init__(self, columns: Sequence[np.ndarray], among: Callable | None = None, hashes: np.ndarray | None = None):
+        hashes = hash_rows(*columns) if hashes is None else hashes
+        # Sorting values is much faster than ``argsort``, so each hash gives up its last bits to its row's number.
+        last_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+        leading = hashes & ~last_bits
+        leading |= np.arange(len(hashes), dtype=np.uint64)
+        leading = leading.compress(among(hashes)) if among else leading
+        leading.sort()
+        self.rows = rows = (leading & last_bits).view(np.int64)
+        leading &= ~last_bits
+        self._places = np.full(len(hashes), len(rows))
+        self._places[rows] = np.arange(len(rows))
+        ordered = [self._in_order(column) for column in columns]
+        is_first = changes(*ordered)
+        if len(ties := np.unique(leading[is_first & ~changes(leading)])):
+            starts, ends = (np.searchsorted(leading, ties, side) for side in ("left", "right"))
+            tied = np.repeat(starts, ends - starts) + places(ends - starts)
+            settled = tied[np.lexsort([*(column[tied] for column in ordered), hashes[rows[tied]]])]
+            for column in (rows, *ordered):
+                column[tied] = column[settled]
+            self._places[rows[tied]] = tied
+            is_first[tied] = changes(*(column[tied] for column in ordered))
+        self._starts = np.flatnonzero(is_first)
+        self.sizes = np.diff(self._starts, append=len(rows))
+        self.hashes, self._ordered = leading.take(self._starts), ordered
 
     @cached_property
     def keys(self) -> list[np.ndarray]:
         """The columns of the distinct rows."""
-        firsts = self._order.take(self._starts)
-        return [column.take(firsts) for column in self._columns]
+        return [column.take(self._starts) for column in self._ordered]
+
+    def _in_order(self, values: np.ndarray) -> np.ndarray:
+        """``values[rows]``. Writing to scattered places is faster than reading from them, as nothing waits for it."""
+        ordered = np.empty(len(self.rows) + 1, values.dtype)
+        ordered[self._places] = values
+        return ordered[:-1]
+
+    def firsts(self, values: np.ndarray) -> np.ndarray:
+        """Of the rows' ``values``, that of the first row of each distinct key."""
+        return self._in_order(values).take(self._starts)
 
     def sums(self, values: np.ndarray) -> np.ndarray:
-        """The total of the rows' ``values`` for each distinct key."""
-        return np.add.reduceat(values[self._order], self._starts)
+        """The total of the rows' integer ``values`` for each distinct key."""
+        totals = np.cumsum(self._in_order(values)).take(self._starts + self.sizes - 1)
+        return np.ediff1d(totals, to_begin=totals[:1])
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """For each of the original rows, the value of its distinct key."""
-        spread = np.empty(len(self._order), values.dtype)
-        spread[self._order] = np.repeat(values, np.diff(self._starts, append=len(spread)))
+        spread = np.empty(len(self.rows), values.dtype)
+        spread[self.rows] = np.repeat(values, self.sizes)
         return spread
 
 
 class ShardedTable(NamedTuple):
-    """Distinct ``keys`` with their values, in one block for each of ``shards`` ranges of the keys' hashes."""
+    """Distinct ``keys`` with their ``values``, in one block for each of ``shards`` ranges of the keys' hashes.
+
+    ``read`` takes the values of some keys from a shard, and ``place`` gives the hashes of key columns.
+    """
 
     blocks: DataFrame
     keys: Sequence[str]
+    values: Sequence[str]
     shards: int
-
-    @property
-    def values(self) -> list[str]:
-        """The names of the arrays that are not keys."""
-        return [name for name in self.blocks.columns if name not in ("block", *self.keys)]
+    read: Callable[[Packed, Block], Block]
+    place: Callable[..., np.ndarray] = hash_rows
 
 
 def shard_count(spark: SparkSession, keys: int) -> int:
@@ -184,6 +246,11 @@ def shard_count(spark: SparkSession, keys: int) -> int:
     return max(shuffle_partitions(spark), -(-keys // _KEYS_PER_SHARD))
 
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard to which each hash belongs."""
+    return ((hashes >> 64 - SHARD_BITS) * shards >> SHARD_BITS).view(np.int64)
+
+
 def pass_count(keys: int) -> int:
     """In how many passes to shuffle so many keys. The shuffle files of one pass are gone before the next begins."""
     return max(1, min(_MAX_PASSES, keys // (_MIN_SHARDS_PER_PASS * _KEYS_PER_SHARD)))
@@ -198,7 +265,7 @@ class _Pass(NamedTuple):
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash belongs to one of these shards."""
-        low, high = (-(-(shard << 32) // self.shards) << 32 for shard in (self.first, self.last + 1))
+        low, high = (-(-(end << SHARD_BITS) // self.shards) << 64 - SHARD_BITS for end in (self.first, self.last + 1))
         return (hashes >= low) & (hashes <= high - 1)
 
 
@@ -207,56 +274,27 @@ def _passes(shards: int, count: int) -> list[_Pass]:
     return [_Pass(shards * number // count, shards * (number + 1) // count - 1, shards) for number in range(count)]
 
 
-def _by_shard(hashes: np.ndarray, shards: int, arrays: Block) -> dict:
-    """Arrays in the order of ``hashes``, cut into one row for each shard."""
-    shard = (((hashes >> 32) * shards) >> 32).view(np.int64)
-    starts, lengths = runs(shard)
-    parts = {name: pack(name, values, offsets_of(lengths)) for name, values in arrays.items()}
-    return {"block": shard[starts], "size": lengths, **parts}
+def _sent(blocks: DataFrame, send: Send, names: Sequence[str], shards: int) -> DataFrame:
+    """What each block sends, cut into one row for each shard."""
 
+    def cut(block: Packed) -> Columns:
+        hashes, arrays = send(block)
+        shard = shard_of(hashes, shards)
+        starts, sizes = runs(shard)
+        parts = {name: pack(name, values, offsets_of(sizes)) for name, values in zip(names, arrays, strict=True)}
+        return {"block": shard[starts], "size": sizes, "sender": np.full(len(sizes), block.number), **parts}
 
-def sum_by_key(
-    blocks: DataFrame,
-    emit: Callable[[Block], Block],
-    keys: Sequence[str],
-    values: Sequence[str],
-    shards: int,
-    finish: Callable[[int, Block], Block] = lambda _, totals: totals,
-    results: Sequence[str] | None = None,
-    passes: int = 1,
-) -> list[DataFrame]:
-    """The blocks of a ``ShardedTable`` with the totals of ``values`` over all that ``emit`` takes from ``blocks``.
+    return map_blocks(blocks, cut, f"{block_schema(names)}, size bigint, sender bigint")
 
-    They come in one part for each pass. ``finish`` may turn the totals of a shard, given with its number, into
-    ``results``, and may leave keys out.
-    """
 
-    def totals(rows: Block, among: Callable | None = None) -> tuple[np.ndarray, Block]:
-        distinct = Distinct([rows[name] for name in keys], among)
-        sums = {name: distinct.sums(rows[name]) for name in values}
-        return distinct.hashes, dict(zip(keys, distinct.keys, strict=True)) | sums
-
-    def receive(parts: pa.Table) -> Columns:
-        shard = parts["block"][0].as_py()
-        return block_row(shard, finish(shard, totals(_arrays(parts))[1]))
-
-    def summed(part: _Pass) -> DataFrame:
-        def send(_: int, block: Block) -> Columns:
-            hashes, partial = totals(emit(block), part.holds if passes > 1 else None)
-            return _by_shard(hashes, shards, partial)
-
-        sent = map_blocks(blocks, send, block_schema([*keys, *values]))
-        return map_groups(sent, ["block"], receive, block_schema([*keys, *(results or values)]))
-
-    return [summed(part) for part in _passes(shards, passes)]
-
-
-class Question(NamedTuple):
-    """The values that ``table`` has for the key columns that ``ask`` takes from a block, fetched in ``passes``."""
+def exchange(
+    blocks: DataFrame, send: Send, names: Sequence[str], shards: int, receive: Callable[[Packed], Columns], schema: str
+) -> DataFrame:
+    """The rows that ``receive`` makes of all that the blocks send to a shard.
 
-    table: ShardedTable
-    ask: Callable[[Block], Sequence[np.ndarray]]
-    passes: int = 1
+    ``send`` returns the ascending hashes of a block's distinct keys, and the named arrays in that order.
+    """
+    return map_groups(_sent(blocks, send, names, shards), ["block"], lambda parts: receive(Packed(parts)), schema)
 
 
 def _cogroup(
@@ -271,76 +309,118 @@ def _cogroup(
     return left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(apply, schema)
 
 
-def _positions(stored: Sequence[np.ndarray], asked: Sequence[np.ndarray]) -> np.ndarray:
+def with_replies(
+    blocks: DataFrame, replies: DataFrame, finish: Callable[[Packed, Packed], Columns], schema: str, passes: int = 1
+) -> list[DataFrame]:
+    """The rows that ``finish`` makes of each staged block and the replies to it, which follow the keys that it sent.
+
+    The rows come in one part for each of ``passes`` shares of the blocks.
+    """
+
+    def gather(row: pa.Table, received: pa.Table) -> Columns:
+        return finish(Packed(row), Packed(received.sort_by("shard")))
+
+    shares = (f"pmod(xxhash64(block), {passes}) = {number}" for number in range(passes))
+    return [_cogroup(blocks.where(share), replies.where(share), ["block"], gather, schema) for share in shares]
+
+
+class Question(NamedTuple):
+    """The values that ``table`` has for the key columns that ``ask`` takes from a block, fetched in ``passes``.
+
+    ``crowds`` lists the shards that must expect more than an even share of the keys, each with how many more.
+    """
+
+    table: ShardedTable
+    ask: Callable[[Block], Sequence[np.ndarray]]
+    passes: int = 1
+    crowds: Sequence[tuple[int, int]] = ()
+
+
+def _ranks(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``searchsorted`` for hashes. They lie evenly, so a table of equal ranges leads straight to most of them."""
+    if not 0 < len(known) < 4 * len(wanted):
+        return np.searchsorted(known, wanted)
+    shift = max(1, int(known[-1] - known[0]).bit_length() - len(known).bit_length() - 1)
+    firsts = offsets_of(np.bincount((known - known[0] >> shift).view(np.int64)))
+    ranks = firsts.take((np.maximum(wanted, known[0]) - known[0] >> shift).view(np.int64), mode="clip")
+    behind = np.flatnonzero(known.take(ranks, mode="clip") < wanted)
+    ranks[behind] += 1
+    behind = behind[known.take(ranks[behind], mode="clip") < wanted[behind]]
+    ranks[behind] = np.searchsorted(known, wanted[behind])
+    return ranks
+
+
+def _positions(
+    stored: Sequence[np.ndarray], asked: Sequence[np.ndarray], place: Callable[..., np.ndarray] | None = None
+) -> np.ndarray:
     """Where each asked key lies among stored ones in the order of their hashes; past their end if it is absent."""
-    known, wanted = hash_rows(*stored), hash_rows(*asked)
-    found = np.full(len(wanted), len(known))
-    pending, at = np.arange(len(wanted)), np.searchsorted(known, wanted)
-    while len(pending) and len(known):
-        alive = (at < len(known)) & (known.take(at, mode="clip") == wanted[pending])
-        pending, at = pending[alive], at[alive]
-        equal = np.logical_and.reduce([have[at] == want[pending] for have, want in zip(stored, asked, strict=True)])
-        found[pending[equal]] = at[equal]
-        pending, at = pending[~equal], at[~equal] + 1
+    known, wanted = ((place or hash_rows)(*columns) for columns in (stored, asked))
+    found = _ranks(known, wanted)
+
+    def differs(rows: np.ndarray | slice) -> np.ndarray:
+        pairs = zip(stored, asked, strict=True)
+        return np.logical_or.reduce([have.take(found[rows], mode="clip") != want[rows] for have, want in pairs])
+
+    pending = np.flatnonzero(differs(slice(None))) if len(known) else []
+    while len(pending):
+        further = found[pending] + 1
+        alive = (further < len(known)) & (known.take(further, mode="clip") == wanted[pending])
+        found[pending] = np.where(alive, further, len(known))
+        pending = pending[alive][differs(pending[alive])]
     return found
 
 
 def _replies(blocks: DataFrame, question: Question, total_keys: int, part: _Pass) -> DataFrame:
     """For each block and each shard of a pass, the values of the block's distinct keys in that shard."""
-    ask, keys, values, shards = question.ask, question.table.keys, question.table.values, question.table.shards
-    # If a table is asked far more than it holds, the blocks ask in lanes, each of which gets its own copy of it.
-    lanes = max(1, round(total_keys / (shards * _KEYS_PER_SHARD)))
+    ask, (stored, keys, values, shards, read, place) = question.ask, question.table
+    # If a shard is asked far more than it holds, the blocks ask in lanes, each of which gets its own copy of it.
+    lanes = str(max(1, round(total_keys / (shards * _KEYS_PER_SHARD))))
+    if further := [f"{shard}L, {more}" for shard, asks in question.crowds if (more := round(asks / _KEYS_PER_SHARD))]:
+        lanes += f" + coalesce(try_element_at(map({', '.join(further)}), block), 0)"
     among = part.holds if question.passes > 1 else None
 
-    def request(number: int, block: Block) -> Columns:
-        distinct = Distinct(ask(block), among)
-        parts = _by_shard(distinct.hashes, shards, dict(zip(keys, distinct.keys, strict=True)))
-        return parts | {"sender": np.full(len(parts["block"]), number)}
+    def request(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        distinct = Distinct(columns := ask(block), among, place(*columns))
+        return distinct.hashes, distinct.keys
 
     def reply(requests: pa.Table, shard: pa.Table) -> Columns:
-        stored, asked = _arrays(shard, [*keys, *values]), _arrays(requests, keys)
-        found = _positions([stored[name] for name in keys], list(asked.values()))
-        offsets = offsets_of(requests["size"].to_numpy())
-        answers = {name: pack(name, np.pad(stored[name], (0, 1))[found], offsets) for name in values}
-        return {"block": requests["sender"], "shard": requests["block"], **answers}
+        asked = Packed(requests)
+        return asked.replies(read(Packed(shard), asked))
 
-    requests = map_blocks(blocks, request, f"{block_schema(keys)}, size bigint, sender bigint")
-    in_lanes = requests.withColumn("lane", F.expr(f"pmod(xxhash64(sender), {lanes})"))
-    own = question.table.blocks.where(f"block BETWEEN {part.first} AND {part.last}")
-    copies = own.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes - 1}))"))
-    return _cogroup(in_lanes, copies, ["block", "lane"], reply, f"{block_schema(values)}, shard bigint")
+    in_lanes = _sent(blocks, request, keys, shards).withColumn("lane", F.expr(f"pmod(xxhash64(sender), {lanes})"))
+    own = stored.where(f"block BETWEEN {part.first} AND {part.last}")
+    copies = own.withColumn("lane", F.expr(f"explode(sequence(0L, {lanes} - 1))"))
+    return _cogroup(in_lanes, copies, ["block", "lane"], reply, reply_schema(values))
 
 
 def look_up(
     staging: Staging,
     blocks: DataFrame,
     questions: Sequence[Question],
-    finish: Callable[[int, Block, list[Block]], Columns],
+    finish: Callable[[Packed, list[Block]], Columns],
     schema: str,
     total_keys: int = 0,
     passes: int = 1,
 ) -> list[DataFrame]:
-    """The rows that ``finish`` makes of each staged block, given its number, its arrays and the answers.
+    """The rows that ``finish`` makes of each staged block and the answers to it.
 
-    An answer has the table's value arrays in the order in which the keys were asked, with 0 for absent keys.
+    An answer has the table's value arrays in the order in which the keys were asked.
     ``total_keys`` must bound the keys of a question if they can outnumber those that its table was sharded for.
     The rows come in one part for each of ``passes`` shares of the blocks.
     """
-    wanted = [(question.ask, question.table.values) for question in questions]
+    wanted = [(question.ask, question.table.place, question.table.values) for question in questions]
 
     def answered(question: Question) -> DataFrame:
         parts = _passes(question.table.shards, question.passes)
         return staging.stage(*(_replies(blocks, question, total_keys, part) for part in parts))
 
-    replies = stack(answered(each).withColumn("question", F.lit(number)) for number, each in enumerate(questions))
-
-    def gather(row: pa.Table, received: pa.Table) -> Columns:
-        block, answers = _arrays(row), []
-        for number, (ask, values) in enumerate(wanted):
-            distinct = Distinct(ask(block))
-            parts = received.filter(received["question"].to_numpy() == number).sort_by("shard")
-            answers.append({name: distinct.spread(unpack(name, parts[name])) for name in values})
-        return finish(row["block"][0].as_py(), block, answers)
+    def gather(block: Packed, received: Packed) -> Columns:
+        answers = []
+        for number, (ask, place, values) in enumerate(wanted):
+            distinct = Distinct(columns := ask(block), hashes=place(*columns))
+            parts = Packed(received.rows.filter(received.rows["question"].to_numpy() == number))
+            answers.append({name: distinct.spread(parts[name]) for name in values})
+        return finish(block, answers)
 
-    shares = (f"pmod(xxhash64(block), {passes}) = {number}" for number in range(passes))
-    return [_cogroup(blocks.where(share), replies.where(share), ["block"], gather, schema) for share in shares]
+    replies = stack(answered(each).withColumn("question", F.lit(number)) for number, each in enumerate(questions))
+    return with_replies(blocks, replies, gather, schema, passes)

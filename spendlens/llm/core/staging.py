@@ -28,12 +28,14 @@ def write_table(frame: DataFrame, path: str, *further: DataFrame) -> DataFrame:
     ``further`` parts of the table are added in turn, so that only one part's shuffle files exist at a time.
     """
     spark = frame.sparkSession
+    # Binary cells are packed arrays or hashes, for which Parquet would build a dictionary in vain.
+    options = _PARQUET | {f"parquet.enable.dictionary#{name}": False for name, kind in frame.dtypes if kind == "binary"}
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.options(**_PARQUET).parquet(path)
+        frame.write.options(**options).parquet(path)
         for part in further:
-            part.write.options(**_PARQUET).mode("append").parquet(path)
+            part.write.options(**options).mode("append").parquet(path)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(path)

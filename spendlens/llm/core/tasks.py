@@ -1,6 +1,9 @@
 """Running functions over Arrow batches of bounded size inside Spark tasks."""
 
+import ctypes
+import gc
 import io
+import platform
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -25,6 +28,8 @@ Columns = Mapping[str, Any]
 
 # Array code needs some tens of bytes for each byte of text, and is fastest while that stays near the CPU's caches.
 SLICE_BYTES = 2**20
+# Two options of glibc's allocator: how much freed memory it keeps, and from what size it maps an array on its own.
+_M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
@@ -75,13 +80,34 @@ def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
             yield batch.slice(first, last - first)
 
 
+@cache
+def _freeze_imports() -> None:
+    """A Python worker collects garbage after every task. Spare it the search through all that it has imported."""
+    gc.collect()
+    gc.freeze()
+
+
+@cache
+def reuse_freed_memory() -> None:
+    """Let this worker keep some memory of freed arrays, which the system would otherwise clear for each new one."""
+    if platform.libc_ver()[0] == "glibc":
+        allocator = ctypes.CDLL(None)
+        allocator.mallopt(_M_MMAP_THRESHOLD, 32 * 2**20)
+        allocator.mallopt(_M_TRIM_THRESHOLD, 256 * 2**20)
+
+
 def map_tasks(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``function`` makes of all the batches of a task."""
     ship_library(rows.sparkSession)
     fields = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (batch_of(columns, fields) for columns in function(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _freeze_imports()
+        return (batch_of(columns, fields) for columns in function(batches))
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_slices(

@@ -6,22 +6,27 @@ backoff weight so that all probabilities add up to one. What the unigrams free g
 
 Tokens are the words between ASCII white space, with A to Z lower-cased and told apart by a 64-bit hash, and then
 one end token for each document. No n-gram is pruned, and no table is ever broadcast or collected.
+
+An n-gram lies in the shard of its context. A context is thus stored once, is weighed without a shuffle, and is looked
+up together with its n-grams. Only the n-grams of a few very common contexts are spread over all shards.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from functools import partial
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlens.llm.core import blocks
-from spendlens.llm.core.arrays import list_sums, offsets_of, places
-from spendlens.llm.core.blocks import Block, Question, ShardedTable
+from spendlens.llm.core.arrays import GOLDEN, HashIndex, hash_rows, list_sums, lists, offsets_of, owners
+from spendlens.llm.core.blocks import SHARD_BITS, Block, Distinct, Packed, Question, ShardedTable
 from spendlens.llm.core.staging import Staging, keep, write_table
 from spendlens.llm.core.tasks import Columns, slices
 from spendlens.llm.core.words import split_words
@@ -30,10 +35,15 @@ from spendlens.sources.files import Folder
 from spendlens.sources.scratch import new_folder
 
 _BLOCK_BYTES = 6 * 2**20
+_CACHED_NGRAMS = 2**14
+_ZONES_PER_SHARD = 16
 _END_HASH = 0
-# A word that the vocabulary lacks has the id 0.
-_START_ID, _FIRST_WORD_ID = 1, 2
+_UNKNOWN_ID, _START_ID, _FIRST_WORD_ID = 0, 1, 2
+# A context is common if it fills one of so many equal parts of a shard, as judged by so many draws for each part.
+_PARTS_PER_SHARD, _DRAWS_PER_PART = 4, 32
 _VOCABULARY, _SUMMARY = "vocabulary", "model.json"
+_TEXT = ("ids_bytes", "length", "token")
+_TERMS = ("spare", "lower")
 _CONTEXT_VALUES = ("total", "spare_weight", "lower_weight")
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
@@ -63,6 +73,7 @@ class Summary(NamedTuple):
         types: The number of distinct ones.
         freed: The count that discounting took from the unigrams.
         discounts: For each order from 1, the shares that are kept of the counts from 1.
+        common: The word ids of the contexts whose n-grams are spread over all shards.
     """
 
     shards: int
@@ -70,11 +81,16 @@ class Summary(NamedTuple):
     types: int
     freed: float
     discounts: list[list[float]]
+    common: Sequence[Sequence[int]]
 
     def discounted(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What is kept of the counts of some n-grams."""
         return np.array([1.0, *self.discounts[order - 1], 1.0]).take(counts, mode="clip") * counts
 
+    def placing(self, order: int) -> Callable[..., np.ndarray]:
+        """The hash function by which the n-grams of ``order`` are sharded."""
+        return partial(_place, HashIndex(_hash_ids(*_of_order(self.common, order).values())))
+
     def probability(self, counts: Sequence[np.ndarray], contexts: Sequence[Block]) -> np.ndarray:
         """The probability of each token, given the counts of its 1-, 2-, ... grams and its contexts from order 2."""
         total, spare = _with_spare(self.tokens, self.freed)
@@ -96,8 +112,77 @@ def _word_names(count: int) -> list[str]:
     return [f"word{place}" for place in range(1, count + 1)]
 
 
+def _of_order(contexts: Iterable[Sequence[int]], order: int) -> Block:
+    """The columns of those contexts that belong to n-grams of ``order``."""
+    words = np.array([context for context in contexts if len(context) == order - 1], np.int64)
+    return dict(zip(_word_names(order - 1), words.reshape(-1, order - 1).T, strict=True))
+
+
+def _hash_ids(*columns: np.ndarray) -> np.ndarray:
+    """One hash for each row of word ids. Those say nothing of each other, so a multiplication mixes them enough."""
+    hashes = np.zeros(len(columns[0]), np.uint64)
+    for column, factor in zip(columns, _factors(len(columns)), strict=True):
+        hashes += column.astype(np.uint64) * factor
+    return hashes
+
+
+@cache
+def _factors(count: int) -> np.ndarray:
+    return hash_rows(np.arange(count)) | 1
+
+
+def _place(common: HashIndex, *ngrams: np.ndarray) -> np.ndarray:
+    """Hashes that put n-grams into the shard of their context. A ``common`` one keeps only the unknown word there."""
+    hashes = np.empty(len(ngrams[0]), np.uint64)
+    for first in range(0, len(hashes), _CACHED_NGRAMS):
+        part = slice(first, first + _CACHED_NGRAMS)
+        context = _hash_ids(*(column[part] for column in ngrams[:-1]))
+        word, (spread, _) = ngrams[-1][part].astype(np.uint64) * GOLDEN, common.find(context)
+        shifted = word >> SHARD_BITS
+        shifted[spread] = word[spread]
+        np.bitwise_xor(context, shifted, out=hashes[part])
+    return hashes
+
+
+def _or_zero(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return np.pad(values, (0, 1)).take(at)
+
+
+def _read_words(shard: Packed, asked: Block) -> Block:
+    at = shard.find(["word_hash"], asked)
+    return {name: _or_zero(shard[name], at) for name in ("count", "id")}
+
+
+def _read_ngrams(shard: Packed, asked: Block, keys: Sequence[str], shards: int) -> Block:
+    # Taken zone by zone, the keys need only a part of the shard at a time, which then stays in the CPU's cache.
+    zones = blocks.shard_of(_hash_ids(*_columns(asked, keys[:-1])), shards * _ZONES_PER_SHARD) & _ZONES_PER_SHARD - 1
+    order = np.argsort(zones.astype(np.uint8), kind="stable")
+    asked = {name: asked[name][order] for name in keys}
+    context, words, wanted = shard.find(keys[:-1], asked, _hash_ids), shard[keys[-1]], asked[keys[-1]]
+    # Most contexts have one follower, so only the other words are searched for.
+    at = offsets_of(shard["followers"])[context]
+    other = np.flatnonzero(_or_zero(words, at) != wanted)
+    width = int(max(words.max(initial=0), wanted.max())).bit_length()
+    stored, wanted = owners(shard["followers"]) << width | words, context[other] << width | wanted[other]
+    nearest = np.searchsorted(stored, wanted)
+    at[other] = np.where(_or_zero(stored, nearest) == wanted, nearest, len(words))
+    count, total = np.empty((2, len(order)), np.int64)
+    count[order], total[order] = _or_zero(shard["count"], at), _or_zero(shard["total"], context)
+    return {"count": count, "total": total}
+
+
+def _read_contexts(shard: Packed, asked: Block, keys: Sequence[str]) -> Block:
+    at = shard.find(keys, asked, _hash_ids)
+    values = [shard["total"], *(shard[f"{term}_weight"].take(shard[term]) for term in _TERMS)]
+    return {name: _or_zero(column, at) for name, column in zip(_CONTEXT_VALUES, values, strict=True)}
+
+
 class KatzModel(NamedTuple):
-    """A stored model: ``vocabulary``, ``ngrams_<n>`` from order 1, and ``contexts_<n>`` from order 2."""
+    """A stored model: ``vocabulary``, and ``ngrams_<n>`` from order 2.
+
+    A shard of n-grams lists its contexts with their weights and their numbers of ``followers``, and then the last
+    words and counts of those, context after context.
+    """
 
     spark: SparkSession
     path: str
@@ -115,27 +200,29 @@ class KatzModel(NamedTuple):
 
     def vocabulary(self) -> ShardedTable:
         """The ``id`` and ``count`` of each word."""
-        return self._table(_VOCABULARY, ["word_hash"], ["count", "id"])
+        stored = self._stored(_VOCABULARY, "word_hash", "count", "id")
+        return ShardedTable(stored, ["word_hash"], ["count", "id"], self.summary.shards, _read_words)
 
     def ngrams(self, order: int) -> ShardedTable:
-        """The ``count`` of each n-gram of word ids."""
-        return self._table(f"ngrams_{order}", _word_names(order), ["count"])
+        """The ``count`` of each n-gram of word ids, and the ``total`` of its context."""
+        keys = _word_names(order)
+        stored = self._stored(f"ngrams_{order}", *keys, "followers", "count", "total")
+        read = partial(_read_ngrams, keys=keys, shards=self.summary.shards)
+        return ShardedTable(stored, keys, ["count", "total"], self.summary.shards, read, self.summary.placing(order))
 
-    def contexts(self, order: int, values: Sequence[str] = _CONTEXT_VALUES) -> ShardedTable:
+    def contexts(self, order: int) -> ShardedTable:
         """For each context of the n-grams of ``order``, its ``total`` and the two terms of its backoff weight.
 
         ``spare_weight`` is the count left for unseen words, and ``lower_weight`` the count that the seen ones keep in
-        the shorter context. Unlike the backoff weight, these take few different values, and so compress well.
+        the shorter context. Unlike the backoff weight, these take few different values, which a shard stores once.
         """
-        return self._table(f"contexts_{order}", _word_names(order - 1), values)
+        keys = _word_names(order - 1)
+        stored = self._stored(f"ngrams_{order}", *keys, *_TERMS, *_CONTEXT_VALUES)
+        read = partial(_read_contexts, keys=keys)
+        return ShardedTable(stored, keys, _CONTEXT_VALUES, self.summary.shards, read, _hash_ids)
 
-    def passes(self, order: int) -> int:
-        """The passes in which to shuffle keys of ``order`` words. Single words are few."""
-        return blocks.pass_count(self.summary.tokens) if order > 1 else 1
-
-    def _table(self, name: str, keys: list[str], values: Sequence[str]) -> ShardedTable:
-        stored = self.spark.read.parquet(f"{self.path}/{name}").select("block", *keys, *values)
-        return ShardedTable(stored, keys, self.summary.shards)
+    def _stored(self, table: str, *arrays: str) -> DataFrame:
+        return self.spark.read.schema(blocks.block_schema(arrays)).parquet(f"{self.path}/{table}")
 
 
 def _tokenise(docs: pa.RecordBatch) -> Block:
@@ -145,15 +232,17 @@ def _tokenise(docs: pa.RecordBatch) -> Block:
         words = split_words(part["text"])
         hashes.append(np.insert(words.hashes(), words.offsets[1:], _END_HASH))
         lengths.append(words.counts + 1)
-    coded = pa.array(np.concatenate(hashes)).dictionary_encode()
-    tokens = coded.indices.to_numpy()
+    hashes = np.concatenate(hashes)
+    tokens, distinct = pd.factorize(hashes, size_hint=len(hashes) // 4)
     counts = np.bincount(tokens)
-    by_count = np.argsort(-counts, kind="stable")
+    by_count = np.argsort(~counts.astype(np.min_scalar_type(counts.max())), kind="stable")
+    rank = np.empty(len(counts), np.int32)
+    rank[by_count] = np.arange(len(counts))
     return {
         "ids_bytes": blocks.freeze(docs.select(["doc_id"])),
         "length": np.concatenate(lengths),
-        "token": np.argsort(by_count)[tokens],
-        "word_hash": coded.dictionary.to_numpy()[by_count],
+        "token": rank.take(tokens),
+        "word_hash": distinct[by_count],
         "count": counts[by_count],
     }
 
@@ -161,9 +250,8 @@ def _tokenise(docs: pa.RecordBatch) -> Block:
 def _token_blocks(staging: Staging, docs: DataFrame) -> tuple[DataFrame, int]:
     """The staged blocks of all documents, and the number of their tokens."""
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    names = ["ids_bytes", "length", "token", "word_hash", "count"]
-    tokens = staging.stage(blocks.make_blocks(texts, _tokenise, names, _BLOCK_BYTES))
-    sizes = blocks.map_blocks(tokens.select("block", "length"), lambda _, block: block, "length bigint")
+    tokens = staging.stage(blocks.make_blocks(texts, _tokenise, [*_TEXT, "word_hash", "count"], _BLOCK_BYTES))
+    sizes = blocks.map_blocks(tokens.select("block", "length"), lambda block: block, "length bigint")
     return tokens, sizes.selectExpr("coalesce(sum(length), 0)").first()[0]
 
 
@@ -171,12 +259,11 @@ def _with_vocabulary(staging: Staging, tokens: DataFrame, size: int, model: Katz
     """Replace staged token blocks by ones that have the ``id`` and training ``count`` of their distinct words."""
     with Staging(staging.spark) as replies:
         question = Question(model.vocabulary(), lambda block: [block["word_hash"]])
-        names = ["ids_bytes", "length", "token", "id", "count"]
 
-        def attach(number: int, block: Block, answers: list[Block]) -> Columns:
-            return blocks.block_row(number, {**block, **answers[0]})
+        def attach(block: Packed, answers: list[Block]) -> Columns:
+            return block.row_with(answers[0])
 
-        schema, passes = blocks.block_schema(names), blocks.pass_count(size)
+        schema, passes = blocks.block_schema([*_TEXT, "id", "count"]), blocks.pass_count(size)
         coded = staging.stage(*blocks.look_up(replies, tokens, [question], attach, schema, size, passes))
     staging.release(tokens)
     return coded
@@ -184,7 +271,8 @@ def _with_vocabulary(staging: Staging, tokens: DataFrame, size: int, model: Katz
 
 def _text_ngrams(block: Block, order: int) -> list[np.ndarray]:
     """The ids of the n-gram that ends at each token, with start marks before a document."""
-    columns, firsts = [block["id"].take(block["token"])], offsets_of(block["length"])[:-1]
+    ids = block["id"].astype(np.min_scalar_type(block["id"].max()))
+    columns, firsts = [ids.take(block["token"])], offsets_of(block["length"])[:-1]
     while len(columns) < order:
         columns.insert(0, np.roll(columns[0], 1))
         columns[0][firsts] = _START_ID
@@ -198,7 +286,7 @@ def _columns(block: Block, names: Sequence[str]) -> list[np.ndarray]:
 def _count_statistics(table: DataFrame, cutoff: int) -> tuple[list[int], int, int]:
     """How many n-grams occur 1 to ``cutoff + 1`` times, how many there are, and how often they occur in all."""
 
-    def tally(_: int, shard: Block) -> Columns:
+    def tally(shard: Block) -> Columns:
         levels = np.minimum(shard["count"], cutoff + 2)
         types = np.bincount(levels)
         return {
@@ -213,67 +301,147 @@ def _count_statistics(table: DataFrame, cutoff: int) -> tuple[list[int], int, in
     return [types.get(level, 0) for level in range(1, cutoff + 2)], sum(types.values()), sum(row.tokens for row in rows)
 
 
-def _train_unigrams(tokens: DataFrame, shards: int, path: str, cutoff: int) -> KatzModel:
-    """Store the vocabulary and the unigrams, and return the model of order 1."""
+def _common_contexts(coded: DataFrame, size: int, order: int) -> dict[tuple[int, ...], int]:
+    """The contexts of all orders that could crowd a shard, each with about how many tokens follow it.
 
-    def number(shard: int, words: Block) -> Block:
-        # Shards are alike, so ranks within them give common words small ids without a global sort.
-        rank = np.argsort(np.argsort(-words["count"], kind="stable"))
-        return {**words, "id": _FIRST_WORD_ID + rank * shards + shard}
+    There are at most a few for each shard. They are found by a sample, which decides only where n-grams are sent.
+    """
+    if order == 1:
+        return {}
+    share = min(1, _DRAWS_PER_PART * _PARTS_PER_SHARD * blocks.shard_count(coded.sparkSession, size) / max(size, 1))
 
-    counted = tokens.select("block", "word_hash", "count")
-    (words,) = blocks.sum_by_key(counted, dict, ["word_hash"], ["count"], shards, number, ["count", "id"])
-    vocabulary = write_table(words, f"{path}/{_VOCABULARY}")
-    by_id = vocabulary.selectExpr("block", "id AS word1", "count")
-    (unigrams,) = blocks.sum_by_key(by_id, dict, ["word1"], ["count"], shards)
-    write_table(unigrams, f"{path}/ngrams_1")
+    def sample(block: Packed) -> Columns:
+        draw, tokens = np.random.default_rng(block.number), len(block["token"])
+        drawn = draw.integers(tokens, size=draw.binomial(tokens, share))
+        contexts = np.column_stack([column.take(drawn) for column in _text_ngrams(block, order)[:-1]]).tolist()
+        return {"context": [context[skip:] for context in contexts for skip in range(order - 1)]}
 
-    rare, types, total = _count_statistics(vocabulary, cutoff)
-    discounts = good_turing_discounts(rare)
-    freed = sum((1 - share) * count * rare[count - 1] for count, share in enumerate(discounts, 1))
-    return KatzModel(tokens.sparkSession, path, Summary(shards, total, types, freed, [discounts]))
+    drawn = blocks.map_blocks(coded.select("block", "length", "token", "id"), sample, "context array<bigint>")
+    common = summarise(drawn, "context", draws="count(*)").where(f"draws >= {_DRAWS_PER_PART}")
+    return {tuple(context): round(draws / share) for context, draws in common.collect()}
 
 
-def _count_ngrams(staging: Staging, coded: DataFrame, order: int, shards: int) -> DataFrame:
-    """The staged counts of the n-grams of ``order``."""
-    keys = _word_names(order)
+def _replying_schema(names: Sequence[str], replied: Sequence[str]) -> str:
+    """The schema of shards that also hold their ``replies`` to the blocks that they have counted."""
+    return f"{blocks.block_schema(names)}, replies array<struct<{blocks.reply_schema(replied)}>>"
 
-    def occurrences(block: Block) -> Block:
-        return dict(zip(keys, _text_ngrams(block, order), strict=True)) | {"count": np.ones_like(block["token"])}
 
-    return staging.stage(*blocks.sum_by_key(coded, occurrences, keys, ["count"], shards))
+def _replying(received: Packed, arrays: Block) -> Columns:
+    (rows,) = pa.table(received.replies(arrays)).combine_chunks().to_batches()
+    return {"replies": lists(rows.select(["block", *arrays, "shard"]).to_struct_array(), [rows.num_rows])}
 
 
-def _store_ngrams(counts: DataFrame, model: KatzModel) -> DataFrame:
-    """Store the n-grams of the highest order, each also with the ``lower_count`` of itself less its first word."""
-    order, keys = model.order, _word_names(model.order)
-    shorter = Question(model.ngrams(order - 1), partial(_columns, names=keys[1:]))
-    schema = blocks.block_schema([*keys, "count", "lower_count"])
+def _train_unigrams(
+    staging: Staging, tokens: DataFrame, size: int, path: str, cutoff: int
+) -> tuple[KatzModel, DataFrame]:
+    """Store the vocabulary. Return the model of order 1, and the staged words with each block's ids and counts."""
+    shards, names = blocks.shard_count(staging.spark, size), ["word_hash", "count"]
 
-    def attach(number: int, ngrams: Block, answers: list[Block]) -> Columns:
-        return blocks.block_row(number, {**ngrams, "lower_count": answers[0]["count"]})
+    def send(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        words = Distinct([block["word_hash"]])
+        return words.hashes, [*words.keys, words.sums(block["count"])]
 
-    with Staging(model.spark) as staging:
-        first, *further = blocks.look_up(staging, counts, [shorter], attach, schema, passes=model.passes(order - 1))
-        return write_table(first, f"{model.path}/ngrams_{order}", *further)
+    def number(received: Packed) -> Columns:
+        words = Distinct([received["word_hash"]])
+        counts = words.sums(received["count"])
+        # Shards are alike, so ranks within them give common words small ids without a global sort.
+        rank = np.argsort(np.argsort(-counts, kind="stable"))
+        values = {"count": counts, "id": _FIRST_WORD_ID + rank * shards + received.number}
+        replies = _replying(received, {name: words.spread(column) for name, column in values.items()})
+        return blocks.block_row(received.number, {"word_hash": words.keys[0], **values}) | replies
+
+    schema = _replying_schema([*names, "id"], ["count", "id"])
+    counted = staging.stage(blocks.exchange(tokens.select("block", *names), send, names, shards, number, schema))
+    rare, types, total = _count_statistics(write_table(counted.drop("replies"), f"{path}/{_VOCABULARY}"), cutoff)
+    discounts = good_turing_discounts(rare)
+    freed = sum((1 - share) * count * rare[count - 1] for count, share in enumerate(discounts, 1))
+    return KatzModel(staging.spark, path, Summary(shards, total, types, freed, [discounts], [])), counted
 
 
-def _weigh_contexts(ngrams: DataFrame, model: KatzModel) -> None:
-    """Store the contexts of the highest order, with the mass that each frees and that its words have one order down."""
+def _with_counts(staging: Staging, texts: DataFrame, counted: DataFrame, model: KatzModel) -> DataFrame:
+    """Staged blocks of training tokens with word ids and the ``count`` of what they sent at the highest order.
+
+    That is one count for each distinct word, or above order 1 for the n-gram that ends at each token.
+    """
     summary, order = model.summary, model.order
-    keys, passes = _word_names(order - 1), model.passes(order - 1)
 
-    def masses(shard: Block) -> Block:
-        count, lower = shard["count"], summary.discounted(order - 1, shard["lower_count"])
-        freed = count - summary.discounted(order, count)
-        return {**shard, "total": count, "spare_weight": freed, "lower_weight": lower}
+    def attach(block: Packed, replies: Packed) -> Columns:
+        if order == 1:
+            words = Distinct([block["word_hash"]])
+            return block.row_with({name: words.spread(replies[name]) for name in ("count", "id")})
+        ngrams = Distinct(columns := _text_ngrams(block, order), hashes=summary.placing(order)(*columns))
+        return block.row_with({"count": ngrams.spread(replies["count"][replies["count"] > 0])})
+
+    replies, schema = counted.selectExpr("inline(replies)"), blocks.block_schema(["length", "token", "id", "count"])
+    coded = staging.stage(*blocks.with_replies(texts.drop("ids_bytes", "count"), replies, attach, schema))
+    staging.release(texts, counted)
+    return coded
+
 
-    def weigh(_: int, contexts: Block) -> Block:
-        total, spare = _with_spare(contexts["total"], contexts["spare_weight"])
-        return {**contexts, "total": total, "spare_weight": spare}
+def _count_ngrams(staging: Staging, coded: DataFrame, summary: Summary, order: int, reply: bool) -> DataFrame:
+    """The staged counts of the n-grams of ``order``, each with the ``lower_count`` of itself less its first word."""
+    keys, place, common = _word_names(order), summary.placing(order), _of_order(summary.common, order)
+    names, listing = [*keys, "count", "lower_count"], [row.block for row in coded.select("block").take(1)]
+
+    def send(block: Packed) -> tuple[np.ndarray, list[np.ndarray]]:
+        ngrams = Distinct(columns := _text_ngrams(block, order), hashes=place(*columns))
+        lower = ngrams.firsts(block["count"].take(block["token"]) if order == 2 else block["count"])
+        arrays = [*ngrams.keys, ngrams.sizes, lower]
+        if block.number not in listing:
+            return ngrams.hashes, arrays
+        # An n-gram that counts nothing lists each common context in the shard in which its weights are looked up.
+        homes = Distinct(list(common.values()), hashes=_hash_ids(*common.values()))
+        at, added = np.searchsorted(ngrams.hashes, homes.hashes), [homes.hashes, *homes.keys, _UNKNOWN_ID, 0, 0]
+        hashes, *arrays = (np.insert(own, at, new) for own, new in zip([ngrams.hashes, *arrays], added, strict=True))
+        return hashes, arrays
+
+    def count(received: Packed) -> Columns:
+        *columns, words = _columns(received, keys)
+        contexts, width = Distinct(columns, hashes=_hash_ids(*columns)), int(words.max()).bit_length()
+        ranked = contexts.spread(np.arange(len(contexts.sizes))) << width | words
+        ngrams = Distinct([ranked], hashes=ranked.view(np.uint64) << 64 - int(ranked.max() | 1).bit_length())
+        counts, (ranked,) = ngrams.sums(received["count"]), ngrams.keys
+        arrays = [*contexts.keys, ranked & 2**width - 1, counts, ngrams.firsts(received["lower_count"])]
+        shard = dict(zip(names, arrays, strict=True), followers=np.bincount(ranked >> width))
+        replies = _replying(received, {"count": ngrams.spread(counts)}) if reply else {"replies": [[]]}
+        return blocks.block_row(received.number, shard) | replies
+
+    schema = _replying_schema([*names, "followers"], ["count"])
+    return staging.stage(blocks.exchange(coded, send, names, summary.shards, count, schema))
+
+
+def _store_ngrams(counted: DataFrame, model: KatzModel) -> None:
+    """Store the highest order, with the mass that each context frees and that its words have one order down."""
+    summary, order, keys = model.summary, model.order, _word_names(model.order)
+    common, sums = _of_order(summary.common, order), ["total", *_TERMS]
+
+    def masses(shard: Block) -> list[np.ndarray]:
+        count, context = shard["count"], owners(shard["followers"])
+        terms = count, count - summary.discounted(order, count), summary.discounted(order - 1, shard["lower_count"])
+        return [np.bincount(context, term) for term in terms]
+
+    def common_masses(shard: Packed) -> Columns:
+        at = shard.find(keys[:-1], common, _hash_ids)
+        held = np.flatnonzero(at < len(shard["followers"]))
+        return dict(zip(sums, (mass[at[held]] for mass in masses(shard)), strict=True), context=held)
 
-    first, *further = blocks.sum_by_key(ngrams, masses, keys, _CONTEXT_VALUES, summary.shards, weigh, passes=passes)
-    write_table(first, f"{model.path}/contexts_{order}", *further)
+    schema = "context bigint, total double, spare double, lower double"
+    parts = blocks.map_blocks(counted.drop("replies", keys[-1]), common_masses, schema)
+    totals = sorted(parts.groupBy("context").sum(*sums).collect()) if len(common[keys[0]]) else []
+    whole = np.array(totals).reshape(-1, 1 + len(sums)).T[1:]
+
+    def weigh(shard: Packed) -> Columns:
+        own, at = np.array(masses(shard)), shard.find(keys[:-1], common, _hash_ids)
+        held = at < own.shape[1]
+        own[:, at[held]] = whole[:, held]
+        total, spare = _with_spare(own[0].astype(np.int64), own[1])
+        arrays = {"total": total}
+        for term, weights in zip(_TERMS, (spare, own[2]), strict=True):
+            arrays[term], arrays[f"{term}_weight"] = pd.factorize(weights, size_hint=len(weights) // 16)
+        return shard.row_with(arrays)
+
+    schema = blocks.block_schema([*keys, "followers", "count", *_TERMS, *_CONTEXT_VALUES])
+    write_table(blocks.map_blocks(counted.drop("replies"), weigh, schema), f"{model.path}/ngrams_{order}")
 
 
 def train_katz(docs: DataFrame, path: str | None = None, order: int = 2, cutoff: int = 5) -> KatzModel:
@@ -291,22 +459,34 @@ def train_katz(docs: DataFrame, path: str | None = None, order: int = 2, cutoff:
     spark = docs.sparkSession
     path = path or new_folder(spark, "katz")
     with Staging(spark) as staging:
-        tokens, size = _token_blocks(staging, docs)
-        model = _train_unigrams(tokens, blocks.shard_count(spark, size), path, cutoff)
-        coded = _with_vocabulary(staging, tokens, size, model)
-        counted = [_count_ngrams(staging, coded, n, model.summary.shards) for n in range(2, order + 1)]
-        staging.release(coded)
-        for counts in counted:
-            discounts = [*model.summary.discounts, good_turing_discounts(_count_statistics(counts, cutoff)[0])]
-            model = model._replace(summary=model.summary._replace(discounts=discounts))
-            ngrams = _store_ngrams(counts, model)
-            staging.release(counts)
-            _weigh_contexts(ngrams, model)
+        texts, size = _token_blocks(staging, docs)
+        model, counted = _train_unigrams(staging, texts, size, path, cutoff)
+        for n in range(2, order + 1):
+            texts, summary = _with_counts(staging, texts, counted, model), model.summary
+            if n == 2:
+                summary = summary._replace(common=sorted(_common_contexts(texts, size, order)))
+            counted = _count_ngrams(staging, texts, summary, n, reply=n < order)
+            if n == order:
+                staging.release(texts)
+            discounts = [*summary.discounts, good_turing_discounts(_count_statistics(counted, cutoff)[0])]
+            model = model._replace(summary=summary._replace(discounts=discounts))
+            _store_ngrams(counted, model)
     Folder(spark, path).create_text(_SUMMARY, json.dumps(model.summary._asdict()))
     return model
 
 
-def _score_seen(staging: Staging, coded: DataFrame, size: int, model: KatzModel) -> DataFrame:
+def _crowds(common: Mapping[tuple[int, ...], int], summary: Summary, order: int) -> list[tuple[int, int]]:
+    """The shards of contexts that are ``common`` in the scored texts but were not in training, with their tokens."""
+    crowds = Counter()
+    for context in common.keys() - map(tuple, summary.common):
+        if len(context) == order - 1:
+            crowds[blocks.shard_of(_hash_ids(*np.array([context]).T), summary.shards).item()] += common[context]
+    return sorted(crowds.items())
+
+
+def _score_seen(
+    staging: Staging, coded: DataFrame, size: int, common: Mapping[tuple[int, ...], int], model: KatzModel
+) -> DataFrame:
     """Replace staged blocks of tokens by the scores so far, and the n-grams that are ``unseen`` at the highest order.
 
     Only those back off, so only they need backoff weights and the lower orders.
@@ -315,32 +495,30 @@ def _score_seen(staging: Staging, coded: DataFrame, size: int, model: KatzModel)
     names = ["ids_bytes", "length", "known", "base_weight", "seen_weight", "unseen", "count", *keys]
     questions = []
     if order > 1:
-        passes = blocks.pass_count(max(size, summary.tokens))
-        questions = [
-            Question(model.ngrams(order), partial(_text_ngrams, order=order), passes),
-            Question(model.contexts(order, ["total"]), lambda block: _text_ngrams(block, order)[:-1], passes),
-        ]
+        passes, crowds = blocks.pass_count(max(size, summary.tokens)), _crowds(common, summary, order)
+        questions = [Question(model.ngrams(order), partial(_text_ngrams, order=order), passes, crowds)]
 
-    def settle(number: int, block: Block, answers: Sequence[Block] = ()) -> Columns:
-        counts, offsets = block["count"].take(block["token"]), offsets_of(block["length"])
-        kept = summary.discounted(order, answers[0]["count"]) if answers else np.zeros(len(counts))
-        seen = np.divide(kept, answers[1]["total"] if answers else 1, out=np.ones(len(kept)), where=kept > 0)
+    def settle(block: Packed, answers: Sequence[Block] = ()) -> Columns:
+        counts, tokens, offsets = block["count"], block["token"], offsets_of(block["length"])
+        kept = summary.discounted(order, answers[0]["count"]) if answers else np.zeros(len(tokens))
+        seen = np.divide(kept, answers[0]["total"] if answers else 1, out=np.ones(len(kept)), where=kept > 0)
         unseen = np.flatnonzero(kept == 0)
         arrays = [
             block["ids_bytes"],
             block["length"],
-            list_sums(counts > 0, offsets),
-            list_sums(np.log10((counts + 1) / (summary.tokens + summary.types + 1)), offsets),
+            list_sums((counts > 0).take(tokens), offsets),
+            list_sums(np.log10((counts + 1) / (summary.tokens + summary.types + 1)).take(tokens), offsets),
             list_sums(np.log10(seen), offsets),
-            list_sums(kept == 0, offsets),
-            *(column.take(unseen) for column in [counts, *_text_ngrams(block, order)]),
+            np.diff(np.searchsorted(unseen, offsets)),
+            counts.take(tokens.take(unseen)),
+            *(column.take(unseen) for column in _text_ngrams(block, order)),
         ]
-        return blocks.block_row(number, dict(zip(names, arrays, strict=True)))
+        return blocks.block_row(block.number, dict(zip(names, arrays, strict=True)))
 
     with Staging(staging.spark) as replies:
         schema = blocks.block_schema(names)
         if questions:
-            parts = blocks.look_up(replies, coded, questions, settle, schema, size, blocks.pass_count(size))
+            parts = blocks.look_up(replies, coded, questions, settle, schema, size)
         else:
             parts = [blocks.map_blocks(coded, settle, schema)]
         pending = staging.stage(*parts)
@@ -359,12 +537,8 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     summary, top, keys = model.summary, model.order, _word_names(model.order)
     orders = range(2, top + 1)
-    questions = [
-        *(Question(model.contexts(n), partial(_columns, names=keys[-n:-1]), model.passes(n - 1)) for n in orders),
-        *(Question(model.ngrams(n), partial(_columns, names=keys[-n:]), model.passes(n - 1)) for n in orders[:-1]),
-    ]
 
-    def scores(_: int, block: Block, answers: Sequence[Block] = ()) -> Columns:
+    def scores(block: Block, answers: Sequence[Block] = ()) -> Columns:
         contexts, lower = answers[: top - 1], answers[top - 1 :]
         counts = [block["count"], *(answer["count"] for answer in lower), np.zeros_like(block["count"])][:top]
         backed_off = list_sums(np.log10(summary.probability(counts, contexts)), offsets_of(block["unseen"]))
@@ -378,7 +552,13 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     with Staging(docs.sparkSession) as staging:
         tokens, size = _token_blocks(staging, docs)
-        pending = _score_seen(staging, _with_vocabulary(staging, tokens, size, model), size, model)
+        coded = _with_vocabulary(staging, tokens, size, model)
+        common = _common_contexts(coded, size, top)
+        pending = _score_seen(staging, coded, size, common, model)
+        questions = [Question(model.contexts(n), partial(_columns, names=keys[-n:-1])) for n in orders]
+        for n in orders[:-1]:
+            ask = partial(_columns, names=keys[-n:])
+            questions.append(Question(model.ngrams(n), ask, crowds=_crowds(common, summary, n)))
         if not questions:
             return keep(blocks.map_blocks(pending, scores, _SCORES))
         return keep(*blocks.look_up(staging, pending, questions, scores, _SCORES, size))

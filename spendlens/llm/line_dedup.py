@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.core import blocks
 from spendlens.llm.core.arrays import GOLDEN, changes, list_sums, lists, mix, offsets_of, owners, places, runs
-from spendlens.llm.core.blocks import Block, Question, ShardedTable
+from spendlens.llm.core.blocks import Block, Distinct, Packed, Question, ShardedTable
 from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity
 from spendlens.llm.core.staging import Staging, keep
@@ -41,7 +41,7 @@ _HASHED_BYTES = 2**18
 _LINES_PER_CHUNK = 256
 _SYMBOL_CLASSES = 64
 _VERIFIED_BYTES = 2 * 2**20
-_KEY_COLUMNS = ["key_hash"]
+_KEY_COLUMNS, _TOTALS = ["key_hash"], ["holders", "indexed"]
 _LINES = r"split(coalesce(text, ''), '\n', -1)"
 
 
@@ -153,7 +153,7 @@ def _is_segment(block: Block, max_edits: int) -> np.ndarray:
     return np.array([False, *_own_segments(max_edits)])[np.where(_is_phrase(block), 0, places(block["keys"]))]
 
 
-def _met_lines(_: int, block: Block, answers: list[Block], max_edits: int) -> Columns:
+def _met_lines(block: Block, answers: list[Block], max_edits: int) -> Columns:
     """The lines that recur, share ``phrases`` with a different line, or meet one under ``keys`` of a segment."""
     holders, offsets = answers[0]["holders"], offsets_of(block["keys"])
     copies = np.maximum(holders[offsets[:-1]], 1)
@@ -175,12 +175,19 @@ def _met_lines(_: int, block: Block, answers: list[Block], max_edits: int) -> Co
 def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length: int, words_per_edit: int) -> DataFrame:
     """Every occurrence of a line that may have a copy or a similar line."""
 
-    def entries(block: Block) -> Block:
-        indexed = _is_segment(block, max_edits).astype(np.int64)
-        return {"key_hash": block["key_hash"], "holders": np.ones_like(indexed), "indexed": indexed}
+    def entries(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        keys = Distinct([block["key_hash"]])
+        return keys.hashes, [*keys.keys, keys.sizes, keys.sums(_is_segment(block, max_edits))]
 
-    def shared_only(_: int, totals: Block) -> Block:
-        return {name: values[totals["holders"] > 1] for name, values in totals.items()}
+    def shared_only(received: Packed) -> Columns:
+        keys = Distinct([received["key_hash"]])
+        totals = {"key_hash": keys.keys[0]} | {name: keys.sums(received[name]) for name in _TOTALS}
+        shared = totals["holders"] > 1
+        return blocks.block_row(received.number, {name: values[shared] for name, values in totals.items()})
+
+    def read(shard: Packed, asked: Block) -> Block:
+        at = shard.find(_KEY_COLUMNS, asked)
+        return {name: np.pad(shard[name], (0, 1))[at] for name in _TOTALS}
 
     with Staging(staging.spark) as steps:
         build = partial(_line_block, max_edits=max_edits, min_length=min_length, words_per_edit=words_per_edit)
@@ -188,8 +195,9 @@ def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length:
         lines = steps.stage(blocks.make_blocks(texts, build, names, _BLOCK_BYTES))
         shards = blocks.shard_count(staging.spark, lines.selectExpr("sum(length(key_hash)) div 8").first()[0] or 0)
         keys = lines.select("block", "key_hash", "keys", "phrases")
-        totals = blocks.sum_by_key(keys, entries, _KEY_COLUMNS, ["holders", "indexed"], shards, shared_only)
-        question = Question(ShardedTable(steps.stage(*totals), _KEY_COLUMNS, shards), lambda block: [block["key_hash"]])
+        sent = [*_KEY_COLUMNS, *_TOTALS]
+        totals = steps.stage(blocks.exchange(keys, entries, sent, shards, shared_only, blocks.block_schema(sent)))
+        question = Question(ShardedTable(totals, _KEY_COLUMNS, _TOTALS, shards, read), lambda own: [own["key_hash"]])
         meetings = "keys array<struct<key: bigint, indexed: boolean>>, phrases array<bigint>"
         schema = f"{IDENTITY}, line_no int, line_id binary, {meetings}"
         met = blocks.look_up(steps, lines, [question], partial(_met_lines, max_edits=max_edits), schema)

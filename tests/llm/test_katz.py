@@ -121,6 +121,32 @@ def test_a_large_model_is_shuffled_a_part_at_a_time(spark, monkeypatch):
     assert sum(fetched) == pytest.approx(1)
 
 
+def test_training_sends_each_order_once_and_scoring_asks_once_for_every_token(spark, monkeypatch):
+    texts, asked, replies = training_texts(), [], blocks._replies
+
+    def recording(senders, question, total_keys, part):
+        asked.append(("token" in senders.columns, question.table.keys))
+        return replies(senders, question, total_keys, part)
+
+    monkeypatch.setattr(blocks, "_replies", recording)
+    model = katz.train_katz(documents(spark, enumerate(texts)), order=3)
+    assert asked == []
+    assert_scores(spark, model, PlainKatz(texts, 3), [*enumerate(texts[::9]), (500, "pair hot hot unseen")])
+    assert [keys for per_token, keys in asked if per_token] == [["word_hash"], ["word1", "word2", "word3"]]
+
+
+def test_very_common_contexts_crowd_no_shard_in_training_or_scoring(spark, monkeypatch):
+    # Made-up texts in which one pair of words comes before many different ones.
+    texts = [" ".join(f"of the w{text}x{n // 2}" for n in range(40)) for text in range(60)] + training_texts()[:20]
+    scored = [text.replace("of the", "the of") for text in texts] + texts[:3]
+    monkeypatch.setattr(katz, "_BLOCK_BYTES", 4000)
+    model = katz.train_katz(documents(spark, enumerate(texts)), order=3)
+    widest = blocks.map_blocks(model.ngrams(3).blocks, lambda shard: {"n": [shard["followers"].max()]}, "n bigint")
+    assert max(row.n for row in widest.collect()) < 1200 / 4
+    monkeypatch.setattr(blocks, "_KEYS_PER_SHARD", 1500)
+    assert_scores(spark, model, PlainKatz(texts, 3), list(enumerate(scored)))
+
+
 def test_empty_tables(spark):
     model = katz.train_katz(documents(spark, []))
     assert katz.score_katz(documents(spark, []), model).collect() == []
