@@ -2,8 +2,8 @@
 
 A line is indexed by ``max_edits + 1`` segments, each under its number and the line's length. A similar line must
 hold one of them unedited at nearly the same place, so every line probes a handful of substrings for each length
-that a partner could have. Keys travel as packed hashes, and text is fetched only for the lines that meet a
-different line under some key. Those are verified in tiles of bounded size.
+that a partner could have. Keys travel once, as packed hashes, and all keys of the same lines become one bucket. Text is
+fetched only for the lines that meet a different line in some bucket. Those are verified in tiles of bounded size.
 
 Lines made from one template crowd under the keys of its fixed parts. Such a bucket is partitioned once more, by
 what remains of its lines without their common beginning and end, which has no bearing on their distances.
@@ -14,6 +14,7 @@ with their length, and a second partition, into segments of words, whose keys ta
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
+from itertools import pairwise
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -25,23 +26,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.core import blocks
-from spendlens.llm.core.arrays import GOLDEN, changes, list_sums, lists, mix, offsets_of, owners, places, runs
-from spendlens.llm.core.blocks import Block, Distinct, Packed, Question, ShardedTable
+from spendlens.llm.core.arrays import GOLDEN, binaries, changes, hash_rows, lists, mix, offsets_of, owners, places, runs
+from spendlens.llm.core.blocks import Block, Distinct, Packed
 from spendlens.llm.core.components import connected_components
 from spendlens.llm.core.rows import IDENTITY, identity
 from spendlens.llm.core.staging import Staging, keep
 from spendlens.llm.core.tasks import Columns, map_slices, map_tasks, slices
 from spendlens.llm.core.words import find_words
 from spendlens.llm.edit_distance import pairs_within_edits, probes
-from spendlens.operators.frames import first_per_group, stack, summarise
+from spendlens.operators.frames import stack, summarise
 from spendlens.operators.joins import lookup
 
 _BLOCK_BYTES = 16 * 2**20
 _HASHED_BYTES = 2**18
 _LINES_PER_CHUNK = 256
-_SYMBOL_CLASSES = 64
-_VERIFIED_BYTES = 2 * 2**20
-_KEY_COLUMNS, _TOTALS = ["key_hash"], ["holders", "indexed"]
+_SYMBOL_CLASSES = 256
+_VERIFIED_SYMBOLS = 2 * 2**20
+_BYTES_PER_WORD = 4
+# What a key is to its line. The last two bits of a number hold this kind.
+_PROBE, _SEGMENT, _PHRASE, _WHOLE = range(4)
+_MEETINGS = "keys array<struct<key: bigint, indexed: boolean>>, phrases array<bigint>"
 _LINES = r"split(coalesce(text, ''), '\n', -1)"
 
 
@@ -56,26 +60,31 @@ def _powers(bits: int) -> tuple[np.ndarray, np.uint64]:
     return powers, np.uint64(pow(int(powers[-1]), -1, 2**64))
 
 
-def _substring_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of any number of runs of ``symbols``, from one running sum."""
-    powers, inverse = _powers(len(symbols).bit_length())
-    sums = np.empty(len(symbols) + 1, np.uint64)
-    sums[0] = 0
-    np.multiply(symbols, powers[: len(symbols)], out=sums[1:])
-    np.cumsum(sums, out=sums)
-    return (sums[ends] - sums[starts]) * powers[-1 - starts] * inverse
+class _Text:
+    """Lines as code ``points``, each followed by a line feed. One running sum gives the hash of any part of them."""
 
+    def __init__(self, lines: Sequence[bytes]):
+        self.points = _code_points(b"\n".join([*lines, b""]).decode(errors="replace"))
+        self.offsets = np.insert(np.flatnonzero(self.points == ord("\n")) + 1, 0, 0)
+        self._powers, self._inverse = _powers(len(self.points).bit_length())
+        self._sums = np.empty(len(self.points) + 1, np.uint64)
+        self._sums[0] = 0
+        np.cumsum(self.points * self._powers[: len(self.points)], out=self._sums[1:])
 
-def _probe_keys(lines: Sequence[str], max_edits: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The polynomial hashes of the points from ``starts`` up to ``ends``."""
+        return (self._sums.take(ends) - self._sums.take(starts)) * self._powers.take(~starts) * self._inverse
+
+
+def _probe_keys(lines: _Text, max_edits: int, min_length: int) -> tuple[np.ndarray, np.ndarray]:
     """A row for each line with the key of each of ``probes``, and one with whether that partner is long enough."""
     shorter, segment, shift = np.array(probes(max_edits)).T
-    lengths = np.array([len(line) for line in lines], np.int64)
-    partner_lengths = lengths[:, None] - shorter
+    partner_lengths = np.diff(lines.offsets)[:, None] - 1 - shorter
     usable = partner_lengths >= min_length
-    origins = offsets_of(lengths)[:-1, None] + shift
+    origins = lines.offsets[:-1, None] + shift
     starts, ends = ((origins + (segment + side) * partner_lengths // (max_edits + 1)) * usable for side in (0, 1))
     labels = (partner_lengths * (max_edits + 1) + segment).view(np.uint64)
-    return mix(_substring_hashes(_code_points("".join(lines)), starts, ends) ^ labels * GOLDEN), usable
+    return mix(lines.hashes(starts, ends) ^ labels * GOLDEN), usable
 
 
 def _own_segments(max_edits: int) -> list[bool]:
@@ -83,24 +92,30 @@ def _own_segments(max_edits: int) -> list[bool]:
     return [probe.shorter == probe.shift == 0 for probe in probes(max_edits)]
 
 
-def _phrase_keys(lines: Sequence[bytes], words_per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+def _window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
+    """For each place that has ``width`` symbols from it on, their polynomial hash, made of those of its two halves."""
+    if width == 1:
+        return symbols
+    last = 1 if width % 2 else width // 2
+    heads = _window_hashes(symbols, width - last)
+    hashes = heads * np.uint64(pow(int(GOLDEN), last, 2**64))
+    hashes[: last - width] += (symbols if last == 1 else heads)[width - last :]
+    return hashes
+
+
+def _phrase_keys(lines: _Text, words_per_edit: int) -> tuple[np.ndarray, np.ndarray]:
     """Ascending numbers of lines, and hashes of their phrases of which any two lines within the word budget share one.
 
     A line has one segment more than edits, and its keys are all its hashes up to the lowest bound that admits one
     from each segment. Of two similar lines, that with the lower bound has an unedited segment, whose key both have.
     """
-    text_offsets = offsets_of(np.fromiter(map(len, lines), np.int64) + 1)
-    words = find_words(np.frombuffer(b" ".join([*lines, b""]), np.uint8), text_offsets)
+    words = find_words(lines.points, lines.offsets)
     if not len(numbers := np.flatnonzero(words.counts >= words_per_edit)):
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     # Segments have at least half of words_per_edit words. Phrases a little shorter leave a choice in each.
     width, sizes = max(1, 2 * words_per_edit // 5), words.counts[numbers]
-    symbols = words.hashes()[np.repeat(words.counts >= words_per_edit, words.counts)]
-    hashes = symbols.copy()
-    for ahead in range(1, width):
-        hashes *= GOLDEN
-        hashes[:-ahead] += symbols[ahead:]
-    hashes = mix(hashes)
+    symbols = mix(lines.hashes(words.starts, words.ends)[np.repeat(words.counts >= words_per_edit, words.counts)])
+    hashes = _window_hashes(symbols, width)
 
     parts = sizes // words_per_edit + 1
     segments = offsets_of((sizes[owners(parts)] + places(parts)) // parts[owners(parts)])
@@ -110,98 +125,132 @@ def _phrase_keys(lines: Sequence[bytes], words_per_edit: int) -> tuple[np.ndarra
     ends, chosen = np.cumsum(sizes), np.flatnonzero(hashes <= np.repeat(bounds, sizes))
     line = np.searchsorted(ends, chosen, "right")
     whole = chosen + width <= ends[line]
-    line, keys = line[whole], hashes[chosen[whole]]
-    order = np.lexsort([keys, line])
-    order = order[changes(line[order], keys[order])]
-    return numbers[line[order]], keys[order]
+    return numbers[line[whole]], mix(hashes[chosen[whole]])
+
+
+def _line_keys(lines: pa.Array, max_edits: int, min_length: int, words_per_edit: int) -> tuple[np.ndarray, ...]:
+    """The ids of some lines, their keys of all kinds, and each key's holder: the number of its line, and its kind."""
+    line_ids, keys, holders, done = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
+    kinds = np.where(_own_segments(max_edits), _SEGMENT, _PROBE)
+    for part in slices([pa.record_batch({"line": lines})], _HASHED_BYTES):
+        raw, numbers = part["line"].to_numpy(zero_copy_only=False), np.arange(done, done := done + part.num_rows) << 2
+        line_ids.append(b"".join(map(xxhash.xxh3_128_digest, raw)))
+        probing, usable = _probe_keys(text := _Text(raw), max_edits, min_length)
+        quoting, phrases = _phrase_keys(text, words_per_edit)
+        keys += [np.frombuffer(line_ids[-1], np.uint64)[::2], probing[usable], phrases]
+        holders += [numbers | _WHOLE, (numbers[:, None] | kinds)[usable], numbers[quoting] | _PHRASE]
+    return np.frombuffer(b"".join(line_ids), np.uint8), np.concatenate(keys), np.concatenate(holders)
 
 
 def _line_block(docs: pa.RecordBatch, max_edits: int, min_length: int, words_per_edit: int) -> Block:
-    """The lines of some documents that are not blank, each with keys for the whole of it, its probes and phrases."""
-    counts, numbers, line_ids, keys, key_counts, phrase_counts = [], [], [], [], [], []
-    for part in slices([docs], _HASHED_BYTES):
-        lines = []
-        for text in part["text"].cast(pa.large_binary()).fill_null(b"").to_pylist():
-            filled = {number: line for number, raw in enumerate(text.split(b"\n")) if (line := raw.strip())}
-            counts.append(len(filled))
-            numbers.extend(filled)
-            lines.extend(filled.values())
-        line_ids.append(b"".join(map(xxhash.xxh3_128_digest, lines)))
-        probing, usable = _probe_keys([line.decode(errors="replace") for line in lines], max_edits, min_length)
-        whole = np.frombuffer(line_ids[-1], np.uint64)[::2]
-        probed, sizes = np.column_stack([whole, probing])[np.insert(usable, 0, True, axis=1)], 1 + usable.sum(axis=1)
-        holders, phrases = _phrase_keys(lines, words_per_edit)
-        keys.append(np.insert(probed, np.cumsum(sizes)[holders], phrases))
-        phrase_counts.append(np.bincount(holders, minlength=len(lines)))
-        key_counts.append(sizes + phrase_counts[-1])
+    """The distinct lines of some documents, numbered as they first occur, and the distinct keys of those.
+
+    ``line`` has 0 for each blank line of the documents, and else 1 more than its number. A key's ``party`` is twice
+    its one holder. Several holders are listed as ``members`` of a team, whose number and highest kind then stand for
+    them, doubled and plus 1.
+    """
+    parts = pc.split_pattern(docs["text"].cast(pa.large_string()).fill_null(""), "\n")
+    trimmed = pc.ascii_trim_whitespace(parts.flatten()).cast(pa.large_binary())
+    coded = pa.concat_arrays([pa.array([b""], pa.large_binary()), trimmed]).dictionary_encode()
+    line_ids, hashes, holders = _line_keys(coded.dictionary[1:], max_edits, min_length, words_per_edit)
+
+    keys = Distinct([hashes], hashes=hashes)
+    party, several = keys.firsts(holders) << 1, keys.sizes > 1
+    members, sizes = holders[keys.rows[np.repeat(several, keys.sizes)]], keys.sizes[several]
+    starts = offsets_of(sizes)[:-1]
+    teams = Distinct([np.add.reduceat(hash_rows(members), starts)])
+    team = teams.spread(np.arange(len(teams.sizes)))
+    alone = np.minimum.reduceat(members, starts) >> 2 == np.maximum.reduceat(members, starts) >> 2
+    kinds = np.maximum.reduceat(members & 3, starts)
+    party[several] = (np.where(alone, members[starts] >> 2, team) << 2 | kinds) << 1 | ~alone
+    sizes = teams.firsts(sizes)
     return {
         "documents_bytes": blocks.freeze(docs.select(["identity"])),
-        "lines": np.array(counts, np.int64),
-        "line_no": np.array(numbers, np.int64),
-        "line_id_bytes": np.frombuffer(b"".join(line_ids), np.uint8),
-        "key_hash": np.concatenate(keys),
-        "keys": np.concatenate(key_counts),
-        "phrases": np.concatenate(phrase_counts),
+        "lines": pc.list_value_length(parts).to_numpy(),
+        "line": coded.indices.to_numpy()[1:],
+        "line_id_bytes": line_ids,
+        "key_hash": keys.keys[0],
+        "party": party,
+        "members": sizes,
+        "member": members[np.repeat(teams.firsts(starts), sizes) + places(sizes)],
     }
 
 
-def _is_phrase(block: Block) -> np.ndarray:
-    return places(block["keys"]) >= np.repeat(block["keys"] - block["phrases"], block["keys"])
+def _buckets(received: Packed) -> Columns:
+    """Tell each party that shares a key with another its bucket: a hash of all the parties to that key.
+
+    Probes that meet no segment are left out. Of a bucket's parties, that of the lowest block is the ``leader``.
+    """
+    keys, party = Distinct([received["key_hash"]]), received["party"]
+    shared = np.sort(keys.rows[np.repeat((keys.sizes > 1) | (keys.firsts(party) & 1 == 1), keys.sizes)])
+    sender = np.repeat(received.rows["sender"].to_numpy(), received.rows["size"].to_numpy())[shared]
+    keys, party = Distinct([received["key_hash"][shared]]), party[shared]
+    arrays = {
+        "party": party,
+        "bucket_hash": keys.spread(keys.sums(hash_rows(sender, party >> 3, party & 1))),
+        "leader": sender == keys.spread(np.minimum.reduceat(sender[keys.rows], offsets_of(keys.sizes)[:-1])),
+    }
+    met = keys.spread(keys.sums(party >> 1 & 3 != _PROBE)) > 0
+    return received.replies({name: values[met] for name, values in arrays.items()}, shared[met])
 
 
-def _is_segment(block: Block, max_edits: int) -> np.ndarray:
-    return np.array([False, *_own_segments(max_edits)])[np.where(_is_phrase(block), 0, places(block["keys"]))]
+def _meetings(block: Block, replies: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every holder that the replies concern, with its bucket and whether its block leads there."""
+    number, team = replies["party"] >> 1, np.flatnonzero(replies["party"] & 1)
+    sizes, alone = block["members"][number[team] >> 2], np.flatnonzero(~replies["party"] & 1)
+    members = block["member"][np.repeat(offsets_of(block["members"])[number[team] >> 2], sizes) + places(sizes)]
+    reply = np.concatenate([alone, np.repeat(team, sizes)])
+    return np.concatenate([number[alone], members]), replies["bucket_hash"][reply], replies["leader"][reply] > 0
 
 
-def _met_lines(block: Block, answers: list[Block], max_edits: int) -> Columns:
-    """The lines that recur, share ``phrases`` with a different line, or meet one under ``keys`` of a segment."""
-    holders, offsets = answers[0]["holders"], offsets_of(block["keys"])
-    copies = np.maximum(holders[offsets[:-1]], 1)
-    shared = holders > np.repeat(copies, block["keys"])
-    meets, quotes = shared & (answers[0]["indexed"] > 0), shared & _is_phrase(block)
-    meetings, phrases = list_sums(meets, offsets), list_sums(quotes, offsets)
-    chosen = np.flatnonzero((copies > 1) | (meetings > 0) | (phrases > 0))
-    keys = {"key": block["key_hash"][meets].view(np.int64), "indexed": _is_segment(block, max_edits)[meets]}
-    documents = np.searchsorted(offsets_of(block["lines"]), chosen, "right") - 1
+def _met_lines(block: Packed, replies: Packed) -> Columns:
+    """The occurrences of lines that recur or meet a different line.
+
+    One occurrence of a line in the corpus lists the buckets of its meetings: ``keys`` of segments, and ``phrases``.
+    """
+    holders, buckets, leads = _meetings(block, replies)
+    filled = np.flatnonzero(block["line"])
+    numbers, line_ids = block["line"][filled] - 1, block["line_id_bytes"].reshape(-1, 16)
+    recurs, leading = np.bincount(numbers) > 1, np.ones(len(line_ids), bool)
+    copies, whole = np.zeros(len(line_ids), np.uint64), holders & 3 == _WHOLE
+    copied = holders[whole] >> 2
+    recurs[copied], leading[copied], copies[copied] = True, leads[whole], buckets[whole]
+
+    met = leading[holders >> 2] & (buckets != copies[holders >> 2])
+    holders, buckets = Distinct([holders[met], buckets[met]]).keys
+    order = np.argsort(holders)
+    line, kind, buckets = holders[order] >> 2, holders[order] & 3, buckets[order].view(np.int64)
+    quotes = kind == _PHRASE
+    keys, phrases = (np.bincount(line[these], minlength=len(line_ids)) for these in (~quotes, quotes))
+
+    chosen = (recurs | (keys + phrases > 0))[numbers]
+    filled, numbers, offsets = filled[chosen], numbers[chosen], offsets_of(block["lines"])
+    is_first, documents = changes(np.maximum.accumulate(numbers)), np.searchsorted(offsets, filled, "right") - 1
+    entries = pa.record_batch({"key": buckets[~quotes], "indexed": kind[~quotes] == _SEGMENT})
     return {
         "identity": blocks.thaw(block["documents_bytes"])["identity"].take(documents),
-        "line_no": block["line_no"][chosen],
-        "line_id": block["line_id_bytes"].view("V16")[chosen].tolist(),
-        "keys": lists(pa.record_batch(keys).to_struct_array(), meetings[chosen]),
-        "phrases": lists(block["key_hash"][quotes].view(np.int64), phrases[chosen]),
+        "line_no": filled - offsets[documents],
+        "line_id": binaries(line_ids[numbers].ravel(), 16 * np.arange(len(numbers) + 1)),
+        "keys": lists(entries.to_struct_array(), keys[numbers] * is_first),
+        "phrases": lists(buckets[quotes], phrases[numbers] * is_first),
     }
 
 
 def _occurrences(staging: Staging, texts: DataFrame, max_edits: int, min_length: int, words_per_edit: int) -> DataFrame:
     """Every occurrence of a line that may have a copy or a similar line."""
+    kept, sent = ["documents_bytes", "lines", "line", "line_id_bytes", "members", "member"], ["key_hash", "party"]
 
-    def entries(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
-        keys = Distinct([block["key_hash"]])
-        return keys.hashes, [*keys.keys, keys.sizes, keys.sums(_is_segment(block, max_edits))]
-
-    def shared_only(received: Packed) -> Columns:
-        keys = Distinct([received["key_hash"]])
-        totals = {"key_hash": keys.keys[0]} | {name: keys.sums(received[name]) for name in _TOTALS}
-        shared = totals["holders"] > 1
-        return blocks.block_row(received.number, {name: values[shared] for name, values in totals.items()})
-
-    def read(shard: Packed, asked: Block) -> Block:
-        at = shard.find(_KEY_COLUMNS, asked)
-        return {name: np.pad(shard[name], (0, 1))[at] for name in _TOTALS}
+    def send(block: Block) -> tuple[np.ndarray, list[np.ndarray]]:
+        return block["key_hash"], [block[name] for name in sent]
 
     with Staging(staging.spark) as steps:
         build = partial(_line_block, max_edits=max_edits, min_length=min_length, words_per_edit=words_per_edit)
-        names = ["documents_bytes", "lines", "line_no", "line_id_bytes", "key_hash", "keys", "phrases"]
-        lines = steps.stage(blocks.make_blocks(texts, build, names, _BLOCK_BYTES))
+        lines = steps.stage(blocks.make_blocks(texts, build, [*kept, *sent], _BLOCK_BYTES))
         shards = blocks.shard_count(staging.spark, lines.selectExpr("sum(length(key_hash)) div 8").first()[0] or 0)
-        keys = lines.select("block", "key_hash", "keys", "phrases")
-        sent = [*_KEY_COLUMNS, *_TOTALS]
-        totals = steps.stage(blocks.exchange(keys, entries, sent, shards, shared_only, blocks.block_schema(sent)))
-        question = Question(ShardedTable(totals, _KEY_COLUMNS, _TOTALS, shards, read), lambda own: [own["key_hash"]])
-        meetings = "keys array<struct<key: bigint, indexed: boolean>>, phrases array<bigint>"
-        schema = f"{IDENTITY}, line_no int, line_id binary, {meetings}"
-        met = blocks.look_up(steps, lines, [question], partial(_met_lines, max_edits=max_edits), schema)
-        return staging.stage(*met)
+        schema = blocks.reply_schema(["party", "bucket_hash", "leader"])
+        replies = steps.stage(blocks.exchange(lines.drop(*kept), send, sent, shards, _buckets, schema))
+        schema = f"{IDENTITY}, line_no int, line_id binary, {_MEETINGS}"
+        return staging.stage(*blocks.with_replies(lines.drop(*sent), replies, _met_lines, schema))
 
 
 class _Spelling(NamedTuple):
@@ -250,15 +299,17 @@ def _spanning(lines: _Spelling, tile_sizes: np.ndarray, indexed: np.ndarray) ->
     over. An edit changes two counts of symbols, or one and the length, which rules out most pairs at little cost.
     """
     size, offsets = len(indexed), offsets_of(lines.lengths)
-    cells = owners(lines.lengths) * _SYMBOL_CLASSES + lines.symbols % _SYMBOL_CLASSES
-    counts = np.bincount(cells, minlength=size * _SYMBOL_CLASSES).astype(np.int32).reshape(size, _SYMBOL_CLASSES)
+    cells = np.repeat(np.arange(size) * _SYMBOL_CLASSES, lines.lengths) | lines.symbols & _SYMBOL_CLASSES - 1
+    # Counts that overflow only seem closer than they are.
+    counts = np.zeros((size, _SYMBOL_CLASSES), np.int8)
+    np.add.at(counts.ravel(), cells, np.int8(1))
     later, classes = np.repeat(tile_sizes, tile_sizes) - places(tile_sizes) - 1, np.arange(size)
 
     def likely(step: int) -> np.ndarray:
         pairs = np.flatnonzero(later >= step) + np.array([[0], [step]])
         pairs = pairs[:, (classes[pairs[0]] != classes[pairs[1]]) & indexed[pairs].any(axis=0)]
         gaps = np.abs(lines.lengths[pairs[0]] - lines.lengths[pairs[1]])
-        changed = np.abs(counts[pairs[0]] - counts[pairs[1]]).sum(axis=1) + gaps
+        changed = np.abs(counts.take(pairs[0], 0) - counts.take(pairs[1], 0)).sum(axis=1, dtype=np.int16) + gaps
         return pairs[:, changed <= 2 * lines.budgets[pairs].min(axis=0)]
 
     farthest = int(later.max())
@@ -273,10 +324,10 @@ def _tile_runs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return runs(rows["key"].to_numpy(), rows["tile"].to_numpy())
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows in slices that end where a tile ends."""
+def _whole_tiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in slices of about ``size`` bytes that end where a tile ends."""
     unfinished = []
-    for part in slices(batches, _VERIFIED_BYTES):
+    for part in slices(batches, size):
         (rows,) = pa.Table.from_batches([*unfinished, part]).combine_chunks().to_batches()
         if last := _tile_runs(rows)[0][-1]:
             yield rows.slice(0, last)
@@ -284,21 +335,34 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _verify_tiles(batches: Iterator[pa.RecordBatch], spell: Callable[[pa.Array], _Spelling]) -> Iterator[Columns]:
-    for rows in _whole_tiles(batches):
+def _verify_tiles(
+    batches: Iterator[pa.RecordBatch], spell: Callable[[pa.Array], _Spelling], symbol_bytes: int = 1
+) -> Iterator[Columns]:
+    for rows in _whole_tiles(batches, _VERIFIED_SYMBOLS * symbol_bytes):
         indexed = rows["indexed"].to_numpy(zero_copy_only=False)
         for first, second in _spanning(spell(rows["line"]), _tile_runs(rows)[1], indexed):
             yield {"a": rows["line_id"].take(first), "b": rows["line_id"].take(second)}
 
 
-def _candidates(staging: Staging, texts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Those of the distinct ``lines`` that meet another, with the trimmed ``line`` fetched from its first document."""
-    entry, met = "struct(first.line_no, line_id, keys, phrases)", lines.where("size(keys) + size(phrases) > 0")
-    wanted = summarise(met, "first.identity", lines=f"collect_list({entry})")
-    holders = first_per_group(texts.join(wanted.hint("merge"), "identity"), ["identity"], "identity")
-    line = r"make_valid_utf8(btrim(parts[line_no], ' \t\r\u000B\u000C')) AS line"
-    fetched = holders.selectExpr(f"{_LINES} AS parts", "inline(lines)")
-    return staging.stage(fetched.selectExpr("line_id", "keys", "phrases", line))
+def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ``wanted`` lines of each text, trimmed. Equal rows, which a merge join puts side by side, count once."""
+    previous = None
+    for docs in slices(batches):
+        names = [previous, *pc.list_element(docs["wanted"], 0).field("line_id").to_pylist()]
+        docs, previous = docs.filter(pa.array([one != other for one, other in pairwise(names)])), names[-1]
+        parts, wanted = pc.split_pattern(docs["text"], "\n"), docs["wanted"].flatten()
+        firsts = np.repeat(parts.offsets.to_numpy()[:-1], docs["wanted"].value_lengths())
+        lines = pc.ascii_trim_whitespace(parts.values.take(firsts + wanted.field("line_no").to_numpy()))
+        yield {name: wanted.field(name) for name in ("line_id", "keys", "phrases")} | {"line": lines}
+
+
+def _candidates(staging: Staging, texts: DataFrame, occurrences: DataFrame) -> DataFrame:
+    """The distinct lines that meet another, each with the trimmed ``line`` fetched from one of its documents."""
+    entry, met = "struct(line_no, line_id, keys, phrases)", occurrences.where("size(keys) + size(phrases) > 0")
+    wanted = summarise(met, "identity", wanted=f"collect_list({entry})")
+    holders = texts.join(wanted.hint("merge"), "identity").drop("identity")
+    fetched = map_tasks(holders, _cut_lines, f"line_id binary, {_MEETINGS}, line string")
+    return staging.stage(fetched.withColumn("line", F.make_valid_utf8("line")))
 
 
 def _crowded(staging: Staging, entries: DataFrame) -> DataFrame:
@@ -318,7 +382,7 @@ def _margins(buckets: pa.RecordBatch, max_edits: int) -> Columns:
 
 
 def _inner_keys(entries: pa.RecordBatch, max_edits: int) -> Columns:
-    keys, usable = _probe_keys(entries["line"].to_pylist(), max_edits, max_edits + 1)
+    keys, usable = _probe_keys(_Text(entries["line"].cast(pa.large_binary()).to_pylist()), max_edits, max_edits + 1)
     rows, probe = np.nonzero(usable)
     return {
         "line_id": entries["line_id"].take(rows),
@@ -347,7 +411,9 @@ def _partitioned_again(staging: Staging, entries: DataFrame, crowded: DataFrame,
     return stack([outside, staging.stage(map_slices(stripped, partial(_inner_keys, max_edits=max_edits), schema))])
 
 
-def _links(entries: DataFrame, crowded: DataFrame, spell: Callable[[pa.Array], _Spelling]) -> DataFrame:
+def _links(
+    entries: DataFrame, crowded: DataFrame, spell: Callable[[pa.Array], _Spelling], symbol_bytes: int = 1
+) -> DataFrame:
     """Links ``a`` and ``b`` that connect all lines that meet under some key and are similar as ``spell`` gives them."""
     # Each pair of chunks of a bucket is a tile. Only a bucket that is still crowded has more than two chunks.
     sized = lookup(entries, crowded, "key", spread_by="line_id").fillna({"chunks": 2})
@@ -358,7 +424,7 @@ def _links(entries: DataFrame, crowded: DataFrame, spell: Callable[[pa.Array], _
     tile = f"shiftleft(least(own, {other}), 32) + greatest(own, {other}) AS tile"
     tiles = chunked.selectExpr("key", tile, "line_id", "line", "indexed")
     dealt = tiles.repartition("key", "tile").sortWithinPartitions("key", "tile")
-    return map_tasks(dealt, partial(_verify_tiles, spell=spell), "a binary, b binary")
+    return map_tasks(dealt, partial(_verify_tiles, spell=spell, symbol_bytes=symbol_bytes), "a binary, b binary")
 
 
 def _character_links(staging: Staging, candidates: DataFrame, max_edits: int) -> DataFrame:
@@ -370,25 +436,22 @@ def _character_links(staging: Staging, candidates: DataFrame, max_edits: int) ->
 
 
 def _word_links(staging: Staging, candidates: DataFrame, words_per_edit: int) -> DataFrame:
-    # Near copies share many phrases. All phrases of the same set of lines become one key before any text travels.
-    phrases = candidates.selectExpr("line_id", "explode(phrases) AS phrase")
-    buckets = staging.stage(summarise(phrases, "phrase", key="bit_xor(xxhash64(line_id))"))
-    keyed = lookup(phrases, buckets, "phrase", "inner", spread_by="line_id")
-    members = summarise(keyed, "line_id", keys="collect_set(key)").hint("merge")
-    lines = staging.stage(candidates.where("size(phrases) > 0").select("line_id", "line").join(members, "line_id"))
-    entries = lines.selectExpr("line_id", "line", "explode(keys) AS key", "true AS indexed")
-    return _links(entries, _crowded(staging, entries), partial(_in_words, words_per_edit=words_per_edit))
+    entries = candidates.selectExpr("line_id", "line", "explode(phrases) AS key", "true AS indexed")
+    spell = partial(_in_words, words_per_edit=words_per_edit)
+    return _links(entries, _crowded(staging, entries), spell, _BYTES_PER_WORD)
 
 
-def _removals(staging: Staging, occurrences: DataFrame, lines: DataFrame, labels: DataFrame) -> DataFrame:
+def _removals(staging: Staging, occurrences: DataFrame, labels: DataFrame) -> DataFrame:
     """For each document that has any, the list of its lines that are not the first of their class."""
+    placed = occurrences.selectExpr("line_id", "struct(identity, line_no) AS place")
+    lines = summarise(placed, "line_id", first="min(place)")
     classes = staging.stage(lines.join(labels.withColumnRenamed("node", "line_id").hint("merge"), "line_id", "left"))
     firsts = staging.stage(summarise(classes.where("component IS NOT NULL"), "component", kept="min(first)"))
     led = lookup(classes, firsts, "component", spread_by="line_id")
     keepers = staging.stage(led.selectExpr("line_id", "coalesce(kept, first) AS kept"))
-    repeats = lookup(occurrences, keepers, "line_id", spread_by="place").where("place != kept")
-    entry = "struct(line_no, kept.identity.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)"
-    return summarise(repeats, "identity", removed=f"sort_array(collect_set({entry}))")
+    repeats = lookup(placed, keepers, "line_id", spread_by="place").where("place != kept")
+    entry = "struct(place.line_no, kept.identity.doc_id AS kept_doc_id, kept.line_no AS kept_line_no)"
+    return summarise(repeats, "place.identity", removed=f"sort_array(collect_set({entry}))")
 
 
 def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16, words_per_edit: int = 20) -> DataFrame:
@@ -414,13 +477,10 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16,
     texts = docs.select(identity("text"), "text")
     with Staging(docs.sparkSession) as staging:
         occurrences = _occurrences(staging, texts, max_edits, min_length, words_per_edit)
-        placed = occurrences.withColumn("place", F.struct("identity", "line_no"))
-        meetings = {"keys": "first(keys)", "phrases": "first(phrases)"}
-        lines = staging.stage(summarise(placed, "line_id", first="min(place)", **meetings))
-        candidates = _candidates(staging, texts, lines)
+        candidates = _candidates(staging, texts, occurrences)
         links = [_character_links(staging, candidates, max_edits), _word_links(staging, candidates, words_per_edit)]
         labels = connected_components(staging, staging.stage(stack(links).distinct()))
-        removals = keep(_removals(staging, placed.drop(*meetings), lines.drop(*meetings), labels))
+        removals = keep(_removals(staging, occurrences, labels))
 
     joined = texts.join(removals.hint("merge"), "identity", "left").selectExpr(
         "identity.doc_id", "text", f"{_LINES} AS parts", "coalesce(removed, array()) AS removed"
@@ -428,7 +488,7 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 2, min_length: int = 16,
     remaining = "transform(array_except(sequence(0, size(parts) - 1), removed.line_no), number -> parts[number])"
     return joined.selectExpr(
         "doc_id",
-        rf"array_join({remaining}, '\n') AS text",
+        rf"if(size(removed) > 0, array_join({remaining}, '\n'), coalesce(text, '')) AS text",
         "bigint(if(text != '', size(parts), 0)) AS n_lines",
         "bigint(size(removed)) AS n_removed",
         "removed",

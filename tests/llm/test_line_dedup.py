@@ -159,3 +159,23 @@ def test_edits_are_counted_exactly_in_very_long_lines():
     line = list(range(3000))
     copy = [-1, *line[1:1020], *line[1023:2046], -2, -3, *line[2046:-1], -4]
     assert [within_edits(line, copy, budget) for budget in (6, 7)] == [False, True]
+
+
+def test_a_block_sends_the_keys_of_a_repeated_line_once():
+    line = " ".join(f"word{number}" for number in range(60))
+    once, often = (pa.record_batch({"identity": range(copies), "text": [line] * copies}) for copies in (1, 500))
+    sent = [line_dedup._line_block(docs, 2, 16, 20)["key_hash"].tolist() for docs in (once, often)]
+    assert sent[0] == sent[1]
+
+
+def test_copies_and_near_copies_in_many_blocks_meet_without_a_second_exchange_of_keys(spark, monkeypatch):
+    # Made-up lines of random letters, with some whole rows repeated.
+    monkeypatch.delattr("spendlens.llm.core.blocks.look_up")
+    monkeypatch.setattr(line_dedup, "_BLOCK_BYTES", 400)
+    draw = random.Random(11)
+    seeds = ["-" * 24, *("".join(draw.choices("abcé ", k=draw.randrange(10, 30))) for _ in range(25))]
+    lines = [edited(draw, draw.choice(seeds), draw.choice([0, 0, 1, 2, 4])) for _ in range(300)]
+    values = [(n if n % 9 else None, "\n".join(lines[n::50])) for n in range(1, 18)]
+    values += [(n, "\n".join(lines[n::50])) for n in range(49, 17, -1)] + values[5:12] * 3
+    found = line_dedup.deduplicate_lines(documents(spark, values)).collect()
+    assert_same_rows([(*row[:4], list(map(tuple, row.removed))) for row in found], brute_force(values, 2, 16))
